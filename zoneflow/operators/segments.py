@@ -1,0 +1,75 @@
+"""Cutting an ordered table into consecutive segments by a rule with memory.
+
+Where a segment ends depends on where it began, which no window function can express. The table is
+therefore split into pages of bounded size. Only the three numbers that describe the open segment
+pass from one page to the next; once they are known, all pages are numbered in parallel.
+"""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from zoneflow.sources.scratch import work_folder
+
+PAGE_ROWS = 500_000
+
+# (rows in the open segment, memory, next value) -> (does the value open a segment, new memory)
+Rule = Callable[[int, int, int], tuple[bool, int]]
+
+_Position = tuple[int, int, int]
+_POSITION_COLUMNS = ("segment_no", "member_no", "_memory")
+
+
+def cut_in_order(
+    rows: DataFrame, order_by: Sequence[str], value: str, rule: Rule, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Add ``segment_no`` and, within the segment, ``member_no``, both counted from 1.
+
+    ``order_by`` must order the rows completely, and the integer column ``value`` has no nulls.
+    The rule's memory starts at 0, and the first row always opens a segment.
+    """
+    paged, pages = _into_pages(rows, order_by, page_rows)
+    starts: list[_Position] = [(0, 0, 0)]
+    for page in range(pages - 1):
+        numbered = _number(paged.where(F.col("_page") == page), order_by, value, rule, starts)
+        end = numbered.agg(F.max(F.struct(*_POSITION_COLUMNS))).collect()[0][0]
+        starts.append(starts[-1] if end is None else tuple(end))
+    return _number(paged, order_by, value, rule, starts).drop("_page", "_memory")
+
+
+def _into_pages(rows: DataFrame, order_by: Sequence[str], page_rows: int) -> tuple[DataFrame, int]:
+    pages = rows.count() // page_rows + 1
+    if pages == 1:
+        return rows.withColumn("_page", F.lit(0)), pages
+    # Page boundaries come from a sample, so they are fixed by writing the pages down.
+    folder = work_folder(rows.sparkSession, "pages")
+    paged = rows.repartitionByRange(pages, *order_by).withColumn("_page", F.spark_partition_id())
+    paged.write.partitionBy("_page").parquet(folder)
+    return rows.sparkSession.read.schema(paged.schema).parquet(folder), pages
+
+
+def _number(
+    paged: DataFrame, order_by: Sequence[str], value: str, rule: Rule, starts: list[_Position]
+) -> DataFrame:
+    def number_page(page: pa.Table) -> pa.Table:
+        page = page.sort_by([(name, "ascending") for name in order_by])
+        segment, member, memory = starts[page["_page"][0].as_py()]
+        positions = []
+        for item in page[value].to_pylist():
+            opens, memory = rule(member, memory, item)
+            segment, member = (segment + 1, 1) if opens or segment == 0 else (segment, member + 1)
+            positions.append((segment, member, memory))
+        for name, column in zip(_POSITION_COLUMNS, zip(*positions)):
+            page = page.append_column(name, pa.array(column, pa.int64()))
+        return page
+
+    schema = StructType(
+        [
+            *(StructField(field.name, field.dataType) for field in paged.schema),
+            *(StructField(name, LongType()) for name in _POSITION_COLUMNS),
+        ]
+    )
+    return paged.groupBy("_page").applyInArrow(number_page, schema)
