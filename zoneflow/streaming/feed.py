@@ -43,8 +43,10 @@ class Feed:
         A stream has one schema for all files, so each value comes from the first alias that is not
         null. For the services' layouts, which have one alias each, that equals the batch loader.
         """
+        # Without recursive lookup, one path with a character such as '[' makes Spark read all
+        # files of its batch twice.
         raw = self.spark.readStream.schema(ANY_LAYOUT).options(
-            maxBytesPerTrigger=self.cap_bytes, maxFileAge=_ANY_AGE
+            maxBytesPerTrigger=self.cap_bytes, maxFileAge=_ANY_AGE, recursiveFileLookup=True
         )
         services = (
             f"WHEN {source_columns(layout)['pickup_datetime'].name} IS NOT NULL THEN '{service}'"
