@@ -119,25 +119,31 @@ def shard_count(shard_edges: int) -> Column:
     return F.expr(f"INT((count(weight) - 1) DIV {shard_edges}) + 1 AS shards")
 
 
-def shard_edges_of_hubs(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``shard`` to every edge, given the number of ``shards`` of each ``src``.
+class HubShards:
+    """Prepares a join of edges to their sources so that no task gets all edges of a hub.
 
-    Joining on source and shard spreads a hub over many tasks, while all other sources keep one
-    shard and are not repeated. Only the hubs, which are necessarily few, are looked up.
+    ``sources`` gives the number of ``shards`` of each keys and ``src``. A hub's edges are dealt over
+    its shards and its own row is repeated for each. Only the hubs, which are necessarily few, are
+    looked up, and without any both sides are left as they are.
     """
-    hubs = Lookup(sources.where("shards > 1").select(*keys, "src", "shards").distinct())
-    if hubs.size_bytes == 0:
-        return edges.withColumn("shard", F.lit(0))
-    return (
-        hubs.join(edges, [*keys, "src"], "left")
-        .withColumn("shard", F.expr("INT(pmod(xxhash64(dst), nvl(shards, 1)))"))
-        .drop("shards")
-    )
 
+    def __init__(self, sources: DataFrame, keys: Sequence[str]):
+        self._source = [*keys, "src"]
+        self._hubs = Lookup(sources.where("shards > 1").select(*self._source, "shards").distinct())
+        self.join_keys = self._source if self._hubs.is_empty else [*self._source, "shard"]
+
+    def of_edges(self, edges: DataFrame) -> DataFrame:
+        """The edges, each in one shard of its source."""
+        if self._hubs.is_empty:
+            return edges
+        shard = "INT(pmod(xxhash64(dst), nvl(shards, 1))) AS shard"
+        return self._hubs.join(edges, self._source, "left").selectExpr(*edges.columns, shard)
 
-def once_per_shard(sources: DataFrame) -> DataFrame:
-    """Repeat each row for every ``shard`` below its number of ``shards``."""
-    return sources.selectExpr("* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard")
+    def of_sources(self, sources: DataFrame) -> DataFrame:
+        """Rows that have ``shards``, once for each of them."""
+        if self._hubs.is_empty:
+            return sources
+        return sources.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
 
 
 def transitions(
@@ -149,9 +155,10 @@ def transitions(
     if they add up to 0.
     """
     sources = materialise(out_totals(edges, keys, shard_edges))
+    shards = HubShards(sources, keys)
     return (
-        shard_edges_of_hubs(edges, sources, keys)
-        .join(once_per_shard(sources), [*keys, "src", "shard"])
+        shards.of_edges(edges)
+        .join(shards.of_sources(sources), shards.join_keys)
         .selectExpr(
             *edges.columns,
             "1 / out_degree AS uniform_share",

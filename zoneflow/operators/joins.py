@@ -46,6 +46,10 @@ class Lookup:
         self._limit_bytes = limit_bytes
         self._salts = salts
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table with columns renamed, without measuring it again."""
         table = self.table.withColumnsRenamed(new_names)

@@ -1,36 +1,30 @@
 """Ranking graphs of any size by joins.
 
-The edges are partitioned by source once and stay where they are. Each step sends the ranks to them,
-sums what flows to every target within each task, and shuffles only those partial sums. A vertex
-with very many in-edges thus costs one row per task, and one with very many out-edges is split into
-shards. The ranks are checkpointed after every step, so a lost executor costs at most that step.
+Edges and vertices are partitioned alike, once, and stay where they are. Each step sums what flows
+to every target within each task and shuffles only those partial sums. A vertex with very many
+in-edges thus costs one row per task, and one with very many out-edges is split into shards. The
+ranks are checkpointed after every step, so a lost executor costs at most that step.
 """
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.operators.graphs import (
-    SHARD_EDGES,
-    Graphs,
-    once_per_shard,
-    out_totals,
-    shard_count,
-    shard_edges_of_hubs,
-)
+from zoneflow.operators.graphs import SHARD_EDGES, Graphs, HubShards, out_totals, shard_count
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
 from zoneflow.operators.pagerank.settings import Stop
 from zoneflow.sources.scratch import materialise
 
-# Edges per partition: enough to be worth a task, and few enough to fit a task's memory.
-_FEWEST_PARTITION_EDGES = 50_000
-_MOST_PARTITION_EDGES = 4_000_000
+# Rows per partition: enough to be worth a task, and few enough to fit a task's memory.
+_FEWEST_PARTITION_ROWS = 50_000
+_MOST_PARTITION_ROWS = 2_000_000
 
 # Up to this many rankings, their totals are kept in the plan instead of the shared folder.
-_INLINE_RANKINGS = 10_000
+INLINE_RANKINGS = 10_000
 
 
 class State(NamedTuple):
@@ -46,32 +40,44 @@ class State(NamedTuple):
 
 
 class PowerIteration:
-    """The steps of PageRank. Use it in a ``with`` block, which holds the partitioned edges."""
+    """The steps of PageRank. Use it in a ``with`` block, which releases its caches.
+
+    The steps run in a session of their own with a fixed number of partitions and without adaptive
+    execution, under which a checkpoint would forget its partitioning and be shuffled again.
+    """
 
     def __init__(self, graphs: Graphs, damping: float | str, shard_edges: int = SHARD_EDGES):
-        self._graphs = graphs
+        self._caller = graphs.edges.sparkSession
+        self._session = self._caller.newSession()
+        self._session.conf.set("spark.sql.adaptive.enabled", False)
+        self._session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        self._graphs = replace(
+            graphs,
+            edges=_move(graphs.edges.select(*graphs.keys, "src", "dst", "weight"), self._session),
+            listed=_move(graphs.listed, self._session),
+        )
         self._damping = f"DOUBLE({damping})"
         self._shard_edges = shard_edges
+        self._labels = [*graphs.keys, *graphs.variants]
         # A single graph gets a label of its own, for its totals to be joined on.
-        self._labels = [*graphs.keys, *graphs.variants] or ["_ranking"]
+        self._ranking = self._labels or ["_ranking"]
         self._steering = [name for name in graphs.vectors if name != "start"]
+        self._cached_state: DataFrame | None = None
 
     def __enter__(self) -> "PowerIteration":
+        graphs = self._graphs
+        self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
         self._vertices = materialise(self._vertex_table())
-        self._sums = materialise(
-            self._vertices.groupBy(*self._labels).agg(
-                F.expr("count(*) AS size"),
-                *(F.expr(f"sum({name}) AS {name}_sum") for name in self._graphs.vectors),
-            )
-        )
-        self._rankings = self._sums.count()
-        self._links = self._partitioned_edges().persist()
-        # Spark relies on the partitioning of a cached table only once the cache is filled.
-        self._links.count()
+        self._rankings = self._vertices.select(*self._ranking).distinct().count()
+        self._shards = HubShards(self._vertices.withColumnRenamed("id", "src"), graphs.keys)
+        links = self._shards.of_edges(graphs.edges.where("weight > 0"))
+        self._links = links.repartition(*self._shards.join_keys).persist()
         return self
 
     def __exit__(self, *_failure: object) -> None:
         self._links.unpersist()
+        if self._cached_state is not None:
+            self._cached_state.unpersist()
 
     def start(self) -> State:
         """The state before the first step, with every vector scaled to add up to 1."""
@@ -81,9 +87,10 @@ class PowerIteration:
                 return "1 / size"
             return f"IF({name}_sum > 0, {name} / {name}_sum, 1 / size)"
 
+        sums = (f"sum({name}) AS {name}_sum" for name in self._graphs.vectors)
         return self.state_of(
-            self.attach(self._vertices, self._sums).selectExpr(
-                *self._labels,
+            self.attach(self._vertices, self._sum_up(self._vertices, *sums)).selectExpr(
+                *self._ranking,
                 "id",
                 "out_weight",
                 "shards",
@@ -97,21 +104,19 @@ class PowerIteration:
         """Take one step in the rankings that ``state.totals`` names, and drop the others."""
         labels, damping = self._labels, self._damping
         vertices = self.attach(state.vertices, state.totals)
-        senders = vertices.where("out_weight > 0").selectExpr(
-            *labels, "id AS src", "shards", "rank / out_weight AS flow"
+        senders = self._shards.of_sources(
+            vertices.selectExpr(*labels, "id AS src", "shards", "try_divide(rank, out_weight) flow")
         )
-        route = [*self._graphs.keys, "src", "shard"]
         inflow = (
-            self._links.join(once_per_shard(senders).hint("shuffle_hash"), route)
-            .selectExpr(*labels, "dst AS id", "flow * weight AS inflow")
-            .groupBy(*labels, "id")
-            .agg(F.expr("sum(inflow) AS inflow"))
+            self._links.join(senders.hint("shuffle_hash"), self._shards.join_keys)
+            .groupBy(*labels, F.expr("dst AS id"))
+            .agg(F.expr("sum(flow * weight) AS inflow"))
         )
         teleport = "teleport" if "teleport" in self._steering else "(1 / size)"
         spread = "dangling" if "dangling" in self._steering else teleport
         return self.state_of(
             vertices.join(inflow.hint("shuffle_hash"), [*labels, "id"], "left").selectExpr(
-                *labels,
+                *self._ranking,
                 "id",
                 "out_weight",
                 "shards",
@@ -124,21 +129,34 @@ class PowerIteration:
 
     def state_of(self, vertices: DataFrame) -> State:
         """Checkpoint new ranks and sum them up."""
-        vertices = materialise(vertices)
-        totals = vertices.groupBy(*self._labels).agg(
-            F.expr("count(*) AS size"),
-            F.expr("sum(abs(rank - previous)) AS l1_change"),
-            F.expr("sum(IF(out_weight = 0, rank, 0)) AS dangling_rank"),
-            F.expr("sum(IF(out_weight = 0, previous, 0)) AS previous_dangling_rank"),
+        # The cache saves two of three reads. It also gives the planner the true size: a checkpoint
+        # alone inherits an estimate, whose number of digits would double with every step.
+        vertices = materialise(vertices).persist()
+        if self._cached_state is not None:
+            self._cached_state.unpersist()
+        self._cached_state = vertices
+        totals = self._sum_up(
+            vertices,
+            "sum(abs(rank - previous)) AS l1_change",
+            "sum(IF(out_weight = 0, rank, 0)) AS dangling_rank",
+            "sum(IF(out_weight = 0, previous, 0)) AS previous_dangling_rank",
         )
-        if self._rankings > _INLINE_RANKINGS:
-            return State(vertices, materialise(totals))
-        return State(vertices, totals.sparkSession.createDataFrame(totals.toArrow(), totals.schema))
+        return State(vertices, totals)
 
     def attach(self, vertices: DataFrame, per_ranking: DataFrame) -> DataFrame:
         """Join vertices to a table that has at most one row for each ranking."""
         size_bytes = self._rankings * fixed_row_bytes(per_ranking)
-        return Lookup(per_ranking, size_bytes).join(vertices, self._labels)
+        return Lookup(per_ranking, size_bytes).join(vertices, self._ranking)
+
+    def hand_back(self, result: DataFrame) -> DataFrame:
+        """A table derived from states, in the session that the graphs came from."""
+        return _move(result, self._caller)
+
+    def _sum_up(self, vertices: DataFrame, *sums: str) -> DataFrame:
+        totals = vertices.groupBy(*self._ranking).agg(*map(F.expr, ["count(*) AS size", *sums]))
+        if self._rankings > INLINE_RANKINGS:
+            return materialise(totals)
+        return self._session.createDataFrame(totals.toArrow(), totals.schema)
 
     def _vertex_table(self) -> DataFrame:
         graphs, keys = self._graphs, self._graphs.keys
@@ -159,21 +177,10 @@ class PowerIteration:
             .withColumn("_ranking", F.lit(0))
         )
 
-    def _partitioned_edges(self) -> DataFrame:
-        keys = self._graphs.keys
-        edges = self._graphs.edges.select(*keys, "src", "dst", "weight").where("weight > 0")
-        count = edges.count()
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, count // _FEWEST_PARTITION_EDGES + 1), count // _MOST_PARTITION_EDGES + 1
-        )
-        sharded = shard_edges_of_hubs(edges, self._vertices.withColumnRenamed("id", "src"), keys)
-        return sharded.repartition(partitions, *keys, "src", "shard")
-
 
 @dataclass(frozen=True)
 class RankByJoins:
-    """Ranks graphs of any size. A ranking that has ended costs nothing in later steps."""
+    """Ranks graphs of any size. A ranking that has ended sends nothing in later steps."""
 
     graphs: Graphs
     damping: float | str
@@ -193,18 +200,36 @@ class RankByJoins:
     def _labels(self) -> tuple[str, ...]:
         return self.graphs.keys + self.graphs.variants
 
-    def _run(self) -> tuple[DataFrame, DataFrame]:
+    def _run(self) -> list[DataFrame]:
         converged = F.col("l1_change") < self.stop.threshold(F.col("size"))
         finished, steps = [], []
         with PowerIteration(self.graphs, self.damping, self.shard_edges) as iteration:
             state = iteration.start()
             for number in range(1, self.stop.max_steps + 1):
                 vertices, totals = iteration.step(state)
-                steps.append(totals.withColumns({"iteration": F.lit(number), "converged": converged}))
-                state = State(vertices, totals.where(~converged))
+                report = totals.withColumns({"iteration": F.lit(number), "converged": converged})
+                steps.append(report)
+                state = State(vertices, report.where("NOT converged"))
                 if number == self.stop.max_steps or state.totals.isEmpty():
-                    finished.append(iteration.attach(vertices, steps[-1]))
+                    finished.append(iteration.attach(vertices, report))
                     break
-                if not (ended := steps[-1].where("converged")).isEmpty():
+                if not (ended := report.where("converged")).isEmpty():
                     finished.append(iteration.attach(vertices, ended))
-        return reduce(DataFrame.unionByName, finished), reduce(DataFrame.unionByName, steps)
+        return [iteration.hand_back(reduce(DataFrame.union, parts)) for parts in (finished, steps)]
+
+
+def _partitions_for(graphs: Graphs) -> int:
+    rows = graphs.edges.select().union(graphs.listed.select()).count()
+    cores = graphs.edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, rows // _FEWEST_PARTITION_ROWS + 1), rows // _MOST_PARTITION_ROWS + 1)
+
+
+def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    name = f"moving_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan; the filter keeps that from being the caller's own.
+    rows.where("true").createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
