@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 MONDAY = datetime(2023, 3, 6)
 CAP = 1000 * 1024 * 1024
 
-_TIME, _TEXT, _LONG, _DOUBLE = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
+_INT, _LONG, _DOUBLE = pa.int32(), pa.int64(), pa.float64()
+_TIME, _TEXT = pa.timestamp("us"), pa.string()
 
 
 def _layout(zone, fare, prefix):
@@ -25,7 +26,7 @@ def _layout(zone, fare, prefix):
 
 
 LAYOUTS = {
-    "yellow": _layout(pa.int32(), "fare_amount", "tpep_"),
+    "yellow": _layout(_INT, "fare_amount", "tpep_"),
     "green": _layout(_LONG, "fare_amount", "lpep_"),
     "fhvhv": _layout(_LONG, "base_passenger_fare", ""),
     "fhv": _layout(_DOUBLE, "trip_miles", ""),
@@ -55,14 +56,19 @@ _TABLES = {
         ("started_at", _TIME),
         ("staged", pa.list_(pa.struct([("file_name", _TEXT), ("size_bytes", _LONG)]))),
     ],
-    "zone_weights": [("profile_id", _LONG), ("kind", _TEXT), ("zone_id", _LONG), ("weight", _DOUBLE)],
+    "zone_weights": [
+        ("profile_id", _LONG),
+        ("kind", _TEXT),
+        ("zone_id", _LONG),
+        ("weight", _DOUBLE),
+    ],
     "point_vertices": [
         ("point_id", _LONG),
         ("personalization", _DOUBLE),
         ("nstart", _DOUBLE),
         ("dangling", _DOUBLE),
     ],
-    "point_edges": [("src", _LONG), ("dst", _LONG), ("weight", _LONG), ("time_cluster", pa.int32())],
+    "point_edges": [("src", _LONG), ("dst", _LONG), ("weight", _LONG), ("time_cluster", _INT)],
 }
 
 
@@ -165,10 +171,11 @@ def _legacy_rows():
         *("2021-7-1 1:00:00", "2021-07-01 10:00:00.5", "2021-07-01 10:00:00Z", None),
         *("2021-07-01 23:59:60", "0000-01-01 00:00:00", "2020-02-29 00:00:00", "07/01/2021 10:00"),
     ]
+    bad_fares = ["$12.50", "12,50", "NaN", "Infinity", "1e999", "1d", ".", "0x1"]
     variations = [
         [2.9, -0.5, math.nan, math.inf, 2.0**63, None],
         [" +12 ", "-3", "007", "1.0", "1e2", "", "N/A", "9" * 22, "\t5", "5\n", "٣", "1_0", None],
-        [".5", "5.", "-1E+2", " 3 ", "$12.50", "12,50", "NaN", "Infinity", "1e999", "1d", ".", "0x1"],
+        [".5", "5.", "-1E+2", " 3 ", *bad_fares],
         times,
         times,
     ]

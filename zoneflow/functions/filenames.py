@@ -19,9 +19,9 @@ def file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def monthly_file_name(service: Column, year: Column, month: Column) -> Column:
-    """The name of a service's file for a year and a month, both given as text."""
-    return F.concat(service, F.lit("_tripdata_"), year, F.lit("-"), month, F.lit(".parquet"))
+def monthly_file_name(service: str, year: str, month: str) -> Column:
+    """The name of a service's file for a year and a month, all three being text columns."""
+    return F.expr(f"concat({service}, '_tripdata_', {year}, '-', {month}, '.parquet')")
 
 
 def proper_name_year(name: str) -> Column:

@@ -39,7 +39,7 @@ class RouteCounts:
         """
         counted = self._snapshot.read("files")
         offered = deliveries.select("file_path").distinct()
-        new_files = Lookup(materialise(offered.join(counted, "file_path", "left_anti")))
+        new_files = Lookup.materialised(offered.join(counted, "file_path", "left_anti"))
         if new_files.is_empty:
             return False
         trips = with_weekday(clean(new_files.join(deliveries, ["file_path"], "left_semi")))

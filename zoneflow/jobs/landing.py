@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow.functions.filenames import download_status, file_name
 from zoneflow.operators.downloads import expected_files
 from zoneflow.sources.raw_folder import list_folder
-from zoneflow.sources.scratch import materialise
+from zoneflow.sources.scratch import local_frame, materialise
 
 log = logging.getLogger(__name__)
 
@@ -17,12 +16,12 @@ def check_staging_folder(
     spark: SparkSession, staging: str, year: str, month: str | None = None
 ) -> DataFrame:
     """Check a folder for the files of a month or a whole year, giving each one's ``status``."""
-    expected = spark.range(1).select(
-        F.inline(expected_files(F.lit(year), F.lit(month).cast("string")))
-    )
+    request = local_frame(spark, [(year, month)], "req_year string, req_month string")
     staged = list_folder(spark, staging).withColumn("file_name", file_name("file_path"))
-    return expected.join(staged, "file_name", "left").select(
-        "file_name", "service", "size_bytes", download_status("size_bytes").alias("status")
+    return (
+        expected_files(request)
+        .join(staged, "file_name", "left")
+        .select("file_name", "service", "size_bytes", download_status("size_bytes").alias("status"))
     )
 
 

@@ -6,23 +6,24 @@ from that list. Nothing is loaded again, and nothing has to be removed.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+import sys
+from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from zoneflow.operators.admission import BATCH_CAP_BYTES, pending_files, plan_batches
 from zoneflow.operators.cleaning import clean
+from zoneflow.session import side_by_side
 from zoneflow.sources.ledger import Ledger
 from zoneflow.sources.raw_folder import RawReader, list_folder
-from zoneflow.sources.scratch import local_frame
 from zoneflow.sources.trip_table import TripTable
 
-PARALLEL_BATCHES = 4
+PARALLEL_BATCHES = 8
+
+# However long the backlog, the application holds the file names of at most this many batches.
+_PLAN_AHEAD = 1000
 
 _LEDGER_FIELDS = ("file_path", "size_bytes", "status", "missing_column", "raw_rows")
 
@@ -53,6 +54,7 @@ class Loader:
         self._cap_bytes = cap_bytes
         self._parallel_batches = parallel_batches
         self._reader = RawReader(table.spark)
+        self._last_batch_id: int | None = None
 
     @classmethod
     def for_folders(
@@ -62,31 +64,24 @@ class Loader:
         listing = partial(list_folder, spark, raw)
         return cls(listing, TripTable(spark, table), Ledger(spark, ledger), **options)
 
-    def load(self, max_batches: int | None = None) -> list[int]:
+    def load(self, max_batches: int = sys.maxsize) -> list[int]:
         """Load all pending files, or their first ``max_batches``, and give the new batches' ids."""
-        last_batch_id = self.recover()
-        load_batch = inheritable_thread_target(self.table.spark)(self._load_batch)
-        loaded, running = [], set()
-        with ThreadPoolExecutor(self._parallel_batches) as pool:
-            for batch_no, files in self._pending_batches(max_batches):
-                if len(running) == self._parallel_batches:
-                    done, running = wait(running, return_when=FIRST_COMPLETED)
-                    loaded += [batch.result() for batch in done]
-                running.add(pool.submit(load_batch, last_batch_id + batch_no, files))
-            loaded += [batch.result() for batch in running]
-        return sorted(loaded)
+        loaded: list[int] = []
+        while True:
+            wanted = min(_PLAN_AHEAD, max_batches - len(loaded))
+            batch_ids = self._load_next(wanted)
+            loaded += batch_ids
+            if len(batch_ids) < wanted or len(loaded) == max_batches:
+                return loaded
 
     def recover(self) -> int:
         """Enter the stored batches that the ledger lacks, and give the highest batch id in use."""
-        recorded = self.ledger.read().select("batch_id").distinct()
-        stored_ids = self.table.batch_ids()
-        stored = local_frame(self.table.spark, zip(stored_ids), "batch_id bigint")
-        for (batch_id,) in stored.join(recorded, "batch_id", "left_anti").collect():
+        recorded, stored = self.ledger.batch_ids(), set(self.table.batch_ids())
+        for batch_id in sorted(stored - recorded):
             if files := (self.table.notes(batch_id) or {}).get("files"):
                 log.warning("batch %d was stored but not entered; entering it now", batch_id)
                 self.ledger.record(batch_id, files)
-        (highest_recorded,) = recorded.selectExpr("nvl(max(batch_id), 0)").collect()[0]
-        return max([highest_recorded, *stored_ids])
+        return max(recorded | stored, default=0)
 
     def pending(self) -> DataFrame:
         """The rows of the listing that the next :meth:`load` would take."""
@@ -95,29 +90,35 @@ class Loader:
         waiting = pending_files(self._list_files(), entries.where("status = 'loaded'"))
         return waiting.join(turned_down, ["file_path", "size_bytes"], "left_anti")
 
-    def _pending_batches(self, max_batches: int | None) -> Iterator[tuple[int, list[tuple]]]:
-        plan = plan_batches(self.pending(), self._cap_bytes)
-        if max_batches is not None:
-            plan = plan.where(F.col("batch_no") <= max_batches)
-        rows = (
-            plan.select("batch_no", "file_path", "size_bytes", "location")
-            .orderBy("batch_no", "file_path")
-            .toLocalIterator()
+    def _load_next(self, count: int) -> list[int]:
+        last_id = self.recover() if self._last_batch_id is None else self._last_batch_id
+        # Unknown until all batches are entered, so that the call after a failure recovers first.
+        self._last_batch_id = None
+        plan = plan_batches(self.pending(), self._cap_bytes).where(f"batch_no <= {count}")
+        batches = defaultdict(list)
+        for row in plan.collect():
+            batches[last_id + row.batch_no].append((row.file_path, row.size_bytes, row.location))
+        batch_ids = sorted(batches)
+        side_by_side(
+            self.table.spark,
+            lambda batch_id: self._load_batch(batch_id, batches[batch_id]),
+            batch_ids,
+            self._parallel_batches,
         )
-        for batch_no, files in groupby(rows, key=lambda row: row.batch_no):
-            yield batch_no, [row[1:] for row in files]
+        self._last_batch_id = last_id + len(batch_ids)
+        return batch_ids
 
-    def _load_batch(self, batch_id: int, listed: list[tuple]) -> int:
+    def _load_batch(self, batch_id: int, listed: list[tuple]) -> None:
         files = self._reader.inspect(listed)
         for file in files:
-            if file.status != "loaded":
-                reason = f"it has no {file.missing_column}" if file.missing_column else "bad content"
-                log.warning("%s is %s: %s", file.file_path, file.status, reason)
+            if file.status == "refused":
+                log.warning("%s is refused: it has no %s", file.file_path, file.missing_column)
+            elif file.status == "unreadable":
+                log.warning("%s cannot be read as Parquet", file.file_path)
         entries = [{name: getattr(file, name) for name in _LEDGER_FIELDS} for file in files]
         self.table.append(batch_id, clean(self._reader.read(files)), files=entries)
         self.ledger.record(batch_id, entries)
         log.info("batch %d stored with %d files", batch_id, len(files))
-        return batch_id
 
 
 def load_raw_folder(

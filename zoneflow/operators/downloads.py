@@ -1,7 +1,6 @@
 """Checking what download runs have staged against what they asked for."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from zoneflow.functions.filenames import download_status, monthly_file_name
 from zoneflow.schema import SERVICES
@@ -10,46 +9,34 @@ _SERVICES = "array({})".format(", ".join(f"'{service}'" for service in SERVICES)
 _ALL_MONTHS = "array({})".format(", ".join(f"'{month:02}'" for month in range(1, 13)))
 
 
-def expected_files(year: Column, month: Column) -> Column:
-    """The files of one month, or of the whole year if ``month`` is null.
+def expected_files(requests: DataFrame) -> DataFrame:
+    """Repeat each request for the files it asks for, adding ``month``, ``service``, ``file_name``.
 
-    Year and month are text and go into the names as they are. The result is an array of structs
-    with ``service``, ``month`` and ``file_name``.
+    A null ``req_month`` asks for the whole of ``req_year``. Both go into the names as typed.
     """
-
-    def files_of(one_month: Column) -> Column:
-        return F.transform(
-            F.expr(_SERVICES),
-            lambda service: F.struct(
-                service.alias("service"),
-                one_month.alias("month"),
-                monthly_file_name(service, year, one_month).alias("file_name"),
-            ),
-        )
-
-    months = F.when(month.isNull(), F.expr(_ALL_MONTHS)).otherwise(F.array(month))
-    return F.flatten(F.transform(months, files_of))
-
-
-# Looked up before the files become rows, so that a run's staged list is never copied or shuffled.
-_EXPECTED_WITH_SIZES = """
-    transform(expected, wanted -> struct(
-        wanted.file_name AS file_name,
-        wanted.service AS service,
-        array_max(filter(staged, found -> found.file_name = wanted.file_name).size_bytes)
-            AS size_bytes))
-"""
+    months = f"IF(req_month IS NULL, {_ALL_MONTHS}, array(req_month))"
+    return (
+        requests.selectExpr("*", f"explode({months}) AS month")
+        .selectExpr("*", f"explode({_SERVICES}) AS service")
+        .withColumn("file_name", monthly_file_name("service", "req_year", "month"))
+    )
 
 
 def check_downloads(runs: DataFrame) -> DataFrame:
     """One row for every file that a run asked for, with the largest size staged under its name.
 
-    ``runs`` has ``run_id``, ``req_year``, ``req_month``, ``started_at`` and ``staged``. The result
-    has ``run_id``, ``started_at``, ``file_name``, ``service``, ``size_bytes`` and ``status``
-    (``ok``, ``rejected`` or ``missing``). Staged files that a run did not ask for are ignored.
+    ``runs`` has ``run_id``, ``req_year``, ``req_month``, ``started_at`` and ``staged``, an array of
+    ``(file_name, size_bytes)``. The result has ``run_id``, ``started_at``, ``file_name``,
+    ``service``, ``size_bytes`` and ``status`` (``ok``, ``rejected`` or ``missing``). Staged files
+    that a run did not ask for are ignored. Nothing is shuffled.
     """
+    # In descending order, the first entry of a name has its largest size.
+    ordered = runs.selectExpr("*", "sort_array(staged, false) AS ordered").selectExpr(
+        "*", "ordered.file_name AS names", "ordered.size_bytes AS sizes"
+    )
+    size = "get(sizes, INT(array_position(names, file_name)) - 1) AS size_bytes"
     return (
-        runs.withColumn("expected", expected_files(F.col("req_year"), F.col("req_month")))
-        .selectExpr("run_id", "started_at", f"inline({_EXPECTED_WITH_SIZES})")
+        expected_files(ordered)
+        .selectExpr("run_id", "started_at", "file_name", "service", size)
         .withColumn("status", download_status("size_bytes"))
     )

@@ -1,9 +1,10 @@
 """Families of directed graphs, held as DataFrames and processed together."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import Lookup, repeat_for
@@ -12,9 +13,6 @@ from zoneflow.sources.scratch import materialise
 # The optional columns of listed vertices that steer a ranking.
 VECTORS = ("start", "teleport", "dangling")
 
-# A vertex with more out-edges than this is a hub: its edges are split into shards of this size.
-SHARD_EDGES = 200_000
-
 
 @dataclass(frozen=True)
 class Graphs:
@@ -30,12 +28,16 @@ class Graphs:
 
     ``variants`` are further key columns that only ``listed`` has. Each variant is ranked by itself
     on the same edges, and must list every vertex.
+
+    ``size_bound``, if known, is a number that no graph's vertices exceed, nor its edges even when
+    they are taken both ways. It saves a ranking from measuring the graphs.
     """
 
     edges: DataFrame
     listed: DataFrame
     keys: tuple[str, ...] = ()
     variants: tuple[str, ...] = ()
+    size_bound: float = math.inf
 
     @property
     def vectors(self) -> list[str]:
@@ -99,69 +101,29 @@ def undirected_edges(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The edges that have both ends among the distinct ``id`` values of ``vertices``."""
-    known = Lookup(vertices.select("id"))
+    known = Lookup.measured(vertices.select("id"))
     for end in ("src", "dst"):
         edges = known.renamed(id=end).join(edges, [end], "left_semi")
     return edges
 
 
-def out_totals(edges: DataFrame, keys: Sequence[str], shard_edges: int = SHARD_EDGES) -> DataFrame:
-    """Per keys and ``src``: ``out_degree``, ``out_weight`` and its number of ``shards``."""
+def out_totals(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``out_degree`` and ``out_weight`` for each keys and ``src``."""
     return edges.groupBy(*keys, "src").agg(
-        F.expr("count(*) AS out_degree"),
-        F.expr("sum(weight) AS out_weight"),
-        shard_count(shard_edges),
+        F.expr("count(*) AS out_degree"), F.expr("sum(weight) AS out_weight")
     )
 
 
-def shard_count(shard_edges: int) -> Column:
-    """The aggregate ``shards``: into how many parts a group of edges is split, at least one."""
-    return F.expr(f"INT((count(weight) - 1) DIV {shard_edges}) + 1 AS shards")
-
-
-class HubShards:
-    """Prepares a join of edges to their sources so that no task gets all edges of a hub.
-
-    ``sources`` gives the number of ``shards`` of each keys and ``src``. A hub's edges are dealt over
-    its shards and its own row is repeated for each. Only the hubs, which are necessarily few, are
-    looked up, and without any both sides are left as they are.
-    """
-
-    def __init__(self, sources: DataFrame, keys: Sequence[str]):
-        self._source = [*keys, "src"]
-        self._hubs = Lookup(sources.where("shards > 1").select(*self._source, "shards").distinct())
-        self.join_keys = self._source if self._hubs.is_empty else [*self._source, "shard"]
-
-    def of_edges(self, edges: DataFrame) -> DataFrame:
-        """The edges, each in one shard of its source."""
-        if self._hubs.is_empty:
-            return edges
-        shard = "INT(pmod(xxhash64(dst), nvl(shards, 1))) AS shard"
-        return self._hubs.join(edges, self._source, "left").selectExpr(*edges.columns, shard)
-
-    def of_sources(self, sources: DataFrame) -> DataFrame:
-        """Rows that have ``shards``, once for each of them."""
-        if self._hubs.is_empty:
-            return sources
-        return sources.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-
-
-def transitions(
-    edges: DataFrame, keys: Sequence[str] = (), shard_edges: int = SHARD_EDGES
-) -> DataFrame:
+def transitions(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the chance of taking each edge from its source; ``edges`` should be materialised.
 
     ``uniform_share`` treats all out-edges alike. ``weighted_share`` follows the weights, and is 0
-    if they add up to 0.
+    if they add up to 0. A window over the source would put all edges of a hub into one task, so the
+    totals are summed first and then looked up.
     """
-    sources = materialise(out_totals(edges, keys, shard_edges))
-    shards = HubShards(sources, keys)
-    return (
-        shards.of_edges(edges)
-        .join(shards.of_sources(sources), shards.join_keys)
-        .selectExpr(
-            *edges.columns,
-            "1 / out_degree AS uniform_share",
-            "IF(out_weight > 0, weight / out_weight, 0) AS weighted_share",
-        )
+    totals = Lookup.materialised(out_totals(edges, keys))
+    return totals.join(edges, [*keys, "src"]).selectExpr(
+        *edges.columns,
+        "1 / out_degree AS uniform_share",
+        "IF(out_weight > 0, weight / out_weight, 0) AS weighted_share",
     )

@@ -1,50 +1,59 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 import json
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from zoneflow.operators.sketches import frequent_values
+from zoneflow.sources.scratch import local_frame, materialise_and_measure
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 INLINE_VALUES_LIMIT = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
 
+# No key below this share of the rows counts as hot, which bounds the number of hot keys.
+_SMALLEST_HOT_SHARE = 0.0001
+
 
 def fixed_row_bytes(table: DataFrame) -> int:
     """The size of one row of a table in a broadcast, not counting the content of strings."""
     return _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The size of a table of numbers, times and strings in a broadcast. Runs one job."""
+def _size_sql(table: DataFrame) -> str:
     strings = (field.name for field in table.schema if isinstance(field.dataType, StringType))
     terms = [f"{fixed_row_bytes(table)}L", *(f"nvl(octet_length(`{s}`), 0)" for s in strings)]
-    return table.selectExpr(f"nvl(sum({' + '.join(terms)}), 0)").collect()[0][0]
+    return f"coalesce(sum({' + '.join(terms)}), 0)"
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """The smaller side of joins whose larger side may be skewed.
+    """A table of numbers, times and strings, of known size, to be joined to rows with hot keys.
 
-    A table that is within the broadcast limit is broadcast, so the larger side does not move. A
-    bigger table is repeated ``salts`` times and the rows of every key are dealt over the repeats.
-
-    The table is measured once, unless the caller already knows its ``size_bytes``.
+    Within the broadcast limit the table is broadcast, so the rows do not move. Beyond it both sides
+    are shuffled, with the rows of each hot key dealt over as many tasks as their number calls for.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        size_bytes: int | None = None,
-        limit_bytes: int = BROADCAST_LIMIT_BYTES,
-        salts: int = 32,
-    ):
-        self.table = table
-        self.size_bytes = measure_bytes(table) if size_bytes is None else size_bytes
-        self._limit_bytes = limit_bytes
-        self._salts = salts
+    table: DataFrame
+    size_bytes: int
+    limit_bytes: int = BROADCAST_LIMIT_BYTES
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """For a table that is cheap to read again. Measuring it runs one job."""
+        return cls(table, table.selectExpr(_size_sql(table)).collect()[0][0])
+
+    @classmethod
+    def materialised(cls, table: DataFrame) -> "Lookup":
+        """For a table that is costly to compute. It is checkpointed and measured in one pass."""
+        kept, (size_bytes,) = materialise_and_measure(table, _size_sql(table))
+        return cls(kept, size_bytes)
 
     @property
     def is_empty(self) -> bool:
@@ -52,17 +61,39 @@ class Lookup:
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table with columns renamed, without measuring it again."""
-        table = self.table.withColumnsRenamed(new_names)
-        return Lookup(table, self.size_bytes, self._limit_bytes, self._salts)
+        return replace(self, table=self.table.withColumnsRenamed(new_names))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.size_bytes <= self._limit_bytes:
+        if self.size_bytes <= self.limit_bytes:
             return rows.join(F.broadcast(self.table), list(on), how)
-        # The input partition spreads even identical rows, and is the same when a task is retried.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
-        repeated = self.table.selectExpr("*", f"explode(sequence(0, {self._salts - 1})) AS _salt")
-        return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+        return _join_salting_hot_keys(rows, self.table, on, how)
+
+
+def _join_salting_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffle join that first finds the hot keys of ``rows`` in one pass over the key columns."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1 / partitions, _SMALLEST_HOT_SHARE)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    hot_keys = frequent_values(rows.select(key.alias("key")), "key", share, share / 2).collect()
+    salts = local_frame(
+        spark,
+        ((value, math.ceil(2 * partitions * count / total)) for value, count, total in hot_keys),
+        "_key bigint, _salts int",
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        # The broadcast has at most 2 / share rows.
+        marked = side.withColumn("_key", key).join(F.broadcast(salts), "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    # The input partition spreads even identical rows, and is the same when a task is retried.
+    dealt = salted(rows, "spark_partition_id() % nvl(_salts, 1)")
+    repeated = salted(table, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def repeat_for(
@@ -82,4 +113,4 @@ def repeat_for(
     slices = values.count() // inline_limit + 1
     sliced = values.withColumn("_slice", F.pmod(F.hash(field.name), F.lit(slices)))
     visiting = rows.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
-    return Lookup(sliced).join(visiting, ["_slice"]).drop("_slice")
+    return Lookup.measured(sliced).join(visiting, ["_slice"]).drop("_slice")

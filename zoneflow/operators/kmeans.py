@@ -1,27 +1,55 @@
 """K-means on several features, with Spark ML."""
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.sources.scratch import local_frame, materialise
+from zoneflow.sources.scratch import local_frame, materialise_and_measure
 
 DEFAULT_SEED = 42
 
+# The side of the grid cells that rows are summed into, in standard deviations.
+_CELL_SIDE = 0.25
+
+# Heavy points are cut into pieces of at most one part in this many of the total weight.
+_PIECES = 10_000
+
+# Centres are final once moving them to their members' means would save less of the cost than this.
+_SETTLED = 0.01
+
+# A saving per row that is no more than the floating-point noise in a mean.
+_NOISE = 1e-24
+
 Point = tuple[float, ...]
 
 
+class _Cluster(NamedTuple):
+    centre: Point
+    members: int
+    cost: float
+    mean: Point
+
+    @property
+    def saving(self) -> float:
+        return self.members * sum((a - b) ** 2 for a, b in zip(self.centre, self.mean))
+
+
 def fit_centres(
     points: DataFrame, features: Sequence[str], weight: str, k: int, seed: int
 ) -> list[Point]:
-    """At most ``k`` distinct centres of weighted points; none if there are no points."""
-    if points.isEmpty():
+    """At most ``k`` distinct centres of points with positive weights; none without points."""
+    points, (total,) = materialise_and_measure(points, f"sum({weight})")
+    if not total:
         return []
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
+    # Spark ML draws its starting centres without regard to weight; pieces even that out.
+    pieces = points.selectExpr("*", f"ceil({weight} / {total} * {_PIECES}) AS pieces").selectExpr(
+        *features, f"{weight} / pieces AS {weight}", "explode(sequence(1, pieces))"
+    )
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(pieces)
     model = KMeans(k=k, seed=seed, weightCol=weight).fit(assembled)
     return sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
@@ -29,51 +57,48 @@ def fit_centres(
 def cluster_standardised(
     rows: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Cluster rows on features that are each scaled to a sample standard deviation of 1.
+    """Cluster rows on a few features that are each scaled to a sample standard deviation of 1.
+
+    The many steps of k-means run on the means of fine grid cells, weighted by their rows. Steps
+    over the rows themselves follow until the centres have settled, which usually the first one
+    confirms. That makes three scans in all, and no row is shuffled.
 
-    Equal rows are counted first, so the iterations run over distinct weighted points and the input
-    is scanned once. The result has one row per non-empty ``cluster``, numbered in the order of the
-    first feature: its centre in the features' own names and units, its number of ``members`` and
-    its ``cost``, the sum of squared scaled distances to the centre.
+    The result has one row per non-empty ``cluster``, numbered in the order of the first feature:
+    its centre in the features' own names and units, its exact number of ``members``, and its
+    ``cost``, the sum of their squared scaled distances to the centre.
     """
-    points = materialise(rows.groupBy(*features).agg(F.count("*").alias("members")))
-    means, deviations = _moments(points, features)
-    scaled = points.selectExpr(
-        "members",
-        *(
-            f"({name} - {mean}D) / {deviation}D AS {name}"
-            for name, mean, deviation in zip(features, means, deviations)
-        ),
+    means, deviations = _moments(rows, features)
+    scaled = rows.selectExpr(
+        *(f"({x} - {m}D) / {d}D AS {x}" for x, m, d in zip(features, means, deviations))
     )
-    centres = fit_centres(scaled, features, "members", k, seed)
-    clusters = []
-    for cluster, (index, members, cost) in enumerate(_sizes_and_costs(scaled, features, centres)):
-        centre = (x * scale + mean for x, scale, mean in zip(centres[index], deviations, means))
-        clusters.append((cluster, *centre, members, cost))
+    cell = (F.expr(f"floor({x} / {_CELL_SIDE}D) AS {x}_cell") for x in features)
+    cells = scaled.groupBy(*cell).agg(
+        F.expr("count(*) AS members"), *(F.expr(f"avg({x}) AS {x}") for x in features)
+    )
+    clusters = _assign(scaled, features, fit_centres(cells, features, "members", k, seed))
+    while sum(c.saving - _SETTLED * c.cost - _NOISE * c.members for c in clusters) > 0:
+        clusters = _assign(scaled, features, [cluster.mean for cluster in clusters])
+
+    report = [
+        (number, *(x * d + m for x, d, m in zip(c.centre, deviations, means)), c.members, c.cost)
+        for number, c in enumerate(sorted(clusters))
+    ]
     centre_columns = ", ".join(f"{name} double" for name in features)
     schema = f"cluster int, {centre_columns}, members bigint, cost double"
-    return local_frame(rows.sparkSession, clusters, schema)
+    return local_frame(rows.sparkSession, report, schema)
 
 
-def _moments(points: DataFrame, features: Sequence[str]) -> tuple[list[float], list[float]]:
-    """Means and sample standard deviations. A constant feature gets its value and 1."""
-    total, *means = points.selectExpr(
-        "sum(members)",
-        *(
-            f"nvl(IF(min({x}) = max({x}), min({x}), sum(members * DOUBLE({x})) / sum(members)), 0)"
-            for x in features
-        ),
-    ).collect()[0]
-    squares = points.selectExpr(
-        *(f"sum(members * pow({x} - {mean}D, 2))" for x, mean in zip(features, means))
+def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[Point, Point]:
+    """Means and sample standard deviations. A constant feature gets 1, and so is scaled to 0."""
+    values = rows.selectExpr(
+        *(f"IF(min({x}) < max({x}), avg({x}), nvl(min({x}), 0))" for x in features),
+        *(f"IF(stddev({x}) > 0, stddev({x}), 1)" for x in features),
     ).collect()[0]
-    return means, [math.sqrt(square / (total - 1)) if square else 1.0 for square in squares]
+    return values[: len(features)], values[len(features) :]
 
 
-def _sizes_and_costs(
-    points: DataFrame, features: Sequence[str], centres: Sequence[Point]
-) -> list[tuple[int, int, float]]:
-    """Position, members and cost of each centre that is the nearest for some point."""
+def _assign(rows: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> list[_Cluster]:
+    """Give every row to its nearest centre, and sum up the centres that get any."""
     if not centres:
         return []
     distances = ", ".join(
@@ -81,8 +106,11 @@ def _sizes_and_costs(
         for centre in centres
     )
     totals = (
-        points.selectExpr("members", f"array({distances}) AS distances")
+        rows.selectExpr("*", f"array({distances}) AS distances")
         .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))
-        .agg(F.sum("members"), F.expr("sum(members * array_min(distances))"))
+        .agg(F.count("*"), F.expr("sum(array_min(distances))"), *map(F.avg, features))
     )
-    return sorted(tuple(row) for row in totals.collect())
+    return [
+        _Cluster(centres[position], members, cost, tuple(mean))
+        for position, members, cost, *mean in totals.collect()
+    ]

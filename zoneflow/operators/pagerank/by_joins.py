@@ -1,8 +1,9 @@
 """Ranking graphs of any size by joins.
 
 Edges and vertices are partitioned alike, once, and stay where they are. Each step sums what flows
-to every target within each task and shuffles only those partial sums. A vertex with very many
-in-edges thus costs one row per task, and one with very many out-edges is split into shards. The
+to every target within each task and shuffles only those partial sums, so a vertex with very many
+in-edges costs one row per task. The edges of a hub, a vertex with very many out-edges, are spread
+over all partitions, and the ranks of the hubs, which are necessarily few, are sent to them. The
 ranks are checkpointed after every step, so a lost executor costs at most that step.
 """
 
@@ -14,10 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.operators.graphs import SHARD_EDGES, Graphs, HubShards, out_totals, shard_count
+from zoneflow.operators.graphs import Graphs, out_totals
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
 from zoneflow.operators.pagerank.settings import Stop
-from zoneflow.sources.scratch import materialise
+from zoneflow.sources.scratch import materialise, materialise_and_measure
+
+# A vertex with more out-edges than this is a hub.
+HUB_EDGES = 100_000
 
 # Rows per partition: enough to be worth a task, and few enough to fit a task's memory.
 _FEWEST_PARTITION_ROWS = 50_000
@@ -31,8 +35,8 @@ class State(NamedTuple):
     """The rankings after some step.
 
     ``vertices`` has the ranking's labels, ``id``, ``rank`` and the ``previous`` rank. ``totals``
-    has one row for each ranking that is to go on: its ``size``, the ``l1_change`` of the last step,
-    and the rank on its dangling vertices after and before that step.
+    has one row for each ranking: its ``size``, the ``l1_change`` of the last step, and the
+    rank on its dangling vertices after and before that step.
     """
 
     vertices: DataFrame
@@ -46,7 +50,7 @@ class PowerIteration:
     execution, under which a checkpoint would forget its partitioning and be shuffled again.
     """
 
-    def __init__(self, graphs: Graphs, damping: float | str, shard_edges: int = SHARD_EDGES):
+    def __init__(self, graphs: Graphs, damping: float | str, hub_edges: int = HUB_EDGES):
         self._caller = graphs.edges.sparkSession
         self._session = self._caller.newSession()
         self._session.conf.set("spark.sql.adaptive.enabled", False)
@@ -57,27 +61,37 @@ class PowerIteration:
             listed=_move(graphs.listed, self._session),
         )
         self._damping = f"DOUBLE({damping})"
-        self._shard_edges = shard_edges
+        self._hub_edges = hub_edges
         self._labels = [*graphs.keys, *graphs.variants]
         # A single graph gets a label of its own, for its totals to be joined on.
         self._ranking = self._labels or ["_ranking"]
         self._steering = [name for name in graphs.vectors if name != "start"]
-        self._cached_state: DataFrame | None = None
+        self._fixed_columns = [*self._ranking, "id", "out_weight", "is_hub"]
+        self._source = [*graphs.keys, "src"]
+        self._cached: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "PowerIteration":
-        graphs = self._graphs
+        graphs, keys = self._graphs, self._graphs.keys
         self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
         self._vertices = materialise(self._vertex_table())
-        self._rankings = self._vertices.select(*self._ranking).distinct().count()
-        self._shards = HubShards(self._vertices.withColumnRenamed("id", "src"), graphs.keys)
-        links = self._shards.of_edges(graphs.edges.where("weight > 0"))
-        self._links = links.repartition(*self._shards.join_keys).persist()
+        sums = (f"sum({name}) AS {name}_sum" for name in graphs.vectors)
+        self._sums, (self._rankings, self._hubs) = materialise_and_measure(
+            self._sum_up(self._vertices, "count_if(is_hub) AS hubs", *sums),
+            "count(*)",
+            "coalesce(sum(hubs), 0)",
+        )
+        edges = graphs.edges.where("weight > 0")
+        if self._hubs:
+            hubs = self._vertices.where("is_hub").selectExpr(*keys, "id AS src").distinct()
+            from_hubs = self._hub_lookup(hubs).join(edges, self._source, "left_semi")
+            self._cache("hub edges", from_hubs.repartition(*self._source, "dst"))
+            edges = self._hub_lookup(hubs).join(edges, self._source, "left_anti")
+        self._cache("edges", edges.repartition(*self._source))
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        self._links.unpersist()
-        if self._cached_state is not None:
-            self._cached_state.unpersist()
+        for rows in self._cached.values():
+            rows.unpersist()
 
     def start(self) -> State:
         """The state before the first step, with every vector scaled to add up to 1."""
@@ -87,94 +101,97 @@ class PowerIteration:
                 return "1 / size"
             return f"IF({name}_sum > 0, {name} / {name}_sum, 1 / size)"
 
-        sums = (f"sum({name}) AS {name}_sum" for name in self._graphs.vectors)
-        return self.state_of(
-            self.attach(self._vertices, self._sum_up(self._vertices, *sums)).selectExpr(
-                *self._ranking,
-                "id",
-                "out_weight",
-                "shards",
-                *(f"{scaled(name)} AS {name}" for name in self._steering),
-                f"{scaled('start')} AS rank",
-                "0D AS previous",
-            )
+        vertices = self.attach(self._vertices, self._sums).selectExpr(
+            *self._fixed_columns,
+            *(f"{scaled(name)} AS {name}" for name in self._steering),
+            f"{scaled('start')} AS rank",
+            "0D AS previous",
         )
+        return self.state_of(vertices)
 
     def step(self, state: State) -> State:
-        """Take one step in the rankings that ``state.totals`` names, and drop the others."""
-        labels, damping = self._labels, self._damping
-        vertices = self.attach(state.vertices, state.totals)
-        senders = self._shards.of_sources(
-            vertices.selectExpr(*labels, "id AS src", "shards", "try_divide(rank, out_weight) flow")
-        )
-        inflow = (
-            self._links.join(senders.hint("shuffle_hash"), self._shards.join_keys)
-            .groupBy(*labels, F.expr("dst AS id"))
-            .agg(F.expr("sum(flow * weight) AS inflow"))
-        )
+        """Take one step in every ranking of the state."""
+        damping = self._damping
         teleport = "teleport" if "teleport" in self._steering else "(1 / size)"
         spread = "dangling" if "dangling" in self._steering else teleport
-        return self.state_of(
-            vertices.join(inflow.hint("shuffle_hash"), [*labels, "id"], "left").selectExpr(
-                *self._ranking,
-                "id",
-                "out_weight",
-                "shards",
+        vertices = (
+            self.attach(state.vertices, state.totals)
+            .join(self._inflow(state.vertices).hint("shuffle_hash"), [*self._labels, "id"], "left")
+            .selectExpr(
+                *self._fixed_columns,
                 *self._steering,
                 f"{damping} * (nvl(inflow, 0) + dangling_rank * {spread})"
                 f" + (1 - {damping}) * {teleport} AS rank",
                 "rank AS previous",
             )
         )
+        return self.state_of(materialise(vertices))
 
     def state_of(self, vertices: DataFrame) -> State:
-        """Checkpoint new ranks and sum them up."""
-        # The cache saves two of three reads. It also gives the planner the true size: a checkpoint
-        # alone inherits an estimate, whose number of digits would double with every step.
-        vertices = materialise(vertices).persist()
-        if self._cached_state is not None:
-            self._cached_state.unpersist()
-        self._cached_state = vertices
+        """Make ranks the current ones and sum them up. Their lineage must already be cut."""
+        # Besides saving reads, the cache gives the planner the true size. A checkpoint alone
+        # inherits an estimate, whose number of digits would double with every step.
         totals = self._sum_up(
-            vertices,
+            self._cache("ranks", vertices),
             "sum(abs(rank - previous)) AS l1_change",
             "sum(IF(out_weight = 0, rank, 0)) AS dangling_rank",
             "sum(IF(out_weight = 0, previous, 0)) AS previous_dangling_rank",
         )
-        return State(vertices, totals)
+        if self._rankings > INLINE_RANKINGS:
+            return State(vertices, materialise(totals))
+        return State(vertices, self._session.createDataFrame(totals.toArrow(), totals.schema))
 
-    def attach(self, vertices: DataFrame, per_ranking: DataFrame) -> DataFrame:
+    def attach(self, vertices: DataFrame, per_ranking: DataFrame, how: str = "inner") -> DataFrame:
         """Join vertices to a table that has at most one row for each ranking."""
         size_bytes = self._rankings * fixed_row_bytes(per_ranking)
-        return Lookup(per_ranking, size_bytes).join(vertices, self._ranking)
+        return Lookup(per_ranking, size_bytes).join(vertices, self._ranking, how)
 
     def hand_back(self, result: DataFrame) -> DataFrame:
         """A table derived from states, in the session that the graphs came from."""
         return _move(result, self._caller)
 
+    def _inflow(self, vertices: DataFrame) -> DataFrame:
+        sending = (*self._labels, "id AS src", "try_divide(rank, out_weight) AS flow")
+        senders = vertices.where("out_weight > 0").selectExpr(*sending)
+        flows = self._cached["edges"].join(senders.hint("shuffle_hash"), self._source)
+        if self._hubs:
+            hubs = self._hub_lookup(vertices.where("is_hub").selectExpr(*sending))
+            flows = flows.unionByName(hubs.join(self._cached["hub edges"], self._source))
+        return flows.groupBy(*self._labels, F.expr("dst AS id")).agg(
+            F.expr("sum(flow * weight) AS inflow")
+        )
+
+    def _hub_lookup(self, hubs: DataFrame) -> Lookup:
+        return Lookup(hubs, self._hubs * fixed_row_bytes(hubs))
+
     def _sum_up(self, vertices: DataFrame, *sums: str) -> DataFrame:
-        totals = vertices.groupBy(*self._ranking).agg(*map(F.expr, ["count(*) AS size", *sums]))
-        if self._rankings > INLINE_RANKINGS:
-            return materialise(totals)
-        return self._session.createDataFrame(totals.toArrow(), totals.schema)
+        return vertices.groupBy(*self._ranking).agg(*map(F.expr, ["count(*) AS size", *sums]))
+
+    def _cache(self, role: str, rows: DataFrame) -> DataFrame:
+        if role in self._cached:
+            self._cached[role].unpersist()
+        self._cached[role] = rows.persist()
+        return rows
 
     def _vertex_table(self) -> DataFrame:
         graphs, keys = self._graphs, self._graphs.keys
         if graphs.variants:
-            sources = out_totals(graphs.edges, keys, self._shard_edges)
-            return graphs.listed.join(
-                sources.withColumnRenamed("src", "id"), [*keys, "id"], "left"
-            ).fillna({"out_weight": 0, "shards": 1})
-        ends = graphs.edges.selectExpr(*keys, "stack(2, src, weight, dst, NULL) AS (id, weight)")
-        return (
-            ends.unionByName(graphs.listed, allowMissingColumns=True)
-            .groupBy(*keys, "id")
-            .agg(
-                F.expr("nvl(sum(weight), 0) AS out_weight"),
-                shard_count(self._shard_edges),
-                *(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in graphs.vectors),
+            totals = out_totals(graphs.edges, keys).withColumnRenamed("src", "id")
+            vertices = graphs.listed.join(totals, [*keys, "id"], "left")
+        else:
+            ends = "stack(2, src, weight, dst, NULL) AS (id, weight)"
+            vertices = (
+                graphs.edges.selectExpr(*keys, ends)
+                .unionByName(graphs.listed, allowMissingColumns=True)
+                .groupBy(*keys, "id")
+                .agg(
+                    F.expr("count(weight) AS out_degree"),
+                    F.expr("sum(weight) AS out_weight"),
+                    *(F.expr(f"sum({name}) AS {name}") for name in graphs.vectors),
+                )
             )
-            .withColumn("_ranking", F.lit(0))
+        return vertices.fillna(0, ["out_degree", "out_weight", *graphs.vectors]).selectExpr(
+            "* EXCEPT (out_degree)", f"out_degree > {self._hub_edges} AS is_hub", "0 AS _ranking"
         )
 
 
@@ -185,7 +202,7 @@ class RankByJoins:
     graphs: Graphs
     damping: float | str
     stop: Stop
-    shard_edges: int = SHARD_EDGES
+    hub_edges: int = HUB_EDGES
 
     def ranks(self) -> DataFrame:
         ranks, _ = self._run()
@@ -201,20 +218,21 @@ class RankByJoins:
         return self.graphs.keys + self.graphs.variants
 
     def _run(self) -> list[DataFrame]:
-        converged = F.col("l1_change") < self.stop.threshold(F.col("size"))
+        converged = (F.col("l1_change") < self.stop.threshold(F.col("size"))).alias("converged")
         finished, steps = [], []
-        with PowerIteration(self.graphs, self.damping, self.shard_edges) as iteration:
+        with PowerIteration(self.graphs, self.damping, self.hub_edges) as iteration:
             state = iteration.start()
             for number in range(1, self.stop.max_steps + 1):
-                vertices, totals = iteration.step(state)
-                report = totals.withColumns({"iteration": F.lit(number), "converged": converged})
+                state = iteration.step(state)
+                report = state.totals.select("*", F.expr(f"{number} AS iteration"), converged)
                 steps.append(report)
-                state = State(vertices, report.where("NOT converged"))
-                if number == self.stop.max_steps or state.totals.isEmpty():
-                    finished.append(iteration.attach(vertices, report))
+                ended, going_on = report.where("converged"), report.where("NOT converged")
+                if number == self.stop.max_steps or going_on.isEmpty():
+                    finished.append(iteration.attach(state.vertices, report))
                     break
-                if not (ended := report.where("converged")).isEmpty():
-                    finished.append(iteration.attach(vertices, ended))
+                if not ended.isEmpty():
+                    finished.append(iteration.attach(state.vertices, ended))
+                    state = State(iteration.attach(state.vertices, going_on, "left_semi"), going_on)
         return [iteration.hand_back(reduce(DataFrame.union, parts)) for parts in (finished, steps)]
 
 

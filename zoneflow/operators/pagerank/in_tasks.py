@@ -47,7 +47,7 @@ class RankInTasks:
     def _run(self, report: Callable[[_Result], list[np.ndarray]], columns: str) -> DataFrame:
         graphs, stop = self.graphs, self.stop
         keys, variants = list(graphs.keys), list(graphs.variants)
-        labels = [StructField(name, graphs.listed.schema[name].dataType) for name in keys + variants]
+        labels = [StructField(key, graphs.listed.schema[key].dataType) for key in keys + variants]
         schema = StructType([*labels, *StructType.fromDDL(columns)])
         arrow_schema = to_arrow_schema(schema)
 
@@ -57,28 +57,25 @@ class RankInTasks:
             )
             tables = [arrow_schema.empty_table()]
             for listed in _split(rows.filter(rows["id"].is_valid()), variants):
-                values = report(_iterate(edges, listed, stop))
+                damping = (listed if variants else rows)["_damping"][0].as_py()
+                values = report(_iterate(edges, listed, damping, stop))
                 names = [pa.repeat(listed[name][0], len(values[0])) for name in keys + variants]
                 tables.append(pa.table([*names, *values], schema=arrow_schema))
             return pa.concat_tables(tables)
 
-        lane = f"pmod(hash({', '.join(variants)}), {self.lanes})" if variants else "0"
-        listed_rows = graphs.listed.selectExpr(
-            *keys,
-            *variants,
-            "id",
-            *graphs.vectors,
-            f"DOUBLE({self.damping}) AS _damping",
-            f"{lane} AS _lane",
-        )
-        edge_rows = graphs.edges.selectExpr(
-            *keys, "src", "dst", "weight", f"explode(sequence(0, {self.lanes - 1})) AS _lane"
-        )
-        return (
-            listed_rows.unionByName(edge_rows, allowMissingColumns=True)
-            .groupBy(*keys, "_lane")
-            .applyInArrow(rank_graph, schema)
+        return self._task_rows().groupBy(*keys, "_lane").applyInArrow(rank_graph, schema)
+
+    def _task_rows(self) -> DataFrame:
+        """Listed vertices, which have an ``id``, and edges in one table."""
+        graphs, keys, variants = self.graphs, self.graphs.keys, self.graphs.variants
+        one_lane = f"pmod(hash({', '.join(variants)}), {self.lanes})" if variants else "0"
+        every_lane = f"explode(sequence(0, {self.lanes - 1}))" if variants else "0"
+        listed = graphs.listed.selectExpr(
+            *keys, *variants, "id", *graphs.vectors, f"{one_lane} AS _lane"
         )
+        edges = graphs.edges.selectExpr(*keys, "src", "dst", "weight", f"{every_lane} AS _lane")
+        rows = listed.unionByName(edges, allowMissingColumns=True)
+        return rows.selectExpr("*", f"DOUBLE({self.damping}) AS _damping")
 
 
 def _split(listed: pa.Table, variants: Sequence[str]) -> Iterator[pa.Table]:
@@ -90,11 +87,11 @@ def _split(listed: pa.Table, variants: Sequence[str]) -> Iterator[pa.Table]:
         yield listed.take(positions.values)
 
 
-def _iterate(edges: pa.Table, listed: pa.Table, stop: Stop) -> _Result:
+def _iterate(edges: pa.Table, listed: pa.Table, damping: float, stop: Stop) -> _Result:
     mentions = [listed["id"].to_numpy(), edges["src"].to_numpy(), edges["dst"].to_numpy()]
     ids = np.unique(np.concatenate(mentions))
     listed_at, src, dst = (np.searchsorted(ids, mention) for mention in mentions)
-    size, damping = len(ids), listed["_damping"][0].as_py()
+    size = len(ids)
 
     def vector(name: str) -> np.ndarray:
         if name in listed.column_names:

@@ -14,7 +14,7 @@ from zoneflow.operators.pagerank.in_tasks import RankInTasks
 from zoneflow.operators.pagerank.settings import DAMPING, Stop
 
 # The most edges, and the most listed vertices, of a graph that is ranked inside one task.
-TASK_ROWS = 500_000
+TASK_ROWS = 1_000_000
 
 
 def pagerank(
@@ -61,6 +61,9 @@ def _methods(
     if task_rows == 0:
         yield RankByJoins(graphs, damping, stop)
         return
+    if graphs.size_bound <= task_rows and not graphs.variants:
+        yield RankInTasks(graphs, damping, stop)
+        return
 
     keys = list(graphs.keys)
     sizes = (
@@ -79,7 +82,7 @@ def _methods(
     elif not keys:
         yield RankByJoins(graphs, damping, stop)
     else:
-        large = Lookup(sizes.where(f"count > {task_rows}").select(*keys).distinct())
+        large = Lookup.materialised(sizes.where(f"count > {task_rows}").select(*keys).distinct())
         yield RankInTasks(_matching(graphs, large, "left_anti"), damping, stop, lanes)
         yield RankByJoins(_matching(graphs, large, "left_semi"), damping, stop)
 

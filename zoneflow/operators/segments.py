@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from zoneflow.sources.scratch import work_folder
+from zoneflow.sources.scratch import materialise_and_measure, work_folder
 
 PAGE_ROWS = 500_000
 
@@ -41,7 +41,8 @@ def cut_in_order(
 
 
 def _into_pages(rows: DataFrame, order_by: Sequence[str], page_rows: int) -> tuple[DataFrame, int]:
-    pages = rows.count() // page_rows + 1
+    rows, (count,) = materialise_and_measure(rows, "count(*)")
+    pages = count // page_rows + 1
     if pages == 1:
         return rows.withColumn("_page", F.lit(0)), pages
     # Page boundaries come from a sample, so they are fixed by writing the pages down.

@@ -99,7 +99,7 @@ class SuppliedVectors:
 
     def as_variants(self, role: str, check: DataFrame) -> Graphs:
         """The graph with one variant for every vector that is ``ok`` in the given check."""
-        accepted = Lookup(check.where("status = 'ok'").select(*self._owner))
+        accepted = Lookup.measured(check.where("status = 'ok'").select(*self._owner))
         entries = accepted.join(self._entries.where("is_vertex"), self._owner, "left_semi")
         listed = entries.selectExpr(*self._owner, "id", f"weight AS {role}")
         return replace(self._graph, listed=listed, variants=tuple(self._owner))

@@ -1,13 +1,14 @@
 """Zone graphs: an edge leads from a trip's pickup zone to its dropoff zone."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.week import weekday
 from zoneflow.operators.graphs import Graphs, directed_edges
-from zoneflow.sources.scratch import materialise
+from zoneflow.sources.scratch import materialise_and_measure
 
 # The zones of the city's map. They are ranked even without trips; any other id only with trips.
 CITY_ZONES = range(1, 263 + 1)
@@ -34,12 +35,13 @@ def zone_graphs(
     zones: range = CITY_ZONES,
 ) -> Graphs:
     """One graph for each combination of keys that has trips, all from one scan of the trips."""
-    return graphs_of_routes(materialise(route_weights(trips, keys, weight)), keys, zones)
+    edges, (count,) = materialise_and_measure(route_weights(trips, keys, weight), "count(*)")
+    return replace(graphs_of_routes(edges, keys, zones), size_bound=2 * count + len(zones))
 
 
 def graphs_of_routes(edges: DataFrame, keys: Sequence[str], zones: range = CITY_ZONES) -> Graphs:
     """Zone graphs from edges that are already counted and stored."""
-    owners = edges.select(*keys).distinct() if keys else edges.sparkSession.range(1, numPartitions=1)
+    owners = edges.select(*keys).distinct() if keys else edges.sparkSession.sql("SELECT 1")
     ids = f"explode(sequence({zones[0]}L, {zones[-1]}L, {zones.step}L)) AS id"
     return Graphs(edges, owners.selectExpr(*keys, ids), tuple(keys))
 

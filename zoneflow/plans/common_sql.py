@@ -55,7 +55,8 @@ def lloyd_centres(points: str) -> str:
     return f"""
 demand AS MATERIALIZED (SELECT g, m, count(*) AS n FROM ({points}) p(g, m) GROUP BY ALL),
 lloyd(g, step, cluster, centre) AS (
-    SELECT g, 0, i::INT, (720 + 1440 * i)::DOUBLE FROM (SELECT DISTINCT g FROM demand), range(7) r(i)
+    SELECT g, 0, i::INT, (720 + 1440 * i)::DOUBLE
+    FROM (SELECT DISTINCT g FROM demand), range(7) r(i)
     UNION ALL
     SELECT g, step + 1, cluster, coalesce(mean, centre)
     FROM lloyd LEFT JOIN (
@@ -87,6 +88,7 @@ spans AS (
 
 def zone_graph(graph: str, trips: str = "trips", name: str = "zone") -> str:
     """``<name>_edges(g, src, dst, trips, fares)`` and ``<name>_ids(g, id)``; ``g`` is ``graph``."""
+    graphs = "SELECT 0 AS g" if graph == "0" else f"SELECT DISTINCT g FROM {name}_edges"
     return f"""
 {name}_edges AS MATERIALIZED (
     SELECT {graph} AS g, pulocationid AS src, dolocationid AS dst, count(*) AS trips,
@@ -94,8 +96,7 @@ def zone_graph(graph: str, trips: str = "trips", name: str = "zone") -> str:
                   base_passenger_fare, 0)) AS fares
     FROM {trips} GROUP BY ALL),
 {name}_ids AS MATERIALIZED (
-    SELECT g, id FROM {"(SELECT 0 AS g)" if graph == "0" else f"(SELECT DISTINCT g FROM {name}_edges)"},
-         range(1, 264) r(id)
+    SELECT g, id FROM ({graphs}), range(1, 264) r(id)
     UNION SELECT g, src FROM {name}_edges
     UNION SELECT g, dst FROM {name}_edges)"""
 
@@ -107,7 +108,7 @@ def power_iteration(
     threshold: str = "size * 1e-6",
     name: str = "ranks",
 ) -> str:
-    """``<name>(g, id, rank, step, converged, ...)`` after the last step, ``<name>_steps`` after each.
+    """``<name>(g, id, rank, step, ...)`` after the last step, and ``<name>_steps`` after each.
 
     ``edges`` selects graph, source, target and weight. ``vertices`` selects graph, id and the
     unscaled start, teleport and dangling weights.

@@ -63,15 +63,14 @@ def monthly_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(file_name("file_path").alias("file_name"))
         .agg(F.expr("max(size_bytes) AS size_bytes"), F.expr("bool_or(loaded) AS loaded"))
     )
-    years = known.select(proper_name_year("file_name").alias("year")).dropna().distinct()
-    whole_year = expected_files(F.col("year"), F.lit(None).cast("string"))
+    years = known.select(proper_name_year("file_name").alias("req_year")).dropna().distinct()
     delivery = download_status("size_bytes")
     status = F.when(F.col("loaded"), "loaded").when(delivery == "ok", "waiting").otherwise(delivery)
     return (
-        years.select("year", F.inline(whole_year))
+        expected_files(years.selectExpr("req_year", "STRING(NULL) AS req_month"))
         .join(known, "file_name", "left")
         .select(
-            F.col("year").cast("int").alias("file_year"),
+            F.col("req_year").cast("int").alias("file_year"),
             F.col("month").cast("int").alias("file_month"),
             "service",
             "size_bytes",

@@ -10,7 +10,7 @@ from zoneflow.operators.periods import SPAN_COLUMNS, repeatable_periods
 from zoneflow.operators.zones import place_by
 from zoneflow.sources.dataset import Dataset
 from zoneflow.sources.result_files import ResultFiles
-from zoneflow.sources.scratch import materialise, work_folder
+from zoneflow.sources.scratch import work_folder
 from zoneflow.sources.trip_table import TripTable
 
 _REPEATABLE = Recipe(repeatable_periods)
@@ -41,7 +41,8 @@ def refresh_analysis_on_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_rank_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ranks of each repeatable period, with busy routes counting more than rare ones."""
-    return analyse(Dataset(spark, data_dir).trips(), Recipe(repeatable_periods, weighted=True)).ranks
+    recipe = Recipe(repeatable_periods, weighted=True)
+    return analyse(Dataset(spark, data_dir).trips(), recipe).ranks
 
 
 def top_zones_per_period(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -57,7 +58,7 @@ def trips_scored_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the ranks that its two zones have in its repeatable period."""
     trips = Dataset(spark, data_dir).trips()
     model, ranks = analyse(trips, _REPEATABLE)
-    lookup = Lookup(materialise(ranks))
+    lookup = Lookup.materialised(ranks)
     scored = model.label(trips)
     for zone, rank in (("pulocationid", "pickup_rank"), ("dolocationid", "dropoff_rank")):
         scored = lookup.renamed(zone_id=zone, rank=rank).join(scored, ["cluster", zone], "left")

@@ -36,7 +36,7 @@ def week_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         events.unionByName(every_minute, allowMissingColumns=True)
         .groupBy("minute")
         .agg(F.expr("count_if(side = 0) AS pickups"), F.expr("count_if(side = 1) AS dropoffs"))
-        .selectExpr("minute AS minute_of_week", "minute / 60 AS hour_of_week", "pickups", "dropoffs")
+        .selectExpr("minute AS minute_of_week", "minute / 60 AS hour_of_week", "* EXCEPT (minute)")
     )
 
 
@@ -101,7 +101,8 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_zones_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven clusters of trips by pickup hour, pickup zone and dropoff zone, all scaled alike."""
     features = ["pickup_hour_of_week", "pulocationid", "dolocationid"]
-    return cluster_standardised(Dataset(spark, data_dir).trips(), features, PERIOD_COUNT).selectExpr(
+    clusters = cluster_standardised(Dataset(spark, data_dir).trips(), features, PERIOD_COUNT)
+    return clusters.selectExpr(
         "cluster",
         "pulocationid AS centre_pickup_zone",
         "dolocationid AS centre_dropoff_zone",

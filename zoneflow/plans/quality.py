@@ -7,6 +7,7 @@ from zoneflow.functions.filenames import delivery_month
 from zoneflow.functions.week import month_start
 from zoneflow.jobs.exports import append_by_month, append_with_quarantine, read_by_month
 from zoneflow.operators.cleaning import is_complete
+from zoneflow.operators.joins import Lookup
 from zoneflow.operators.zones import CITY_ZONES
 from zoneflow.schema import REQUIRED_COLUMNS
 from zoneflow.sources.dataset import Dataset
@@ -66,12 +67,15 @@ def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that occur more than once, with the number of their copies and of the files with one.
 
-    Copies are counted per file before anything is shuffled, so a trip that is repeated very often
-    sends one row per task and file.
+    Counting 64-bit fingerprints finds the suspects with a narrow shuffle. Only they are compared in
+    full, which also clears those that merely share a fingerprint.
     """
+    fingerprint = F.xxhash64(*REQUIRED_COLUMNS)
+    trips = Dataset(spark, data_dir).trips().withColumn("fingerprint", fingerprint)
+    suspects = trips.groupBy("fingerprint").count().where("count > 1").drop("count")
     return (
-        Dataset(spark, data_dir)
-        .trips()
+        Lookup.materialised(suspects)
+        .join(trips, ["fingerprint"], "left_semi")
         .groupBy(*REQUIRED_COLUMNS, "file_path")
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*REQUIRED_COLUMNS)

@@ -24,13 +24,13 @@ ZONE_EDGES_MERGE = query(
 ZONE_DEGREES = query(
     TRIPS,
     zone_graph("weekday"),
-    "outgoing AS (SELECT g, src AS id, count(*) AS n, sum(trips) AS t FROM zone_edges GROUP BY ALL)",
-    "incoming AS (SELECT g, dst AS id, count(*) AS n, sum(trips) AS t FROM zone_edges GROUP BY ALL)",
+    "outs AS (SELECT g, src AS id, count(*) AS n, sum(trips) AS t FROM zone_edges GROUP BY ALL)",
+    "ins AS (SELECT g, dst AS id, count(*) AS n, sum(trips) AS t FROM zone_edges GROUP BY ALL)",
     """SELECT g AS weekday, id AS zone_id,
               coalesce(o.n, 0) AS out_degree, coalesce(i.n, 0) AS in_degree,
               coalesce(o.t, 0)::BIGINT AS trips_out, coalesce(i.t, 0)::BIGINT AS trips_in,
               o.n IS NULL AS is_dangling, count(*) OVER (PARTITION BY g) AS vertex_count
-       FROM zone_ids LEFT JOIN outgoing o USING (g, id) LEFT JOIN incoming i USING (g, id)""",
+       FROM zone_ids LEFT JOIN outs o USING (g, id) LEFT JOIN ins i USING (g, id)""",
 )
 
 ZONE_TRANSITIONS = query(

@@ -59,8 +59,9 @@ def zone_rank_damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_rank_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip-weighted zone ranks of each of the week's 168 hours."""
-    trips = Dataset(spark, data_dir).trips().selectExpr("*", "INT(pickup_hour_of_week) AS week_hour")
-    return pagerank(zone_graphs(trips, ["week_hour"])).selectExpr("week_hour", *_ZONE_RANK)
+    trips = Dataset(spark, data_dir).trips()
+    hourly = trips.selectExpr("*", "INT(pickup_hour_of_week) AS week_hour")
+    return pagerank(zone_graphs(hourly, ["week_hour"])).selectExpr("week_hour", *_ZONE_RANK)
 
 
 def zone_rank_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

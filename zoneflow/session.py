@@ -3,15 +3,21 @@
 The library works in any session; nothing in it depends on these settings for its results.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from operator import call
+from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
     # Iterative ranking checkpoints every step; let Spark drop the steps nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for a quantile sketch per weekday and zone before a task resorts to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -25,3 +31,17 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int
+) -> list:
+    """Do ``work`` for each item, with the Spark jobs of up to ``at_once`` items running together.
+
+    The jobs stay in the caller's job group. Once a failure is seen, no further item is started.
+    """
+    items = list(items)
+    # One wrapper per item: threads that share a wrapper also share its mutable job properties.
+    wrapped = [inheritable_thread_target(spark)(work) for _ in items]
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(call, wrapped, items))

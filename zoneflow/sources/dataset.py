@@ -58,7 +58,7 @@ class Dataset:
 
     def split_by_ledger(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split rows into those whose ``file_path`` is in ``processed_files`` and the rest."""
-        ledger = Lookup(self.table("processed_files").select("file_path").distinct())
+        ledger = Lookup.materialised(self.table("processed_files").select("file_path").distinct())
         return (
             ledger.join(rows, ["file_path"], "left_semi"),
             ledger.join(rows, ["file_path"], "left_anti"),

@@ -36,11 +36,17 @@ class Ledger:
         reader = self._spark.read.options(mode="FAILFAST", timestampNTZFormat=_TIME_FORMAT)
         return reader.json(literal_path(self._folder), LEDGER_SCHEMA).fillna({"status": "loaded"})
 
+    def batch_ids(self) -> set[int]:
+        """The ids of the batches that have entries."""
+        batches = self.read().select("batch_id").dropna().distinct()
+        return {row.batch_id for row in batches.collect()}
+
     def record(self, batch_id: int, files: Sequence[dict]) -> None:
         """Add the entries of one batch, all or none, stamped with the present time in UTC."""
         now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
-        lines = (json.dumps({**file, "batch_id": batch_id, "processed_at": now}) for file in files)
-        self._storage.write_text(f"{self._folder}/batch-{batch_id:08}.json", "\n".join(lines) + "\n")
+        entries = ({**file, "batch_id": batch_id, "processed_at": now} for file in files)
+        text = "".join(f"{json.dumps(entry)}\n" for entry in entries)
+        self._storage.write_text(f"{self._folder}/batch-{batch_id:08}.json", text)
 
     def adopt(self, entries: DataFrame) -> None:
         """Take over the entries of another ledger, so that its files are not loaded again."""

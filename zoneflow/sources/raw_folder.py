@@ -83,10 +83,10 @@ class RawReader:
                 owners.append((self._storage.uri(path), file.file_path))
         if not owners:
             return harmonise(local_frame(self._spark, [], "file_path string"), ["file_path"])
-        scans = (
-            harmonise(self._spark.read.schema(layout).parquet(*paths), ["_metadata.file_path AS uri"])
+        scans = [
+            harmonise(self._spark.read.schema(layout).parquet(*paths), ["_metadata.file_path uri"])
             for layout, paths in paths_by_layout.items()
-        )
+        ]
         names = local_frame(self._spark, owners, "uri string, file_path string")
         size_bytes = sum(fixed_row_bytes(names) + len("".join(row).encode()) for row in owners)
         rows = Lookup(names, size_bytes).join(reduce(DataFrame.unionByName, scans), ["uri"], "left")

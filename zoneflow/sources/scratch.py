@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[int]]:
+    """:func:`materialise`, and the values of SQL aggregates over the rows from the same pass."""
+    observation = Observation()
+    named = {f"value_{position}": sql for position, sql in enumerate(aggregates)}
+    kept = materialise(
+        rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    )
+    values = observation.get
+    return kept, [values[name] for name in named]
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
