@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from tests.compare import assert_same_table, run_sql
+from tests.datasets import MONDAY, ride, write_dataset
 from zoneflow.catalogue import QUERIES
 
 
@@ -19,3 +20,13 @@ def sql_of(name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_agrees_with_sql(spark, data_dir, name):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
+
+
+@pytest.mark.parametrize("ledger", [[], ["/a"], ["/a", "/b"]], ids=["none", "some", "all"])
+@pytest.mark.parametrize("name", ["zone_edges_merge", "zone_rank_warm_start"])
+def test_updates_agree_with_sql_however_much_was_loaded_before(spark, tmp_path, name, ledger):
+    tables = {
+        "green_trips": [("/a", *ride(1, 2, hour=5.0)), ("/b", *ride(3, 999, hour=30.0))],
+        "processed_files": [(path, 1, 1, MONDAY) for path in ledger],
+    }
+    test_query_agrees_with_sql(spark, write_dataset(tmp_path, tables), name)

@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import run_sql
+from tests.datasets import ride, write_dataset
 from zoneflow.plans import period_ranks, periods, points, quantiles
 from zoneflow.plans.common_sql import IN_LEDGER, TRIPS, query
 from zoneflow.streaming import backfill
@@ -76,6 +77,11 @@ def test_new_trips_get_the_nearest_centre_of_the_loaded_ones(spark, data_dir, tr
         assert row.centre == centres[row.cluster]
 
 
+def test_without_loaded_trips_nothing_is_labelled(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, {"green_trips": [("/new", *ride())]})
+    assert periods.kmeans_label_new_trips(spark, data_dir).isEmpty()
+
+
 def test_clusters_of_zones_and_time_have_settled(spark, data_dir, trips):
     rows = sorted(periods.kmeans_zones_and_time(spark, data_dir).collect())
     if trips.empty:

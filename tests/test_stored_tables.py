@@ -18,6 +18,7 @@ from zoneflow.plans.zone_ranks import zone_rank_personalized
 from zoneflow.schema import CLEANED_SCHEMA
 from zoneflow.sources.scratch import local_frame, materialise, shared_folder
 from zoneflow.sources.snapshot import Snapshot
+from zoneflow.sources.storage import Storage
 from zoneflow.sources.trip_table import TripTable
 
 
@@ -51,6 +52,12 @@ def test_a_snapshot_changes_as_a_whole_and_prunes_only_its_own_versions(spark, t
     assert (rows_of(snapshot.read("a")), snapshot.notes()) == ([(3,)], {"step": 2})
 
 
+def test_storage_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
+    with pytest.raises(KeyError):
+        Storage(spark).discard(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_an_export_replaces_the_last_and_a_period_can_be_read_alone(spark, tmp_path):
     trips = clean(delivery(spark, "/a", ride(1, hour=1.0), ride(2, hour=2.0), ride(3, hour=99.0)))
     for k in (3, 2):

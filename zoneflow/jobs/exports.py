@@ -12,7 +12,7 @@ from zoneflow.functions.week import month_start
 from zoneflow.operators.cleaning import clean, incomplete
 from zoneflow.operators.periods import PeriodModel
 from zoneflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
-from zoneflow.sources.storage import literal_path
+from zoneflow.sources.storage import Storage, literal_path
 from zoneflow.sources.trip_table import TripTable
 
 
@@ -49,10 +49,13 @@ def append_with_quarantine(
 ) -> DataFrame:
     """Append the complete rows to the table and the others to ``quarantine``; gives the latter.
 
-    The quarantine is written first, so a batch that is in the table has lost none of its rows.
+    The quarantine is written first, so a batch that is in the table has lost none of its rows. If
+    the append fails, the same call can be made again.
     """
-    rejected = incomplete(harmonised)
+    rejected, storage = incomplete(harmonised), Storage(table.spark)
     folder = f"{quarantine}/batch_id={batch_id}"
-    rejected.write.parquet(folder, mode="overwrite")
+    if not storage.exists(folder):
+        with storage.new_folder(folder) as draft:
+            rejected.write.parquet(draft)
     table.append(batch_id, clean(harmonised))
     return table.spark.read.schema(rejected.schema).parquet(literal_path(folder))

@@ -7,17 +7,17 @@ over all partitions, and the ranks of the hubs, which are necessarily few, are s
 ranks are checkpointed after every step, so a lost executor costs at most that step.
 """
 
-import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.graphs import Graphs, out_totals
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
 from zoneflow.operators.pagerank.settings import Stop
+from zoneflow.session import in_session, sibling_session
 from zoneflow.sources.scratch import materialise, materialise_and_measure
 
 # A vertex with more out-edges than this is a hub.
@@ -30,6 +30,10 @@ _MOST_PARTITION_ROWS = 2_000_000
 # Up to this many rankings, their totals are kept in the plan instead of the shared folder.
 INLINE_RANKINGS = 10_000
 
+# The steps run in a session of their own with these settings. Under adaptive execution a checkpoint
+# forgets its partitioning, and the ranks would be shuffled twice more in every step.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class State(NamedTuple):
     """The rankings after some step.
@@ -44,22 +48,13 @@ class State(NamedTuple):
 
 
 class PowerIteration:
-    """The steps of PageRank. Use it in a ``with`` block, which releases its caches.
-
-    The steps run in a session of their own with a fixed number of partitions and without adaptive
-    execution, under which a checkpoint would forget its partitioning and be shuffled again.
-    """
+    """The steps of PageRank. Use it in a ``with`` block, which releases its caches."""
 
     def __init__(self, graphs: Graphs, damping: float | str, hub_edges: int = HUB_EDGES):
         self._caller = graphs.edges.sparkSession
-        self._session = self._caller.newSession()
-        self._session.conf.set("spark.sql.adaptive.enabled", False)
-        self._session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        self._graphs = replace(
-            graphs,
-            edges=_move(graphs.edges.select(*graphs.keys, "src", "dst", "weight"), self._session),
-            listed=_move(graphs.listed, self._session),
-        )
+        self._session = sibling_session(self._caller, _FIXED_PLANS)
+        edges, listed = (in_session(rows, self._session) for rows in (graphs.edges, graphs.listed))
+        self._graphs = replace(graphs, edges=edges, listed=listed)
         self._damping = f"DOUBLE({damping})"
         self._hub_edges = hub_edges
         self._labels = [*graphs.keys, *graphs.variants]
@@ -80,7 +75,7 @@ class PowerIteration:
             "count(*)",
             "coalesce(sum(hubs), 0)",
         )
-        edges = graphs.edges.where("weight > 0")
+        edges = graphs.edges.select(*keys, "src", "dst", "weight").where("weight > 0")
         if self._hubs:
             hubs = self._vertices.where("is_hub").selectExpr(*keys, "id AS src").distinct()
             from_hubs = self._hub_lookup(hubs).join(edges, self._source, "left_semi")
@@ -148,7 +143,7 @@ class PowerIteration:
 
     def hand_back(self, result: DataFrame) -> DataFrame:
         """A table derived from states, in the session that the graphs came from."""
-        return _move(result, self._caller)
+        return in_session(result, self._caller)
 
     def _inflow(self, vertices: DataFrame) -> DataFrame:
         sending = (*self._labels, "id AS src", "try_divide(rank, out_weight) AS flow")
@@ -240,14 +235,3 @@ def _partitions_for(graphs: Graphs) -> int:
     rows = graphs.edges.select().union(graphs.listed.select()).count()
     cores = graphs.edges.sparkSession.sparkContext.defaultParallelism
     return max(min(cores, rows // _FEWEST_PARTITION_ROWS + 1), rows // _MOST_PARTITION_ROWS + 1)
-
-
-def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same plan in another session of the application."""
-    name = f"moving_{uuid.uuid4().hex}"
-    # Dropping a view uncaches its plan; the filter keeps that from being the caller's own.
-    rows.where("true").createGlobalTempView(name)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        session.catalog.dropGlobalTempView(name)

@@ -57,9 +57,9 @@ class RankInTasks:
             )
             tables = [arrow_schema.empty_table()]
             for listed in _split(rows.filter(rows["id"].is_valid()), variants):
-                damping = (listed if variants else rows)["_damping"][0].as_py()
-                values = report(_iterate(edges, listed, damping, stop))
-                names = [pa.repeat(listed[name][0], len(values[0])) for name in keys + variants]
+                own = listed if variants else rows
+                values = report(_iterate(edges, listed, own["_damping"][0].as_py(), stop))
+                names = [pa.repeat(own[name][0], len(values[0])) for name in keys + variants]
                 tables.append(pa.table([*names, *values], schema=arrow_schema))
             return pa.concat_tables(tables)
 

@@ -39,6 +39,11 @@ def refresh_analysis_on_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, runs)
 
 
+def zone_rank_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone ranks of each repeatable period, with all routes alike and nothing stored."""
+    return analyse(Dataset(spark, data_dir).trips(), _REPEATABLE).ranks
+
+
 def zone_rank_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ranks of each repeatable period, with busy routes counting more than rare ones."""
     recipe = Recipe(repeatable_periods, weighted=True)

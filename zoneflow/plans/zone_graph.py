@@ -17,12 +17,13 @@ def zone_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored edge table of the files in the ledger, after all other files are merged into it."""
+    """A stored edge table of the files in the ledger, after all files have been offered to it."""
     data = Dataset(spark, data_dir)
-    loaded, delivered = data.split_by_ledger(data.deliveries())
+    deliveries = data.deliveries()
+    loaded, _ = data.split_by_ledger(deliveries)
     counts = RouteCounts(spark, work_folder(spark, "edges"))
     counts.merge(loaded)
-    old_weight = "old_weight" if counts.merge(delivered) else "weight"
+    old_weight = "old_weight" if counts.merge(deliveries) else "weight"
     outcome = """CASE
         WHEN old_weight = 0 THEN 'inserted'
         WHEN old_weight = weight THEN 'kept'

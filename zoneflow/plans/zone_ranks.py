@@ -4,6 +4,7 @@ Unless a query says otherwise, all routes count alike, however many trips they h
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,9 +97,11 @@ def zone_rank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     trips = data.trips()
     loaded, _ = data.split_by_ledger(trips)
+    graphs = weekday_graphs(trips)
     ranks = WeekdayRanks(spark, work_folder(spark, "ranks"))
-    ranks.update(weekday_graphs(loaded).unweighted())
-    ranks.update(weekday_graphs(trips).unweighted())
+    # A weekday whose trips are all new has an old graph too: the city's zones without edges.
+    ranks.update(replace(graphs, edges=weekday_graphs(loaded).edges).unweighted())
+    ranks.update(graphs.unweighted())
     return ranks.read()
 
 

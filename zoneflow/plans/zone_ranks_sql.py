@@ -88,7 +88,7 @@ ZONE_RANK_WARM_START = query(
     zone_graph("weekday", f"trips WHERE {IN_LEDGER}", name="loaded"),
     power_iteration(
         "SELECT g, src, dst, 1 FROM loaded_edges",
-        "SELECT g, id, 1, 1, 1 FROM loaded_ids",
+        "SELECT *, 1, 1, 1 FROM (FROM loaded_ids UNION FROM zone_ids WHERE id BETWEEN 1 AND 263)",
         name="earlier",
     ),
     power_iteration(

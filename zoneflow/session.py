@@ -1,16 +1,15 @@
-"""A Spark session with the settings that suit these jobs.
-
-The library works in any session; nothing in it depends on these settings for its results.
-"""
+"""Spark sessions and the way jobs are submitted to them."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from operator import call
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+# What suits these jobs. The library works in any session; no result depends on these settings.
 SETTINGS = {
     # Iterative ranking checkpoints every step; let Spark drop the steps nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -33,6 +32,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which ``spark`` itself does not get."""
+    sibling = spark.newSession()
+    wanted = {**spark.conf.getAll, **settings}
+    for name, value in wanted.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    name = f"moving_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan; the filter keeps that from being the caller's own.
+    rows.where("true").createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int
 ) -> list:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.sources.scratch import local_frame
-from zoneflow.sources.storage import Storage, draft_beside, literal_path
+from zoneflow.sources.storage import Storage, literal_path
 
 LEDGER_SCHEMA = (
     "file_path string, size_bytes bigint, batch_id bigint, processed_at timestamp_ntz, "
@@ -87,8 +87,7 @@ class PathList:
             .sortWithinPartitions("part", "file_path")
             .selectExpr("IF(monotonically_increasing_id() > 1 AND part = 1, ',', '') || text")
         )
-        draft = draft_beside(self._path)
-        lines.write.text(draft, compression="none")
-        (written,) = self._storage.data_files(draft)
-        self._storage.publish(written, self._path)
-        self._storage.discard(draft)
+        with self._storage.draft_beside(self._path) as draft:
+            lines.write.text(draft, compression="none")
+            (written,) = self._storage.data_files(draft)
+            self._storage.publish(written, self._path)

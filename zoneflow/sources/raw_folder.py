@@ -54,6 +54,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     depth = storage.qualified(f"{folder}/name").count("/") + 1
     return (
         spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+        # Spark sizes tasks by the files' content, which would give every large file its own.
+        .coalesce(spark.sparkContext.defaultParallelism)
         .groupBy(F.expr(f"substring_index(path, '/', {depth}) AS file_path"))
         .agg(F.expr("sum(length) AS size_bytes"))
         .selectExpr("*", "file_path AS location")

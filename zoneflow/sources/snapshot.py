@@ -1,6 +1,5 @@
 """Parquet tables that are replaced by something computed from themselves."""
 
-import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -12,13 +11,16 @@ from zoneflow.sources.storage import Storage, literal_path
 # The current version, and the one before it for readers that are still busy with it.
 _VERSIONS_KEPT = 2
 
+_VERSION_PREFIX = "version-"
+_NOTES_FILE = "_notes.json"
+
 
 class Snapshot:
     """A set of tables, given by name and schema, that change together or not at all.
 
     Spark cannot overwrite a table while reading it, and a crash during an overwrite would lose it.
-    Each version therefore gets a folder of its own, and ``_current.json`` names the one that
-    counts. An instance prunes only the versions that it wrote itself.
+    Each version therefore gets a numbered folder of its own, and the highest number counts. An
+    instance prunes only the versions that it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
@@ -26,27 +28,33 @@ class Snapshot:
         self._folder = folder
         self._schemas = schemas
         self._storage = Storage(spark)
-        self._pointer = f"{folder}/_current.json"
         self._own_versions: list[str] = []
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the current version; nothing before the first one."""
-        return self._storage.read_json(self._pointer, {"notes": {}})["notes"]
+        return self._storage.read_json(f"{self._path(self._current())}/{_NOTES_FILE}", {})
 
     def read(self, name: str) -> DataFrame:
         """A table of the current version; empty before the first one."""
-        current = self._storage.read_json(self._pointer)
-        if current is None:
+        version = self._current()
+        if version == 0:
             return local_frame(self._spark, [], self._schemas[name])
-        path = literal_path(f"{self._folder}/{current['version']}/{name}")
+        path = literal_path(f"{self._path(version)}/{name}")
         return self._spark.read.schema(self._schemas[name]).parquet(path)
 
     def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         """Write all tables anew, then make them and the notes current in one step."""
-        version = f"version-{uuid.uuid4().hex}"
-        for name in self._schemas:
-            tables[name].write.parquet(f"{self._folder}/{version}/{name}")
-        self._storage.write_json(self._pointer, {"version": version, "notes": notes})
-        self._own_versions.append(version)
+        target = self._path(self._current() + 1)
+        with self._storage.new_folder(target) as draft:
+            for name in self._schemas:
+                tables[name].write.parquet(f"{draft}/{name}")
+            self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
+        self._own_versions.append(target)
         if len(self._own_versions) > _VERSIONS_KEPT:
-            self._storage.discard(f"{self._folder}/{self._own_versions.pop(0)}")
+            self._storage.discard(self._own_versions.pop(0))
+
+    def _current(self) -> int:
+        return max(self._storage.numbers(self._folder, _VERSION_PREFIX), default=0)
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{_VERSION_PREFIX}{version}"

@@ -7,6 +7,8 @@ and small state documents; rows always go through Spark's readers and writers.
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -32,19 +34,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def draft_beside(path: str) -> str:
-    """An unused name in the same folder as ``path``. Spark's readers pass over it."""
-    folder, slash, _ = path.rpartition("/")
-    return f"{folder}{slash}_draft-{uuid.uuid4().hex}"
-
-
 class Storage:
-    """File operations with the Hadoop configuration of a Spark session."""
+    """File operations with the Hadoop configuration of a Spark session.
+
+    An instance removes nothing but what it has made itself.
+    """
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._classes: dict[str, Any] = {}
+        self._own_paths: set[str] = set()
 
     def exists(self, path: str) -> bool:
         file_system, location = self._resolve(path)
@@ -66,13 +66,17 @@ class Storage:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(location)]
 
+    def numbers(self, folder: str, prefix: str) -> list[int]:
+        """The numbers of a folder's entries that are named ``<prefix><number>``, ascending."""
+        numbered = (name for name in self.names(folder) if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in numbered)
+
     def data_files(self, path: str) -> list[str]:
         """The file itself, or all files below a folder that are not hidden or markers."""
         file_system, location = self._resolve(path)
         root = file_system.makeQualified(location).toString()
-        statuses = file_system.listStatus(location)
         found = []
-        for status in statuses:
+        for status in file_system.listStatus(location):
             child = status.getPath().toString()
             if child == root or not child.rpartition("/")[2].startswith((".", "_")):
                 found += self.data_files(child) if status.isDirectory() else [child]
@@ -92,10 +96,27 @@ class Storage:
             if any(sign in message for sign in _CORRUPT_FILE_MESSAGES):
                 raise CorruptFileError(message) from error
             raise
-        try:
+        with closing(reader):
             return Footer(reader.getFileMetaData().getSchema().toString(), reader.getRecordCount())
+
+    @contextmanager
+    def draft_beside(self, target: str) -> Iterator[str]:
+        """An unused path next to ``target`` that readers pass over. It is cleared afterwards."""
+        folder, slash, _ = target.rpartition("/")
+        draft = f"{folder}{slash}_draft-{uuid.uuid4().hex}"
+        self._own_paths.add(draft)
+        try:
+            yield draft
         finally:
-            reader.close()
+            self.discard(draft)
+
+    @contextmanager
+    def new_folder(self, target: str) -> Iterator[str]:
+        """A draft to fill, which then becomes ``target`` in one step. That must not exist yet."""
+        with self.draft_beside(target) as draft:
+            yield draft
+            self.rename(draft, target)
+            self._own_paths.add(target)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not in use yet, in one step."""
@@ -108,6 +129,9 @@ class Storage:
     def publish(self, draft: str, target: str) -> None:
         """Make the file ``draft`` the new content of ``target``. Readers never see half of it."""
         file_system, location = self._resolve(target)
+        if not file_system.exists(location):
+            self.rename(draft, target)
+            return
         option = self._java("hadoop.fs.Options$Rename")
         options = self._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
@@ -121,11 +145,8 @@ class Storage:
         file_system, location = self._resolve(path)
         if not file_system.exists(location):
             return default
-        stream = file_system.open(location)
-        try:
+        with closing(file_system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, path: str, document: Any) -> None:
         """Write or replace a small JSON document."""
@@ -133,18 +154,16 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Write or replace a small text file. Readers never see half of it."""
-        draft = draft_beside(path)
-        file_system, location = self._resolve(draft)
-        stream = file_system.create(location)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, path)
-
-    def discard(self, own_folder: str) -> None:
-        """Remove a folder. Only for folders that the caller itself made during this run."""
-        file_system, location = self._resolve(own_folder)
+        with self.draft_beside(path) as draft:
+            file_system, location = self._resolve(draft)
+            with closing(file_system.create(location)) as stream:
+                stream.write(text.encode())
+            self.publish(draft, path)
+
+    def discard(self, path: str) -> None:
+        """Remove a draft or a folder that this instance made. Any other path is an error."""
+        self._own_paths.remove(path)
+        file_system, location = self._resolve(path)
         file_system.delete(location, True)
 
     def _resolve(self, path: str) -> tuple[Any, Any]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
 from zoneflow.sources.scratch import local_frame
-from zoneflow.sources.storage import Storage, draft_beside, literal_path
+from zoneflow.sources.storage import Storage, literal_path
 
 _PARTITION_PREFIX = "batch_id="
 _NOTES_FILE = "_notes.json"
@@ -45,9 +45,7 @@ class TripTable:
 
     def batch_ids(self) -> list[int]:
         """The ids of the stored batches, ascending."""
-        names = self._storage.names(self.folder)
-        partitions = (name for name in names if name.startswith(_PARTITION_PREFIX))
-        return sorted(int(name.removeprefix(_PARTITION_PREFIX)) for name in partitions)
+        return self._storage.numbers(self.folder, _PARTITION_PREFIX)
 
     def notes(self, batch_id: int) -> dict[str, Any] | None:
         """What was noted when the batch was appended, or None if there is no such batch."""
@@ -58,11 +56,9 @@ class TripTable:
 
         Raises ``FileExistsError`` if the id is taken: stored rows are never replaced.
         """
-        target = self._batch_folder(batch_id)
-        draft = draft_beside(target)
-        trips.select(*self._stored.names).write.parquet(draft)
-        self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
-        self._storage.rename(draft, target)
+        with self._storage.new_folder(self._batch_folder(batch_id)) as draft:
+            trips.select(*self._stored.names).write.parquet(draft)
+            self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
 
     def register(self, name: str) -> None:
         """Make the table known to SQL under a name, or bring its partitions up to date there."""

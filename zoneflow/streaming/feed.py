@@ -20,6 +20,8 @@ ANY_LAYOUT = StructType(
 # By default Spark ignores files that are a week older than the newest, such as a late backfill.
 _ANY_AGE = "36500d"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,6 +30,9 @@ class Feed:
     With ``drain`` a job takes the files that are there and ends; otherwise it looks for more every
     ``poll_seconds``. A batch holds at most ``cap_bytes``, but one file at least. Files must appear
     in one step, by a rename, under a name that matches the glob ``pattern``.
+
+    The jobs' state is small, and every partition of it writes files in every batch. It is therefore
+    kept in ``state_partitions`` parts, however many shuffle partitions the session has.
     """
 
     spark: SparkSession
@@ -36,6 +41,7 @@ class Feed:
     poll_seconds: float = Cadence.poll_seconds
     cap_bytes: int = BATCH_CAP_BYTES
     pattern: str = "[^._]*.parquet"
+    state_partitions: int = 8
 
     def trips(self) -> DataFrame:
         """The stream of cleaned trips with ``service`` and ``file_path``.
@@ -72,10 +78,16 @@ class Feed:
         After a crash the last batch is passed again, so ``write_batch`` must be repeatable.
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"}
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{output_folder}/_checkpoint")
             .trigger(**({"availableNow": True} if self.drain else trigger))
-            .start()
         )
+        # A query has no option for this; it copies the session's settings when it starts.
+        usual_partitions = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
