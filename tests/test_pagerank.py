@@ -12,7 +12,7 @@ from zoneflow.operators.graphs import VECTORS, Graphs
 from zoneflow.operators.pagerank import Stop, by_joins, pagerank, pagerank_trace, top_vertices
 from zoneflow.operators.vectors import UnusableVectorError, with_vector
 from zoneflow.operators.zones import zone_graphs
-from zoneflow.sources.scratch import local_frame
+from zoneflow.sources.scratch import local_frame, materialise
 
 BOTH_WAYS = pytest.mark.parametrize("task_rows", [10_000, 0], ids=["in tasks", "by joins"])
 EARLY = Stop(tolerance=0.02, per_vertex=False)
@@ -115,6 +115,22 @@ def test_hubs_and_very_many_rankings_change_nothing(spark, monkeypatch):
         assert ranks_by(rows, name) == pytest.approx(expected.ranks, rel=1e-9)
 
 
+@pytest.mark.parametrize("hub_edges", [6, 1000], ids=["hubs", "no hubs"])
+def test_a_step_shuffles_only_its_partial_sums(spark, monkeypatch, capsys, hub_edges):
+    def explain_and_materialise(rows):
+        rows.explain()
+        return materialise(rows)
+
+    graphs = family(spark, {"a": random_edges(5, 25, 200)})
+    monkeypatch.setattr(by_joins, "_FEWEST_PARTITION_ROWS", 50)
+    with by_joins.PowerIteration(graphs, 0.85, hub_edges) as iteration:
+        state = iteration.start()
+        monkeypatch.setattr(by_joins, "materialise", explain_and_materialise)
+        for _ in range(2):
+            state = iteration.step(state)
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("task_rows", [10_000, 45, 10], ids=["one task", "lanes", "by joins"])
 def test_variants_share_the_edges(spark, task_rows):
     edges, percents = random_edges(7, 20, 45), [0, 10, 30, 50, 85]

@@ -66,7 +66,7 @@ class PowerIteration:
         self._cached: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "PowerIteration":
-        graphs, keys = self._graphs, self._graphs.keys
+        graphs = self._graphs
         self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
         self._vertices = materialise(self._vertex_table())
         sums = (f"sum({name}) AS {name}_sum" for name in graphs.vectors)
@@ -75,13 +75,7 @@ class PowerIteration:
             "count(*)",
             "coalesce(sum(hubs), 0)",
         )
-        edges = graphs.edges.select(*keys, "src", "dst", "weight").where("weight > 0")
-        if self._hubs:
-            hubs = self._vertices.where("is_hub").selectExpr(*keys, "id AS src").distinct()
-            from_hubs = self._hub_lookup(hubs).join(edges, self._source, "left_semi")
-            self._cache("hub edges", from_hubs.repartition(*self._source, "dst"))
-            edges = self._hub_lookup(hubs).join(edges, self._source, "left_anti")
-        self._cache("edges", edges.repartition(*self._source))
+        self._place_edges()
         return self
 
     def __exit__(self, *_failure: object) -> None:
@@ -124,8 +118,8 @@ class PowerIteration:
 
     def state_of(self, vertices: DataFrame) -> State:
         """Make ranks the current ones and sum them up. Their lineage must already be cut."""
-        # Besides saving reads, the cache gives the planner the true size. A checkpoint alone
-        # inherits an estimate, whose number of digits would double with every step.
+        # The cache gives the planner the true size. A checkpoint alone inherits an estimate, whose
+        # number of digits would double with every step until planning grinds to a halt.
         totals = self._sum_up(
             self._cache("ranks", vertices),
             "sum(abs(rank - previous)) AS l1_change",
@@ -145,6 +139,18 @@ class PowerIteration:
         """A table derived from states, in the session that the graphs came from."""
         return in_session(result, self._caller)
 
+    def _place_edges(self) -> None:
+        """Partition the edges for good. A lost partition is read again, not shuffled again."""
+        keys, source = self._graphs.keys, self._source
+        edges = self._graphs.edges.select(*source, "dst", "weight").where("weight > 0")
+        if self._hubs:
+            hub_ids = self._vertices.where("is_hub").selectExpr(*keys, "id AS src").distinct()
+            hubs = self._hub_lookup(hub_ids)
+            spread = hubs.join(edges, source, "left_semi").repartition(*source, "dst")
+            self._cache("hub edges", materialise(spread))
+            edges = hubs.join(edges, source, "left_anti")
+        self._cache("edges", materialise(edges.repartition(*source)))
+
     def _inflow(self, vertices: DataFrame) -> DataFrame:
         sending = (*self._labels, "id AS src", "try_divide(rank, out_weight) AS flow")
         senders = vertices.where("out_weight > 0").selectExpr(*sending)
