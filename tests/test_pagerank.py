@@ -128,7 +128,9 @@ def test_a_step_shuffles_only_its_partial_sums(spark, monkeypatch, capsys, hub_e
         monkeypatch.setattr(by_joins, "materialise", explain_and_materialise)
         for _ in range(2):
             state = iteration.step(state)
-            assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+            plan = capsys.readouterr().out
+            assert plan.count("Exchange hashpartitioning") == 1
+            assert plan.count("InMemoryTableScan [from_") == (2 if hub_edges == 6 else 1)
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 45, 10], ids=["one task", "lanes", "by joins"])

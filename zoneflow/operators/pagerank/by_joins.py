@@ -47,6 +47,52 @@ class State(NamedTuple):
     totals: DataFrame
 
 
+class _Links:
+    """The edges, partitioned for good and cached. A lost partition is read, not shuffled, again."""
+
+    def __init__(self, graphs: Graphs, vertices: DataFrame, hub_count: int):
+        self._labels = [*graphs.keys, *graphs.variants]
+        self._hub_count = hub_count
+        source = [*graphs.keys, "src"]
+        self._renamed_keys = [f"{key} AS from_{key}" for key in graphs.keys]
+        self._origin = [*(f"from_{key}" for key in graphs.keys), "from_id"]
+        edges = graphs.edges.where("weight > 0")
+        if hub_count:
+            hubs = self._lookup(vertices.where("is_hub").selectExpr(*graphs.keys, "id AS src"))
+            self._from_hubs = self._place(hubs.join(edges, source, "left_semi"), "to_id")
+            edges = hubs.join(edges, source, "left_anti")
+        self._ordinary = self._place(edges)
+
+    def inflow(self, vertices: DataFrame) -> DataFrame:
+        """The ``inflow`` of rank along edges, for each ranking and ``id`` that gets any."""
+        flow = "try_divide(rank, out_weight) AS flow"
+        sending = (*self._labels, *self._renamed_keys, "id AS from_id", flow)
+        senders = vertices.where("out_weight > 0").selectExpr(*sending)
+        flows = self._ordinary.join(senders.hint("shuffle_hash"), self._origin)
+        if self._hub_count:
+            hubs = self._lookup(vertices.where("is_hub").selectExpr(*sending))
+            flows = flows.unionByName(hubs.join(self._from_hubs, self._origin))
+        return flows.groupBy(*self._labels, F.expr("to_id AS id")).agg(
+            F.expr("sum(flow * link_weight) AS inflow")
+        )
+
+    def release(self) -> None:
+        self._ordinary.unpersist()
+        if self._hub_count:
+            self._from_hubs.unpersist()
+
+    def _place(self, edges: DataFrame, *spread_by: str) -> DataFrame:
+        # Every column gets a new name: Spark overlooks the cache of a checkpoint that shares a
+        # column with another table of the same plan.
+        links = edges.selectExpr(
+            *self._renamed_keys, "src AS from_id", "dst AS to_id", "weight AS link_weight"
+        )
+        return materialise(links.repartition(*self._origin, *spread_by)).persist()
+
+    def _lookup(self, hubs: DataFrame) -> Lookup:
+        return Lookup(hubs, self._hub_count * fixed_row_bytes(hubs))
+
+
 class PowerIteration:
     """The steps of PageRank. Use it in a ``with`` block, which releases its caches."""
 
@@ -62,25 +108,24 @@ class PowerIteration:
         self._ranking = self._labels or ["_ranking"]
         self._steering = [name for name in graphs.vectors if name != "start"]
         self._fixed_columns = [*self._ranking, "id", "out_weight", "is_hub"]
-        self._source = [*graphs.keys, "src"]
-        self._cached: dict[str, DataFrame] = {}
+        self._cached_ranks: DataFrame | None = None
 
     def __enter__(self) -> "PowerIteration":
         graphs = self._graphs
         self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
         self._vertices = materialise(self._vertex_table())
         sums = (f"sum({name}) AS {name}_sum" for name in graphs.vectors)
-        self._sums, (self._rankings, self._hubs) = materialise_and_measure(
+        self._sums, (self._rankings, hub_count) = materialise_and_measure(
             self._sum_up(self._vertices, "count_if(is_hub) AS hubs", *sums),
             "count(*)",
             "coalesce(sum(hubs), 0)",
         )
-        self._place_edges()
+        self._links = _Links(graphs, self._vertices, hub_count)
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        for rows in self._cached.values():
-            rows.unpersist()
+        self._links.release()
+        self._release_ranks()
 
     def start(self) -> State:
         """The state before the first step, with every vector scaled to add up to 1."""
@@ -103,9 +148,10 @@ class PowerIteration:
         damping = self._damping
         teleport = "teleport" if "teleport" in self._steering else "(1 / size)"
         spread = "dangling" if "dangling" in self._steering else teleport
+        inflow = self._links.inflow(state.vertices)
         vertices = (
             self.attach(state.vertices, state.totals)
-            .join(self._inflow(state.vertices).hint("shuffle_hash"), [*self._labels, "id"], "left")
+            .join(inflow.hint("shuffle_hash"), [*self._labels, "id"], "left")
             .selectExpr(
                 *self._fixed_columns,
                 *self._steering,
@@ -120,8 +166,10 @@ class PowerIteration:
         """Make ranks the current ones and sum them up. Their lineage must already be cut."""
         # The cache gives the planner the true size. A checkpoint alone inherits an estimate, whose
         # number of digits would double with every step until planning grinds to a halt.
+        self._release_ranks()
+        self._cached_ranks = vertices.persist()
         totals = self._sum_up(
-            self._cache("ranks", vertices),
+            vertices,
             "sum(abs(rank - previous)) AS l1_change",
             "sum(IF(out_weight = 0, rank, 0)) AS dangling_rank",
             "sum(IF(out_weight = 0, previous, 0)) AS previous_dangling_rank",
@@ -139,46 +187,18 @@ class PowerIteration:
         """A table derived from states, in the session that the graphs came from."""
         return in_session(result, self._caller)
 
-    def _place_edges(self) -> None:
-        """Partition the edges for good. A lost partition is read again, not shuffled again."""
-        keys, source = self._graphs.keys, self._source
-        edges = self._graphs.edges.select(*source, "dst", "weight").where("weight > 0")
-        if self._hubs:
-            hub_ids = self._vertices.where("is_hub").selectExpr(*keys, "id AS src").distinct()
-            hubs = self._hub_lookup(hub_ids)
-            spread = hubs.join(edges, source, "left_semi").repartition(*source, "dst")
-            self._cache("hub edges", materialise(spread))
-            edges = hubs.join(edges, source, "left_anti")
-        self._cache("edges", materialise(edges.repartition(*source)))
-
-    def _inflow(self, vertices: DataFrame) -> DataFrame:
-        sending = (*self._labels, "id AS src", "try_divide(rank, out_weight) AS flow")
-        senders = vertices.where("out_weight > 0").selectExpr(*sending)
-        flows = self._cached["edges"].join(senders.hint("shuffle_hash"), self._source)
-        if self._hubs:
-            hubs = self._hub_lookup(vertices.where("is_hub").selectExpr(*sending))
-            flows = flows.unionByName(hubs.join(self._cached["hub edges"], self._source))
-        return flows.groupBy(*self._labels, F.expr("dst AS id")).agg(
-            F.expr("sum(flow * weight) AS inflow")
-        )
-
-    def _hub_lookup(self, hubs: DataFrame) -> Lookup:
-        return Lookup(hubs, self._hubs * fixed_row_bytes(hubs))
-
     def _sum_up(self, vertices: DataFrame, *sums: str) -> DataFrame:
         return vertices.groupBy(*self._ranking).agg(*map(F.expr, ["count(*) AS size", *sums]))
 
-    def _cache(self, role: str, rows: DataFrame) -> DataFrame:
-        if role in self._cached:
-            self._cached[role].unpersist()
-        self._cached[role] = rows.persist()
-        return rows
+    def _release_ranks(self) -> None:
+        if self._cached_ranks is not None:
+            self._cached_ranks.unpersist()
 
     def _vertex_table(self) -> DataFrame:
         graphs, keys = self._graphs, self._graphs.keys
         if graphs.variants:
             totals = out_totals(graphs.edges, keys).withColumnRenamed("src", "id")
-            vertices = graphs.listed.join(totals, [*keys, "id"], "left")
+            vertices = graphs.listed.join(totals.hint("shuffle_hash"), [*keys, "id"], "left")
         else:
             ends = "stack(2, src, weight, dst, NULL) AS (id, weight)"
             vertices = (

@@ -61,7 +61,7 @@ def _extrapolate(before: State, state: State, damping: float) -> DataFrame:
     shrink = f"{damping**2}D"
     two_steps_ago = before.vertices.selectExpr("id", "previous AS older")
     return materialise(
-        state.vertices.join(two_steps_ago, "id")
+        state.vertices.join(two_steps_ago.hint("shuffle_hash"), "id")
         .withColumn("rank", F.expr(f"(rank - {shrink} * older) / (1 - {shrink})"))
         .drop("older")
     )
