@@ -84,6 +84,8 @@ def test_bad_files_are_entered_with_a_reason_and_retried_once_replaced(new_loade
     (raw / "cut.parquet").write_bytes(whole[:-20])
     nanos = [*LAYOUTS["yellow"], ("logged_at", pa.timestamp("ns"))]
     write_parquet(raw / "strange.parquet", nanos, [(*ride(4), MONDAY)])
+    twice = [*LAYOUTS["yellow"], ("pulocationid", pa.int64())]
+    write_parquet(raw / "twice.parquet", twice, [(*ride(5), 6)])
     loader = new_loader()
     assert loader.load() == [1]
     assert rows_of(loader.ledger.read(), file_name("file_path"), "status", "missing_column") == [
@@ -92,6 +94,7 @@ def test_bad_files_are_entered_with_a_reason_and_retried_once_replaced(new_loade
         ("no fare.parquet", "refused", "base_passenger_fare"),
         ("page.parquet", "unreadable", None),
         ("strange.parquet", "unreadable", None),
+        ("twice.parquet", "unreadable", None),
     ]
     assert loader.load() == []
     (raw / "cut.parquet").write_bytes(whole)

@@ -23,6 +23,7 @@ from zoneflow.sources.storage import CorruptFileError, Storage, literal_path
 LISTING_SCHEMA = "file_path string, size_bytes bigint, location string"
 
 _FOOTER_THREADS = 8
+_UNUSABLE_SCHEMA_ERRORS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ class RawReader:
                 try:
                     schema = self._spark.read.parquet(literal_path(path)).schema
                 except AnalysisException as error:
-                    if (error.getCondition() or "").startswith("PARQUET_TYPE"):
+                    if (error.getCondition() or "").startswith(_UNUSABLE_SCHEMA_ERRORS):
                         raise CorruptFileError(str(error)) from error
                     raise
                 sources = source_columns(schema).values()

@@ -57,7 +57,7 @@ class TripTable:
         Raises ``FileExistsError`` if the id is taken: stored rows are never replaced.
         """
         with self._storage.new_folder(self._batch_folder(batch_id)) as draft:
-            trips.select(*self._stored.names).write.parquet(draft)
+            trips.select(*self._stored.names).to(self._stored).write.parquet(draft)
             self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
 
     def register(self, name: str) -> None:
