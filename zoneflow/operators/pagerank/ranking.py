@@ -72,10 +72,10 @@ def _methods(
         .groupBy(*keys, *graphs.variants, "is_listed")
         .count()
     )
-    largest, listed_rows = sizes.selectExpr(
-        "nvl(max(count), 0)", "nvl(sum(count) FILTER (WHERE is_listed), 0)"
-    ).collect()[0]
-    lanes = listed_rows // task_rows + 1 if graphs.variants else 1
+    variants = f"count(DISTINCT {', '.join(graphs.variants)})" if graphs.variants else "0"
+    largest, variant_count = sizes.selectExpr("nvl(max(count), 0)", variants).collect()[0]
+    # A lane gets as many variants as together have the work of one graph at the limit.
+    lanes = variant_count * min(largest, task_rows) // task_rows + 1
 
     if largest <= task_rows:
         yield RankInTasks(graphs, damping, stop, lanes)
