@@ -9,7 +9,7 @@ from tests.compare import rows_of
 from tests.datasets import MONDAY
 from zoneflow.operators.admission import Cadence, due_points, pending_files, plan_batches
 from zoneflow.operators.segments import cut_in_order
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 
 
 @pytest.mark.parametrize(

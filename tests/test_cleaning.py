@@ -17,7 +17,7 @@ from zoneflow.functions.week import (
 )
 from zoneflow.operators.cleaning import absent_columns, clean, harmonise, incomplete
 from zoneflow.schema import CLEANED_SCHEMA
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 
 
 @pytest.mark.parametrize(

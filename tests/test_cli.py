@@ -1,12 +1,14 @@
 """The command line, from a raw folder to checked results."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.compare import rows_of
 from tests.datasets import deliver, ride
 from zoneflow import cli
+from zoneflow.catalogue import QUERIES
 from zoneflow.sources.result_files import ResultFiles
 from zoneflow.sources.trip_table import TripTable
 
@@ -14,7 +16,7 @@ from zoneflow.sources.trip_table import TripTable
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Runs a command in which ``@`` stands for a folder that has one file in ``raw``."""
-    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda _master, _settings: spark)
     deliver(tmp_path / "raw", "a.parquet", [ride(1, 2, 1.0), ride(3, 4, 100.0)])
     return lambda command: cli.main([w.replace("@", f"{tmp_path}/") for w in command.split()])
 
@@ -49,3 +51,8 @@ def test_stream_load_drains_the_folder(spark, run, tmp_path):
 def test_a_named_query_can_be_saved(spark, run, sample_dir, tmp_path):
     run(f"query week_minute_profile {sample_dir} --save @profile")
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10080
+
+
+def test_every_named_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in text] == []

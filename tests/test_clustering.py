@@ -13,13 +13,13 @@ from tests.compare import rows_of
 from zoneflow.operators.demand_curve import DemandCurve, fixed_start, least_cost
 from zoneflow.operators.kmeans import cluster_standardised
 from zoneflow.operators.periods import (
-    PeriodModel,
     best_periods,
     period_spans,
     repeatable_periods,
     seeded_periods,
 )
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
+from zoneflow.sources.model_file import read_model, write_model
 
 minutes = st.one_of(st.integers(0, 10079), st.integers(0, 13).map(lambda half_day: half_day * 720))
 demands = st.dictionaries(minutes, st.integers(1, 30), max_size=9)
@@ -75,15 +75,15 @@ def test_a_tie_goes_to_the_lower_period_and_the_week_does_not_wrap(spark):
 def test_a_stored_model_labels_the_trips_as_it_counted_them(spark, tmp_path):
     trips = pickups(spark, [minute // 60 + minute % 60 / 60 for minute in range(0, 10080, 37)])
     model = best_periods(trips, k=5)
-    model.save(spark, f"{tmp_path}/model.json")
-    assert PeriodModel.load(spark, f"{tmp_path}/model.json") == model
+    write_model(spark, f"{tmp_path}/model.json", model)
+    assert read_model(spark, f"{tmp_path}/model.json") == model
     spans = period_spans(model.label(trips))
     assert rows_of(spans) == rows_of(model.to_frame(spark), *spans.columns)
 
 
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        PeriodModel.load(spark, f"{tmp_path}/model.json")
+        read_model(spark, f"{tmp_path}/model.json")
 
 
 def test_a_seed_gives_the_same_periods_however_the_trips_are_partitioned(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from zoneflow.operators.joins import Lookup, repeat_for
 from zoneflow.operators.sketches import frequent_values, graph_sizes
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

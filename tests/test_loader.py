@@ -11,8 +11,8 @@ from zoneflow.functions.filenames import file_name
 from zoneflow.jobs import loader as loader_module
 from zoneflow.jobs.loader import Loader, load_raw_folder
 from zoneflow.schema import CLEANED_SCHEMA
+from zoneflow.scratch import local_frame
 from zoneflow.sources.ledger import Ledger, PathList
-from zoneflow.sources.scratch import local_frame
 from zoneflow.sources.storage import Storage
 
 

@@ -12,7 +12,7 @@ from zoneflow.operators.graphs import VECTORS, Graphs
 from zoneflow.operators.pagerank import Stop, by_joins, pagerank, pagerank_trace, top_vertices
 from zoneflow.operators.vectors import UnusableVectorError, with_vector
 from zoneflow.operators.zones import zone_graphs
-from zoneflow.sources.scratch import local_frame, materialise
+from zoneflow.scratch import local_frame, materialise
 
 BOTH_WAYS = pytest.mark.parametrize("task_rows", [10_000, 0], ids=["in tasks", "by joins"])
 EARLY = Stop(tolerance=0.02, per_vertex=False)

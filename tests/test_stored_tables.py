@@ -16,7 +16,7 @@ from zoneflow.operators.cleaning import clean
 from zoneflow.operators.periods import best_periods
 from zoneflow.plans.zone_ranks import zone_rank_personalized
 from zoneflow.schema import CLEANED_SCHEMA
-from zoneflow.sources.scratch import local_frame, materialise, shared_folder
+from zoneflow.scratch import local_frame, materialise, shared_folder
 from zoneflow.sources.snapshot import Snapshot
 from zoneflow.sources.storage import Storage
 from zoneflow.sources.trip_table import TripTable

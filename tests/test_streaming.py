@@ -13,7 +13,8 @@ from tests.datasets import deliver, ride
 from zoneflow.jobs.loader import load_raw_folder
 from zoneflow.operators.admission import Cadence
 from zoneflow.operators.periods import repeatable_periods
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
+from zoneflow.sources.model_file import write_model
 from zoneflow.sources.snapshot import Snapshot
 from zoneflow.sources.trip_table import TripTable
 from zoneflow.streaming.feed import Feed
@@ -76,7 +77,8 @@ def test_edges_are_counted_exactly_once(spark, feed, output):
 
 def test_labels_and_totals_are_kept_exactly_once(spark, feed, output, tmp_path):
     model = f"{tmp_path}/weekdays.json"
-    repeatable_periods(local_frame(spark, [], "pickup_hour_of_week double")).save(spark, model)
+    no_trips = local_frame(spark, [], "pickup_hour_of_week double")
+    write_model(spark, model, repeatable_periods(no_trips))
     interrupted_run(feed, output, lambda feed: LiveLabels(spark, str(output)).start(feed, model))
     labels = LiveLabels(spark, str(output))
     expected = [(0, "fhvhv", 2.0), (0, "green", 3.0), (0, "yellow", 1.0), (4, "fhvhv", 100.0)]

@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("zoneflow").setLevel(logging.INFO)
-    arguments.run(build_session(arguments.master), arguments)
+    arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
 
 
 def _check_download(spark: SparkSession, args: Arguments) -> None:
@@ -82,11 +82,10 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     """Load and analyse in turns."""
     loader = _loader(spark, args)
     job = AnalysisJob(loader.table, args.results, _recipe(args))
-    if not args.watch:
-        work_off(loader, job, _cadence(args))
-        return
-    for turn in take_turns(loader, job, _cadence(args)):
+    for turn in (take_turns if args.watch else work_off)(loader, job, _cadence(args)):
         print(f"analysed {turn.batches} new batches ({turn.reason})")
+        if args.register:
+            loader.table.register(args.register)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -163,6 +162,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _option(flag: str, meaning: str, **details: object) -> argparse.ArgumentParser:
     """A parent parser with one option, which any number of commands can inherit."""
     parent = argparse.ArgumentParser(add_help=False)
@@ -174,6 +178,14 @@ def _option(flag: str, meaning: str, **details: object) -> argparse.ArgumentPars
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zoneflow", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a Spark setting; overrides those that the jobs choose by default",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, paths: str, *options: argparse.ArgumentParser) -> None:
@@ -186,7 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     flag = partial(_option, action="store_true")
     number = partial(_option, type=int, metavar="N")
     cap = number("--cap-mb", "batch size", type=float, default=BATCH_CAP_BYTES // BYTES_PER_MB)
-    loading = (cap, number("--parallel-batches", "batches at a time", default=PARALLEL_BATCHES))
+    loading = (
+        cap,
+        number("--parallel-batches", "batches at a time", default=PARALLEL_BATCHES),
+        _option("--register", "keep the table in the SQL catalog under this name", metavar="NAME"),
+    )
     watching = (
         flag("--watch", "keep waiting for files instead of ending when there are none"),
         number("--poll-seconds", "time between listings", type=float, default=Cadence.poll_seconds),
@@ -207,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         _option("--year", "year that was asked for", required=True),
         _option("--month", "month that was asked for, such as 01; the whole year without it"),
     )
-    command(_load, "raw table ledger", *loading, _option("--register", "name for the SQL catalog"))
+    command(_load, "raw table ledger", *loading)
     command(
         _analyse,
         "table results",

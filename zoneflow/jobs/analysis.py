@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.operators.pagerank import Stop, pagerank
 from zoneflow.operators.periods import PeriodModel, best_periods
 from zoneflow.operators.zones import zone_graphs
+from zoneflow.scratch import materialise
+from zoneflow.sources.model_file import write_model
 from zoneflow.sources.result_files import ResultFiles
-from zoneflow.sources.scratch import materialise
 from zoneflow.sources.storage import Storage
 from zoneflow.sources.trip_table import TripTable
 
@@ -51,7 +52,7 @@ def publish(analysis: Analysis, folder: str) -> Analysis:
     files = ResultFiles(spark, folder)
     files.write_spans(analysis.model.to_frame(spark).where("trips > 0"))
     files.write_ranks(ranks)
-    analysis.model.save(spark, f"{folder}/periods.json")
+    write_model(spark, f"{folder}/periods.json", analysis.model)
     return Analysis(analysis.model, ranks)
 
 

@@ -9,8 +9,8 @@ from zoneflow.operators.cleaning import clean
 from zoneflow.operators.graphs import Graphs
 from zoneflow.operators.joins import Lookup
 from zoneflow.operators.pagerank import pagerank
-from zoneflow.operators.zones import graphs_of_routes, route_weights, with_weekday
-from zoneflow.sources.scratch import materialise
+from zoneflow.operators.zones import route_weights, with_weekday
+from zoneflow.scratch import materialise
 from zoneflow.sources.snapshot import Snapshot
 
 
@@ -28,10 +28,6 @@ class RouteCounts:
         """The edges, with ``old_weight`` as it was before the last merge that brought files."""
         return self._snapshot.read("edges")
 
-    def graphs(self) -> Graphs:
-        """The zone graph of each weekday."""
-        return graphs_of_routes(self.read().drop("old_weight"), ["weekday"])
-
     def merge(self, deliveries: DataFrame) -> bool:
         """Add the trips of whole files, given as harmonised rows; tells whether any file was new.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.functions.filenames import download_status, file_name
 from zoneflow.operators.downloads import expected_files
+from zoneflow.scratch import local_frame, materialise
 from zoneflow.sources.raw_folder import list_folder
-from zoneflow.sources.scratch import local_frame, materialise
 
 log = logging.getLogger(__name__)
 

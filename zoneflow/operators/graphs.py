@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import Lookup, repeat_for
-from zoneflow.sources.scratch import materialise
+from zoneflow.scratch import materialise
 
 # The optional columns of listed vertices that steer a ranking.
 VECTORS = ("start", "teleport", "dangling")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from zoneflow.operators.sketches import frequent_values
-from zoneflow.sources.scratch import local_frame, materialise_and_measure
+from zoneflow.scratch import local_frame, materialise_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 INLINE_VALUES_LIMIT = 10_000

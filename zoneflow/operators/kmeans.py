@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.sources.scratch import local_frame, materialise_and_measure
+from zoneflow.scratch import local_frame, materialise_and_measure
 
 DEFAULT_SEED = 42
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from zoneflow.operators.graphs import Graphs, out_totals
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
 from zoneflow.operators.pagerank.settings import Stop
+from zoneflow.scratch import materialise, materialise_and_measure
 from zoneflow.session import in_session, sibling_session
-from zoneflow.sources.scratch import materialise, materialise_and_measure
 
 # A vertex with more out-edges than this is a hub.
 HUB_EDGES = 100_000

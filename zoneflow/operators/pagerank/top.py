@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zoneflow.operators.graphs import Graphs
 from zoneflow.operators.pagerank.by_joins import PowerIteration, State
 from zoneflow.operators.pagerank.settings import DAMPING
-from zoneflow.sources.scratch import local_frame, materialise
+from zoneflow.scratch import local_frame, materialise
 
 # Convergence has stalled when a step's change is above this part of the most it can be.
 _STALLED = 0.75

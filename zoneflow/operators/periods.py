@@ -26,8 +26,7 @@ from zoneflow.operators.demand_curve import (
     least_cost,
 )
 from zoneflow.operators.kmeans import DEFAULT_SEED, fit_centres
-from zoneflow.sources.scratch import local_frame, materialise
-from zoneflow.sources.storage import Storage
+from zoneflow.scratch import local_frame, materialise
 
 PERIOD_COUNT = 7
 SPAN_COLUMNS = ("min_pickup_hour_of_week", "max_pickup_hour_of_week")
@@ -81,18 +80,6 @@ class PeriodModel:
         # The broadcast has one row per period.
         return labelled.join(F.broadcast(details), "cluster")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON document, replacing an earlier one."""
-        Storage(spark).write_json(path, [period._asdict() for period in self.periods])
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PeriodModel":
-        """Read a model written by :meth:`save`."""
-        document = Storage(spark).read_json(path)
-        if document is None:
-            raise FileNotFoundError(f"no period model at {path}")
-        return cls(tuple(Period(**fields) for fields in document))
-
     @classmethod
     def fit(cls, curve: DataFrame, method: Method, k: int = PERIOD_COUNT) -> "PeriodModel":
         """Fit ``k`` periods to a single demand curve."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from zoneflow.sources.scratch import materialise_and_measure, work_folder
+from zoneflow.scratch import materialise_and_measure, work_folder
 
 PAGE_ROWS = 500_000
 

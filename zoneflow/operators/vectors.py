@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.numbers import usable_weight, weight_or_zero
 from zoneflow.operators.graphs import VECTORS, Graphs
 from zoneflow.operators.joins import Lookup, repeat_for
-from zoneflow.sources.scratch import materialise
+from zoneflow.scratch import materialise
 
 _IDS_IN_MESSAGE = 20
 

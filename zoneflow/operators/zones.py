@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.week import weekday
 from zoneflow.operators.graphs import Graphs, directed_edges
-from zoneflow.sources.scratch import materialise_and_measure
+from zoneflow.scratch import materialise_and_measure
 
 # The zones of the city's map. They are ranked even without trips; any other id only with trips.
 CITY_ZONES = range(1, 263 + 1)

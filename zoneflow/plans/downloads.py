@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.jobs.landing import land
 from zoneflow.operators.downloads import check_downloads
+from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import work_folder
 
 
 def _land_runs(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:

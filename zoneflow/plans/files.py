@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from zoneflow.functions.filenames import BYTES_PER_MB, download_status, file_name, proper_name_year
 from zoneflow.operators.admission import due_points, file_status, pending_files, plan_batches
 from zoneflow.operators.downloads import expected_files
+from zoneflow.scratch import materialise, work_folder
 from zoneflow.sources.dataset import Dataset
 from zoneflow.sources.ledger import PathList
-from zoneflow.sources.scratch import materialise, work_folder
 
 
 def _backlog(data: Dataset) -> DataFrame:

@@ -8,9 +8,9 @@ from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, analyse_table,
 from zoneflow.operators.joins import Lookup
 from zoneflow.operators.periods import SPAN_COLUMNS, repeatable_periods
 from zoneflow.operators.zones import place_by
+from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
 from zoneflow.sources.result_files import ResultFiles
-from zoneflow.sources.scratch import work_folder
 from zoneflow.sources.trip_table import TripTable
 
 _REPEATABLE = Recipe(repeatable_periods)

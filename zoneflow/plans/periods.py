@@ -11,16 +11,16 @@ from zoneflow.operators.kmeans import cluster_standardised
 from zoneflow.operators.periods import (
     PERIOD_COUNT,
     SPAN_COLUMNS,
-    PeriodModel,
     best_periods,
     demand_curves,
     fit_curves,
     repeatable_periods,
     seeded_periods,
 )
+from zoneflow.scratch import materialise, work_folder
 from zoneflow.sources.dataset import Dataset
+from zoneflow.sources.model_file import read_model, write_model
 from zoneflow.sources.result_files import ResultFiles
-from zoneflow.sources.scratch import materialise, work_folder
 
 PERIOD_COUNTS_TO_TRY = range(2, 12 + 1)
 
@@ -116,8 +116,8 @@ def kmeans_label_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of files not in the ledger, labelled with a stored model of those that are."""
     data, path = Dataset(spark, data_dir), f"{work_folder(spark, 'model')}/periods.json"
     loaded, delivered = data.split_by_ledger(data.trips())
-    best_periods(loaded).save(spark, path)
-    model = PeriodModel.load(spark, path)
+    write_model(spark, path, best_periods(loaded))
+    model = read_model(spark, path)
     return model.describe(model.label(delivered), "centre").select(
         "file_path",
         "pulocationid",

@@ -20,8 +20,8 @@ from zoneflow.operators.joins import repeat_for
 from zoneflow.operators.pagerank import Stop, pagerank, top_vertices
 from zoneflow.operators.sketches import frequent_values, graph_sizes
 from zoneflow.operators.vectors import scale_to_shares
+from zoneflow.scratch import materialise
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import materialise
 
 # A threshold per vertex would be met at once by a graph with millions of them.
 LARGE_GRAPH_STOP = Stop(tolerance=0.001, per_vertex=False)

@@ -10,8 +10,8 @@ from zoneflow.operators.cleaning import is_complete
 from zoneflow.operators.joins import Lookup
 from zoneflow.operators.zones import CITY_ZONES
 from zoneflow.schema import REQUIRED_COLUMNS
+from zoneflow.scratch import materialise, work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import materialise, work_folder
 from zoneflow.sources.trip_table import TripTable
 
 

@@ -7,8 +7,8 @@ from zoneflow.jobs.incremental import RouteCounts
 from zoneflow.operators.graphs import transitions
 from zoneflow.operators.vectors import SuppliedVectors
 from zoneflow.operators.zones import route_weights, weekday_graphs, with_weekday, zone_graphs
+from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import work_folder
 
 
 def zone_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 Unless a query says otherwise, all routes count alike, however many trips they have.
 """
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,18 +11,16 @@ from pyspark.sql import functions as F
 from zoneflow.functions.numbers import weight_or_zero
 from zoneflow.functions.week import month_start
 from zoneflow.jobs.incremental import WeekdayRanks
+from zoneflow.jobs.profiles import rank_for_profiles
 from zoneflow.operators.pagerank import pagerank, pagerank_trace
-from zoneflow.operators.vectors import SuppliedVectors
 from zoneflow.operators.zones import place_by, weekday_graphs, zone_graphs
+from zoneflow.scratch import local_frame, work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import local_frame, materialise, work_folder
 
 DAMPING_PERCENTS = (50, 70, 85, 95, 99)
 
 _ZONE_RANK = ("id AS zone_id", "rank")
 
-log = logging.getLogger(__name__)
-
 
 def zone_rank_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ranks of each weekday, and the number of steps they took."""
@@ -121,19 +118,9 @@ def zone_rank_dangling_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rank_by_profile(spark: SparkSession, data_dir: str, kind: str, role: str) -> DataFrame:
-    """One ranking per usable vector of a kind. The others are logged with the zones they lack."""
     data = Dataset(spark, data_dir)
     weights = data.table("zone_weights").where(F.col("kind") == kind)
     graph = zone_graphs(data.trips()).unweighted()
-    vectors = SuppliedVectors(graph, weights.withColumnRenamed("zone_id", "id"), ["profile_id"])
-    check = materialise(vectors.check())
-    for refused in check.where("status != 'ok'").toLocalIterator():
-        log.warning(
-            "%s vector of profile %d refused as %s; zones it lacks: %s",
-            kind,
-            refused.profile_id,
-            refused.status,
-            refused.missing_ids,
-        )
-    ranks = pagerank(vectors.as_variants(role, check))
+    report = work_folder(spark, "profiles")
+    ranks = rank_for_profiles(graph, role, weights.withColumnRenamed("zone_id", "id"), report)
     return ranks.selectExpr("profile_id", *_ZONE_RANK, "iterations")

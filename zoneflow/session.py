@@ -1,6 +1,5 @@
 """Spark sessions and the way jobs are submitted to them."""
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from operator import call
@@ -9,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+from zoneflow.scratch import local_frame
+
 # What suits these jobs. The library works in any session; no result depends on these settings.
 SETTINGS = {
     # Iterative ranking checkpoints every step; let Spark drop the steps nothing refers to.
@@ -42,14 +43,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same plan in another session of the application."""
-    name = f"moving_{uuid.uuid4().hex}"
-    # Dropping a view uncaches its plan; the filter keeps that from being the caller's own.
-    rows.where("true").createGlobalTempView(name)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        session.catalog.dropGlobalTempView(name)
+    """The same rows, to be planned by another session of the application."""
+    # A union belongs to the session of its first table; the optimizer then drops that empty side.
+    return local_frame(session, [], rows.schema).union(rows)
 
 
 def side_by_side(

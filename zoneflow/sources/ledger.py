@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import Storage, literal_path
 
 LEDGER_SCHEMA = (

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from zoneflow.operators.cleaning import absent_columns, harmonise, source_columns
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import CorruptFileError, Storage, literal_path
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, location string"

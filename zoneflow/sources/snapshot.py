@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import Storage, literal_path
 
 # The current version, and the one before it for readers that are still busy with it.

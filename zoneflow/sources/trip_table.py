@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
-from zoneflow.sources.scratch import local_frame
+from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import Storage, literal_path
 
 _PARTITION_PREFIX = "batch_id="

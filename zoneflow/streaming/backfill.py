@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.periods import repeatable_periods
 from zoneflow.schema import SERVICES
+from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.scratch import work_folder
+from zoneflow.sources.model_file import write_model
 from zoneflow.sources.trip_table import TripTable
 from zoneflow.streaming.feed import Feed
 from zoneflow.streaming.ingest import start_ingest
@@ -56,7 +57,7 @@ def stream_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), work_folder(spark, "labels")
     loaded, _ = data.split_by_ledger(data.trips())
     model_path = f"{folder}/periods.json"
-    repeatable_periods(loaded).save(spark, model_path)
+    write_model(spark, model_path, repeatable_periods(loaded))
     labels = LiveLabels(spark, folder)
     for feed in _sittings(spark, data_dir):
         labels.start(feed, model_path).awaitTermination()

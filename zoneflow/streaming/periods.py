@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 
 from zoneflow.operators.demand_curve import least_cost
 from zoneflow.operators.periods import PERIOD_COUNT, PeriodModel, demand_curves, period_spans
+from zoneflow.sources.model_file import read_model, write_model
 from zoneflow.sources.snapshot import Snapshot
 from zoneflow.sources.trip_table import TripTable
 from zoneflow.streaming.feed import Feed
@@ -31,7 +32,7 @@ class LiveLabels:
 
     def start(self, feed: Feed, model_path: str) -> StreamingQuery:
         """Label the feed's trips with a stored model, whose centres stay where they are."""
-        labelled = PeriodModel.load(feed.spark, model_path).label(feed.trips())
+        labelled = read_model(feed.spark, model_path).label(feed.trips())
         return feed.start(labelled, "append", self._write_batch, self.table.folder)
 
     def _write_batch(self, labelled: DataFrame, batch_id: int) -> None:
@@ -66,11 +67,11 @@ class LivePeriods:
 
     def model(self) -> PeriodModel:
         """The model after the last batch."""
-        return PeriodModel.load(self._spark, self.model_path)
+        return read_model(self._spark, self.model_path)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Learn from the feed's trips."""
         return feed.start(demand_curves(feed.trips()), "complete", self._refit, self._folder)
 
     def _refit(self, curve: DataFrame, _batch_id: int) -> None:
-        PeriodModel.fit(curve, least_cost, self._k).save(self._spark, self.model_path)
+        write_model(self._spark, self.model_path, PeriodModel.fit(curve, least_cost, self._k))
