@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.compare import rows_of
 from tests.datasets import deliver, ride
-from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse_table
+from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, analyse_table
 from zoneflow.jobs.loader import Loader
+from zoneflow.jobs.summary import TripSummary
 from zoneflow.jobs.turns import load_and_analyse, take_turns
 from zoneflow.operators.admission import Cadence
 from zoneflow.operators.pagerank import Stop
@@ -79,6 +80,28 @@ def test_refresh_runs_only_for_new_batches_also_after_a_restart(loader, folders,
     assert restarted().finished()["last_batch_id"] == 2
 
 
+def test_an_incremental_job_reads_no_batch_twice(loader, folders, tmp_path):
+    recipe = periods(2, weighted=True)
+    restarted = partial(AnalysisJob, loader.table, f"{tmp_path}/results", recipe, incremental=True)
+    first = restarted().run()
+    deliver(folders[0], "second.parquet", [ride(1, 2, 1.0), ride(1, 2, 1.0), ride(1, 3, 9.0)])
+    loader.load()
+    whole = analyse(loader.table.trips(), recipe)
+    for part in tmp_path.glob("table/batch_id=1/*.parquet"):
+        part.write_text("fails if it is opened")
+    second = restarted().run()
+    assert (second.model, rows_of(second.ranks)) == (whole.model, rows_of(whole.ranks))
+    assert first.model != second.model
+
+
+def test_a_summary_forgets_a_batch_that_has_left_the_table(loader, folders, tmp_path):
+    deliver(folders[0], "second.parquet", [ride(7, 8, 9.0)] * 2)
+    loader.load()
+    summary = TripSummary(loader.table, f"{tmp_path}/summary")
+    assert summary.covering([1, 2]).count() == 4
+    assert rows_of(summary.covering([2])) == [(9.0, 7, 8, 2)]
+
+
 def test_a_restart_makes_up_a_missed_analysis(spark, loader, folders, tmp_path):
     files = load_and_analyse(spark, *folders, f"{tmp_path}/results", periods(1))
     assert rows_of(files.read_spans()) == [(0, 160.0, 1.0)]

@@ -9,7 +9,7 @@ from tests.compare import rows_of
 from tests.datasets import LAYOUTS, MONDAY, deliver, ride, write_parquet
 from zoneflow.functions.filenames import file_name
 from zoneflow.jobs import loader as loader_module
-from zoneflow.jobs.loader import Loader, load_raw_folder
+from zoneflow.jobs.loader import Loader, load_raw_folder, load_report
 from zoneflow.schema import CLEANED_SCHEMA
 from zoneflow.scratch import local_frame
 from zoneflow.sources.ledger import Ledger, PathList
@@ -101,6 +101,13 @@ def test_bad_files_are_entered_with_a_reason_and_retried_once_replaced(new_loade
     deliver(raw, "good.parquet", [ride(zone) for zone in range(50)])
     assert loader.load() == [2]
     assert loaded_zones(loader) == [("cut.parquet", 3), ("good.parquet", 1)]
+    report = load_report(loader.table, loader.ledger)
+    files = rows_of(report, file_name("file_path"), "status", "loaded_rows", "ledger_entries")
+    assert files[:3] == [
+        ("cut.parquet", "loaded", 1, 2),
+        ("good.parquet", "loaded", 1, 1),
+        ("no fare.parquet", "refused", 0, 1),
+    ]
 
 
 @pytest.mark.parametrize("same_process", [False, True])

@@ -133,6 +133,18 @@ def test_a_step_shuffles_only_its_partial_sums(spark, monkeypatch, capsys, hub_e
             assert plan.count("InMemoryTableScan [from_") == (2 if hub_edges == 6 else 1)
 
 
+def test_steps_go_on_when_all_that_executors_hold_is_lost(spark):
+    edges = random_edges(12, 20, 90)
+    with by_joins.PowerIteration(single(spark, edges), 0.85, hub_edges=6) as iteration:
+        state = iteration.start()
+        for _ in range(3):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+            state = iteration.step(state)
+    expected = brute_force.pagerank(edges, max_steps=3).ranks
+    assert dict(rows_of(state.vertices, "id", "rank")) == pytest.approx(expected, rel=1e-9)
+
+
 @pytest.mark.parametrize("task_rows", [10_000, 45, 10], ids=["one task", "lanes", "by joins"])
 def test_variants_share_the_edges(spark, task_rows):
     edges, percents = random_edges(7, 20, 45), [0, 10, 30, 50, 85]

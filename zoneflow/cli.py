@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.catalogue import QUERIES
 from zoneflow.functions.filenames import BYTES_PER_MB
-from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, analyse_table, publish
+from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, publish
 from zoneflow.jobs.landing import check_staging_folder, land
-from zoneflow.jobs.loader import PARALLEL_BATCHES, Loader
+from zoneflow.jobs.loader import PARALLEL_BATCHES, Loader, load_report
 from zoneflow.jobs.turns import take_turns, work_off
 from zoneflow.operators.admission import BATCH_CAP_BYTES, Cadence
 from zoneflow.operators.periods import (
@@ -68,20 +68,31 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         loader.table.register(args.register)
 
 
+def _load_report(spark: SparkSession, args: Arguments) -> None:
+    """Show what has become of the files that the loader took, those turned down first."""
+    report = load_report(TripTable(spark, args.table), Ledger(spark, args.ledger))
+    _show(report.orderBy(report.status == "loaded", "file_path"))
+
+
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Learn the periods of a cleaned table, rank their zones and publish both."""
     if args.from_catalog:
         publish(analyse(spark.table(args.table), _recipe(args)), args.results)
-    elif args.if_changed:
-        AnalysisJob(TripTable(spark, args.table), args.results, _recipe(args)).refresh()
+        return
+    table = TripTable(spark, args.table)
+    if not table.batch_ids():
+        raise SystemExit(f"no cleaned table at {args.table}")
+    job = AnalysisJob(table, args.results, _recipe(args), args.incremental)
+    if args.if_changed:
+        job.refresh()
     else:
-        analyse_table(spark, args.table, args.results, _recipe(args))
+        job.run()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load and analyse in turns."""
     loader = _loader(spark, args)
-    job = AnalysisJob(loader.table, args.results, _recipe(args))
+    job = AnalysisJob(loader.table, args.results, _recipe(args), args.incremental)
     for turn in (take_turns if args.watch else work_off)(loader, job, _cadence(args)):
         print(f"analysed {turn.batches} new batches ({turn.reason})")
         if args.register:
@@ -215,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         number("--periods", "number of periods", default=PERIOD_COUNT),
         _option("--method", "how periods are learned", choices=_PERIOD_METHODS, default="best"),
         flag("--weighted", "weight routes by their trips"),
+        flag("--incremental", "keep a digest of the table's folder and read only new batches"),
     )
 
     command(
@@ -224,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         _option("--month", "month that was asked for, such as 01; the whole year without it"),
     )
     command(_load, "raw table ledger", *loading)
+    command(_load_report, "table ledger")
     command(
         _analyse,
         "table results",

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.jobs.summary import TripSummary
 from zoneflow.operators.pagerank import Stop, pagerank
 from zoneflow.operators.periods import PeriodModel, best_periods
 from zoneflow.operators.zones import zone_graphs
@@ -62,15 +63,21 @@ class AnalysisJob:
     The signal that there is new data is the table's own list of batches, which cannot fall out of
     step with its content. ``_finished.json`` records the batches that the results cover. It is
     written last, so an analysis that was cut short is done again.
+
+    An ``incremental`` job keeps a :class:`TripSummary` in ``_summary`` and reads only the batches
+    that are new to it. Its results are the same as those from the whole table.
     """
 
-    def __init__(self, table: TripTable, folder: str, recipe: Recipe = Recipe()):
+    def __init__(
+        self, table: TripTable, folder: str, recipe: Recipe = Recipe(), incremental: bool = False
+    ):
         self.files = ResultFiles(table.spark, folder)
         self._table = table
         self._folder = folder
         self._recipe = recipe
         self._storage = Storage(table.spark)
         self._record = f"{folder}/_finished.json"
+        self._summary = TripSummary(table, f"{folder}/_summary") if incremental else None
 
     def finished(self) -> dict | None:
         """``batches``, ``last_batch_id`` and ``finished_at`` of the last analysis, if any."""
@@ -89,7 +96,8 @@ class AnalysisJob:
         """Analyse the whole table and publish the results."""
         # Listed before the table is read: a batch that slips in between is merely analysed twice.
         batch_ids = self._table.batch_ids()
-        analysis = publish(analyse(self._table.trips(), self._recipe), self._folder)
+        trips = self._summary.covering(batch_ids) if self._summary else self._table.trips()
+        analysis = publish(analyse(trips, self._recipe), self._folder)
         record = {
             "batches": len(batch_ids),
             "last_batch_id": max(batch_ids, default=None),

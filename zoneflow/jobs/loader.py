@@ -12,6 +12,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneflow.operators.admission import BATCH_CAP_BYTES, pending_files, plan_batches
 from zoneflow.operators.cleaning import clean
@@ -121,6 +122,24 @@ class Loader:
         log.info("batch %d stored with %d files", batch_id, len(files))
 
 
+def load_report(table: TripTable, ledger: Ledger) -> DataFrame:
+    """What has become of each file that ledger or table names, from stored state alone.
+
+    ``batch_id``, ``status``, ``missing_column`` and ``raw_rows`` are those of its latest entry.
+    ``ledger_entries`` counts its entries and ``loaded_rows`` its rows in the table.
+    """
+    latest = F.max(F.struct("batch_id", "status", "missing_column", "raw_rows"))
+    loaded = table.read().groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
+    return (
+        ledger.read()
+        .groupBy("file_path")
+        .agg(latest.alias("latest"), F.count("*").alias("ledger_entries"))
+        .join(loaded, "file_path", "full")
+        .select("file_path", "latest.*", "loaded_rows", "ledger_entries")
+        .fillna(0, ["loaded_rows", "ledger_entries"])
+    )
+
+
 def load_raw_folder(
     spark: SparkSession, raw: str, table: str, ledger: str, **options: int
 ) -> TripTable:

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 DAMPING = 0.85
 
 
@@ -21,6 +23,6 @@ class Stop:
         if self.tolerance < 0 or self.max_steps < 1:
             raise ValueError(f"no ranking can end by {self}")
 
-    def threshold(self, vertices):
-        """The threshold for a number of vertices, given as a number or as a column."""
+    def threshold(self, vertices: int | Column) -> float | Column:
+        """The threshold for a number of vertices."""
         return vertices * self.tolerance if self.per_vertex else self.tolerance

@@ -26,6 +26,7 @@ from zoneflow.operators.demand_curve import (
     least_cost,
 )
 from zoneflow.operators.kmeans import DEFAULT_SEED, fit_centres
+from zoneflow.schema import trips_per_row
 from zoneflow.scratch import local_frame, materialise
 
 PERIOD_COUNT = 7
@@ -111,7 +112,7 @@ def seeded_periods(
 def demand_curves(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count ``trips`` for each combination of keys and pickup ``minute`` of the week."""
     minute = hour_to_minute("pickup_hour_of_week").alias("minute")
-    return trips.groupBy(*keys, minute).agg(F.expr("count(*) AS trips"))
+    return trips.groupBy(*keys, minute).agg(F.expr(f"sum({trips_per_row(trips.schema)}) AS trips"))
 
 
 def fit_curves(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.week import weekday
 from zoneflow.operators.graphs import Graphs, directed_edges
+from zoneflow.schema import trips_per_row
 from zoneflow.scratch import materialise_and_measure
 
 # The zones of the city's map. They are ranked even without trips; any other id only with trips.
@@ -23,7 +24,9 @@ def route_weights(
     trips: DataFrame, keys: Sequence[str] = (), weight: Column | None = None
 ) -> DataFrame:
     """One edge for each route with trips, loops included. A trip weighs 1 unless told otherwise."""
-    rows = trips.withColumn("weight", F.lit(1) if weight is None else weight)
+    if weight is None:
+        weight = F.expr(trips_per_row(trips.schema))
+    rows = trips.withColumn("weight", weight)
     routes = rows.selectExpr(*keys, "pulocationid AS src", "dolocationid AS dst", "weight")
     return directed_edges(routes, keys)
 

@@ -29,9 +29,18 @@ def cluster_and_rank_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_analysis_on_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks published for the files in the ledger (run 1), and after the rest came (run 2)."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, "analysis")
-    table = TripTable(spark, f"{folder}/cleaned")
-    job = AnalysisJob(table, f"{folder}/results", _REPEATABLE)
+    return _two_runs(Dataset(spark, data_dir), incremental=False)
+
+
+def refresh_analysis_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same two runs, each reading only its new trips and a stored digest of the earlier."""
+    return _two_runs(Dataset(spark, data_dir), incremental=True)
+
+
+def _two_runs(data: Dataset, incremental: bool) -> DataFrame:
+    folder = work_folder(data.spark, "analysis")
+    table = TripTable(data.spark, f"{folder}/cleaned")
+    job = AnalysisJob(table, f"{folder}/results", _REPEATABLE, incremental)
     runs = []
     for run_no, delivery in enumerate(data.split_by_ledger(data.trips()), start=1):
         table.append(run_no, delivery)

@@ -30,6 +30,8 @@ REFRESH_ANALYSIS_ON_SIGNAL = f"""
     UNION ALL
     SELECT 2, * FROM ({analysis_of("true", _PERIOD_RANKS)})"""
 
+REFRESH_ANALYSIS_FROM_SUMMARY = REFRESH_ANALYSIS_ON_SIGNAL
+
 ZONE_RANK_BY_PERIOD = analysis_of("true", _PERIOD_RANKS)
 
 ZONE_RANK_TRIP_WEIGHTED = query(

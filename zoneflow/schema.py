@@ -47,6 +47,14 @@ CLEANED_SCHEMA = StructType(
 )
 CLEANED_COLUMNS = tuple(CLEANED_SCHEMA.names)
 
+# In trips that are already counted, the column that says how many trips a row stands for.
+STANDS_FOR = "stands_for"
+
+
+def trips_per_row(schema: StructType) -> str:
+    """SQL for the number of trips that a row of this schema stands for."""
+    return STANDS_FOR if STANDS_FOR in schema.names else "1"
+
 
 def _layout(fare: str, time_prefix: str) -> StructType:
     return StructType(

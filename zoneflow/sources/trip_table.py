@@ -38,10 +38,10 @@ class TripTable:
         """The seven cleaned columns."""
         return self.read().select(*CLEANED_COLUMNS)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, without listing the others."""
-        path = literal_path(self._batch_folder(batch_id))
-        return self.spark.read.schema(self._stored).parquet(path)
+    def batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of one or more batches, without listing the others."""
+        paths = (literal_path(self._batch_folder(batch_id)) for batch_id in batch_ids)
+        return self.spark.read.schema(self._stored).parquet(*paths)
 
     def batch_ids(self) -> list[int]:
         """The ids of the stored batches, ascending."""

@@ -40,7 +40,7 @@ class LiveLabels:
         if self._snapshot.notes().get("batches", 0) > batch_id:
             return
         totals = (
-            period_spans(self.table.batch(batch_id), ["service"])
+            period_spans(self.table.batches([batch_id]), ["service"])
             .unionByName(self.totals())
             .groupBy("cluster", "service")
             .agg(
