@@ -2,7 +2,8 @@
 
 The analysis looks only at a trip's minute of the week and its two zones. Their combinations stop
 growing at 10080 times the number of routes, so analysing their counts gives the results of the
-whole table at a cost that no longer depends on its size.
+whole table at a cost that no longer depends on its size. It pays once there are several times as
+many trips as combinations.
 """
 
 from collections.abc import Sequence
