@@ -2,6 +2,7 @@
 
 import csv
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -77,7 +78,17 @@ def test_refresh_runs_only_for_new_batches_also_after_a_restart(loader, folders,
     deliver(folders[0], "second.parquet", [ride()])
     loader.load()
     assert restarted().refresh().model.periods[0].trips == 4
-    assert restarted().finished()["last_batch_id"] == 2
+    assert restarted().status()["last_batch_id"] == 2
+
+
+def test_an_analysis_cut_short_is_done_again_without_new_batches(loader, tmp_path, monkeypatch):
+    job = AnalysisJob(loader.table, f"{tmp_path}/results", periods(1))
+    job.run()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(ResultFiles, "write_ranks", Mock(side_effect=OSError("crash")))
+        job.run()
+    assert job.status()["state"] == "running"
+    assert job.refresh() is not None
 
 
 def test_an_incremental_job_reads_no_batch_twice(loader, folders, tmp_path):

@@ -1,6 +1,7 @@
 """The loader on real files. Their names and the corrupted contents are made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -32,10 +33,6 @@ def loaded_zones(loader):
     return rows_of(loader.table.read(), file_name("file_path"), "pulocationid")
 
 
-def crash(*_arguments):
-    raise OSError("crash")
-
-
 def test_all_layouts_land_in_one_table_once(spark, tmp_path, raw):
     deliver(raw, "a.parquet", [ride(1), ride(1), ride(None)], "yellow")
     deliver(raw, "b.parquet", [ride(2)], "green")
@@ -121,7 +118,7 @@ def test_a_crash_loses_and_doubles_nothing(
         deliver(raw, f"{zone}.parquet", [ride(zone)])
     loader = new_loader(cap_bytes=1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(*failing_step, crash)
+        patch.setattr(*failing_step, Mock(side_effect=OSError("crash")))
         loader.load()
     deliver(raw, "0.parquet", [ride(0)])
     loader = loader if same_process else new_loader()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,8 +61,9 @@ class AnalysisJob:
     """Keeps the results in a folder up to date with a growing table.
 
     The signal that there is new data is the table's own list of batches, which cannot fall out of
-    step with its content. ``_finished.json`` records the batches that the results cover. It is
-    written last, so an analysis that was cut short is done again.
+    step with its content. ``_status.json`` says whether an analysis is ``running`` or has
+    ``finished``, and which batches the last finished one covers. One that was cut short is thus
+    done again, and consumers can tell when the files are not being replaced.
 
     An ``incremental`` job keeps a :class:`TripSummary` in ``_summary`` and reads only the batches
     that are new to it. Its results are the same as those from the whole table.
@@ -76,34 +77,36 @@ class AnalysisJob:
         self._folder = folder
         self._recipe = recipe
         self._storage = Storage(table.spark)
-        self._record = f"{folder}/_finished.json"
+        self._status_path = f"{folder}/_status.json"
         self._summary = TripSummary(table, f"{folder}/_summary") if incremental else None
 
-    def finished(self) -> dict | None:
-        """``batches``, ``last_batch_id`` and ``finished_at`` of the last analysis, if any."""
-        return self._storage.read_json(self._record)
+    def status(self) -> dict[str, Any]:
+        """``state``, and ``batches``, ``last_batch_id`` and ``finished_at`` of the last results."""
+        return self._storage.read_json(self._status_path, {"state": "new", "batches": 0})
 
     def backlog(self) -> int:
         """The number of batches appended since the last finished analysis."""
-        covered = self.finished()
-        return len(self._table.batch_ids()) - (covered["batches"] if covered else 0)
+        return len(self._table.batch_ids()) - self.status()["batches"]
 
     def refresh(self) -> Analysis | None:
-        """Analyse and publish, unless the results already cover the whole table."""
-        return None if self.finished() and self.backlog() == 0 else self.run()
+        """Analyse and publish, unless finished results already cover the whole table."""
+        up_to_date = self.status()["state"] == "finished" and self.backlog() == 0
+        return None if up_to_date else self.run()
 
     def run(self) -> Analysis:
         """Analyse the whole table and publish the results."""
+        self._storage.write_json(self._status_path, {**self.status(), "state": "running"})
         # Listed before the table is read: a batch that slips in between is merely analysed twice.
         batch_ids = self._table.batch_ids()
         trips = self._summary.covering(batch_ids) if self._summary else self._table.trips()
         analysis = publish(analyse(trips, self._recipe), self._folder)
-        record = {
+        finished = {
+            "state": "finished",
             "batches": len(batch_ids),
             "last_batch_id": max(batch_ids, default=None),
             "finished_at": datetime.now(UTC).isoformat(),
         }
-        self._storage.write_json(self._record, record)
+        self._storage.write_json(self._status_path, finished)
         log.info("results in %s now cover %d batches", self._folder, len(batch_ids))
         return analysis
 
