@@ -11,6 +11,8 @@ from zoneflow import cli
 from zoneflow.catalogue import QUERIES
 from zoneflow.sources.result_files import ResultFiles
 from zoneflow.sources.trip_table import TripTable
+from zoneflow.streaming.periods import LiveLabels
+from zoneflow.streaming.routes import LiveEdges, LiveRanks
 
 
 @pytest.fixture
@@ -33,6 +35,18 @@ def test_load_into_the_catalog_then_analyse(spark, run, tmp_path):
     assert rows_of(ResultFiles(spark, f"{tmp_path}/results").read_spans()) == [(0, 100.0, 1.0)]
 
 
+def test_analyse_if_changed_leaves_current_results_alone(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no cleaned table"):
+        run("analyse @table @results")
+    run("load @raw @table @ledger")
+    run("load-report @table @ledger")
+    assert "a.parquet|1       |loaded" in capsys.readouterr().out
+    run("analyse @table @results --incremental")
+    published = set(tmp_path.rglob("*.csv"))
+    run("analyse @table @results --if-changed")
+    assert len(published) == 3 and set(tmp_path.rglob("*.csv")) == published
+
+
 def test_a_ledger_moves_in_and_out_as_a_json_array(run, tmp_path):
     paths = [f"file:{tmp_path}/raw/a.parquet"]
     (tmp_path / "in.json").write_text(json.dumps(paths))
@@ -48,6 +62,21 @@ def test_stream_load_drains_the_folder(spark, run, tmp_path):
     assert TripTable(spark, f"{tmp_path}/table").trips().count() == 2
 
 
+def test_the_other_streams_drain_the_folder(spark, run, tmp_path):
+    run("stream-edges @raw @edges")
+    run("stream-ranks @raw @ranks")
+    run("stream-periods @raw @periods")
+    run("stream-labels @raw @periods/periods.json @labels")
+    assert LiveEdges(spark, f"{tmp_path}/edges").read().count() == 2
+    assert LiveRanks(spark, f"{tmp_path}/ranks").read().count() == 2 * 263
+    assert rows_of(LiveLabels(spark, f"{tmp_path}/labels").totals(), "cluster") == [(0,), (1,)]
+
+
+def test_a_download_is_checked(run, capsys):
+    run("check-download @raw @inbound --year 2023 --month 01")
+    assert capsys.readouterr().out.count("missing") == 3
+
+
 def test_a_named_query_can_be_saved(spark, run, sample_dir, tmp_path):
     run(f"query week_minute_profile {sample_dir} --save @profile")
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10080

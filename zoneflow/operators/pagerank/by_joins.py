@@ -1,10 +1,9 @@
 """Ranking graphs of any size by joins.
 
-Edges and vertices are partitioned alike, once, and stay where they are. Each step sums what flows
-to every target within each task and shuffles only those partial sums, so a vertex with very many
-in-edges costs one row per task. The edges of a hub, a vertex with very many out-edges, are spread
-over all partitions, and the ranks of the hubs, which are necessarily few, are sent to them. The
-ranks are checkpointed after every step, so a lost executor costs at most that step.
+Edges and vertices are partitioned once and stay where they are. Each step sums what flows to every
+target within each task and shuffles only those partial sums, so a vertex with very many in-edges
+costs one row per task. The ranks are checkpointed after every step, so a lost executor costs at
+most that step.
 """
 
 from dataclasses import dataclass, replace
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.graphs import Graphs, out_totals
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
+from zoneflow.operators.pagerank.links import Links
 from zoneflow.operators.pagerank.settings import Stop
 from zoneflow.scratch import materialise, materialise_and_measure
 from zoneflow.session import in_session, sibling_session
@@ -47,52 +47,6 @@ class State(NamedTuple):
     totals: DataFrame
 
 
-class _Links:
-    """The edges, partitioned for good and cached. A lost partition is read, not shuffled, again."""
-
-    def __init__(self, graphs: Graphs, vertices: DataFrame, hub_count: int):
-        self._labels = [*graphs.keys, *graphs.variants]
-        self._hub_count = hub_count
-        source = [*graphs.keys, "src"]
-        self._renamed_keys = [f"{key} AS from_{key}" for key in graphs.keys]
-        self._origin = [*(f"from_{key}" for key in graphs.keys), "from_id"]
-        edges = graphs.edges.where("weight > 0")
-        if hub_count:
-            hubs = self._lookup(vertices.where("is_hub").selectExpr(*graphs.keys, "id AS src"))
-            self._from_hubs = self._place(hubs.join(edges, source, "left_semi"), "to_id")
-            edges = hubs.join(edges, source, "left_anti")
-        self._ordinary = self._place(edges)
-
-    def inflow(self, vertices: DataFrame) -> DataFrame:
-        """The ``inflow`` of rank along edges, for each ranking and ``id`` that gets any."""
-        flow = "try_divide(rank, out_weight) AS flow"
-        sending = (*self._labels, *self._renamed_keys, "id AS from_id", flow)
-        senders = vertices.where("out_weight > 0").selectExpr(*sending)
-        flows = self._ordinary.join(senders.hint("shuffle_hash"), self._origin)
-        if self._hub_count:
-            hubs = self._lookup(vertices.where("is_hub").selectExpr(*sending))
-            flows = flows.unionByName(hubs.join(self._from_hubs, self._origin))
-        return flows.groupBy(*self._labels, F.expr("to_id AS id")).agg(
-            F.expr("sum(flow * link_weight) AS inflow")
-        )
-
-    def release(self) -> None:
-        self._ordinary.unpersist()
-        if self._hub_count:
-            self._from_hubs.unpersist()
-
-    def _place(self, edges: DataFrame, *spread_by: str) -> DataFrame:
-        # Every column gets a new name: Spark overlooks the cache of a checkpoint that shares a
-        # column with another table of the same plan.
-        links = edges.selectExpr(
-            *self._renamed_keys, "src AS from_id", "dst AS to_id", "weight AS link_weight"
-        )
-        return materialise(links.repartition(*self._origin, *spread_by)).persist()
-
-    def _lookup(self, hubs: DataFrame) -> Lookup:
-        return Lookup(hubs, self._hub_count * fixed_row_bytes(hubs))
-
-
 class PowerIteration:
     """The steps of PageRank. Use it in a ``with`` block, which releases its caches."""
 
@@ -105,9 +59,9 @@ class PowerIteration:
         self._hub_edges = hub_edges
         self._labels = [*graphs.keys, *graphs.variants]
         # A single graph gets a label of its own, for its totals to be joined on.
-        self._ranking = self._labels or ["_ranking"]
-        self._steering = [name for name in graphs.vectors if name != "start"]
-        self._fixed_columns = [*self._ranking, "id", "out_weight", "is_hub"]
+        self._ranking_key = self._labels or ["_ranking"]
+        self._lasting_vectors = [name for name in graphs.vectors if name != "start"]
+        self._fixed_columns = [*self._ranking_key, "id", "out_weight", "is_hub"]
         self._cached_ranks: DataFrame | None = None
 
     def __enter__(self) -> "PowerIteration":
@@ -115,12 +69,12 @@ class PowerIteration:
         self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
         self._vertices = materialise(self._vertex_table())
         sums = (f"sum({name}) AS {name}_sum" for name in graphs.vectors)
-        self._sums, (self._rankings, hub_count) = materialise_and_measure(
+        self._sums, (self._ranking_count, hub_count) = materialise_and_measure(
             self._sum_up(self._vertices, "count_if(is_hub) AS hubs", *sums),
             "count(*)",
             "coalesce(sum(hubs), 0)",
         )
-        self._links = _Links(graphs, self._vertices, hub_count)
+        self._links = Links(graphs, self._vertices, hub_count)
         return self
 
     def __exit__(self, *_failure: object) -> None:
@@ -137,7 +91,7 @@ class PowerIteration:
 
         vertices = self.attach(self._vertices, self._sums).selectExpr(
             *self._fixed_columns,
-            *(f"{scaled(name)} AS {name}" for name in self._steering),
+            *(f"{scaled(name)} AS {name}" for name in self._lasting_vectors),
             f"{scaled('start')} AS rank",
             "0D AS previous",
         )
@@ -146,15 +100,15 @@ class PowerIteration:
     def step(self, state: State) -> State:
         """Take one step in every ranking of the state."""
         damping = self._damping
-        teleport = "teleport" if "teleport" in self._steering else "(1 / size)"
-        spread = "dangling" if "dangling" in self._steering else teleport
+        teleport = "teleport" if "teleport" in self._lasting_vectors else "(1 / size)"
+        spread = "dangling" if "dangling" in self._lasting_vectors else teleport
         inflow = self._links.inflow(state.vertices)
         vertices = (
             self.attach(state.vertices, state.totals)
             .join(inflow.hint("shuffle_hash"), [*self._labels, "id"], "left")
             .selectExpr(
                 *self._fixed_columns,
-                *self._steering,
+                *self._lasting_vectors,
                 f"{damping} * (nvl(inflow, 0) + dangling_rank * {spread})"
                 f" + (1 - {damping}) * {teleport} AS rank",
                 "rank AS previous",
@@ -174,21 +128,21 @@ class PowerIteration:
             "sum(IF(out_weight = 0, rank, 0)) AS dangling_rank",
             "sum(IF(out_weight = 0, previous, 0)) AS previous_dangling_rank",
         )
-        if self._rankings > INLINE_RANKINGS:
+        if self._ranking_count > INLINE_RANKINGS:
             return State(vertices, materialise(totals))
         return State(vertices, self._session.createDataFrame(totals.toArrow(), totals.schema))
 
     def attach(self, vertices: DataFrame, per_ranking: DataFrame, how: str = "inner") -> DataFrame:
         """Join vertices to a table that has at most one row for each ranking."""
-        size_bytes = self._rankings * fixed_row_bytes(per_ranking)
-        return Lookup(per_ranking, size_bytes).join(vertices, self._ranking, how)
+        size_bytes = self._ranking_count * fixed_row_bytes(per_ranking)
+        return Lookup(per_ranking, size_bytes).join(vertices, self._ranking_key, how)
 
     def hand_back(self, result: DataFrame) -> DataFrame:
         """A table derived from states, in the session that the graphs came from."""
         return in_session(result, self._caller)
 
     def _sum_up(self, vertices: DataFrame, *sums: str) -> DataFrame:
-        return vertices.groupBy(*self._ranking).agg(*map(F.expr, ["count(*) AS size", *sums]))
+        return vertices.groupBy(*self._ranking_key).agg(*map(F.expr, ["count(*) AS size", *sums]))
 
     def _release_ranks(self) -> None:
         if self._cached_ranks is not None:

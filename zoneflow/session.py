@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from operator import call
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -36,8 +38,11 @@ def build_session(
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some settings, which ``spark`` itself does not get."""
     sibling = spark.newSession()
-    wanted = {**spark.conf.getAll, **settings}
-    for name, value in wanted.items() - sibling.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # A builder can leave settings of the whole application here, which no session may set.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    for name, value in settings.items():
         sibling.conf.set(name, value)
     return sibling
 
