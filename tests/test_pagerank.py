@@ -122,7 +122,7 @@ def test_a_step_shuffles_only_its_partial_sums(spark, monkeypatch, capsys, hub_e
         return materialise(rows)
 
     graphs = family(spark, {"a": random_edges(5, 25, 200)})
-    monkeypatch.setattr(by_joins, "_FEWEST_PARTITION_ROWS", 50)
+    monkeypatch.setattr(by_joins, "_MOST_PARTITION_ROWS", 50)
     with by_joins.PowerIteration(graphs, 0.85, hub_edges) as iteration:
         state = iteration.start()
         monkeypatch.setattr(by_joins, "materialise", explain_and_materialise)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.filenames import BYTES_PER_MB, name_problem
 from zoneflow.operators.segments import cut_in_order
 
+# The total size that the files of one batch stay below.
 BATCH_CAP_BYTES = 1000 * BYTES_PER_MB
 
 _MICROS_PER_SECOND = 1_000_000

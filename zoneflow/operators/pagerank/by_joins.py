@@ -30,9 +30,15 @@ _MOST_PARTITION_ROWS = 2_000_000
 # Up to this many rankings, their totals are kept in the plan instead of the shared folder.
 INLINE_RANKINGS = 10_000
 
-# The steps run in a session of their own with these settings. Under adaptive execution a checkpoint
-# forgets its partitioning, and the ranks would be shuffled twice more in every step.
-_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The steps run in a session of their own with these settings.
+_STEP_SETTINGS = {
+    # Under adaptive execution a checkpoint forgets its partitioning, and the ranks would be
+    # shuffled twice more in every step.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Ids and ranks hardly compress, and trying costs a tenth of a step.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 class State(NamedTuple):
@@ -52,7 +58,7 @@ class PowerIteration:
 
     def __init__(self, graphs: Graphs, damping: float | str, hub_edges: int = HUB_EDGES):
         self._caller = graphs.edges.sparkSession
-        self._session = sibling_session(self._caller, _FIXED_PLANS)
+        self._session = sibling_session(self._caller, _STEP_SETTINGS)
         edges, listed = (in_session(rows, self._session) for rows in (graphs.edges, graphs.listed))
         self._graphs = replace(graphs, edges=edges, listed=listed)
         self._damping = f"DOUBLE({damping})"

@@ -39,7 +39,8 @@ class Links:
         senders = vertices.where("out_weight > 0").selectExpr(*sending)
         flows = self._ordinary.join(senders.hint("shuffle_hash"), self._origin)
         if self._hub_count:
-            hubs = self._lookup(vertices.where("is_hub").selectExpr(*sending))
+            # In a job of their own, the hubs are picked from the cached ranks.
+            hubs = self._lookup(materialise(vertices.where("is_hub").selectExpr(*sending)))
             flows = flows.unionByName(hubs.join(self._from_hubs, self._origin))
         return flows.groupBy(*self._labels, F.expr("to_id AS id")).agg(
             F.expr("sum(flow * link_weight) AS inflow")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
+# The share of rank that follows the edges in a step; the rest is teleported.
 DAMPING = 0.85
 
 

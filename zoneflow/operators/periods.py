@@ -29,7 +29,9 @@ from zoneflow.operators.kmeans import DEFAULT_SEED, fit_centres
 from zoneflow.schema import trips_per_row
 from zoneflow.scratch import local_frame, materialise
 
+# As many periods as the week has days.
 PERIOD_COUNT = 7
+
 SPAN_COLUMNS = ("min_pickup_hour_of_week", "max_pickup_hour_of_week")
 
 
