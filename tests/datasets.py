@@ -155,9 +155,10 @@ def _trip_tables(rng):
         return (rng.choice(paths), *(None if rng.random() < 0.03 else value for value in values))
 
     hot = [(rng.choice(paths[:3]), *ride(77, 77, 100.5)) for _ in range(40)]
+    free = [(paths[2], *ride(fare=zero)) for zero in (0.0, -0.0)]
     loose_zones = [2.9, -2.9, math.nan, math.inf, 2.0**63, -(2.0**63), 3e19, None]
     return {
-        "yellow_trips": [row() for _ in range(80)] + hot,
+        "yellow_trips": [row() for _ in range(80)] + hot + free,
         "green_trips": [(paths[1], *ride(5, 2**40, 24.0))] * 2,
         "fhvhv_trips": [row() for _ in range(80)] + hot,
         "fhv_trips": [(paths[0], *ride(zone, 4.0)) for zone in loose_zones],

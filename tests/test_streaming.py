@@ -67,6 +67,17 @@ def test_batches_of_another_writer_are_not_taken_for_replays(spark, feed, output
         start_ingest(replace(feed, cap_bytes=1), table).awaitTermination()
 
 
+def test_a_damaged_file_stops_the_stream_until_it_may_be_skipped(spark, feed, output, tmp_path):
+    # An error page, made up for the test.
+    (tmp_path / "raw" / "page.parquet").write_text("<html>Access denied</html>")
+    table = TripTable(spark, str(output))
+    with pytest.raises(StreamingQueryException, match="page.parquet"):
+        start_ingest(feed, table).awaitTermination()
+    assert table.trips().isEmpty()
+    start_ingest(replace(feed, skip_unreadable=True), table).awaitTermination()
+    assert rows_of(table.trips(), "pickup_hour_of_week") == [(1.0,), (3.0,)]
+
+
 def test_edges_are_counted_exactly_once(spark, feed, output):
     interrupted_run(feed, output, lambda feed: LiveEdges(spark, str(output)).start(feed))
     assert rows_of(LiveEdges(spark, str(output)).read()) == [

@@ -154,7 +154,14 @@ def _loader(spark: SparkSession, args: Arguments) -> Loader:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
-    return Feed(spark, args.raw, not args.watch, args.poll_seconds, _cap_bytes(args))
+    return Feed(
+        spark,
+        args.raw,
+        drain=not args.watch,
+        poll_seconds=args.poll_seconds,
+        cap_bytes=_cap_bytes(args),
+        skip_unreadable=args.skip_unreadable,
+    )
 
 
 def _cap_bytes(args: Arguments) -> int:
@@ -218,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
         flag("--watch", "keep waiting for files instead of ending when there are none"),
         number("--poll-seconds", "time between listings", type=float, default=Cadence.poll_seconds),
     )
+    streaming = (cap, *watching, flag("--skip-unreadable", "pass over damaged files for good"))
     cadence = (
         number("--every-batches", "batches between analyses", default=Cadence.batches),
         number("--idle-seconds", "lull that prompts an analysis", default=Cadence.idle_seconds),
@@ -248,11 +256,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, "results")
     command(_import_ledger, "paths ledger")
     command(_export_ledger, "ledger paths")
-    command(_stream_load, "raw table", cap, *watching)
-    command(_stream_edges, "raw output", cap, *watching)
-    command(_stream_ranks, "raw output", cap, *watching, *cadence)
-    command(_stream_labels, "raw model output", cap, *watching)
-    command(_stream_periods, "raw output", cap, *watching)
+    command(_stream_load, "raw table", *streaming)
+    command(_stream_edges, "raw output", *streaming)
+    command(_stream_ranks, "raw output", *streaming, *cadence)
+    command(_stream_labels, "raw model output", *streaming)
+    command(_stream_periods, "raw output", *streaming)
     command(
         _query,
         "",

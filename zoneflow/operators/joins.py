@@ -113,4 +113,6 @@ def repeat_for(
     slices = values.count() // inline_limit + 1
     sliced = values.withColumn("_slice", F.pmod(F.hash(field.name), F.lit(slices)))
     visiting = rows.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
-    return Lookup.measured(sliced).join(visiting, ["_slice"]).drop("_slice")
+    # Each of these rows grows into a whole slice, so even a few of them need many tasks.
+    tasks = max(slices, rows.sparkSession.sparkContext.defaultParallelism)
+    return Lookup.measured(sliced).join(visiting.repartition(tasks), ["_slice"]).drop("_slice")

@@ -31,6 +31,9 @@ class Feed:
     ``poll_seconds``. A batch holds at most ``cap_bytes``, but one file at least. Files must appear
     in one step, by a rename, under a name that matches the glob ``pattern``.
 
+    A damaged file stops a job, so that no trip is lost unnoticed. ``skip_unreadable`` passes over
+    such files for good instead.
+
     The jobs' state is small, and every partition of it writes files in every batch. It is therefore
     kept in ``state_partitions`` parts, however many shuffle partitions the session has.
     """
@@ -41,6 +44,7 @@ class Feed:
     poll_seconds: float = Cadence.poll_seconds
     cap_bytes: int = BATCH_CAP_BYTES
     pattern: str = "[^._]*.parquet"
+    skip_unreadable: bool = False
     state_partitions: int = 8
 
     def trips(self) -> DataFrame:
@@ -49,10 +53,12 @@ class Feed:
         A stream has one schema for all files, so each value comes from the first alias that is not
         null. For the services' layouts, which have one alias each, that equals the batch loader.
         """
-        # Without recursive lookup, one path with a character such as '[' makes Spark read all
-        # files of its batch twice.
         raw = self.spark.readStream.schema(ANY_LAYOUT).options(
-            maxBytesPerTrigger=self.cap_bytes, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+            maxBytesPerTrigger=self.cap_bytes,
+            maxFileAge=_ANY_AGE,
+            ignoreCorruptFiles=self.skip_unreadable,
+            # Otherwise one path with a character such as '[' makes Spark read its batch twice.
+            recursiveFileLookup=True,
         )
         services = (
             f"WHEN {source_columns(layout)['pickup_datetime'].name} IS NOT NULL THEN '{service}'"
