@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,9 +18,25 @@ def sql_of(name):
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Futures of the selected queries' rows. On tables this small, one query leaves cores idle."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_agrees_with_sql
+    }
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_agrees_with_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
+def test_query_agrees_with_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(sql_of(name), data_dir))
 
 
 @pytest.mark.parametrize("ledger", [[], ["/a"], ["/a", "/b"]], ids=["none", "some", "all"])
@@ -29,4 +46,5 @@ def test_updates_agree_with_sql_however_much_was_loaded_before(spark, tmp_path,
         "green_trips": [("/a", *ride(1, 2, hour=5.0)), ("/b", *ride(3, 999, hour=30.0))],
         "processed_files": [(path, 1, 1, MONDAY) for path in ledger],
     }
-    test_query_agrees_with_sql(spark, write_dataset(tmp_path, tables), name)
+    folder = write_dataset(tmp_path, tables)
+    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(sql_of(name), folder))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,7 @@ ANY_LAYOUT = StructType(
 _ANY_AGE = "36500d"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,10 @@ class Feed:
             .trigger(**({"availableNow": True} if self.drain else trigger))
         )
         # A query has no option for this; it copies the session's settings when it starts.
-        usual_partitions = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
+        with _starting:
+            usual_partitions = self.spark.conf.get(_PARTITIONS_SETTING)
+            self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
