@@ -21,6 +21,14 @@ _ROW_OVERHEAD_BYTES = 32
 _SMALLEST_HOT_SHARE = 0.0001
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with as many underscores before it as keep it apart from the tables' columns."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def fixed_row_bytes(table: DataFrame) -> int:
     """The size of one row of a table in a broadcast, not counting the content of strings."""
     return _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
@@ -67,33 +75,38 @@ class Lookup:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.size_bytes <= self.limit_bytes:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return _join_salting_hot_keys(rows, self.table, on, how)
+        return join_salting_hot_keys(rows, self.table, on, how)
 
 
-def _join_salting_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
+def join_salting_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_sql: str = "0"
 ) -> DataFrame:
-    """A shuffle join that first finds the hot keys of ``rows`` in one pass over the key columns."""
+    """A shuffle join that first finds the hot keys of ``rows`` in one pass over the key columns.
+
+    The rows of a hot key are dealt out by their input partition. Where few partitions hold them,
+    ``spread_sql`` can give a small integer that differs among them.
+    """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = max(1 / partitions, _SMALLEST_HOT_SHARE)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     hot_keys = frequent_values(rows.select(key.alias("key")), "key", share, share / 2).collect()
-    salts = local_frame(
+    hashed, salts, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
+    spread = local_frame(
         spark,
         ((value, math.ceil(2 * partitions * count / total)) for value, count, total in hot_keys),
-        "_key bigint, _salts int",
+        f"{hashed} bigint, {salts} int",
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, salt_sql: str) -> DataFrame:
         # The broadcast has at most 2 / share rows.
-        marked = side.withColumn("_key", key).join(F.broadcast(salts), "_key", "left")
-        return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+        marked = side.withColumn(hashed, key).join(F.broadcast(spread), hashed, "left")
+        return marked.withColumn(salt, F.expr(salt_sql)).drop(hashed, salts)
 
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    dealt = salted(rows, "spark_partition_id() % nvl(_salts, 1)")
-    repeated = salted(table, "explode(sequence(0, nvl(_salts, 1) - 1))")
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    dealt = salted(rows, f"pmod(spark_partition_id() + {spread_sql}, nvl({salts}, 1))")
+    repeated = salted(table, f"explode(sequence(0, nvl({salts}, 1) - 1))")
+    return dealt.join(repeated, [*on, salt], how).drop(salt)
 
 
 def repeat_for(

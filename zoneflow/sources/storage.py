@@ -14,6 +14,8 @@ from typing import Any, NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 1 << 20
+
 # What the Parquet library says about content that is not a whole Parquet file.
 _CORRUPT_FILE_MESSAGES = ("is not a Parquet file", "corrupted file", "can not read class")
 
@@ -153,11 +155,16 @@ class Storage:
         self.write_text(path, json.dumps(document, indent=1) + "\n")
 
     def write_text(self, path: str, text: str) -> None:
-        """Write or replace a small text file. Readers never see half of it."""
+        """Write or replace a small text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write or replace a file of bounded size. Readers never see half of it."""
         with self.draft_beside(path) as draft:
             file_system, location = self._resolve(draft)
             with closing(file_system.create(location)) as stream:
-                stream.write(text.encode())
+                for start in range(0, len(content), _WRITE_BYTES):
+                    stream.write(bytes(content[start : start + _WRITE_BYTES]))
             self.publish(draft, path)
 
     def discard(self, path: str) -> None:

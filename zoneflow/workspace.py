@@ -1,0 +1,70 @@
+"""Intermediate tables for jobs of several large steps."""
+
+from contextlib import ExitStack
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from zoneflow.scratch import work_folder
+from zoneflow.session import in_session, sibling_session
+from zoneflow.sources.storage import Storage, literal_path
+
+_STEP_SETTINGS = {
+    # Once a step is written, nothing reads its shuffles again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hot keys of joins are split, also where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+class Workspace:
+    """Writes each step of a job as a Parquet table in the shared folder, and reads it back.
+
+    Like a checkpoint, such a table survives the loss of any executor. Unlike one, it is compressed,
+    can be read by column, and has a size that the optimizer knows. Use it in a ``with`` block: at
+    its end the tables of :meth:`store` are removed, and those of :meth:`keep` stay.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._writer = sibling_session(spark, _STEP_SETTINGS)
+        self._folder = work_folder(spark, label)
+        self._numbers = count(1)
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> "Workspace":
+        draft = Storage(self._spark).draft_beside(f"{self._folder}/steps")
+        self._steps_folder = self._cleanup.enter_context(draft)
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._cleanup.close()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, for use until the end of the block."""
+        return self._write(rows, self._steps_folder)[0]
+
+    def store_and_measure(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+        """:meth:`store`, and the values of SQL aggregates over the rows from the same pass."""
+        return self._write(rows, self._steps_folder, aggregates)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, for a result that outlives the block."""
+        return self._write(rows, self._folder)[0]
+
+    def _write(
+        self, rows: DataFrame, folder: str, aggregates: tuple[str, ...] = ()
+    ) -> tuple[DataFrame, list]:
+        path = f"{folder}/table-{next(self._numbers)}"
+        named = {f"value_{position}": sql for position, sql in enumerate(aggregates)}
+        planned, observation = in_session(rows, self._writer), Observation()
+        if named:
+            planned = planned.observe(
+                observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items())
+            )
+        planned.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(literal_path(path))
+        return table, [observation.get[name] for name in named]
