@@ -59,13 +59,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpack(rows.withColumn(holder, struct), holder)
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """:data:`ROW_KEY` as a struct. Structs equate null fields, so rows without an id join too."""
+    return F.struct(F.col(id_column).alias("doc_id"), _text_hash(text_column))
+
+
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The columns of :data:`ROW_KEY` and ``text``, and nothing that could clash with others."""
-    return docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.xxhash64(text_bytes(text_column)).alias("text_hash"),
-        F.col(text_column).cast("string").alias("text"),
-    )
+    text = F.col(text_column).cast("string").alias("text")
+    return docs.select(F.col(id_column).alias("doc_id"), _text_hash(text_column), text)
 
 
 def with_findings(
@@ -74,12 +76,15 @@ def with_findings(
     """Add the other columns of a table that has at most one row for each :data:`ROW_KEY`."""
     key, holder = unused_name("_key", docs), unused_name("_result", docs)
     found = F.struct(*(name for name in findings.columns if name not in ROW_KEY))
-    # Structs are equal if their fields are null alike, so rows without an id find their results.
-    own_key = F.struct(
-        F.col(id_column).alias("doc_id"), F.xxhash64(text_bytes(text_column)).alias("text_hash")
-    )
     packed = findings.select(F.struct(*ROW_KEY).alias(key), found.alias(holder))
-    return _unpack(docs.withColumn(key, own_key).join(packed, key, how).drop(key), holder)
+    joined = docs.withColumn(key, row_key(id_column, text_column)).join(packed, key, how)
+    return _unpack(joined.drop(key), holder)
+
+
+def _text_hash(text_column: str) -> Column:
+    """Null for a null text."""
+    text = F.col(text_column).cast("string")
+    return F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash")
 
 
 def _unpack(rows: DataFrame, holder: str) -> DataFrame:
