@@ -1,12 +1,16 @@
 """Each operator applied, with its production settings, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.chat import rotate_perspectives
+from zoneflow.llm.extraction import fit_extractor, self_labelled, with_main_text
+from zoneflow.llm.jaccard import duplicate_classes
+from zoneflow.llm.leaks import with_contamination
 from zoneflow.llm.repeats import with_repeats_cut
 from zoneflow.llm.search import build_index, quantise, top_k
 from zoneflow.llm.tokenizer import load_model, with_token_counts, with_token_ids
+from zoneflow.llm.toxicity import ToxicityModel, fit_toxicity
 from zoneflow.llm.url_filter import ALLOW, BLOCK, with_url_verdicts
 from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import literal_path
@@ -31,6 +35,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ``doc_id`` values whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier of a corpus, learned from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its text."""
     encoded = with_token_ids(read_table(spark, folder, "documents"), load_model(TOKENIZER))
@@ -50,6 +65,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, with the examples and terms that speak for it."""
+    scored = toxicity_model(spark, folder).with_scores(read_table(spark, folder, "documents"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "neighbours", "terms"
+    )
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is a multiple of 50, the five others with the highest score."""
     vectors = quantise(read_table(spark, folder, "embeddings"))
@@ -69,6 +92,27 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class, where sets of five-word shingles link from a similarity of 0.8."""
+    classes = duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without what surrounds it."""
+    pages = read_table(spark, folder, "pages")
+    extracted = with_main_text(pages, fit_extractor(self_labelled(pages)))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark, and which one most fully."""
+    judged = with_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return judged.select("doc_id", "contaminated", "coverage", "n_items", "item_id", "tiles")
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as each of its speakers would see it as the assistant."""
     return rotate_perspectives(read_table(spark, folder, "conversations"))
