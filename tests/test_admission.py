@@ -1,15 +1,22 @@
 """Choosing files and cutting them into batches."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
 from tests.compare import rows_of
 from tests.datasets import MONDAY
-from zoneflow.operators.admission import Cadence, due_points, pending_files, plan_batches
-from zoneflow.operators.segments import cut_in_order
+from zoneflow.operators.admission import (
+    Cadence,
+    due_points,
+    first_batch,
+    pending_files,
+    plan_batches,
+)
 from zoneflow.scratch import local_frame
+from zoneflow.session import sibling_session
 
 
 @pytest.mark.parametrize(
@@ -41,22 +48,45 @@ def test_pending_files_are_visible_parquet_files_not_yet_taken(spark):
     assert rows_of(pending_files(listing, ledger)) == [("/.d/a.parquet",), ("/d/B.parquet",)]
 
 
-def test_segments_run_on_across_pages(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """A session that leaves even a small table in several range partitions."""
+    return sibling_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def test_batches_run_on_across_ranges_without_python(many_ranges, capsys):
     rng = random.Random(3)
     sizes = [rng.randrange(40) for _ in range(50)] + [0] * 100
-    sizes += [rng.randrange(150) for _ in range(49)]
-    expected, segment, member, held = [], 1, 0, 0
+    sizes += [rng.choice([0, 50, 100, rng.randrange(150)]) for _ in range(49)]
+    expected, batch_no, file_no, held = [], 1, 0, 0
     for position, size in enumerate(sizes):
         if held + size >= 100:
-            segment, member, held = segment + 1, 0, 0
-        member, held = member + 1, held + size
-        expected.append((position, size, segment, member))
-
-    def overflows(_members, held, size):
-        return (True, size) if held + size >= 100 else (False, held + size)
-
-    rows = local_frame(spark, enumerate(sizes), "position int, size bigint").repartition(3)
-    assert rows_of(cut_in_order(rows, ["position"], "size", overflows, page_rows=40)) == expected
+            batch_no, file_no, held = batch_no + 1, 0, 0
+        file_no, held = file_no + 1, held + size
+        expected.append((f"/{position:03}", size, batch_no, file_no))
+    listing = (row[:2] for row in expected)
+    files = local_frame(many_ranges, listing, "file_path string, size_bytes bigint")
+    plan = plan_batches(files, 100)
+    assert rows_of(plan) == expected
+    assert rows_of(first_batch(files, 100)) == [row[:2] for row in expected if row[2] == 1]
+    plan.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_a_million_files_are_planned(many_ranges):
+    files = many_ranges.range(1_000_000).selectExpr(
+        "format_string('/%07d', id) AS file_path", "3L AS size_bytes", "id"
+    )
+    plan = plan_batches(files, cap_bytes=3 * 125_001)
+    right = "batch_no = id DIV 125000 + 1 AND file_no = id % 125000 + 1"
+    assert rows_of(plan.selectExpr("count(*)", f"every({right})")) == [(1_000_000, True)]
+
+
+def test_due_points_run_on_across_ranges(many_ranges):
+    times = [MONDAY + timedelta(seconds=n + 100 * (n >= 25)) for n in range(40)]
+    ledger = local_frame(many_ranges, enumerate(times), "batch_id long, processed_at timestamp_ntz")
+    runs = rows_of(due_points(ledger), "run_no", "last_batch_id", "batches")
+    assert runs == [(1, 9, 10), (2, 19, 10), (3, 24, 5), (4, 34, 10), (5, 39, 5)]
 
 
 def test_analysis_falls_due_by_count_or_by_lull(spark):

@@ -6,17 +6,16 @@ already taken in ``file_path``, possibly more than once. Paths are compared exac
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.filenames import BYTES_PER_MB, name_problem
-from zoneflow.operators.segments import cut_in_order
+from zoneflow.operators.running import Ordered
+from zoneflow.scratch import materialise, materialise_and_measure
 
 # The total size that the files of one batch stay below.
 BATCH_CAP_BYTES = 1000 * BYTES_PER_MB
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 @dataclass(frozen=True)
 class Cadence:
@@ -51,19 +50,78 @@ def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def first_batch(files: DataFrame, cap_bytes: int = BATCH_CAP_BYTES) -> DataFrame:
+    """The files of batch 1 of :func:`plan_batches`, which takes no more than a running total."""
+    placed = _placed(files, cap_bytes)
+    return placed.where(f"_until < {cap_bytes} OR _position = 0").select(*files.columns)
+
+
 def plan_batches(files: DataFrame, cap_bytes: int = BATCH_CAP_BYTES) -> DataFrame:
     """Add ``batch_no`` and ``file_no``, both from 1.
 
     In order of path, a batch takes files while their total size stays below the cap. The first
     file that does not fit opens the next batch, so a file at or above the cap goes alone.
+
+    Every file first learns where the next batch would start if it started one itself. The true
+    starts are the chain from the first file on, and jumps of doubling length find all of them in a
+    logarithmic number of joins.
     """
+    placed, (count, total_bytes) = materialise_and_measure(
+        _placed(files, cap_bytes), "count(*)", "nvl(max(_until), 0)"
+    )
+    jumps = ends = _batch_ends(placed, cap_bytes, count)
+    starts = placed.where("_position = 0").selectExpr("_position AS start", "1L AS batch_no")
+    # Any two batches in a row hold the cap or more.
+    most_batches = min(count, 2 * (total_bytes // cap_bytes) + 1) if cap_bytes > 0 else count
+    known = 1
+    while known < most_batches:
+        if known == 1:
+            jumps = ends = materialise(ends)
+        else:
+            twice = jumps.toDF("start", "via").join(jumps.toDF("via", "end"), "via")
+            jumps = materialise(twice.drop("via"))
+        further = f"stack(2, start, batch_no, end, batch_no + {known}) AS (start, batch_no)"
+        starts = starts.join(jumps, "start", "left").selectExpr(further).where(f"start < {count}")
+        known *= 2
+    members = starts.join(ends, "start").selectExpr(
+        "batch_no", "posexplode(sequence(start, end - 1)) AS (_earlier, _position)"
+    )
+    return placed.join(members, "_position").select(
+        *files.columns, "batch_no", F.expr("_earlier + 1L AS file_no")
+    )
+
+
+def _placed(files: DataFrame, cap_bytes: int) -> DataFrame:
+    """Lay the files end to end in order of path. No file needs to count for more than the cap."""
+    size = F.least("size_bytes", F.lit(max(cap_bytes, 0)))
+    ordered = Ordered.of(files, ["file_path"]).with_sums_before(_position=F.lit(1), _from=size)
+    return ordered.rows.withColumn("_until", F.col("_from") + size)
+
 
-    def overflows(_files: int, held_bytes: int, size: int) -> tuple[bool, int]:
-        fits = held_bytes + size < cap_bytes
-        return not fits, held_bytes + size if fits else size
+def _batch_ends(placed: DataFrame, cap_bytes: int, count: int) -> DataFrame:
+    """For every file as the ``start`` of a batch, the position before which that would ``end``.
 
-    return cut_in_order(files, ["file_path"], "size_bytes", overflows).withColumnsRenamed(
-        {"segment_no": "batch_no", "member_no": "file_no"}
+    That is the file which lies where the batch reaches the cap. Such places meet the files around
+    them in stretches as long as the cap, so a window holds about one batch.
+    """
+    if cap_bytes <= 0:
+        return placed.selectExpr("_position AS start", "_position + 1 AS end")
+    limits = placed.selectExpr(
+        f"_from DIV {cap_bytes} + 1 AS stretch", f"_from + {cap_bytes} AS at", "_position AS start"
+    )
+    extents = placed.selectExpr(
+        f"explode(sequence(_from DIV {cap_bytes}, _until DIV {cap_bytes})) AS stretch",
+        "_from AS at",
+        "struct(_position, _until) AS file",
+    )
+    stretch = Window.partitionBy("stretch").orderBy("at")
+    earlier = stretch.rangeBetween(Window.unboundedPreceding, -1)
+    end = f"IF(file._until >= at, greatest(file._position, start + 1), {count}) AS end"
+    return (
+        limits.unionByName(extents, allowMissingColumns=True)
+        .withColumn("file", F.max("file").over(earlier))
+        .where("start IS NOT NULL")
+        .selectExpr("start", end)
     )
 
 
@@ -73,32 +131,35 @@ def due_points(ledger: DataFrame, cadence: Cadence = Cadence()) -> DataFrame:
     A batch's time is its latest ``processed_at``; entries without batch or time are ignored.
     Columns: ``run_no``, ``last_batch_id``, ``batches``, ``reason`` and ``due_at``.
     """
-    most_batches, idle_micros = cadence.batches, cadence.idle_seconds * _MICROS_PER_SECOND
-
-    def follows_analysis(batches: int, previous_time: int, time: int) -> tuple[bool, int]:
-        return batches == most_batches or time - previous_time >= idle_micros, time
-
-    seconds = "CAST(ended_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(19, 6))"
+    lull, full = f"INTERVAL {cadence.idle_seconds} SECONDS", f"batches = {cadence.batches}"
     batches = (
         ledger.where("batch_id IS NOT NULL AND processed_at IS NOT NULL")
         .groupBy("batch_id")
         .agg(F.max("processed_at").alias("ended_at"))
-        .selectExpr("*", f"CAST({seconds} * {_MICROS_PER_SECOND} AS BIGINT) AS micros")
     )
-    full = f"batches = {most_batches}"
-    return (
-        cut_in_order(batches, ["micros", "batch_id"], "micros", follows_analysis)
-        .groupBy("segment_no")
+    # Lulls cut the batches into stretches, and within a stretch the runs are of equal length.
+    opens_stretch = F.expr(f"IF(ended_at < previous + {lull}, NULL, position)")
+    runs = (
+        Ordered.of(batches, ["ended_at", "batch_id"])
+        .with_sums_before(position=F.lit(1))
+        .with_maxima_before(previous=F.col("ended_at"))
+        .with_maxima_before(opened=opens_stretch)
+        .rows.withColumn("opened", F.coalesce(opens_stretch, "opened"))
+        .groupBy(F.expr(f"position - (position - opened) % {cadence.batches} AS first"))
         .agg(
-            F.max_by("batch_id", "member_no").alias("last_batch_id"),
+            F.max_by("batch_id", "position").alias("last_batch_id"),
             F.count("*").alias("batches"),
             F.max("ended_at").alias("ended_at"),
         )
-        .selectExpr(
-            "segment_no AS run_no",
+    )
+    return (
+        Ordered.of(runs, ["first"])
+        .with_sums_before(earlier_runs=F.lit(1))
+        .rows.selectExpr(
+            "earlier_runs + 1 AS run_no",
             "last_batch_id",
             "batches",
             f"IF({full}, 'batches', 'idle') AS reason",
-            f"IF({full}, ended_at, ended_at + INTERVAL {cadence.idle_seconds} SECONDS) AS due_at",
+            f"IF({full}, ended_at, ended_at + {lull}) AS due_at",
         )
     )

@@ -4,7 +4,7 @@ The rows are range-partitioned. Each range runs the aggregate over its own rows
 the ranges before it add up to. Only one total for each range passes through a common window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,30 +37,36 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.ranged.drop("_range")
 
-    def with_sum_before(self, name: str, value: Column) -> "Ordered":
-        """Add the sum of ``value`` over the earlier rows of the group: 0 for its first row."""
-        return self._with_before(name, F.sum(value), F.sum, _add)
+    def with_sums_before(self, **values: Column) -> "Ordered":
+        """Add the sum of each value over the earlier rows of the group: 0 for its first row."""
+        return self._with_before(values, F.sum, _add)
 
-    def with_max_before(self, name: str, value: Column) -> "Ordered":
-        """Add the greatest ``value`` of the earlier rows of the group: null for its first row."""
-        return self._with_before(name, F.max(value), F.max, F.greatest)
+    def with_maxima_before(self, **values: Column) -> "Ordered":
+        """Add each value's maximum over the earlier rows of the group: null for its first row."""
+        return self._with_before(values, F.max, F.greatest)
 
     def _with_before(
         self,
-        name: str,
-        aggregate: Column,
-        of_totals: Callable[[str], Column],
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "Ordered":
         place = [*self.keys, "_range"]
         earlier = (Window.unboundedPreceding, -1)
         ranges = Window.partitionBy(*self.keys).orderBy("_range").rowsBetween(*earlier)
         own_rows = Window.partitionBy(*place).orderBy(*self.order_by).rowsBetween(*earlier)
-        carried = (
-            self.ranged.groupBy(*place)
-            .agg(aggregate.alias("_total"))
-            .select(*place, of_totals("_total").over(ranges).alias("_carried"))
+        totals = self.ranged.groupBy(*place).agg(
+            *(aggregate(value).alias(name) for name, value in values.items())
         )
-        joined = Lookup.materialised(carried).join(self.ranged, place)
-        running = combine(F.col("_carried"), aggregate.over(own_rows))
-        return replace(self, ranged=joined.withColumn(name, running).drop("_carried"))
+        carry = F.struct(*(aggregate(F.col(name)).over(ranges).alias(name) for name in values))
+        carried = totals.select(*place, carry.alias("_carried"))
+        if self.keys:
+            joined = Lookup.materialised(carried).join(self.ranged, place)
+        else:
+            # The broadcast has one row for each shuffle partition.
+            joined = self.ranged.join(F.broadcast(carried), place)
+        running = {
+            name: combine(F.col("_carried")[name], aggregate(value).over(own_rows))
+            for name, value in values.items()
+        }
+        return replace(self, ranged=joined.withColumns(running).drop("_carried"))

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.filenames import BYTES_PER_MB, download_status, file_name, proper_name_year
-from zoneflow.operators.admission import due_points, file_status, pending_files, plan_batches
+from zoneflow.operators.admission import (
+    due_points,
+    file_status,
+    first_batch,
+    pending_files,
+    plan_batches,
+)
 from zoneflow.operators.downloads import expected_files
 from zoneflow.scratch import materialise, work_folder
 from zoneflow.sources.dataset import Dataset
@@ -13,7 +19,7 @@ from zoneflow.sources.ledger import PathList
 
 def _backlog(data: Dataset) -> DataFrame:
     listing = data.table("raw_files").select("file_path", "size_bytes")
-    return plan_batches(pending_files(listing, data.table("processed_files")))
+    return pending_files(listing, data.table("processed_files"))
 
 
 def raw_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,7 @@ def raw_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches in which the loader will work off its pending files, with their sizes."""
     batch_bytes = F.sum("size_bytes").over(Window.partitionBy("batch_no"))
-    return _backlog(Dataset(spark, data_dir)).select(
+    return plan_batches(_backlog(Dataset(spark, data_dir))).select(
         "file_path", "batch_no", "file_no", batch_bytes.alias("batch_bytes")
     )
 
@@ -38,7 +44,7 @@ def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as a stored JSON array of paths, after the next batch has been merged into it."""
     data = Dataset(spark, data_dir)
-    batch = materialise(_backlog(data).where("batch_no = 1").selectExpr("file_path", "true is_new"))
+    batch = materialise(first_batch(_backlog(data)).selectExpr("file_path", "true AS is_new"))
     stored = PathList(spark, f"{work_folder(spark, 'ledger')}/paths.json")
     stored.merge(data.table("processed_files"))
     stored.merge(batch)
