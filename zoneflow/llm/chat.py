@@ -25,7 +25,7 @@ _ORDER = ("unnumbered", "turn", "speaker", "text_hash")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``start``, the role, ``naming`` and name, ``opening``, the text, ``end``, ``gap``.
+    """A message is ``start``, role, ``naming`` and name, ``opening``, text, ``end`` and ``gap``.
 
     The defaults give ChatML. ``start`` and ``end`` need at least two characters.
     """
@@ -65,7 +65,7 @@ def rotate_perspectives(
     ``turns`` has ``conv_id``, ``turn``, the speaker and ``text``. The speaker ``system`` keeps that
     role and is no participant, so a conversation without other speakers gives no row. The result:
 
-    - ``conv_id``, ``participant`` and ``part``: the key. ``part`` is 0 unless the conversation weighs
+    - ``conv_id``, ``participant`` and ``part``: the key. ``part`` is 0 unless the dialogue weighs
       more than ``part_bytes``. It is then cut between messages, and its parts, by ascending number,
       add up to the whole rendering.
     - ``messages``: their ``role``, ``name`` (users only), ``content`` and the mask ``train``.
@@ -122,7 +122,7 @@ def _whole_dialogues(messages: DataFrame) -> DataFrame:
 def _dialogues_in_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
     """Cut conversations by a running sum over range partitions, so that no task holds one whole."""
     ordered = Ordered.of(messages, _ORDER, keys=["conversation"])
-    placed = ordered.with_sum_before("weight_before", F.col("weight")).rows
+    placed = ordered.with_sums_before(weight_before=F.col("weight")).rows
     parts = _gather(placed.withColumn("part", F.expr(f"weight_before DIV {part_bytes}")))
     participants = (
         ordered.rows.select("conversation", F.col("speaker").alias("participant"))
@@ -150,7 +150,8 @@ def _render(dialogues: DataFrame, template: ChatTemplate) -> DataFrame:
         span = F.struct(start.alias("start"), end.alias("end"))
         spans = F.when(message["train"], F.array_append(state["spans"], span))
         return F.struct(
-            (end + len(template.gap)).alias("offset"), spans.otherwise(state["spans"]).alias("spans")
+            (end + len(template.gap)).alias("offset"),
+            spans.otherwise(state["spans"]).alias("spans"),
         )
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
@@ -166,5 +167,5 @@ def _render(dialogues: DataFrame, template: ChatTemplate) -> DataFrame:
                 "n_messages": F.size("messages"),
             }
         )
-        .withColumn("n_loss_chars", F.expr("aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start)"))
+        .selectExpr("*", "aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start) AS n_loss_chars")
     )

@@ -11,7 +11,7 @@ BLOCK_TAGS = frozenset(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend li
     main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSHOWN_TAGS = frozenset(
     """audio canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
@@ -78,7 +78,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order. Any markup is accepted, however broken."""
     reader = _BlockReader()
     # Browsers take a marked section for a comment, where the parser would reject most of them.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     reader.close()
     return reader.blocks
 

@@ -31,7 +31,8 @@ class _Page:
     def compose(self) -> str:
         centre = self._article() + self._some(self._comments, self._sidebar, self._form)
         if self._manner != _BARE and self._chance(0.5):
-            centre = _tag("main", centre) if self._manner == _SEMANTIC else self._part(CONTENT, centre)
+            is_semantic = self._manner == _SEMANTIC
+            centre = _tag("main", centre) if is_semantic else self._part(CONTENT, centre)
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         body = top + centre + self._some(self._sidebar, self._advert, self._footer, self._notice)
         if self._chance(0.1):
@@ -54,10 +55,12 @@ class _Page:
             parts.append(self._some(self._footer, self._menu, self._comments, self._notice))
         if self._manner == _SEMANTIC and self._chance(0.85):
             return _tag("article", "".join(parts))
-        return self._part(CONTENT, "".join(parts)) if self._chance(0.7) else _tag("div", "".join(parts))
+        content = "".join(parts)
+        return self._part(CONTENT, content) if self._chance(0.7) else _tag("div", content)
 
     def _paragraph(self) -> str:
-        text = self._prose() if self._chance(0.75) else self._phrase() + self._random.choice(("", "."))
+        is_prose = self._chance(0.75)
+        text = self._prose() if is_prose else self._phrase() + self._random.choice(("", "."))
         if self._chance(0.02):
             text = f"© {text}"
         first, _, rest = text.partition(" ")
@@ -67,7 +70,7 @@ class _Page:
 
     def _insert(self) -> str:
         """A subheading, quotation, listing, list or table within the article."""
-        tag = self._random.choice(("h2", "h2", "h3", "h4", "blockquote", "pre", "ul", "ol", "table"))
+        tag = self._random.choice("h2 h2 h3 h4 blockquote pre ul ol table".split())
         if tag in ("ul", "ol"):
             return _tag(tag, self._several(lambda: self._main("li", self._phrase())))
         if tag == "table":

@@ -75,8 +75,8 @@ def with_main_text(
 ) -> DataFrame:
     """Add a page's main ``text`` and its length in code points, ``n_chars``. No shuffle is needed.
 
-    The text is the main blocks in page order, joined by one space, with character references decoded
-    and white space squeezed. It is empty if the page is null or empty or has no main block.
+    The text is the main blocks in page order, joined by one space, with character references
+    decoded and white space squeezed. It is empty if the page is null or empty or has no main block.
     """
 
     def main_text(html: str) -> str:

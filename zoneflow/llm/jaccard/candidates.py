@@ -1,8 +1,8 @@
-"""Which sets have to be compared (Bouros, Ge and Mamoulis, "Spatio-textual Similarity Joins", 2012).
+"""Which sets have to be compared: the group join of Bouros, Ge and Mamoulis (2012).
 
-A *node* is a distinct set, and a *group* is all nodes of one size and prefix. The prefix, length and
-position filters see only those two, so they are applied to groups, and the surviving pairs of groups
-are expanded to their members afterwards.
+A *node* is a distinct set, and a *group* is all nodes of one size and prefix. The prefix, length
+and position filters see only those two, so they are applied to groups, and the surviving pairs of
+groups are expanded to their members afterwards.
 
 Candidates meet in *lists*: the groups that have a token in their prefix, or the members of a group.
 """

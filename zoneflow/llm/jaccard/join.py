@@ -116,7 +116,9 @@ def similarity_links(
             "nvl(n_links, 0) AS n_links",
         )
         pairs = links.selectExpr(
-            "least(one_id, other_id) AS left_id", "greatest(one_id, other_id) AS right_id", "jaccard"
+            "least(one_id, other_id) AS left_id",
+            "greatest(one_id, other_id) AS right_id",
+            "jaccard",
         )
         return Links(work.keep(members), pairs)
 

@@ -34,8 +34,9 @@ _HOT_MARGIN = 64
 class Similarity:
     """Texts link if ``100 * intersection >= percent * union`` of their sets of shingles.
 
-    A shingle is ``words`` consecutive words, as ``spaced_words`` gives them, known by a 64-bit hash.
-    A text with fewer words has its whole sequence as one shingle, and one without words has none.
+    A shingle is ``words`` consecutive words, as ``spaced_words`` gives them, known by a 64-bit
+    hash. A text with fewer words has its whole sequence as one shingle, and one without words has
+    none.
     """
 
     words: int = 5
@@ -63,7 +64,9 @@ class Similarity:
     def shingles(self, text_column: str) -> Column:
         """A text's set as an array."""
         return apply_kernel(
-            lambda texts: _as_lists(self.shingle_sets(texts)), text_bytes(text_column), "array<long>"
+            lambda texts: _as_lists(self.shingle_sets(texts)),
+            text_bytes(text_column),
+            "array<long>",
         )
 
     def prefix_length(self, size: int) -> int:
@@ -90,7 +93,7 @@ class ShingleOrder:
         self.hot = int(grade(2 * counters.mean() + _HOT_MARGIN))
 
     def signature(self, text_column: str) -> Column:
-        """The ``size`` of a text's set, a 128-bit ``digest`` of it, and its ``prefix`` of tokens."""
+        """The ``size`` of a text's set, its 128-bit ``digest``, and its ``prefix`` of tokens."""
         fields = "size int, digest binary, prefix array<long>"
         return apply_kernel(self._signatures, text_bytes(text_column), fields)
 

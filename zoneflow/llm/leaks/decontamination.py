@@ -53,8 +53,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
-    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` (the covered share of the item) and
-    the ``tiles``, whose positions count words from 0.
+    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` (the covered share of the item)
+    and the ``tiles``, whose positions count words from 0.
     """
     texts = docs.select(
         row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text")

@@ -39,9 +39,9 @@ def repeated_spans(
 ) -> DataFrame:
     """For each document with repeats: ``doc_id``, ``text_hash`` and its maximal repeated ``spans``.
 
-    A byte of a text's UTF-8 form is repeated if it lies in a string of ``min_bytes`` bytes that also
-    starts anywhere else, in the same document too. Overlapping occurrences count, and no string
-    crosses documents. Spans ascend, with ``start`` from 0 and ``end`` excluded.
+    A byte of a text's UTF-8 form is repeated if it lies in a string of ``min_bytes`` bytes that
+    also starts anywhere else, in the same document too. Overlapping occurrences count, and no
+    string crosses documents. Spans ascend, with ``start`` from 0 and ``end`` excluded.
 
     Every row is a document, whatever its id, so repeated rows repeat each other.
     """
@@ -112,13 +112,13 @@ def remove_repeats(
 
 
 def _core_lengths(window: int) -> list[int]:
-    """The core of each pass. The windows per anchor shrink by the same factor twice, down to one."""
+    """The core of each pass. The windows per anchor shrink twice by one factor, down to one."""
     first = max(window // 4, 1)
     return sorted({first, window + 1 - math.isqrt(window - first + 1), window})
 
 
 def _unique_anchors(fingerprints: DataFrame) -> DataFrame:
-    """By document, the positions whose fingerprint occurs once. A common one is one row per task."""
+    """By document, the positions whose fingerprint occurs once. A common one is a row per task."""
     return (
         fingerprints.groupBy("fingerprint")
         .agg(

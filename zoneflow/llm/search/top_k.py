@@ -17,7 +17,7 @@ from zoneflow.workspace import Workspace
 
 PAGE_ENTRIES = 128
 
-# About how many components a shard and a block of queries hold. Together they bound a task's memory.
+# About how many components a shard and a block of queries hold. This bounds a task's memory.
 SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 17
 

@@ -19,7 +19,7 @@ from zoneflow.llm.arrays import lengths_of, list_array, owners_of, ranges, struc
 from zoneflow.llm.kernels import apply_kernel, text_of
 from zoneflow.operators.joins import join_salting_hot_keys, unused_name
 from zoneflow.scratch import work_folder
-from zoneflow.sources.storage import Storage
+from zoneflow.sources.storage import Storage, encoded_path
 from zoneflow.workspace import Workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,11 +48,12 @@ def with_url_verdicts(
 
     ``rules`` has ``host``, ``path`` (null: empty) and ``verdict``. A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest one decides; among equally long
-    ones that with the longer host, and then ``block``. Without one, ``rule`` is null and the verdict
-    is ``default``. Rules without host or verdict, and repeats, are ignored. Any other verdict, a
-    slash in a host or a path without a leading slash is a ``ValueError``.
+    ones that with the longer host, and then ``block``. Without one, ``rule`` is null and the
+    verdict is ``default``. Rules without host or verdict, and repeats, are ignored. Any other
+    verdict, a slash in a host or a path without a leading slash is a ``ValueError``.
 
-    A list beyond ``file_limit_bytes`` is joined to the URLs instead of being copied to all machines.
+    A list beyond ``file_limit_bytes`` is joined to the URLs instead of being copied to all
+    machines.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -145,7 +146,7 @@ def _publish(entries: DataFrame, digest: Callable[[Column], Column]) -> str:
     name, storage = f"url-rules-{uuid.uuid4().hex}.arrow", Storage(spark)
     path = storage.qualified(f"{work_folder(spark, 'url-digests')}/{name}")
     storage.write_bytes(path, content.getvalue())
-    spark.sparkContext.addFile(storage.uri(path))
+    spark.sparkContext.addFile(encoded_path(path))
     return name
 
 
