@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeats(docs.withColumn(before, F.octet_length("text")))
     is_whole = F.col(before).eqNullSafe(F.octet_length("text"))
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
-    return cut.where(is_whole | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(before)
+    kept = cut.where(is_whole | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", n_chars).drop(before)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to its text."""
+    """For every row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether they give its text."""
     encoded = with_token_ids(docs, load_model(TOKENIZER))
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
