@@ -11,6 +11,13 @@ from zoneflow.session import build_session
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
 
+def data_folder(name):
+    """One of the datasets in the folder that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -24,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.sources.partitionOverwriteMode": "dynamic",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,7 +41,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

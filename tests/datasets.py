@@ -12,7 +12,7 @@ MONDAY = datetime(2023, 3, 6)
 CAP = 1000 * 1024 * 1024
 
 _INT, _LONG, _DOUBLE = pa.int32(), pa.int64(), pa.float64()
-_TIME, _TEXT = pa.timestamp("us"), pa.string()
+_TIME, _NANOS, _TEXT = pa.timestamp("us"), pa.timestamp("ns"), pa.string()
 
 
 def _layout(zone, fare, prefix):
@@ -93,6 +93,35 @@ def deliver(folder, name, rides, layout="yellow"):
     return draft.rename(draft.with_name(name))
 
 
+def damage_later_rows(path, rides):
+    """Write a file with a sound footer and a zeroed second row group; give its sound bytes."""
+    schema = pa.schema(LAYOUTS["yellow"])
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rides], schema)
+    pq.write_table(table, path, row_group_size=len(rides) // 2, use_dictionary=False)
+    sound, group = path.read_bytes(), pq.read_metadata(path).row_group(1)
+    start, size = group.column(0).data_page_offset, group.column(0).total_compressed_size
+    path.write_bytes(sound[:start] + bytes(size) + sound[start + size :])
+    return sound
+
+
+def deliver_drifting_files(folder):
+    """Sound files of drifting layouts and names, and unsound ones. Gives each name's status."""
+    yellow = LAYOUTS["yellow"]
+    deliver(folder, "_b.parquet", [ride(1)])
+    write_parquet(folder / "double zones.parquet", _layout(_DOUBLE, "fare_amount", ""), [ride(2.0)])
+    both_fares = [*yellow, ("base_passenger_fare", _DOUBLE)]
+    write_parquet(folder / "fares.parquet", both_fares, [(*ride(3), 7.0), (*ride(30), None)])
+    write_parquet(folder / "logged.parquet", [*yellow, ("at", _NANOS)], [(*ride(4), MONDAY)])
+    in_nanos = [(name, _NANOS if kind == _TIME else kind) for name, kind in yellow]
+    write_parquet(folder / "nanos.parquet", in_nanos, [ride(5)])
+    sound = dict.fromkeys((path.name for path in folder.iterdir()), "loaded")
+    deliver(folder, "no fare.parquet", [ride(6.0, 6.0)], "fhv")
+    (folder / "empty.parquet").touch()
+    damage_later_rows(folder / "zeroed [1] %20.parquet", [ride(7)] * 40)
+    unsound = dict.fromkeys(["empty.parquet", "zeroed [1] %20.parquet"], "unreadable")
+    return sound | unsound | {"no fare.parquet": "refused"}
+
+
 def write_dataset(folder, tables):
     """Write all tables of a dataset; those that are not given have no rows."""
     for name, columns in _TABLES.items():

@@ -15,8 +15,11 @@ from zoneflow.jobs.summary import TripSummary
 from zoneflow.jobs.turns import load_and_analyse, take_turns
 from zoneflow.operators.admission import Cadence
 from zoneflow.operators.pagerank import Stop
-from zoneflow.operators.periods import best_periods
+from zoneflow.scratch import local_frame
+from zoneflow.sources.dataset import TABLE_SCHEMAS
 from zoneflow.sources.result_files import ResultFiles, ResultFilesError
+from zoneflow.sources.storage import Storage
+from zoneflow.sources.trip_table import TripTable
 
 SPAN_HEADER = "Cluster,Max Pickup Hour of Week,Min Pickup Hour of Week"
 
@@ -36,36 +39,110 @@ def loader(spark, folders):
 
 
 def periods(k, **options):
-    return Recipe(partial(best_periods, k=k), **options)
+    return Recipe(periods=k, **options)
 
 
-def only_csv(folder):
-    (path,) = folder.glob("*.csv")
-    return path.read_text().splitlines()
+def published(results):
+    """The lines of every CSV file that a consumer sees, by its name."""
+    files = (results / "current").rglob("*.csv")
+    return {str(f.relative_to(results / "current")): f.read_text().splitlines() for f in files}
 
 
 def test_a_run_replaces_the_files_of_the_last_unless_it_fails(spark, loader, tmp_path):
-    results = tmp_path / "results"
+    results = tmp_path / "results [1]"
     run = partial(analyse_table, spark, loader.table.folder, str(results))
     run(periods(2))
-    assert only_csv(results / "spans") == [SPAN_HEADER, "0,2.5,1.0", "1,160.0,160.0"]
-    header, *ranks = csv.reader(only_csv(results / "ranks" / "cluster=1"))
+    earlier = published(results)
+    assert earlier["timespanRange.csv"] == [SPAN_HEADER, "0,2.5,1.0", "1,160.0,160.0"]
+    header, *ranks = csv.reader(earlier["pagerank_cluster_1.csv"])
     assert header == ["Key", "Value"]
     assert [int(zone) for zone, _ in ranks] == list(range(1, 265))
     assert sum(float(rank) for _, rank in ranks) == pytest.approx(1)
 
     (results / "notes.txt").write_text("not ours")
-    earlier = set(results.rglob("*.csv"))
     with pytest.raises(SparkRuntimeException, match="not converged"):
         run(periods(1, stop=Stop(max_steps=1)))
-    assert set(results.rglob("*.csv")) == earlier
+    assert published(results) == earlier
 
     run(periods(1))
-    assert earlier.isdisjoint(results.rglob("*.csv"))
-    assert [path.name for path in results.glob("ranks/cluster=*")] == ["cluster=0"]
+    assert set(published(results)) == {"timespanRange.csv", "pagerank_cluster_0.csv"}
     assert (results / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("step", ["cluster_0.csv", "periods.json", "set-1", "current"])
+def test_a_stop_while_publishing_leaves_the_earlier_set_whole(loader, tmp_path, monkeypatch, step):
+    job = AnalysisJob(loader.table, f"{tmp_path}/results", periods(2))
+    job.run()
+    earlier, rename = rows_of(job.files.audit()), Storage.rename
+
+    def rename_until_step(storage, source, target):
+        if target.endswith(step):
+            raise OSError("crash")
+        rename(storage, source, target)
+
+    job = AnalysisJob(loader.table, f"{tmp_path}/results", periods(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Storage, "rename", rename_until_step)
+        job.run()
+    assert rows_of(job.files.audit()) == earlier
+    job.refresh()
+    assert published(tmp_path / "results")["timespanRange.csv"] == [SPAN_HEADER, "0,160.0,1.0"]
+
+
+def test_results_of_another_recipe_or_other_batches_are_not_current(spark, loader, tmp_path):
+    def refreshed(table=loader.table, **options):
+        return AnalysisJob(table, f"{tmp_path}/results", Recipe(**options)).refresh() is not None
+
+    def vectors(weight):
+        return local_frame(spark, [(1, "nstart", 1, weight)], TABLE_SCHEMAS["zone_weights"])
+
+    other = TripTable(spark, f"{tmp_path}/other")
+    other.append(2, loader.table.read())
+    assert refreshed(periods=2) and refreshed(periods=3) and not refreshed(periods=3)
+    assert refreshed(other, periods=3)
+    assert refreshed(vectors=vectors(1.0)) and not refreshed(vectors=vectors(1.0))
+    assert refreshed(vectors=vectors(2.0))
+
+
+def test_every_profile_is_published_or_refused_in_full(spark, loader, tmp_path, caplog):
+    weights = [(0, "personalization", zone, float(zone == 2)) for zone in (1, 2, 3)]
+    weights += [(profile, "nstart", 1, None) for profile in range(1, 151)]
+    vectors = local_frame(spark, weights, TABLE_SCHEMAS["zone_weights"])
+    recipe = periods(2, zones=range(1, 4), damping=0.0, vectors=vectors)
+    job = AnalysisJob(loader.table, f"{tmp_path}/results", recipe)
+    job.run()
+    files = published(tmp_path / "results")
+    assert set(files) == {"timespanRange.csv", "profile_0/pagerank_cluster_0.csv"}
+    assert rows_of(job.files.read_ranks(profile_id=0)) == [(1, 0.0, 0), (2, 1.0, 0), (3, 0.0, 0)]
+    refusals = rows_of(spark.read.parquet(job.files.refusals_path()))
+    assert len(refusals) == 301
+    assert refusals[:2] == [
+        (0, 1, "personalization", "incomplete", [4, 264]),
+        (1, 0, "nstart", "incomplete", [1, 2, 3]),
+    ]
+    assert "301 rankings" in caplog.text and job.files.refusals_path() in caplog.text
+
+
+def test_a_small_cap_makes_many_batches_and_an_analysis_after_ten(spark, folders, tmp_path):
+    for zone in range(12):
+        deliver(folders[0], f"{zone:02}.parquet", [ride(zone, hour=float(zone))])
+    files = load_and_analyse(spark, *folders, f"{tmp_path}/results", periods(1), cap_bytes=1)
+    assert rows_of(files.read_spans()) == [(0, 11.0, 0.0)]
+    (after_ten,) = tmp_path.glob("results/earlier/*/timespanRange.csv")
+    assert after_ten.read_text().splitlines() == [SPAN_HEADER, "0,9.0,0.0"]
+
+
+def test_a_refresh_writes_only_its_own_counts_until_the_digest_is_merged(spark, loader, tmp_path):
+    summary = TripSummary(loader.table, f"{tmp_path}/summary", most_parts=2)
+    sizes = []
+    for batch_id in (1, 2, 3):
+        counts = summary.covering(range(1, batch_id + 1))
+        sizes.append(spark.read.parquet(f"{tmp_path}/summary/part-{batch_id}").count())
+        loader.table.append(batch_id + 1, loader.table.batches([1]).where("pulocationid = 1"))
+    assert sizes == [3, 1, 3]
+    assert rows_of(counts) == [(1.0, 1, 2, 3), (2.5, 2, 3, 1), (160.0, 4, 264, 1)]
+
+
 def test_a_table_that_does_not_exist_is_not_analysed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         analyse_table(spark, f"{tmp_path}/mistyped", f"{tmp_path}/results")
@@ -85,7 +162,7 @@ def test_an_analysis_cut_short_is_done_again_without_new_batches(loader, tmp_pat
     job = AnalysisJob(loader.table, f"{tmp_path}/results", periods(1))
     job.run()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(ResultFiles, "write_ranks", Mock(side_effect=OSError("crash")))
+        patch.setattr(ResultFiles, "replace", Mock(side_effect=OSError("crash")))
         job.run()
     assert job.status()["state"] == "running"
     assert job.refresh() is not None
@@ -149,8 +226,8 @@ def test_turns_come_after_enough_batches_or_after_a_lull(loader, folders, tmp_pa
     ],
 )
 def test_the_audit_finds_damage(spark, tmp_path, spans, ranks, complaint):
-    for folder, text in (("spans", spans), ("ranks/cluster=0", ranks)):
-        (tmp_path / folder).mkdir(parents=True)
-        (tmp_path / folder / "part.csv").write_text(text)
+    (tmp_path / "current").mkdir()
+    for name, text in (("timespanRange.csv", spans), ("pagerank_cluster_0.csv", ranks)):
+        (tmp_path / "current" / name).write_text(text)
     with pytest.raises(ResultFilesError, match=complaint):
         ResultFiles(spark, str(tmp_path)).audit()

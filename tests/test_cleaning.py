@@ -15,7 +15,7 @@ from zoneflow.functions.week import (
     minutes_between,
     month_start,
 )
-from zoneflow.operators.cleaning import absent_columns, clean, harmonise, incomplete
+from zoneflow.operators.cleaning import clean, harmonise, incomplete, source_columns
 from zoneflow.schema import CLEANED_SCHEMA
 from zoneflow.scratch import local_frame
 
@@ -81,7 +81,7 @@ def test_conversion(spark, column, conversions):
 def test_the_preferred_alias_is_used_even_where_it_is_null(spark):
     raw = local_frame(spark, [(9.0, None)], "fare_amount double, Base_Passenger_Fare double")
     assert rows_of(harmonise(raw), "base_passenger_fare") == [(None,)]
-    assert "base_passenger_fare" not in absent_columns(raw.schema)
+    assert source_columns(raw.schema)["base_passenger_fare"] is not None
 
 
 def test_only_incomplete_rows_are_set_aside(spark):

@@ -4,11 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.compare import rows_of
 from tests.datasets import deliver, ride
 from zoneflow import cli
 from zoneflow.catalogue import QUERIES
+from zoneflow.scratch import local_frame
+from zoneflow.sources.dataset import TABLE_SCHEMAS
 from zoneflow.sources.result_files import ResultFiles
 from zoneflow.sources.trip_table import TripTable
 from zoneflow.streaming.periods import LiveLabels
@@ -26,13 +29,36 @@ def run(spark, tmp_path, monkeypatch):
 def test_run_then_audit(run, capsys):
     run("run @raw @table @ledger @results --method repeatable --weighted")
     run("audit @results")
-    assert capsys.readouterr().out.count("|263 ") == 2
+    assert capsys.readouterr().out.count("\t263\t") == 2
 
 
 def test_load_into_the_catalog_then_analyse(spark, run, tmp_path):
     run("load @raw @table @ledger --register command_trips")
     run("analyse command_trips @results --from-catalog --periods 1")
     assert rows_of(ResultFiles(spark, f"{tmp_path}/results").read_spans()) == [(0, 100.0, 1.0)]
+    run("analyse command_trips @results --from-catalog --periods 1 --if-changed")
+    assert not (tmp_path / "results" / "earlier").exists()
+
+
+def test_the_ranking_options_reach_the_analysis(spark, run, tmp_path):
+    weights = [(7, "personalization", zone, float(zone == 5)) for zone in range(1, 6)]
+    local_frame(spark, weights, TABLE_SCHEMAS["zone_weights"]).write.parquet(f"{tmp_path}/vectors")
+    command = "run @raw @table @ledger @results --periods 1 --first-zone 4 --last-zone 5"
+    run(f"{command} --damping 0 --vectors @vectors --ranking joins")
+    ranks = ResultFiles(spark, f"{tmp_path}/results").read_ranks(profile_id=7)
+    assert rows_of(ranks, "zone_id", "rank") == [(zone, float(zone == 5)) for zone in range(1, 6)]
+    with pytest.raises(SparkRuntimeException, match="in 3 steps"):
+        run("analyse @table @results --method seeded --seed 1 --tolerance 0 --max-steps 3")
+
+
+def test_a_report_has_every_row(spark, run, tmp_path, capsys):
+    for number in range(60):
+        (tmp_path / "raw" / f"{number}.parquet").touch()
+    run("load @raw @table @ledger")
+    run("load-report @table @ledger")
+    assert capsys.readouterr().out.count("unreadable") == 60
+    run("load-report @table @ledger --save @report")
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 61
 
 
 def test_analyse_if_changed_leaves_current_results_alone(run, tmp_path, capsys):
@@ -40,7 +66,7 @@ def test_analyse_if_changed_leaves_current_results_alone(run, tmp_path, capsys):
         run("analyse @table @results")
     run("load @raw @table @ledger")
     run("load-report @table @ledger")
-    assert "a.parquet|1       |loaded" in capsys.readouterr().out
+    assert "a.parquet\t1\tloaded" in capsys.readouterr().out
     run("analyse @table @results --incremental")
     published = set(tmp_path.rglob("*.csv"))
     run("analyse @table @results --if-changed")
@@ -48,7 +74,7 @@ def test_analyse_if_changed_leaves_current_results_alone(run, tmp_path, capsys):
 
 
 def test_a_ledger_moves_in_and_out_as_a_json_array(run, tmp_path):
-    paths = [f"file:{tmp_path}/raw/a.parquet"]
+    paths = [f"{tmp_path}/raw/a.parquet"]
     (tmp_path / "in.json").write_text(json.dumps(paths))
     run("import-ledger @in.json @ledger")
     run("load @raw @table @ledger")

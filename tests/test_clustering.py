@@ -102,3 +102,11 @@ def test_features_count_alike_and_a_constant_one_is_ignored(spark):
 def test_a_single_row_is_its_own_cluster(spark):
     rows = local_frame(spark, [(3, 4.5)], "x bigint, y double")
     assert rows_of(cluster_standardised(rows, ["x", "y"], k=7)) == [(0, 3.0, 4.5, 1, 0.0)]
+
+
+@pytest.mark.parametrize("seed", [1, 42])
+def test_a_far_outlier_costs_no_cluster(spark, seed):
+    rows = [(12 + n % 60 / 60, n % 5, n // 5 % 5) for n in range(1000)] + [(160.0, 10**9, 10**9)]
+    trips = local_frame(spark, rows, "hour double, pickup bigint, dropoff bigint")
+    clusters = cluster_standardised(trips, trips.columns, 7, seed).collect()
+    assert len(clusters) == 7 and sum(cluster.members for cluster in clusters) == 1001

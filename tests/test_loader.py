@@ -1,20 +1,32 @@
 """The loader on real files. Their names and the corrupted contents are made up for the tests."""
 
 import json
+import os
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
-from tests.datasets import LAYOUTS, MONDAY, deliver, ride, write_parquet
+from tests.datasets import (
+    LAYOUTS,
+    MONDAY,
+    damage_later_rows,
+    deliver,
+    deliver_drifting_files,
+    ride,
+    write_parquet,
+)
 from zoneflow.functions.filenames import file_name
 from zoneflow.jobs import loader as loader_module
+from zoneflow.jobs.landing import check_staging_folder
 from zoneflow.jobs.loader import Loader, load_raw_folder, load_report
 from zoneflow.schema import CLEANED_SCHEMA
 from zoneflow.scratch import local_frame
+from zoneflow.sources import footers
 from zoneflow.sources.ledger import Ledger, PathList
 from zoneflow.sources.storage import Storage
+from zoneflow.sources.trip_table import TripTable
 
 
 @pytest.fixture
@@ -51,7 +63,7 @@ def test_all_layouts_land_in_one_table_once(spark, tmp_path, raw):
 
 
 def test_rows_keep_their_file_whatever_its_name_or_parts(new_loader, raw):
-    names = ["a (1).parquet", "a [1].parquet", "a%20+{b}*.parquet", "übersicht.parquet"]
+    names = ["a (1).parquet", "a [1].parquet", "a%20+{b}*.parquet", "übersicht #?^\xa0.parquet"]
     for zone, name in enumerate(names):
         deliver(raw, name, [ride(zone)])
     deliver(raw / "parts.parquet", "part-0", [ride(7)], "yellow")
@@ -79,8 +91,6 @@ def test_bad_files_are_entered_with_a_reason_and_retried_once_replaced(new_loade
     (raw / "page.parquet").write_text("<html>Access denied</html>")
     whole = deliver(raw, "cut.parquet", [ride(3)]).read_bytes()
     (raw / "cut.parquet").write_bytes(whole[:-20])
-    nanos = [*LAYOUTS["yellow"], ("logged_at", pa.timestamp("ns"))]
-    write_parquet(raw / "strange.parquet", nanos, [(*ride(4), MONDAY)])
     twice = [*LAYOUTS["yellow"], ("pulocationid", pa.int64())]
     write_parquet(raw / "twice.parquet", twice, [(*ride(5), 6)])
     loader = new_loader()
@@ -90,7 +100,6 @@ def test_bad_files_are_entered_with_a_reason_and_retried_once_replaced(new_loade
         ("good.parquet", "loaded", None),
         ("no fare.parquet", "refused", "base_passenger_fare"),
         ("page.parquet", "unreadable", None),
-        ("strange.parquet", "unreadable", None),
         ("twice.parquet", "unreadable", None),
     ]
     assert loader.load() == []
@@ -128,11 +137,12 @@ def test_a_crash_loses_and_doubles_nothing(
     assert entered == rows_of(loader.table.read(), "file_path", "batch_id")
 
 
-def test_an_adopted_ledger_keeps_its_files_out(spark, new_loader, raw):
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_adopted_ledger_keeps_its_files_out(spark, new_loader, raw, scheme):
     old = deliver(raw, "old.parquet", [ride(1)])
     deliver(raw, "new.parquet", [ride(2)])
     loader = new_loader()
-    entries = [(f"file:{old}", None, None), ("/gone", 20, MONDAY.replace(microsecond=7))]
+    entries = [(f"{scheme}{old}", None, None), ("/gone", 20, MONDAY.replace(microsecond=7))]
     schema = "file_path string, batch_id bigint, processed_at timestamp_ntz"
     loader.ledger.adopt(local_frame(spark, entries, schema))
     assert loader.load() == [21]
@@ -147,13 +157,140 @@ def test_nothing_has_to_exist_beforehand(new_loader):
     assert loader.table.trips().isEmpty()
 
 
-def test_a_registered_table_can_be_queried_by_name(spark, new_loader, raw):
-    loader = new_loader()
+def test_a_catalog_name_shows_exactly_the_batches_loaded_so_far(spark, tmp_path, raw):
     for zone in (1, 2):
         deliver(raw, f"{zone}.parquet", [ride(zone)])
-        loader.load()
-        loader.table.register("registered_trips")
-        assert rows_of(spark.table("registered_trips")) == rows_of(loader.table.read())
+    table = TripTable.in_catalog(spark, "registered_trips")
+    loader = Loader.for_folders(spark, str(raw), table, f"{tmp_path}/ledger", cap_bytes=1)
+    seen = [rows_of(spark.sql("SELECT pulocationid FROM registered_trips"))]
+    while loader.load(max_batches=1):
+        seen.append(rows_of(spark.sql("SELECT pulocationid FROM registered_trips")))
+    assert seen == [[], [(1,)], [(1,), (2,)]]
+    assert spark.table("registered_trips").schema == CLEANED_SCHEMA
+    assert TripTable.in_catalog(spark, "registered_trips").batch_ids() == [1, 2]
+    with pytest.raises(ValueError, match="not a table in"):
+        TripTable.in_catalog(spark, "registered_trips", f"{tmp_path}/elsewhere")
+
+
+def statuses(ledger):
+    return dict(rows_of(ledger.read(), file_name("file_path"), "status"))
+
+
+def test_no_sound_file_is_lost_and_an_unsound_one_costs_only_itself(new_loader, raw):
+    expected = deliver_drifting_files(raw)
+    loader = new_loader()
+    assert (loader.load(), new_loader().load()) == ([1], [])
+    assert statuses(loader.ledger) == expected
+    assert rows_of(loader.table.trips()) == [
+        (*ride(zone, fare=7.0 if zone == 3 else 10.0), 12.0, 12 + 10 / 60) for zone in range(1, 6)
+    ]
+
+
+def test_footers_that_tasks_cannot_reach_are_read_through_hadoop(new_loader, raw, monkeypatch):
+    monkeypatch.setattr(footers, "quote", lambda path, safe: "unknown://")
+    expected = deliver_drifting_files(raw)
+    loader = new_loader()
+    loader.load()
+    assert statuses(loader.ledger) == expected
+
+
+def test_a_file_repaired_at_the_same_length_is_loaded_once(new_loader, raw):
+    raw.mkdir()
+    sound = damage_later_rows(raw / "a.parquet", [ride(1)] * 40)
+    os.utime(raw / "a.parquet", (0, 0))
+    assert (new_loader().load(), new_loader().load()) == ([1], [])
+    (raw / "a.parquet").write_bytes(sound)
+    assert (new_loader().load(), new_loader().load()) == ([2], [])
+    assert loaded_zones(new_loader()) == [("a.parquet", 1)] * 40
+
+
+def test_a_file_that_cannot_be_fetched_fails_the_job_and_is_not_written_off(
+    new_loader, raw, monkeypatch
+):
+    path, append = deliver(raw, "a.parquet", [ride(1)]), TripTable.append
+
+    def append_after_outage(*arguments, **notes):
+        path.rename(raw / "away")
+        append(*arguments, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        patch.setattr(TripTable, "append", append_after_outage)
+        new_loader().load()
+    assert new_loader().ledger.is_empty()
+
+
+def test_an_empty_download_is_rejected_and_not_missing(spark, tmp_path):
+    (tmp_path / "green_tripdata_2023-01.parquet").touch()
+    checked = check_staging_folder(spark, str(tmp_path), "2023", "01")
+    assert ("green", "rejected") in rows_of(checked, "service", "status")
+
+
+def test_a_republished_file_replaces_its_trips_unless_it_is_damaged(new_loader, raw):
+    for name in "abc":
+        os.utime(deliver(raw, f"{name}.parquet", [ride(1), ride(1)]), (0, 0))
+    new_loader().load()
+    deliver(raw, "a.parquet", [ride(2)])
+    deliver(raw, "b.parquet", [])
+    (raw / "c.parquet").write_text("<html>Access denied</html>")
+    assert new_loader().load() == []
+    loader = new_loader(replace_republished=True, cap_bytes=1)
+    assert (loader.load(), loader.load()) == ([2, 3, 4], [])
+    assert loaded_zones(loader) == [("a.parquet", 2), ("c.parquet", 1), ("c.parquet", 1)]
+
+
+@pytest.mark.parametrize(("step", "zone"), [("batch_id=2", 1), ("batch-00000002.json", 2)])
+def test_a_stop_leaves_one_whole_version_of_a_file(new_loader, raw, monkeypatch, step, zone):
+    os.utime(deliver(raw, "b.parquet", [ride(1)]), (0, 0))
+    new_loader().load()
+    deliver(raw, "b.parquet", [ride(2)])
+    rename = Storage.rename
+
+    def rename_until_step(storage, source, target):
+        if target.endswith(step) and "_replacements" not in target:
+            raise OSError("crash")
+        rename(storage, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Storage, "rename", rename_until_step)
+        new_loader(replace_republished=True).load()
+    assert loaded_zones(new_loader()) == [("b.parquet", zone)]
+    deliver(raw, "a.parquet", [ride(9)])
+    new_loader().load()
+    assert loaded_zones(new_loader()) == [("a.parquet", 9), ("b.parquet", zone)]
+    new_loader(replace_republished=True).load()
+    assert loaded_zones(new_loader()) == [("a.parquet", 9), ("b.parquet", 2)]
+
+
+def test_an_idle_poll_reads_neither_ledger_nor_table(new_loader, raw, monkeypatch):
+    deliver(raw, "a.parquet", [ride(1)])
+    loader = new_loader()
+    assert (loader.load(), loader.load()) == ([1], [])
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "read", Mock(side_effect=AssertionError))
+        patch.setattr(TripTable, "batch_ids", Mock(side_effect=AssertionError))
+        assert loader.load() == []
+    deliver(raw, "b.parquet", [ride(2)])
+    assert loader.load() == [2]
+
+
+def test_a_compacted_ledger_has_all_entries_in_few_files(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger")
+    for batch_id in range(1, 11):
+        ledger.record(batch_id, [{"file_path": f"/{batch_id}"}])
+        ledger.compact(most_batch_files=3)
+    entries = Ledger(spark, f"{tmp_path}/ledger").read()
+    assert rows_of(entries, "batch_id", "file_path") == [(n, f"/{n}") for n in range(1, 11)]
+    assert len(entries.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("indent", [None, 4])
+def test_a_path_list_is_read_in_any_layout_but_only_whole(spark, tmp_path, indent):
+    path, names = tmp_path / "paths.json", ["/a],", "[b"]
+    path.write_text(json.dumps(names, indent=indent))
+    assert rows_of(PathList(spark, str(path)).read()) == list(zip(names))
+    path.write_text(path.read_text()[:-1])
+    with pytest.raises(ValueError, match="whole"):
+        PathList(spark, str(path)).read()
 
 
 def test_a_path_list_is_one_json_array(spark, tmp_path):

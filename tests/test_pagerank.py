@@ -5,12 +5,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import rows_of
 from zoneflow.operators.graphs import VECTORS, Graphs
 from zoneflow.operators.pagerank import Stop, by_joins, pagerank, pagerank_trace, top_vertices
-from zoneflow.operators.vectors import UnusableVectorError, with_vector
+from zoneflow.operators.vectors import UnusableVectorError, scale_to_shares, with_vector
 from zoneflow.operators.zones import zone_graphs
 from zoneflow.scratch import local_frame, materialise
 
@@ -234,3 +235,34 @@ def test_a_graph_beyond_the_limit_is_never_ranked_in_a_task(spark, capsys):
     graph = replace(single(spark, random_edges(11, 15, 60)), size_bound=120)
     pagerank(graph, stop=EARLY, task_rows=20).explain()
     assert "InArrow" not in capsys.readouterr().out
+
+
+def test_the_error_has_every_vertex_that_a_vector_lacks(spark):
+    graph = zone_graphs(local_frame(spark, [(1, 2)], "pulocationid bigint, dolocationid bigint"))
+    with pytest.raises(UnusableVectorError, match="262 in all") as refusal:
+        with_vector(graph, "start", local_frame(spark, [(1, 1.0)], "id bigint, weight double"))
+    assert rows_of(refusal.value.missing) == list(zip(range(2, 264)))
+
+
+def test_huge_weights_still_have_shares(spark):
+    weights = local_frame(spark, [(1e308, 5e-324)] * 2, "huge double, tiny double")
+    assert rows_of(scale_to_shares(weights, weights.columns)) == [(0.5, 0.5)] * 2
+
+
+@pytest.mark.parametrize("method", ["tasks", "joins"])
+def test_huge_weights_rank_like_small_ones(spark, method, caplog):
+    caplog.set_level("INFO", "zoneflow")
+    trips = local_frame(spark, [(1, 2), (1, 2), (1, 3)], "pulocationid bigint, dolocationid bigint")
+
+    def ranks(graph):
+        ranked = pagerank(graph, stop=EARLY, method=method)
+        return [rank for _, rank in rows_of(ranked, "id", "rank")]
+
+    small, summed = (zone_graphs(trips, weight=F.lit(w), zones=range(1, 4)) for w in (1.0, 1e308))
+    supplied = replace(
+        small,
+        edges=small.edges.withColumn("weight", F.col("weight") * 8e307),
+        listed=small.listed.withColumn("teleport", F.lit(1e308)),
+    )
+    assert ranks(summed) == pytest.approx(ranks(small)) == ranks(supplied)
+    assert method in caplog.text

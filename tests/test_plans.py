@@ -1,10 +1,13 @@
 """The shape of the plans that read all trips: what is scanned, and what is shuffled."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from zoneflow.catalogue import QUERIES
+from zoneflow.operators import joins
+from zoneflow.plans import points
 
 
 @pytest.fixture
@@ -35,7 +38,27 @@ def test_scans_read_only_the_five_values_and_get_the_null_filters(plan_of):
         ("week_minute_profile", 1),
         ("file_cleaning_report", 1),
         ("point_edges_undirected", 1),
+        ("repeated_trip_audit", 1),
     ],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
+
+
+def test_repeats_take_one_scan_of_each_table_whatever_may_be_broadcast(plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert re.findall(r"\(\d+\) Scan (\w+)", plan_of("repeated_trip_audit")) == ["parquet"] * 3
+
+
+def test_edges_are_summed_once_when_the_vertices_cannot_be_broadcast(
+    spark, sample_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    searches = Mock(wraps=joins.frequent_values)
+    monkeypatch.setattr(joins, "frequent_values", searches)
+    monkeypatch.setattr(points, "materialise", lambda edges: edges.explain())
+    monkeypatch.setattr(points, "_rank_points", Mock())
+    points.point_rank_all_vectors(spark, sample_dir)
+    searches.assert_called_once()
+    searches.call_args.args[0].explain()
+    assert capsys.readouterr().out.count("partial_sum") == 1

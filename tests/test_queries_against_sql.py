@@ -9,6 +9,8 @@ import pytest
 from tests.compare import assert_same_table, run_sql
 from tests.datasets import MONDAY, ride, write_dataset
 from zoneflow.catalogue import QUERIES
+from zoneflow.operators.pagerank import METHOD_SETTING
+from zoneflow.session import sibling_session
 
 
 def sql_of(name):
@@ -48,3 +50,18 @@ def test_updates_agree_with_sql_however_much_was_loaded_before(spark, tmp_path,
     }
     folder = write_dataset(tmp_path, tables)
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(sql_of(name), folder))
+
+
+def test_zone_rankings_agree_with_sql_when_ranked_by_joins(spark, sample_dir):
+    names = [
+        "zone_rank_by_weekday",
+        "zone_rank_fare_weighted",
+        "zone_rank_convergence_trace",
+        "zone_rank_personalized",
+        "zone_rank_by_period",
+    ]
+    by_joins = sibling_session(spark, {METHOD_SETTING: "joins"})
+    with ThreadPoolExecutor(len(names)) as pool:
+        tables = pool.map(lambda name: QUERIES[name](by_joins, sample_dir).toArrow(), names)
+    for name, table in zip(names, tables):
+        assert_same_table(table, run_sql(sql_of(name), sample_dir))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import rows_of
-from tests.datasets import deliver, ride
+from tests.datasets import deliver, deliver_drifting_files, ride
+from zoneflow.functions.filenames import file_name
 from zoneflow.jobs.loader import load_raw_folder
 from zoneflow.operators.admission import Cadence
 from zoneflow.operators.periods import repeatable_periods
@@ -17,7 +18,7 @@ from zoneflow.scratch import local_frame
 from zoneflow.sources.model_file import write_model
 from zoneflow.sources.snapshot import Snapshot
 from zoneflow.sources.trip_table import TripTable
-from zoneflow.streaming.feed import Feed
+from zoneflow.streaming.feed import Feed, stream_ledger
 from zoneflow.streaming.ingest import start_ingest
 from zoneflow.streaming.periods import LiveLabels, LivePeriods
 from zoneflow.streaming.routes import LiveEdges, LiveRanks
@@ -37,11 +38,15 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
+def lose_commits(output):
+    for commit in output.rglob("_checkpoint/commits/*"):
+        commit.unlink()
+
+
 def interrupted_run(feed, output, start):
     """Drain the feed, lose the last commit as in a crash, add a very old file, and drain again."""
     start(feed).awaitTermination()
-    for commit in output.rglob("_checkpoint/commits/*"):
-        commit.unlink()
+    lose_commits(output)
     late = deliver(feed.folder, "late.parquet", [ride(1, 2, 2.0), ride(5, 5, 100.0)], "fhvhv")
     os.utime(late, (0, 0))
     start(feed).awaitTermination()
@@ -67,15 +72,29 @@ def test_batches_of_another_writer_are_not_taken_for_replays(spark, feed, output
         start_ingest(replace(feed, cap_bytes=1), table).awaitTermination()
 
 
-def test_a_damaged_file_stops_the_stream_until_it_may_be_skipped(spark, feed, output, tmp_path):
+def test_stream_and_batch_loader_give_the_same_rows_and_statuses(spark, output, tmp_path):
+    raw, ledger = tmp_path / "drifting", f"{tmp_path}/ledger"
+    expected = sorted(deliver_drifting_files(raw).items())
+    loaded = load_raw_folder(spark, str(raw), f"{tmp_path}/table", ledger)
+    table = TripTable(spark, str(output))
+    for _ in ("first run", "replay"):
+        start_ingest(Feed(spark, str(raw)), table).awaitTermination()
+        assert rows_of(table.read().drop("batch_id")) == rows_of(loaded.read().drop("batch_id"))
+        entries = stream_ledger(spark, str(output)).read()
+        assert rows_of(entries, file_name("file_path"), "status") == expected
+        lose_commits(output)
+
+
+def test_files_that_the_source_does_not_show_start_a_batch_too(spark, feed, output, tmp_path):
+    (tmp_path / "raw" / "empty.parquet").touch()
     # An error page, made up for the test.
     (tmp_path / "raw" / "page.parquet").write_text("<html>Access denied</html>")
     table = TripTable(spark, str(output))
-    with pytest.raises(StreamingQueryException, match="page.parquet"):
+    start_ingest(feed, table).awaitTermination()
+    for zone, name in enumerate(["_late", "page", "empty", "_late", "page"], start=5):
+        deliver(feed.folder, f"{name}.parquet", [ride(zone)])
         start_ingest(feed, table).awaitTermination()
-    assert table.trips().isEmpty()
-    start_ingest(replace(feed, skip_unreadable=True), table).awaitTermination()
-    assert rows_of(table.trips(), "pickup_hour_of_week") == [(1.0,), (3.0,)]
+    assert rows_of(table.trips(), "pulocationid") == [(1,), (1,), (5,), (6,), (7,)]
 
 
 def test_edges_are_counted_exactly_once(spark, feed, output):
@@ -124,7 +143,7 @@ def test_a_watched_feed_publishes_after_a_lull(spark, feed, output):
         running = pool.submit(ranks.run, replace(feed, drain=False, poll_seconds=0.5))
         try:
             wait_for(lambda: running.done() or ranks.batches() == 1)
-            deliver(feed.folder, "friday.parquet", [ride(hour=100.0)])
+            deliver(feed.folder, "_friday.parquet", [ride(hour=100.0)])
             wait_for(lambda: running.done() or ranks.batches() == 2)
         finally:
             for query in spark.streams.active:

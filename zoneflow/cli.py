@@ -1,7 +1,9 @@
 """Load ride records, learn the periods of the week and rank zones."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,29 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.catalogue import QUERIES
 from zoneflow.functions.filenames import BYTES_PER_MB
-from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, publish
+from zoneflow.jobs.analysis import PERIOD_METHODS, AnalysisJob, Recipe
 from zoneflow.jobs.landing import check_staging_folder, land
 from zoneflow.jobs.loader import PARALLEL_BATCHES, Loader, load_report
 from zoneflow.jobs.turns import take_turns, work_off
 from zoneflow.operators.admission import BATCH_CAP_BYTES, Cadence
-from zoneflow.operators.periods import (
-    PERIOD_COUNT,
-    best_periods,
-    repeatable_periods,
-    seeded_periods,
-)
+from zoneflow.operators.pagerank import METHODS, Stop
 from zoneflow.session import build_session
 from zoneflow.sources.ledger import Ledger, PathList
 from zoneflow.sources.result_files import ResultFiles
-from zoneflow.sources.trip_table import TripTable
+from zoneflow.sources.storage import literal_path
+from zoneflow.sources.trip_table import CATALOG_NAME, TripTable
 from zoneflow.streaming.feed import Feed
 from zoneflow.streaming.ingest import start_ingest
 from zoneflow.streaming.periods import LiveLabels, LivePeriods
 from zoneflow.streaming.routes import LiveEdges, LiveRanks
 
-_PERIOD_METHODS = {"best": best_periods, "repeatable": repeatable_periods, "seeded": seeded_periods}
-_ROWS_SHOWN = 40
-
 _PATHS = {
     "staging": "folder that a download has filled",
     "inbound": "folder with the list of the files passed on",
@@ -57,32 +52,30 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _check_download(spark: SparkSession, args: Arguments) -> None:
     """Check a download for missing files and error pages, and list the sound files."""
-    _show(land(check_staging_folder(spark, args.staging, args.year, args.month), args.inbound))
+    checked = check_staging_folder(spark, args.staging, args.year, args.month)
+    _report(land(checked, args.inbound), args)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append the pending files of a raw folder to the cleaned table."""
-    loader = _loader(spark, args)
-    loader.load()
-    if args.register:
-        loader.table.register(args.register)
+    _loader(spark, args).load()
 
 
 def _load_report(spark: SparkSession, args: Arguments) -> None:
     """Show what has become of the files that the loader took, those turned down first."""
     report = load_report(TripTable(spark, args.table), Ledger(spark, args.ledger))
-    _show(report.orderBy(report.status == "loaded", "file_path"))
+    _report(report.orderBy(report.status == "loaded", "file_path"), args)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Learn the periods of a cleaned table, rank their zones and publish both."""
     if args.from_catalog:
-        publish(analyse(spark.table(args.table), _recipe(args)), args.results)
-        return
-    table = TripTable(spark, args.table)
-    if not table.batch_ids():
+        if not spark.catalog.tableExists(args.table):
+            raise SystemExit(f"no cleaned table named {args.table}")
+        table = TripTable.in_catalog(spark, args.table)
+    elif not (table := TripTable(spark, args.table)).batch_ids():
         raise SystemExit(f"no cleaned table at {args.table}")
-    job = AnalysisJob(table, args.results, _recipe(args), args.incremental)
+    job = AnalysisJob(table, args.results, _recipe(spark, args), args.incremental)
     if args.if_changed:
         job.refresh()
     else:
@@ -92,16 +85,16 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load and analyse in turns."""
     loader = _loader(spark, args)
-    job = AnalysisJob(loader.table, args.results, _recipe(args), args.incremental)
+    job = AnalysisJob(loader.table, args.results, _recipe(spark, args), args.incremental)
     for turn in (take_turns if args.watch else work_off)(loader, job, _cadence(args)):
         print(f"analysed {turn.batches} new batches ({turn.reason})")
-        if args.register:
-            loader.table.register(args.register)
+    if loader.table.batch_ids():
+        job.refresh()
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check published span and rank files."""
-    _show(ResultFiles(spark, args.results).audit().orderBy("cluster"))
+    _report(ResultFiles(spark, args.results).audit(args.profile).orderBy("cluster"), args)
 
 
 def _import_ledger(spark: SparkSession, args: Arguments) -> None:
@@ -141,16 +134,21 @@ def _stream_periods(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a dataset."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _report(QUERIES[args.name](spark, args.data), args)
 
 
 def _loader(spark: SparkSession, args: Arguments) -> Loader:
-    options = {"cap_bytes": _cap_bytes(args), "parallel_batches": args.parallel_batches}
-    return Loader.for_folders(spark, args.raw, args.table, args.ledger, **options)
+    if args.register and args.replace_republished:
+        raise SystemExit("files cannot be replaced in a table that SQL reads by name")
+    return Loader.for_folders(
+        spark,
+        args.raw,
+        TripTable.in_catalog(spark, args.register, args.table) if args.register else args.table,
+        args.ledger,
+        cap_bytes=_cap_bytes(args),
+        parallel_batches=args.parallel_batches,
+        replace_republished=args.replace_republished,
+    )
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
@@ -160,7 +158,6 @@ def _feed(spark: SparkSession, args: Arguments) -> Feed:
         drain=not args.watch,
         poll_seconds=args.poll_seconds,
         cap_bytes=_cap_bytes(args),
-        skip_unreadable=args.skip_unreadable,
     )
 
 
@@ -168,16 +165,32 @@ def _cap_bytes(args: Arguments) -> int:
     return int(args.cap_mb * BYTES_PER_MB)
 
 
-def _recipe(args: Arguments) -> Recipe:
-    return Recipe(partial(_PERIOD_METHODS[args.method], k=args.periods), args.weighted)
+def _recipe(spark: SparkSession, args: Arguments) -> Recipe:
+    return Recipe(
+        args.method,
+        args.periods,
+        args.seed,
+        range(args.first_zone, args.last_zone + 1),
+        args.weighted,
+        args.damping,
+        Stop(args.tolerance, max_steps=args.max_steps),
+        args.ranking,
+        spark.read.parquet(literal_path(args.vectors)) if args.vectors else None,
+    )
 
 
 def _cadence(args: Arguments) -> Cadence:
     return Cadence(args.every_batches, args.idle_seconds, args.poll_seconds)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _report(rows: DataFrame, args: Arguments) -> None:
+    """Save all rows, or print all of them as tab-separated text, a partition at a time."""
+    if args.save:
+        rows.write.parquet(args.save)
+        return
+    output = csv.writer(sys.stdout, "excel-tab", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.toLocalIterator())
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -219,20 +232,36 @@ def _parser() -> argparse.ArgumentParser:
     loading = (
         cap,
         number("--parallel-batches", "batches at a time", default=PARALLEL_BATCHES),
-        _option("--register", "keep the table in the SQL catalog under this name", metavar="NAME"),
+        _option(
+            "--register",
+            f"keep the table in the SQL catalog, as {CATALOG_NAME} unless a name is given",
+            metavar="NAME",
+            nargs="?",
+            const=CATALOG_NAME,
+        ),
+        flag("--replace-republished", "swap a loaded file's trips for those of a new version"),
     )
     watching = (
         flag("--watch", "keep waiting for files instead of ending when there are none"),
         number("--poll-seconds", "time between listings", type=float, default=Cadence.poll_seconds),
     )
-    streaming = (cap, *watching, flag("--skip-unreadable", "pass over damaged files for good"))
+    streaming = (cap, *watching)
+    save = _option("--save", "new folder to write the rows to as Parquet, instead of printing them")
     cadence = (
         number("--every-batches", "batches between analyses", default=Cadence.batches),
         number("--idle-seconds", "lull that prompts an analysis", default=Cadence.idle_seconds),
     )
     recipe = (
-        number("--periods", "number of periods", default=PERIOD_COUNT),
-        _option("--method", "how periods are learned", choices=_PERIOD_METHODS, default="best"),
+        number("--periods", "number of periods", default=Recipe.periods),
+        _option("--method", "how periods are learned", choices=PERIOD_METHODS, default="best"),
+        number("--seed", "start of the seeded method", default=Recipe.seed),
+        number("--first-zone", "first zone that is ranked without trips", default=Recipe.zones[0]),
+        number("--last-zone", "last such zone", default=Recipe.zones[-1]),
+        number("--damping", "share of rank that follows rides", type=float, default=Recipe.damping),
+        number("--tolerance", "change per zone to end at", type=float, default=Stop.tolerance),
+        number("--max-steps", "steps after which a ranking fails", default=Stop.max_steps),
+        _option("--ranking", "where rankings run; the results are the same", choices=METHODS),
+        _option("--vectors", "Parquet table of profile_id, kind, zone_id and weight"),
         flag("--weighted", "weight routes by their trips"),
         flag("--incremental", "keep a digest of the table's folder and read only new batches"),
     )
@@ -242,18 +271,19 @@ def _parser() -> argparse.ArgumentParser:
         "staging inbound",
         _option("--year", "year that was asked for", required=True),
         _option("--month", "month that was asked for, such as 01; the whole year without it"),
+        save,
     )
     command(_load, "raw table ledger", *loading)
-    command(_load_report, "table ledger")
+    command(_load_report, "table ledger", save)
     command(
         _analyse,
         "table results",
         *recipe,
         flag("--from-catalog", "the table is given by its name in the SQL catalog"),
-        flag("--if-changed", "do nothing if the results already cover the table's folder"),
+        flag("--if-changed", "do nothing if the results are those of this table and options"),
     )
     command(_run, "raw table ledger results", *loading, *recipe, *watching, *cadence)
-    command(_audit, "results")
+    command(_audit, "results", number("--profile", "profile whose ranks to check"), save)
     command(_import_ledger, "paths ledger")
     command(_export_ledger, "ledger paths")
     command(_stream_load, "raw table", *streaming)
@@ -266,6 +296,6 @@ def _parser() -> argparse.ArgumentParser:
         "",
         _option("name", "one of: %(choices)s", choices=QUERIES, metavar="name"),
         _option("data", "dataset folder"),
-        _option("--save", "new folder to write all rows to, instead of showing the first"),
+        save,
     )
     return parser

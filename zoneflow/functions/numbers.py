@@ -3,6 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Weights from here on could add up to infinity. A power of two leaves their shares as they are.
+_HUGE_WEIGHT = 2.0**900
+_SHRINKING = 2.0**-128
+
+
+def safe_scale(largest_weight: float | None) -> float:
+    """A factor after which any number of weights has a finite sum; 1 unless they are huge."""
+    return _SHRINKING if (largest_weight or 0) >= _HUGE_WEIGHT else 1.0
+
 
 def finite_or_null(value: str) -> Column:
     """The value, or null if it is NaN or infinite."""

@@ -1,60 +1,106 @@
 """The analysis job: learn the periods of the week, then rank the zones of each period."""
 
 import logging
-from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneflow.jobs.profiles import Profiles, accept_profiles
 from zoneflow.jobs.summary import TripSummary
-from zoneflow.operators.pagerank import Stop, pagerank
-from zoneflow.operators.periods import PeriodModel, best_periods
-from zoneflow.operators.zones import zone_graphs
+from zoneflow.operators.kmeans import DEFAULT_SEED
+from zoneflow.operators.pagerank import DAMPING, Stop, pagerank
+from zoneflow.operators.periods import (
+    PERIOD_COUNT,
+    PeriodModel,
+    best_periods,
+    repeatable_periods,
+    seeded_periods,
+)
+from zoneflow.operators.zones import CITY_ZONES, zone_graphs
 from zoneflow.scratch import materialise
-from zoneflow.sources.model_file import write_model
 from zoneflow.sources.result_files import ResultFiles
 from zoneflow.sources.storage import Storage
-from zoneflow.sources.trip_table import TripTable
+from zoneflow.sources.trip_table import CATALOG_NAME, TripTable
+
+PERIOD_METHODS = ("best", "repeatable", "seeded")
 
 log = logging.getLogger(__name__)
 
 
-class Recipe(NamedTuple):
-    """How to analyse: the way periods are learned, and whether busy routes count for more."""
+@dataclass(frozen=True)
+class Recipe:
+    """How to analyse.
+
+    So many ``periods`` are learned by the ``method``, and ``seeded`` starts from the ``seed``. The
+    ``zones`` are ranked even without trips. With ``weighted``, busy routes count for more.
+    ``damping``, ``stop`` and the ``ranking`` method are those of ``pagerank``. With ``vectors``,
+    the weights of ``accept_profiles``, every period is ranked once for each profile.
+    """
 
-    learn: Callable[[DataFrame], PeriodModel] = best_periods
+    method: str = "best"
+    periods: int = PERIOD_COUNT
+    seed: int = DEFAULT_SEED
+    zones: range = CITY_ZONES
     weighted: bool = False
+    damping: float = DAMPING
     stop: Stop = Stop()
+    ranking: str | None = None
+    vectors: DataFrame | None = field(default=None, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.method not in PERIOD_METHODS or not self.zones or self.periods < 1:
+            raise ValueError(f"no analysis can follow {self}")
+
+    def learn(self, trips: DataFrame) -> PeriodModel:
+        if self.method == "seeded":
+            return seeded_periods(trips, self.periods, self.seed)
+        return (best_periods if self.method == "best" else repeatable_periods)(trips, self.periods)
+
+    def signature(self) -> str:
+        """All that the results depend on, with the vectors as a digest of their rows."""
+        options = repr(replace(self, ranking=None))
+        if self.vectors is None:
+            return options
+        row_hash = F.xxhash64("profile_id", "kind", "zone_id", "weight").cast("decimal(38, 0)")
+        return f"{options} with vectors {self.vectors.agg(F.sum(row_hash)).first()[0]}"
 
 
 class Analysis(NamedTuple):
-    """The periods, and ``cluster``, ``zone_id`` and ``rank`` for each period that has trips."""
+    """The periods, and ``cluster``, ``zone_id`` and ``rank`` for each period that has trips.
+
+    With vectors, the ranks also have ``profile_id`` and ``iterations``, and ``profiles`` is set.
+    """
 
     model: PeriodModel
     ranks: DataFrame
+    profiles: Profiles | None = None
 
 
 def analyse(trips: DataFrame, recipe: Recipe = Recipe()) -> Analysis:
     """Analyse cleaned trips in two scans: one for the periods, one for the routes of them all."""
     model = recipe.learn(trips)
-    graphs = zone_graphs(model.label(trips), ["cluster"])
-    ranks = pagerank(graphs if recipe.weighted else graphs.unweighted(), stop=recipe.stop)
-    return Analysis(model, ranks.selectExpr("cluster", "id AS zone_id", "rank"))
+    graphs = zone_graphs(model.label(trips), ["cluster"], zones=recipe.zones)
+    if not recipe.weighted:
+        graphs = graphs.unweighted()
+    columns, profiles = ["cluster", "id AS zone_id", "rank"], None
+    if recipe.vectors is not None:
+        profiles = accept_profiles(graphs, recipe.vectors)
+        graphs, columns = profiles.graphs, ["profile_id", *columns, "iterations"]
+    ranks = pagerank(graphs, recipe.damping, recipe.stop, method=recipe.ranking)
+    return Analysis(model, ranks.selectExpr(*columns), profiles)
 
 
 def publish(analysis: Analysis, folder: str) -> Analysis:
-    """Replace the result files in a folder, and store the model there as ``periods.json``.
-
-    The ranks are computed first, so a ranking that fails leaves the earlier files in place.
-    """
-    spark = analysis.ranks.sparkSession
-    ranks = materialise(analysis.ranks)
-    files = ResultFiles(spark, folder)
-    files.write_spans(analysis.model.to_frame(spark).where("trips > 0"))
-    files.write_ranks(ranks)
-    write_model(spark, f"{folder}/periods.json", analysis.model)
-    return Analysis(analysis.model, ranks)
+    """Make an analysis the current set of :class:`ResultFiles` in a folder."""
+    model, ranks, profiles = analysis = analysis._replace(ranks=materialise(analysis.ranks))
+    files = ResultFiles(ranks.sparkSession, folder)
+    files.replace(model, ranks, profiles and profiles.refusals)
+    if profiles:
+        profiles.warn(files.refusals_path())
+    return analysis
 
 
 class AnalysisJob:
@@ -62,11 +108,12 @@ class AnalysisJob:
 
     The signal that there is new data is the table's own list of batches, which cannot fall out of
     step with its content. ``_status.json`` says whether an analysis is ``running`` or has
-    ``finished``, and which batches the last finished one covers. One that was cut short is thus
-    done again, and consumers can tell when the files are not being replaced.
+    ``finished``, and which batches and recipe the last finished one had. One that was cut short, or
+    that had other batches or another recipe, is done again.
 
     An ``incremental`` job keeps a :class:`TripSummary` in ``_summary`` and reads only the batches
-    that are new to it. Its results are the same as those from the whole table.
+    that are new to it, with the same results. Once files have been replaced in the table, counts
+    cannot be carried over, and it reads the whole table like any other job.
     """
 
     def __init__(
@@ -81,35 +128,43 @@ class AnalysisJob:
         self._summary = TripSummary(table, f"{folder}/_summary") if incremental else None
 
     def status(self) -> dict[str, Any]:
-        """``state``, and ``batches``, ``last_batch_id`` and ``finished_at`` of the last results."""
+        """``state``, and of the last results ``batches``, ``last_batch_id``, ``input`` and time."""
         return self._storage.read_json(self._status_path, {"state": "new", "batches": 0})
 
     def backlog(self) -> int:
         """The number of batches appended since the last finished analysis."""
-        return len(self._table.batch_ids()) - self.status()["batches"]
+        return max(len(self._table.batch_ids()) - self.status()["batches"], 0)
 
     def refresh(self) -> Analysis | None:
-        """Analyse and publish, unless finished results already cover the whole table."""
-        up_to_date = self.status()["state"] == "finished" and self.backlog() == 0
+        """Analyse and publish, unless finished results of this recipe cover this very table."""
+        status = self.status()
+        up_to_date = status["state"] == "finished" and status.get("input") == self._input()
         return None if up_to_date else self.run()
 
     def run(self) -> Analysis:
         """Analyse the whole table and publish the results."""
         self._storage.write_json(self._status_path, {**self.status(), "state": "running"})
-        # Listed before the table is read: a batch that slips in between is merely analysed twice.
-        batch_ids = self._table.batch_ids()
-        trips = self._summary.covering(batch_ids) if self._summary else self._table.trips()
+        # Noted before the table is read: a batch that slips in between is merely analysed twice.
+        signatures, batch_ids = self._input(), self._table.batch_ids()
+        if self._summary and batch_ids and not self._table.has_replacements():
+            trips = self._summary.covering(batch_ids)
+        else:
+            trips = self._table.trips()
         analysis = publish(analyse(trips, self._recipe), self._folder)
         finished = {
             "state": "finished",
             "batches": len(batch_ids),
             "last_batch_id": max(batch_ids, default=None),
+            "input": signatures,
             "finished_at": datetime.now(UTC).isoformat(),
         }
         self._storage.write_json(self._status_path, finished)
         log.info("results in %s now cover %d batches", self._folder, len(batch_ids))
         return analysis
 
+    def _input(self) -> dict[str, str]:
+        return {"table": self._table.signature(), "recipe": self._recipe.signature()}
+
 
 def analyse_table(
     spark: SparkSession, table: str, results: str, recipe: Recipe = Recipe()
@@ -118,3 +173,12 @@ def analyse_table(
     if not Storage(spark).exists(table):
         raise FileNotFoundError(f"no cleaned table at {table}")
     return AnalysisJob(TripTable(spark, table), results, recipe).run()
+
+
+def analyse_by_name(
+    spark: SparkSession, results: str, name: str = CATALOG_NAME, recipe: Recipe = Recipe()
+) -> Analysis:
+    """Analyse the cleaned table of a name in the session's catalog, and publish to ``results``."""
+    if not spark.catalog.tableExists(name):
+        raise LookupError(f"the catalog has no table {name}")
+    return AnalysisJob(TripTable.in_catalog(spark, name), results, recipe).run()

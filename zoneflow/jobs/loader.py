@@ -7,26 +7,27 @@ from that list. Nothing is loaded again, and nothing has to be removed.
 
 import logging
 import sys
-from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
+from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.operators.admission import BATCH_CAP_BYTES, pending_files, plan_batches
-from zoneflow.operators.cleaning import clean
+from zoneflow.operators.admission import BATCH_CAP_BYTES, eligible_files, plan_batches
+from zoneflow.scratch import materialise_and_measure
 from zoneflow.session import side_by_side
 from zoneflow.sources.ledger import Ledger
-from zoneflow.sources.raw_folder import RawReader, list_folder
+from zoneflow.sources.raw_folder import RawFile, RawReader, list_folder
+from zoneflow.sources.storage import Storage
 from zoneflow.sources.trip_table import TripTable
 
 PARALLEL_BATCHES = 8
 
-# However long the backlog, the application holds the file names of at most this many batches.
-_PLAN_AHEAD = 1000
+# However long the backlog, the application holds only the batches that start within so many files.
+_PLAN_AHEAD = 50_000
 
-_LEDGER_FIELDS = ("file_path", "size_bytes", "status", "missing_column", "raw_rows")
+_DELIVERY = ("size_bytes", "modified_millis")
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,10 @@ class Loader:
     ``list_files`` gives the present listing, with the columns of ``raw_folder.list_folder``. One
     batch is too small to keep a large cluster busy, so ``parallel_batches`` are loaded at a time.
 
-    A file that lacks a required column or is not Parquet is entered in the ledger with the reason
-    and does not stop the job. It is tried again when its size changes.
+    A file that lacks a required column or is damaged is entered in the ledger with the reason and
+    does not stop the job. It is tried again when it is delivered again, which shows in its size or
+    its time. A loaded file is not read again, unless ``replace_republished`` is on. A sound new
+    version then takes the place of the file's stored trips, and an unsound one leaves them.
     """
 
     def __init__(
@@ -48,80 +51,137 @@ class Loader:
         ledger: Ledger,
         cap_bytes: int = BATCH_CAP_BYTES,
         parallel_batches: int = PARALLEL_BATCHES,
+        replace_republished: bool = False,
     ):
         self.table = table
         self.ledger = ledger
         self._list_files = list_files
         self._cap_bytes = cap_bytes
         self._parallel_batches = parallel_batches
+        self._replace_republished = replace_republished
         self._reader = RawReader(table.spark)
         self._last_batch_id: int | None = None
+        self._planned: list[list[Row]] = []
+        self._idle_listing: Row | None = None
 
     @classmethod
     def for_folders(
-        cls, spark: SparkSession, raw: str, table: str, ledger: str, **options: int
+        cls, spark: SparkSession, raw: str, table: str | TripTable, ledger: str, **options: int
     ) -> "Loader":
-        """A loader that lists the ``raw`` folder. Table and ledger need not exist yet."""
-        listing = partial(list_folder, spark, raw)
-        return cls(listing, TripTable(spark, table), Ledger(spark, ledger), **options)
+        """A loader that lists the ``raw`` folder. Table and ledger need not exist yet.
+
+        Paths without a scheme in the ledger are taken to lie on the raw folder's file system.
+        """
+        return cls(
+            partial(list_folder, spark, raw),
+            TripTable(spark, table) if isinstance(table, str) else table,
+            Ledger(spark, ledger, Storage(spark).root_of(raw)),
+            **options,
+        )
 
     def load(self, max_batches: int = sys.maxsize) -> list[int]:
-        """Load all pending files, or their first ``max_batches``, and give the new batches' ids."""
+        """Load all pending files, or their first ``max_batches``, and give the new batches' ids.
+
+        Batches that are planned but not loaded are kept for the next call.
+        """
+        last_id = self.recover() if self._last_batch_id is None else self._last_batch_id
+        # Forgotten until all batches are entered, so that the call after a failure starts afresh.
+        planned, self._planned, self._last_batch_id = self._planned, [], None
         loaded: list[int] = []
-        while True:
-            wanted = min(_PLAN_AHEAD, max_batches - len(loaded))
-            batch_ids = self._load_next(wanted)
-            loaded += batch_ids
-            if len(batch_ids) < wanted or len(loaded) == max_batches:
-                return loaded
+        is_complete = False
+        while len(loaded) < max_batches and (planned or not is_complete):
+            if not planned:
+                planned, is_complete = self._plan()
+            count = max_batches - len(loaded)
+            loaded += self._load_batches(last_id + len(loaded) + 1, planned[:count])
+            planned = planned[count:]
+        self._planned, self._last_batch_id = planned, last_id + len(loaded)
+        return loaded
 
     def recover(self) -> int:
         """Enter the stored batches that the ledger lacks, and give the highest batch id in use."""
-        recorded, stored = self.ledger.batch_ids(), set(self.table.batch_ids())
-        for batch_id in sorted(stored - recorded):
+        last_id, lacking = self.ledger.reconcile(self.table.batch_ids())
+        for batch_id in lacking:
             if files := (self.table.notes(batch_id) or {}).get("files"):
                 log.warning("batch %d was stored but not entered; entering it now", batch_id)
                 self.ledger.record(batch_id, files)
-        return max(recorded | stored, default=0)
-
-    def pending(self) -> DataFrame:
-        """The rows of the listing that the next :meth:`load` would take."""
-        entries = self.ledger.read()
-        turned_down = entries.where("status != 'loaded'").select("file_path", "size_bytes")
-        waiting = pending_files(self._list_files(), entries.where("status = 'loaded'"))
-        return waiting.join(turned_down, ["file_path", "size_bytes"], "left_anti")
+        return last_id
+
+    def pending(self, listing: DataFrame) -> DataFrame:
+        """The rows of a listing that are to be tried, and whether each ``was_loaded`` before."""
+        if self.ledger.is_empty():
+            return eligible_files(listing).withColumn("was_loaded", F.lit(False))
+        history = (
+            self.ledger.read_qualified()
+            .groupBy("file_path")
+            .agg(
+                F.expr("bool_or(status = 'loaded') AS was_loaded"),
+                F.max(F.struct("batch_id", *_DELIVERY)).alias("latest"),
+            )
+        )
+        # What an old entry does not say is taken not to have changed.
+        changed = " OR ".join(f"{name} != latest.{name}" for name in _DELIVERY)
+        may_retry = "true" if self._replace_republished else "NOT was_loaded"
+        return (
+            eligible_files(listing)
+            .join(history, "file_path", "left")
+            .where(f"latest IS NULL OR {may_retry} AND ({changed})")
+            .selectExpr(*listing.columns, "nvl(was_loaded, false) AS was_loaded")
+        )
 
-    def _load_next(self, count: int) -> list[int]:
-        last_id = self.recover() if self._last_batch_id is None else self._last_batch_id
-        # Unknown until all batches are entered, so that the call after a failure recovers first.
-        self._last_batch_id = None
-        plan = plan_batches(self.pending(), self._cap_bytes).where(f"batch_no <= {count}")
-        batches = defaultdict(list)
-        for row in plan.collect():
-            batches[last_id + row.batch_no].append((row.file_path, row.size_bytes, row.location))
-        batch_ids = sorted(batches)
+    def _plan(self) -> tuple[list[list[Row]], bool]:
+        """The next batches, and whether they are all. A poll that finds no news reads no ledger."""
+        listing = self._list_files()
+        if self._idle_listing is not None and self._idle_listing == _fingerprint(listing):
+            return [], True
+        pending, (count, size_bytes) = materialise_and_measure(
+            self.pending(listing), "count(*)", "sum(size_bytes)"
+        )
+        if not count:
+            self._idle_listing = _fingerprint(listing)
+            return [], True
+        if size_bytes < self._cap_bytes:
+            return [sorted(pending.collect())], True
+        plan = plan_batches(pending, self._cap_bytes)
+        if count > _PLAN_AHEAD:
+            ahead = plan.select("batch_no").orderBy("batch_no").limit(_PLAN_AHEAD)
+            plan = plan.where(F.col("batch_no") <= ahead.agg(F.max("batch_no")).first()[0])
+        rows = sorted(plan.collect())
+        batches = [list(batch) for _, batch in groupby(rows, lambda row: row.batch_no)]
+        return batches, len(rows) == count
+
+    def _load_batches(self, first_id: int, batches: list[list[Row]]) -> list[int]:
+        if not batches:
+            return []
+        rows = [row for batch in batches for row in batch]
+        republished = {row.file_path for row in rows if row.was_loaded}
+        listed = [(r.file_path, r.size_bytes, r.modified_millis, r.location) for r in rows]
+        inspected = iter(self._reader.inspect(listed))
+        numbered = enumerate(batches, first_id)
+        files = {batch_id: list(islice(inspected, len(batch))) for batch_id, batch in numbered}
         side_by_side(
             self.table.spark,
-            lambda batch_id: self._load_batch(batch_id, batches[batch_id]),
-            batch_ids,
+            lambda batch_id: self._load_batch(batch_id, files[batch_id], republished),
+            files,
             self._parallel_batches,
         )
-        self._last_batch_id = last_id + len(batch_ids)
-        return batch_ids
-
-    def _load_batch(self, batch_id: int, listed: list[tuple]) -> None:
-        files = self._reader.inspect(listed)
-        for file in files:
-            if file.status == "refused":
-                log.warning("%s is refused: it has no %s", file.file_path, file.missing_column)
-            elif file.status == "unreadable":
-                log.warning("%s cannot be read as Parquet", file.file_path)
-        entries = [{name: getattr(file, name) for name in _LEDGER_FIELDS} for file in files]
-        self.table.append(batch_id, clean(self._reader.read(files)), files=entries)
-        self.ledger.record(batch_id, entries)
+        self.ledger.compact()
+        return list(files)
+
+    def _load_batch(self, batch_id: int, files: list[RawFile], republished: set[str]) -> None:
+        def append(trips: DataFrame, files: list[RawFile]) -> None:
+            sound = {file.file_path for file in files if file.status == "loaded"}
+            entries = [file.entry() for file in files]
+            self.table.append(batch_id, trips, sorted(sound & republished), files=entries)
+
+        self.ledger.record(batch_id, [file.entry() for file in self._reader.consume(files, append)])
         log.info("batch %d stored with %d files", batch_id, len(files))
 
 
+def _fingerprint(listing: DataFrame) -> Row:
+    return listing.agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", *_DELIVERY))).first()
+
+
 def load_report(table: TripTable, ledger: Ledger) -> DataFrame:
     """What has become of each file that ledger or table names, from stored state alone.
 
@@ -141,7 +201,7 @@ def load_report(table: TripTable, ledger: Ledger) -> DataFrame:
 
 
 def load_raw_folder(
-    spark: SparkSession, raw: str, table: str, ledger: str, **options: int
+    spark: SparkSession, raw: str, table: str | TripTable, ledger: str, **options: int
 ) -> TripTable:
     """Load whatever is pending in the ``raw`` folder. ``options`` are those of :class:`Loader`."""
     loader = Loader.for_folders(spark, raw, table, ledger, **options)

@@ -1,31 +1,102 @@
-"""Ranking one graph for many users, each with a vector of their own."""
+"""Ranking zone graphs for many users, each with vectors of their own."""
 
 import logging
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from zoneflow.functions.numbers import usable_weight
 from zoneflow.operators.graphs import Graphs
+from zoneflow.operators.joins import repeat_for
 from zoneflow.operators.pagerank import pagerank
-from zoneflow.operators.vectors import SuppliedVectors
-from zoneflow.sources.storage import literal_path
+from zoneflow.operators.vectors import vector_status
+from zoneflow.scratch import materialise_and_measure
 
-_REFUSALS_LOGGED = 100
+# The kinds of vectors that users supply, and the part that each plays in a ranking.
+ROLES = {"nstart": "start", "personalization": "teleport", "dangling": "dangling"}
 
 log = logging.getLogger(__name__)
 
 
-def rank_for_profiles(graph: Graphs, role: str, weights: DataFrame, report: str) -> DataFrame:
-    """One ranking for each ``profile_id`` whose vector of ``id`` and ``weight`` is usable.
+class Profiles(NamedTuple):
+    """The graphs with a variant for each accepted profile, and the vectors that were refused.
 
-    ``role`` is ``start``, ``teleport`` or ``dangling``. The status of every profile, with the
-    vertices it lacks, is written to the new folder ``report``; the first refusals are logged too.
+    ``refusals`` has ``profile_id``, the graphs' keys, ``kind``, ``status`` and all
+    ``missing_zones``. ``refused_count`` is the number of pairs of profile and graph among them.
     """
-    vectors = SuppliedVectors(graph, weights, ["profile_id"])
-    check = vectors.check()
-    check.write.parquet(report)
-    check = weights.sparkSession.read.schema(check.schema).parquet(literal_path(report))
-    refused = check.where("status != 'ok'").select("profile_id", "status", "missing_ids")
-    for row in refused.orderBy("profile_id").take(_REFUSALS_LOGGED):
-        log.warning("%s vector of profile %d refused as %s; zones it lacks: %s", role, *row)
-    log.info("the status of all profiles is in %s", report)
-    return pagerank(vectors.as_variants(role, check))
+
+    graphs: Graphs
+    refusals: DataFrame
+    refused_count: int
+
+    def warn(self, report: str) -> None:
+        """Say how many were refused, and where they are listed."""
+        if self.refused_count:
+            log.warning("%d rankings lack usable vectors; see %s", self.refused_count, report)
+
+
+def accept_profiles(graphs: Graphs, weights: DataFrame) -> Profiles:
+    """Match zone graphs with ``weights``: ``profile_id``, ``kind``, ``zone_id`` and ``weight``.
+
+    A profile is accepted for a graph if each of its vectors gives every vertex a finite,
+    non-negative weight, and not all of them 0. A start or teleport vector that it lacks is uniform,
+    and a dangling vector that it lacks is its teleport vector. One bad profile holds up no other.
+    """
+    weights = weights.where(F.col("kind").isin(*ROLES))
+    by_zone = weights.groupBy("profile_id", F.col("zone_id").alias("id")).agg(
+        *(
+            F.max(F.when(F.col("kind") == kind, usable_weight("weight"))).alias(role)
+            for kind, role in ROLES.items()
+        )
+    )
+    kinds = weights.groupBy("profile_id").agg(F.collect_set("kind").alias("kinds"))
+    labels = ["profile_id", *graphs.keys]
+    # A window holds the zones of one graph.
+    ranking = Window.partitionBy(*labels)
+    usable = F.lit(True)
+    for kind, role in ROLES.items():
+        whole = F.every(F.isnotnull(role)).over(ranking) & (F.max(role).over(ranking) > 0)
+        usable &= ~F.array_contains("kinds", kind) | whole
+    entries, (accepted_count, refused_count) = materialise_and_measure(
+        repeat_for(graphs.vertices(), weights.select("profile_id").distinct())
+        .join(kinds, "profile_id")
+        .join(by_zone, ["profile_id", "id"], "left")
+        .withColumns({"accepted": usable, "is_first": F.col("id") == F.min("id").over(ranking)}),
+        "count_if(is_first AND accepted)",
+        "count_if(is_first AND NOT accepted)",
+    )
+    listed = entries.where("accepted").selectExpr(
+        *labels,
+        "id",
+        "nvl(start, 1D) AS start",
+        "nvl(teleport, 1D) AS teleport",
+        "coalesce(dangling, teleport, 1D) AS dangling",
+    )
+    vectors = ", ".join(f"'{kind}', {role}" for kind, role in ROLES.items())
+    refusals = (
+        entries.where("NOT accepted")
+        .selectExpr(*labels, "id", "kinds", f"stack({len(ROLES)}, {vectors}) AS (kind, weight)")
+        .where("array_contains(kinds, kind)")
+        .groupBy(*labels, "kind")
+        .agg(
+            F.expr("sort_array(collect_list(IF(weight IS NULL, id, NULL))) AS missing_zones"),
+            F.expr("sum(weight) AS weight_sum"),
+        )
+        .withColumn("status", vector_status("missing_zones", "weight_sum"))
+        .where("status != 'ok'")
+        .select(*labels, "kind", "status", "missing_zones")
+    )
+    variants = replace(
+        graphs, listed=listed, variants=("profile_id",), variant_count=accepted_count
+    )
+    return Profiles(variants, refusals, refused_count)
+
+
+def rank_for_profiles(graphs: Graphs, weights: DataFrame, report: str) -> DataFrame:
+    """One ranking for each accepted profile. All refusals go to the new folder ``report``."""
+    profiles = accept_profiles(graphs, weights)
+    profiles.refusals.write.parquet(report)
+    profiles.warn(report)
+    return pagerank(profiles.graphs)

@@ -12,31 +12,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.schema import STANDS_FOR
-from zoneflow.sources.snapshot import Snapshot
+from zoneflow.sources.storage import Storage, literal_path
 from zoneflow.sources.trip_table import TripTable
 
+# A digest of this many parts is merged into one at its next refresh.
+MOST_PARTS = 8
+
 _KEYS = ("pickup_hour_of_week", "pulocationid", "dolocationid")
 _SCHEMA = f"pickup_hour_of_week double, pulocationid bigint, dolocationid bigint, {STANDS_FOR} long"
+_PART_PREFIX = "part-"
+_NOTES_FILE = "_notes.json"
 
 
 class TripSummary:
-    """The trips of a table per pickup hour and route, stored with the batches counted in them."""
+    """The trips of a table per pickup hour and route.
+
+    Each refresh adds a part with the counts of its new batches, so a combination can have a row in
+    several parts. The notes of the last part name all parts in use and the batches they cover.
+    """
 
-    def __init__(self, table: TripTable, folder: str):
+    def __init__(self, table: TripTable, folder: str, most_parts: int = MOST_PARTS):
         self._table = table
-        self._snapshot = Snapshot(table.spark, folder, {"counts": _SCHEMA})
+        self._folder = folder
+        self._most_parts = most_parts
+        self._storage = Storage(table.spark)
+        self._own_parts: set[int] = set()
 
     def covering(self, batch_ids: Sequence[int]) -> DataFrame:
         """The counts of exactly these batches. Only those not counted before are read."""
-        counted = set(self._snapshot.notes().get("batch_ids", []))
-        stored = self._snapshot.read("counts")
+        last = max(self._storage.numbers(self._folder, _PART_PREFIX), default=0)
+        notes = self._storage.read_json(f"{self._path(last)}/{_NOTES_FILE}", {})
+        parts, counted = notes.get("parts", []), set(notes.get("batch_ids", []))
         if not counted <= set(batch_ids):
             # A batch has been taken out of the table, so the stored counts are of no use.
-            counted, stored = set(), stored.limit(0)
+            parts, counted = [], set()
         new = [batch_id for batch_id in batch_ids if batch_id not in counted]
         if not new:
-            return stored
+            return self._read(parts)
+
         trips = self._table.batches(new).selectExpr(*_KEYS, f"1L AS {STANDS_FOR}")
-        counts = stored.unionByName(trips).groupBy(*_KEYS).agg(F.sum(STANDS_FOR).alias(STANDS_FOR))
-        self._snapshot.replace({"counts": counts}, batch_ids=list(batch_ids))
-        return self._snapshot.read("counts")
+        if len(parts) >= self._most_parts:
+            trips, parts = trips.unionByName(self._read(parts)), []
+        parts.append(last + 1)
+        with self._storage.new_folder(self._path(last + 1)) as draft:
+            trips.groupBy(*_KEYS).agg(F.sum(STANDS_FOR).alias(STANDS_FOR)).write.parquet(draft)
+            notes = {"parts": parts, "batch_ids": list(batch_ids)}
+            self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
+        for unused in self._own_parts.difference(parts):
+            self._storage.discard(self._path(unused))
+        self._own_parts = self._own_parts.intersection(parts) | {last + 1}
+        return self._read(parts)
+
+    def _read(self, parts: Sequence[int]) -> DataFrame:
+        paths = (literal_path(self._path(part)) for part in parts)
+        return self._table.spark.read.schema(_SCHEMA).parquet(*paths)
+
+    def _path(self, part: int) -> str:
+        return f"{self._folder}/{_PART_PREFIX}{part}"

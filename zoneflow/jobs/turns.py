@@ -41,15 +41,17 @@ def take_turns(
     When there is nothing to do, ``wait`` is called with the seconds until the next poll. It ends
     the run by returning true, as ``threading.Event.wait`` does once its event is set.
     """
-    idle_seconds = 0.0
+    # A table has one writer, so its batches are listed once and only counted from then on.
+    backlog, idle_seconds = job.backlog(), 0.0
     while True:
-        backlog = job.backlog()
         if backlog >= cadence.batches:
             yield Turn("batches", backlog, job.run())
-        elif loader.load(max_batches=cadence.batches - backlog):
-            idle_seconds = 0.0
+            backlog = 0
+        elif loaded := loader.load(max_batches=cadence.batches - backlog):
+            backlog, idle_seconds = backlog + len(loaded), 0.0
         elif backlog and idle_seconds >= cadence.idle_seconds:
             yield Turn("idle", backlog, job.run())
+            backlog = 0
         elif wait(cadence.poll_seconds):
             return
         else:

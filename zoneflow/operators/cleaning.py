@@ -24,11 +24,6 @@ def source_columns(schema: StructType) -> dict[str, StructField | None]:
     }
 
 
-def absent_columns(schema: StructType) -> list[str]:
-    """The required values that the schema has under none of their aliases."""
-    return [name for name, source in source_columns(schema).items() if source is None]
-
-
 def harmonise(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` expressions, then the five required values in their common names and types.
 

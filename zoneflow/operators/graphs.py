@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import Lookup, repeat_for
+from zoneflow.operators.joins import Lookup, hot_key_salts, repeat_for
 from zoneflow.scratch import materialise
 
 # The optional columns of listed vertices that steer a ranking.
@@ -30,7 +30,7 @@ class Graphs:
     on the same edges, and must list every vertex.
 
     ``size_bound``, if known, is a number that no graph's vertices exceed, nor its edges even when
-    they are taken both ways. It saves a ranking from measuring the graphs.
+    they are taken both ways. With ``variant_count``, it saves a ranking from measuring the graphs.
     """
 
     edges: DataFrame
@@ -38,6 +38,7 @@ class Graphs:
     keys: tuple[str, ...] = ()
     variants: tuple[str, ...] = ()
     size_bound: float = math.inf
+    variant_count: int | None = None
 
     @property
     def vectors(self) -> list[str]:
@@ -100,10 +101,16 @@ def undirected_edges(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges that have both ends among the distinct ``id`` values of ``vertices``."""
+    """The edges that have both ends among the distinct ``id`` values of ``vertices``.
+
+    If those are too many to broadcast, the ends are read once more to find the hubs. So give rows
+    that are cheap to read, and sum them up afterwards.
+    """
     known = Lookup.measured(vertices.select("id"))
+    ends = edges.selectExpr("explode(array(src, dst)) AS id")
+    hubs = None if known.fits_broadcast else hot_key_salts(ends)
     for end in ("src", "dst"):
-        edges = known.renamed(id=end).join(edges, [end], "left_semi")
+        edges = known.renamed(id=end).join(edges, [end], "left_semi", hubs)
     return edges
 
 

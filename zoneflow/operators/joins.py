@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import dataclasses
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def _size_sql(table: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(terms)}), 0)"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Lookup:
     """A table of numbers, times and strings, of known size, to be joined to rows with hot keys.
 
@@ -50,7 +50,7 @@ class Lookup:
 
     table: DataFrame
     size_bytes: int
-    limit_bytes: int = BROADCAST_LIMIT_BYTES
+    limit_bytes: int = dataclasses.field(default_factory=lambda: BROADCAST_LIMIT_BYTES)
 
     @classmethod
     def measured(cls, table: DataFrame) -> "Lookup":
@@ -67,44 +67,61 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= self.limit_bytes
+
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table with columns renamed, without measuring it again."""
-        return replace(self, table=self.table.withColumnsRenamed(new_names))
-
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        return dataclasses.replace(self, table=self.table.withColumnsRenamed(new_names))
+
+    def join(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        hot_keys: DataFrame | None = None,
+    ) -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.size_bytes <= self.limit_bytes:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return join_salting_hot_keys(rows, self.table, on, how)
+        return join_salting_hot_keys(rows, self.table, on, how, hot_keys)
+
+
+def hot_key_salts(keys: DataFrame) -> DataFrame:
+    """The hash of each hot row of a table of join keys, and the number of tasks that it needs."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1 / partitions, _SMALLEST_HOT_SHARE)
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("key"))
+    hot_keys = frequent_values(hashes, "key", share, share / 2).collect()
+    salts = ((value, math.ceil(2 * partitions * count / total)) for value, count, total in hot_keys)
+    return local_frame(keys.sparkSession, salts, "key bigint, salts int")
 
 
 def join_salting_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_sql: str = "0"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that first finds the hot keys of ``rows`` in one pass over the key columns.
+    """A shuffle join that deals the rows of each hot key over several tasks.
 
-    The rows of a hot key are dealt out by their input partition. Where few partitions hold them,
-    ``spread_sql`` can give a small integer that differs among them.
+    Unless :func:`hot_key_salts` has found those keys already, that takes a pass over the rows.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = max(1 / partitions, _SMALLEST_HOT_SHARE)
+    if hot_keys is None:
+        hot_keys = hot_key_salts(rows.select(*on))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot_keys = frequent_values(rows.select(key.alias("key")), "key", share, share / 2).collect()
     hashed, salts, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
-    spread = local_frame(
-        spark,
-        ((value, math.ceil(2 * partitions * count / total)) for value, count, total in hot_keys),
-        f"{hashed} bigint, {salts} int",
-    )
 
     def salted(side: DataFrame, salt_sql: str) -> DataFrame:
-        # The broadcast has at most 2 / share rows.
-        marked = side.withColumn(hashed, key).join(F.broadcast(spread), hashed, "left")
+        # The broadcast has at most 2 / _SMALLEST_HOT_SHARE rows.
+        hot = F.broadcast(hot_keys.toDF(hashed, salts))
+        marked = side.withColumn(hashed, key).join(hot, hashed, "left")
         return marked.withColumn(salt, F.expr(salt_sql)).drop(hashed, salts)
 
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    dealt = salted(rows, f"pmod(spark_partition_id() + {spread_sql}, nvl({salts}, 1))")
+    dealt = salted(rows, f"spark_partition_id() % nvl({salts}, 1)")
     repeated = salted(table, f"explode(sequence(0, nvl({salts}, 1) - 1))")
     return dealt.join(repeated, [*on, salt], how).drop(salt)
 

@@ -8,13 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.scratch import local_frame, materialise_and_measure
+from zoneflow.scratch import local_frame, materialise, materialise_and_measure
 
 DEFAULT_SEED = 42
 
-# The side of the grid cells that rows are summed into, in standard deviations.
-_CELL_SIDE = 0.25
-
 # Heavy points are cut into pieces of at most one part in this many of the total weight.
 _PIECES = 10_000
 
@@ -32,6 +29,7 @@ class _Cluster(NamedTuple):
     members: int
     cost: float
     mean: Point
+    farthest: Point
 
     @property
     def saving(self) -> float:
@@ -59,25 +57,19 @@ def cluster_standardised(
 ) -> DataFrame:
     """Cluster rows on a few features that are each scaled to a sample standard deviation of 1.
 
-    The many steps of k-means run on the means of fine grid cells, weighted by their rows. Steps
-    over the rows themselves follow until the centres have settled, which usually the first one
-    confirms. That makes three scans in all, and no row is shuffled.
+    K-means runs on the distinct rows, weighted by their counts, which is the same as running on all
+    rows. There are ``k`` clusters unless there are fewer distinct rows.
 
     The result has one row per non-empty ``cluster``, numbered in the order of the first feature:
     its centre in the features' own names and units, its exact number of ``members``, and its
     ``cost``, the sum of their squared scaled distances to the centre.
     """
     means, deviations = _moments(rows, features)
-    scaled = rows.selectExpr(
-        *(f"({x} - {m}D) / {d}D AS {x}" for x, m, d in zip(features, means, deviations))
-    )
-    cell = (F.expr(f"floor({x} / {_CELL_SIDE}D) AS {x}_cell") for x in features)
-    cells = scaled.groupBy(*cell).agg(
-        F.expr("count(*) AS members"), *(F.expr(f"avg({x}) AS {x}") for x in features)
-    )
-    clusters = _assign(scaled, features, fit_centres(cells, features, "members", k, seed))
-    while sum(c.saving - _SETTLED * c.cost - _NOISE * c.members for c in clusters) > 0:
-        clusters = _assign(scaled, features, [cluster.mean for cluster in clusters])
+    scaled = (f"({x} - {m}D) / {d}D AS {x}" for x, m, d in zip(features, means, deviations))
+    points = materialise(rows.groupBy(*features).count().selectExpr(*scaled, "count AS members"))
+    clusters = _assign(points, features, fit_centres(points, features, "members", k, seed))
+    while centres := _better_centres(clusters, k):
+        clusters = _assign(points, features, centres)
 
     report = [
         (number, *(x * d + m for x, d, m in zip(c.centre, deviations, means)), c.members, c.cost)
@@ -88,6 +80,21 @@ def cluster_standardised(
     return local_frame(rows.sparkSession, report, schema)
 
 
+def _better_centres(clusters: Sequence[_Cluster], k: int) -> list[Point]:
+    """The centres for a further step; none once they have settled and none is left to give out.
+
+    A centre that a start or a step has lost goes to the farthest point of the costliest cluster.
+    """
+    means = [cluster.mean for cluster in clusters]
+    if sum(c.saving - _SETTLED * c.cost - _NOISE * c.members for c in clusters) > 0:
+        return means
+    divisible = [c for c in clusters if c.cost > _NOISE * c.members]
+    if len(clusters) < k and divisible:
+        costliest = max(divisible, key=lambda cluster: cluster.cost)
+        return [*(cluster.centre for cluster in clusters), costliest.farthest]
+    return []
+
+
 def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[Point, Point]:
     """Means and sample standard deviations. A constant feature gets 1, and so is scaled to 0."""
     values = rows.selectExpr(
@@ -98,7 +105,7 @@ def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[Point, Point]:
 
 
 def _assign(rows: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> list[_Cluster]:
-    """Give every row to its nearest centre, and sum up the centres that get any."""
+    """Give every counted row to its nearest centre, and sum up the centres that get any."""
     if not centres:
         return []
     distances = ", ".join(
@@ -108,9 +115,14 @@ def _assign(rows: DataFrame, features: Sequence[str], centres: Sequence[Point])
     totals = (
         rows.selectExpr("*", f"array({distances}) AS distances")
         .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))
-        .agg(F.count("*"), F.expr("sum(array_min(distances))"), *map(F.avg, features))
+        .agg(
+            F.sum("members"),
+            F.expr("sum(members * array_min(distances))"),
+            F.max(F.array(F.array_min("distances"), *features)),
+            *(F.expr(f"sum(members * {name}) / sum(members)") for name in features),
+        )
     )
     return [
-        _Cluster(centres[position], members, cost, tuple(mean))
-        for position, members, cost, *mean in totals.collect()
+        _Cluster(centres[position], members, cost, tuple(mean), tuple(farthest))
+        for position, members, cost, (_, *farthest), *mean in totals.collect()
     ]

@@ -10,8 +10,16 @@ Start and teleport are uniform unless supplied; the dangling vector follows the
 unless supplied. A vector that adds up to 0 counts as uniform. Each ranking stops by itself.
 """
 
-from zoneflow.operators.pagerank.ranking import pagerank, pagerank_trace
+from zoneflow.operators.pagerank.ranking import METHOD_SETTING, METHODS, pagerank, pagerank_trace
 from zoneflow.operators.pagerank.settings import DAMPING, Stop
 from zoneflow.operators.pagerank.top import top_vertices
 
-__all__ = ["DAMPING", "Stop", "pagerank", "pagerank_trace", "top_vertices"]
+__all__ = [
+    "DAMPING",
+    "METHODS",
+    "METHOD_SETTING",
+    "Stop",
+    "pagerank",
+    "pagerank_trace",
+    "top_vertices",
+]

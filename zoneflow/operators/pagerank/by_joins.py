@@ -6,6 +6,7 @@ costs one row per task. The ranks are checkpointed after every step, so a lost e
 most that step.
 """
 
+import logging
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.numbers import safe_scale
 from zoneflow.operators.graphs import Graphs, out_totals
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
 from zoneflow.operators.pagerank.links import Links
@@ -40,6 +42,10 @@ _STEP_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+_CLEANER_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+log = logging.getLogger(__name__)
+
 
 class State(NamedTuple):
     """The rankings after some step.
@@ -71,8 +77,11 @@ class PowerIteration:
         self._cached_ranks: DataFrame | None = None
 
     def __enter__(self) -> "PowerIteration":
-        graphs = self._graphs
-        self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs))
+        if self._session.conf.get(_CLEANER_SETTING, "false").lower() != "true":
+            log.warning("the checkpoint of every step will stay, as %s is off", _CLEANER_SETTING)
+        graphs, rows = _summable(self._graphs)
+        self._graphs = graphs
+        self._session.conf.set("spark.sql.shuffle.partitions", _partitions_for(graphs, rows))
         self._vertices = materialise(self._vertex_table())
         sums = (f"sum({name}) AS {name}_sum" for name in graphs.vectors)
         self._sums, (self._ranking_count, hub_count) = materialise_and_measure(
@@ -217,7 +226,24 @@ class RankByJoins:
         return [iteration.hand_back(reduce(DataFrame.union, parts)) for parts in (finished, steps)]
 
 
-def _partitions_for(graphs: Graphs) -> int:
-    rows = graphs.edges.select().union(graphs.listed.select()).count()
+def _summable(graphs: Graphs) -> tuple[Graphs, int]:
+    """The graphs with any huge weights scaled down, and their number of edges and listed rows."""
+    names = ["weight", *graphs.vectors]
+    rows, *largest = (
+        graphs.edges.select("weight")
+        .unionByName(graphs.listed.select(*graphs.vectors), allowMissingColumns=True)
+        .select(F.count("*"), *map(F.max, names))
+        .collect()[0]
+    )
+    scales = {name: safe_scale(value) for name, value in zip(names, largest)}
+
+    def scaled(table: DataFrame, columns: list[str]) -> DataFrame:
+        return table.withColumns({c: F.col(c) * scales[c] for c in columns if scales[c] < 1})
+
+    edges, listed = scaled(graphs.edges, ["weight"]), scaled(graphs.listed, graphs.vectors)
+    return replace(graphs, edges=edges, listed=listed), rows
+
+
+def _partitions_for(graphs: Graphs, rows: int) -> int:
     cores = graphs.edges.sparkSession.sparkContext.defaultParallelism
     return max(min(cores, rows // _FEWEST_PARTITION_ROWS + 1), rows // _MOST_PARTITION_ROWS + 1)

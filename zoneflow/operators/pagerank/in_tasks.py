@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from zoneflow.functions.numbers import safe_scale
 from zoneflow.operators.graphs import Graphs
 from zoneflow.operators.pagerank.settings import Stop
 
@@ -87,6 +88,11 @@ def _split(listed: pa.Table, variants: Sequence[str]) -> Iterator[pa.Table]:
         yield listed.take(positions.values)
 
 
+def _summable(column: pa.ChunkedArray) -> np.ndarray:
+    weights = column.to_numpy()
+    return weights * safe_scale(weights.max(initial=0))
+
+
 def _iterate(edges: pa.Table, listed: pa.Table, damping: float, stop: Stop) -> _Result:
     mentions = [listed["id"].to_numpy(), edges["src"].to_numpy(), edges["dst"].to_numpy()]
     ids = np.unique(np.concatenate(mentions))
@@ -95,14 +101,14 @@ def _iterate(edges: pa.Table, listed: pa.Table, damping: float, stop: Stop) -> _
 
     def vector(name: str) -> np.ndarray:
         if name in listed.column_names:
-            weights = np.bincount(listed_at, listed[name].to_numpy(), size)
+            weights = np.bincount(listed_at, _summable(listed[name]), size)
             if weights.sum() > 0:
                 return weights / weights.sum()
         return np.full(size, 1 / size)
 
     rank, teleport = vector("start"), vector("teleport")
     spread = vector("dangling") if "dangling" in listed.column_names else teleport
-    weight = edges["weight"].to_numpy()
+    weight = _summable(edges["weight"])
     out_weight = np.bincount(src, weight, size)
     is_dangling = out_weight == 0
     share = weight / np.where(is_dangling, 1, out_weight)[src]

@@ -1,6 +1,6 @@
-"""Choosing, by measured size, how each graph of a family is ranked."""
+"""Choosing how each graph of a family is ranked."""
 
-from collections.abc import Iterator
+import logging
 from dataclasses import replace
 from functools import reduce
 
@@ -16,12 +16,20 @@ from zoneflow.operators.pagerank.settings import DAMPING, Stop
 # The most edges, and the most listed vertices, of a graph that is ranked inside one task.
 TASK_ROWS = 1_000_000
 
+METHODS = ("auto", "tasks", "joins")
+
+# The setting of a session that names the method for rankings that do not name one.
+METHOD_SETTING = "spark.zoneflow.pagerank.method"
+
+log = logging.getLogger(__name__)
+
 
 def pagerank(
     graphs: Graphs,
     damping: float | str = DAMPING,
     stop: Stop = Stop(),
     strict: bool = True,
+    method: str | None = None,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row per vertex: keys, variants, ``id``, ``rank``, ``iterations`` and ``converged``.
@@ -30,10 +38,12 @@ def pagerank(
     graph that has not converged within the step limit fails the job; with ``strict`` off it gives
     the rank after the last step.
 
-    Graphs of at most ``task_rows`` edges and vertices are ranked side by side in tasks, and larger
-    ones by joins across the cluster, with the same results. 0 ranks all of them by joins.
+    The ``method`` is logged and does not change the result. ``tasks`` ranks the graphs side by
+    side, each within one task, and ``joins`` spreads every graph over the cluster. ``auto``, the
+    default, takes tasks for the graphs of at most ``task_rows`` edges and vertices, and joins for
+    the others.
     """
-    parts = (method.ranks() for method in _methods(graphs, damping, stop, task_rows))
+    parts = (ranker.ranks() for ranker in _rankers(graphs, damping, stop, method, task_rows))
     ranks = reduce(DataFrame.unionByName, parts)
     if not strict:
         return ranks
@@ -42,49 +52,66 @@ def pagerank(
 
 
 def pagerank_trace(
-    graphs: Graphs, damping: float | str = DAMPING, stop: Stop = Stop(), task_rows: int = TASK_ROWS
+    graphs: Graphs,
+    damping: float | str = DAMPING,
+    stop: Stop = Stop(),
+    method: str | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row for each step that :func:`pagerank` takes.
 
     Beside keys and variants it has ``iteration``, ``l1_change``, ``converged`` and
     ``dangling_mass``: damping times the rank on dangling vertices before the step.
     """
-    parts = (method.trace() for method in _methods(graphs, damping, stop, task_rows))
+    parts = (ranker.trace() for ranker in _rankers(graphs, damping, stop, method, task_rows))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _methods(
-    graphs: Graphs, damping: float | str, stop: Stop, task_rows: int
-) -> Iterator[RankInTasks | RankByJoins]:
+def _rankers(
+    graphs: Graphs, damping: float | str, stop: Stop, method: str | None, task_rows: int
+) -> list[RankInTasks | RankByJoins]:
+    spark = graphs.edges.sparkSession
+    method = method or spark.conf.get(METHOD_SETTING, "auto")
+    if method not in METHODS:
+        raise ValueError(f"method must be one of {METHODS}, not {method!r}")
     if not isinstance(damping, str) and not 0 <= damping <= 1:
         raise ValueError(f"damping must be between 0 and 1, not {damping}")
-    if task_rows == 0:
-        yield RankByJoins(graphs, damping, stop)
-        return
-    if graphs.size_bound <= task_rows and not graphs.variants:
-        yield RankInTasks(graphs, damping, stop)
-        return
-
-    keys = list(graphs.keys)
-    sizes = (
+    if method == "joins":
+        log.info("ranking by joins, as asked")
+        return [RankByJoins(graphs, damping, stop)]
+
+    largest, variant_count = graphs.size_bound, graphs.variant_count if graphs.variants else 0
+    if largest > task_rows or variant_count is None:
+        variants = f"count(DISTINCT {', '.join(graphs.variants)})" if graphs.variants else "0"
+        largest, variant_count = _sizes(graphs).selectExpr("nvl(max(count), 0)", variants).first()
+    # Variants use all cores, and no lane has more work than one graph at the limit.
+    lanes = max(
+        min(variant_count, spark.sparkContext.defaultParallelism),
+        variant_count * min(largest, task_rows) // max(task_rows, 1) + 1,
+    )
+    if method == "tasks" or largest <= task_rows:
+        log.info("ranking in tasks (%s): no graph has more than %d rows", method, largest)
+        return [RankInTasks(graphs, damping, stop, lanes)]
+    log.info("ranking the graphs of more than %d rows by joins, any others in tasks", task_rows)
+    if not graphs.keys:
+        return [RankByJoins(graphs, damping, stop)]
+    beyond_limit = _sizes(graphs).where(f"count > {task_rows}")
+    large = Lookup.materialised(beyond_limit.select(*graphs.keys).distinct())
+    return [
+        RankInTasks(_matching(graphs, large, "left_anti"), damping, stop, lanes),
+        RankByJoins(_matching(graphs, large, "left_semi"), damping, stop),
+    ]
+
+
+def _sizes(graphs: Graphs) -> DataFrame:
+    """The ``count`` of each graph's edges, and of the listed vertices of each of its variants."""
+    keys = graphs.keys
+    return (
         graphs.listed.selectExpr(*keys, *graphs.variants, "true AS is_listed")
         .unionByName(graphs.edges.selectExpr(*keys, "false AS is_listed"), allowMissingColumns=True)
         .groupBy(*keys, *graphs.variants, "is_listed")
         .count()
     )
-    variants = f"count(DISTINCT {', '.join(graphs.variants)})" if graphs.variants else "0"
-    largest, variant_count = sizes.selectExpr("nvl(max(count), 0)", variants).collect()[0]
-    # A lane gets as many variants as together have the work of one graph at the limit.
-    lanes = variant_count * min(largest, task_rows) // task_rows + 1
-
-    if largest <= task_rows:
-        yield RankInTasks(graphs, damping, stop, lanes)
-    elif not keys:
-        yield RankByJoins(graphs, damping, stop)
-    else:
-        large = Lookup.materialised(sizes.where(f"count > {task_rows}").select(*keys).distinct())
-        yield RankInTasks(_matching(graphs, large, "left_anti"), damping, stop, lanes)
-        yield RankByJoins(_matching(graphs, large, "left_semi"), damping, stop)
 
 
 def _matching(graphs: Graphs, chosen: Lookup, how: str) -> Graphs:

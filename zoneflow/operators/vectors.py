@@ -1,21 +1,26 @@
 """Checking, scaling and attaching the weight vectors that steer a ranking."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.numbers import usable_weight, weight_or_zero
+from zoneflow.functions.numbers import safe_scale, usable_weight, weight_or_zero
 from zoneflow.operators.graphs import VECTORS, Graphs
-from zoneflow.operators.joins import Lookup, repeat_for
+from zoneflow.operators.joins import repeat_for
 from zoneflow.scratch import materialise
 
 _IDS_IN_MESSAGE = 20
 
 
 class UnusableVectorError(ValueError):
-    """A vector lacks a vertex or has no weight at all."""
+    """A vector lacks a vertex or has no weight at all. ``missing`` has every ``id`` it lacks."""
+
+    def __init__(self, message: str, missing: DataFrame):
+        super().__init__(message)
+        self.missing = missing
 
 
 def scale_to_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,10 +30,13 @@ def scale_to_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     divides by them, so no row is shuffled.
     """
     weights = rows.withColumns({name: weight_or_zero(name) for name in columns})
-    totals = weights.select([F.sum(name) for name in columns]).collect()[0]
-    return weights.withColumns(
-        {name: F.try_divide(name, F.lit(total or 0.0)) for name, total in zip(columns, totals)}
-    )
+    shrinking = safe_scale(math.inf)
+    sums = (F.array(F.sum(name), F.sum(F.col(name) * shrinking)) for name in columns)
+    shares = {}
+    for name, (total, shrunk_total) in zip(columns, weights.select(*sums).first()):
+        scale, total = (shrinking, shrunk_total) if total == math.inf else (1.0, total or 0.0)
+        shares[name] = F.try_divide(F.col(name) * scale, F.lit(total))
+    return weights.withColumns(shares)
 
 
 def with_vector(graphs: Graphs, role: str, weights: DataFrame) -> Graphs:
@@ -49,57 +57,43 @@ def with_vector(graphs: Graphs, role: str, weights: DataFrame) -> Graphs:
 
     lacking = listed.where(F.col(role).isNull()).select("id").distinct().orderBy("id")
     if ids := [row.id for row in lacking.take(_IDS_IN_MESSAGE)]:
-        raise UnusableVectorError(f"the {role} vector lacks vertices, first of all {ids}")
+        message = f"the {role} vector lacks vertices, first of all {ids}, {lacking.count()} in all"
+        raise UnusableVectorError(message, lacking)
     totals = listed.groupBy(*graphs.keys).agg(F.sum(role).alias("total"))
     if not totals.where("total = 0").isEmpty():
-        raise UnusableVectorError(f"the {role} vector adds up to 0")
+        raise UnusableVectorError(f"the {role} vector adds up to 0", lacking)
     return replace(graphs, listed=listed)
 
 
-class SuppliedVectors:
-    """Many users' vectors for one graph, where a bad vector must not hold up the others.
+def check_vectors(graph: Graphs, weights: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """One row per vector with ``missing_ids``, ``extra_ids``, ``weight_sum`` and ``status``.
 
-    ``weights`` has the ``owner`` columns, ``id`` and ``weight``, one row for each owner and id.
+    ``weights`` has the ``owner`` columns, ``id`` and ``weight``, one row for each owner and id. A
+    vertex is missing if it has no finite, non-negative weight. The status is ``incomplete`` if one
+    is missing, else ``zero_sum`` if the weights on vertices add up to 0, else ``ok``.
     """
-
-    def __init__(self, graph: Graphs, weights: DataFrame, owner: Sequence[str]):
-        self._graph = graph
-        self._owner = list(owner)
-        # Each of these rows is either supplied or reported as missing, so there are no more of
-        # them than input and output have together.
-        wanted = repeat_for(weights.select(*owner).distinct(), graph.vertices())
-        self._entries = materialise(
-            weights.select(*owner, "id", usable_weight("weight").alias("weight"))
-            .join(wanted.withColumn("is_vertex", F.lit(True)), [*owner, "id"], "full")
-            .fillna({"is_vertex": False})
+    # Each of these rows is either supplied or reported as missing, so there are no more of them
+    # than input and output have together.
+    wanted = repeat_for(weights.select(*owner).distinct(), graph.vertices())
+    return (
+        weights.select(*owner, "id", usable_weight("weight").alias("weight"))
+        .join(wanted.withColumn("is_vertex", F.lit(True)), [*owner, "id"], "full")
+        .groupBy(*owner)
+        .agg(
+            F.expr("sort_array(collect_list(IF(is_vertex AND weight IS NULL, id, NULL)))").alias(
+                "missing_ids"
+            ),
+            F.expr("count_if(is_vertex IS NULL) AS extra_ids"),
+            F.expr("nvl(sum(IF(is_vertex, weight, NULL)), 0D) AS weight_sum"),
         )
+        .withColumn("status", vector_status("missing_ids", "weight_sum"))
+    )
 
-    def check(self) -> DataFrame:
-        """One row per vector with ``missing_ids``, ``extra_ids``, ``weight_sum`` and ``status``.
-
-        A vertex is missing if it has no finite, non-negative weight. The status is ``incomplete``
-        if one is missing, else ``zero_sum`` if the weights on vertices add up to 0, else ``ok``.
-        """
-        return (
-            self._entries.groupBy(*self._owner)
-            .agg(
-                F.expr(
-                    "sort_array(collect_list(IF(is_vertex AND weight IS NULL, id, NULL)))"
-                ).alias("missing_ids"),
-                F.expr("count_if(NOT is_vertex) AS extra_ids"),
-                F.expr("nvl(sum(IF(is_vertex, weight, NULL)), 0D) AS weight_sum"),
-            )
-            .withColumn(
-                "status",
-                F.when(F.size("missing_ids") > 0, "incomplete")
-                .when(F.col("weight_sum") == 0, "zero_sum")
-                .otherwise("ok"),
-            )
-        )
 
-    def as_variants(self, role: str, check: DataFrame) -> Graphs:
-        """The graph with one variant for every vector that is ``ok`` in the given check."""
-        accepted = Lookup.measured(check.where("status = 'ok'").select(*self._owner))
-        entries = accepted.join(self._entries.where("is_vertex"), self._owner, "left_semi")
-        listed = entries.selectExpr(*self._owner, "id", f"weight AS {role}")
-        return replace(self._graph, listed=listed, variants=tuple(self._owner))
+def vector_status(missing_ids: str, weight_sum: str) -> Column:
+    """``incomplete``, ``zero_sum`` or ``ok``."""
+    return (
+        F.when(F.size(missing_ids) > 0, "incomplete")
+        .when(F.col(weight_sum) == 0, "zero_sum")
+        .otherwise("ok")
+    )

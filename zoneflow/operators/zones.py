@@ -6,10 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.functions.numbers import safe_scale
 from zoneflow.functions.week import weekday
 from zoneflow.operators.graphs import Graphs, directed_edges
 from zoneflow.schema import trips_per_row
-from zoneflow.scratch import materialise_and_measure
+from zoneflow.scratch import materialise, materialise_and_measure
 
 # The zones of the city's map. They are ranked even without trips; any other id only with trips.
 CITY_ZONES = range(1, 263 + 1)
@@ -37,8 +38,14 @@ def zone_graphs(
     weight: Column | None = None,
     zones: range = CITY_ZONES,
 ) -> Graphs:
-    """One graph for each combination of keys that has trips, all from one scan of the trips."""
-    edges, (count,) = materialise_and_measure(route_weights(trips, keys, weight), "count(*)")
+    """One graph for each combination of keys that has trips, all from one scan of the trips.
+
+    Weights so huge that their sums could overflow are all scaled down alike, in a second scan.
+    """
+    routes = route_weights(trips, keys, weight)
+    edges, (count, heaviest) = materialise_and_measure(routes, "count(*)", "max(weight)")
+    if (scale := safe_scale(heaviest)) < 1:
+        edges = materialise(route_weights(trips, keys, weight * scale))
     return replace(graphs_of_routes(edges, keys, zones), size_bound=2 * count + len(zones))
 
 

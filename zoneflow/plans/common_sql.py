@@ -86,7 +86,7 @@ spans AS (
     FROM labelled GROUP BY cluster)"""
 
 
-def zone_graph(graph: str, trips: str = "trips", name: str = "zone") -> str:
+def zone_graph(graph: str, trips: str = "trips", name: str = "zone", last_zone: int = 263) -> str:
     """``<name>_edges(g, src, dst, trips, fares)`` and ``<name>_ids(g, id)``; ``g`` is ``graph``."""
     graphs = "SELECT 0 AS g" if graph == "0" else f"SELECT DISTINCT g FROM {name}_edges"
     return f"""
@@ -96,7 +96,7 @@ def zone_graph(graph: str, trips: str = "trips", name: str = "zone") -> str:
                   base_passenger_fare, 0)) AS fares
     FROM {trips} GROUP BY ALL),
 {name}_ids AS MATERIALIZED (
-    SELECT g, id FROM ({graphs}), range(1, 264) r(id)
+    SELECT g, id FROM ({graphs}), range(1, {last_zone + 1}) r(id)
     UNION SELECT g, src FROM {name}_edges
     UNION SELECT g, dst FROM {name}_edges)"""
 
@@ -107,6 +107,7 @@ def power_iteration(
     damping: str = "0.85",
     threshold: str = "size * 1e-6",
     name: str = "ranks",
+    max_steps: int = 100,
 ) -> str:
     """``<name>(g, id, rank, step, ...)`` after the last step, and ``<name>_steps`` after each.
 
@@ -141,9 +142,9 @@ def power_iteration(
             LEFT JOIN (SELECT e.g, dst AS id, sum(rank * share) AS inflow
                        FROM {name}_steps x JOIN {name}_shares e ON e.g = x.g AND e.src = x.id
                        GROUP BY ALL) USING (g, id)
-            WHERE NOT converged AND step < 100))
+            WHERE NOT converged AND step < {max_steps}))
     WINDOW w AS (PARTITION BY g)),
-{name} AS MATERIALIZED (FROM {name}_steps WHERE converged OR step = 100)"""
+{name} AS MATERIALIZED (FROM {name}_steps WHERE converged OR step = {max_steps})"""
 
 
 TRIP_WEIGHTED_EDGES = "SELECT g, src, dst, trips FROM zone_edges"

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.jobs.analysis import AnalysisJob, Recipe, analyse, analyse_table, publish
 from zoneflow.operators.joins import Lookup
-from zoneflow.operators.periods import SPAN_COLUMNS, repeatable_periods
+from zoneflow.operators.pagerank import Stop
+from zoneflow.operators.periods import SPAN_COLUMNS
 from zoneflow.operators.zones import place_by
 from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
-from zoneflow.sources.result_files import ResultFiles
+from zoneflow.sources.result_files import RANK_FILE, SPAN_FILE, ResultFiles
 from zoneflow.sources.trip_table import TripTable
 
-_REPEATABLE = Recipe(repeatable_periods)
+_REPEATABLE = Recipe("repeatable")
 
 
 def cluster_and_rank_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def cluster_and_rank_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "analysis")
     table = TripTable(spark, f"{folder}/cleaned")
     table.append(1, Dataset(spark, data_dir).trips())
-    model, ranks = analyse_table(spark, table.folder, f"{folder}/results")
+    model, ranks, _ = analyse_table(spark, table.folder, f"{folder}/results")
     return model.describe(ranks, "centre", *SPAN_COLUMNS).select(
         "cluster", "centre", *SPAN_COLUMNS, "zone_id", "rank"
     )
@@ -55,13 +56,13 @@ def zone_rank_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_rank_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ranks of each repeatable period, with busy routes counting more than rare ones."""
-    recipe = Recipe(repeatable_periods, weighted=True)
+    recipe = Recipe("repeatable", weighted=True)
     return analyse(Dataset(spark, data_dir).trips(), recipe).ranks
 
 
 def top_zones_per_period(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The ten best-ranked zones of each repeatable period, with the hours that it covers."""
-    model, ranks = analyse(Dataset(spark, data_dir).trips(), _REPEATABLE)
+    model, ranks, _ = analyse(Dataset(spark, data_dir).trips(), _REPEATABLE)
     best = ranks.withColumn("place", place_by("rank", ["cluster"])).where(f"place <= {places}")
     return model.describe(best, *SPAN_COLUMNS).select(
         "cluster", "place", "zone_id", "rank", *SPAN_COLUMNS
@@ -71,7 +72,7 @@ def top_zones_per_period(spark: SparkSession, data_dir: str, places: int = 10) -
 def trips_scored_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the ranks that its two zones have in its repeatable period."""
     trips = Dataset(spark, data_dir).trips()
-    model, ranks = analyse(trips, _REPEATABLE)
+    model, ranks, _ = analyse(trips, _REPEATABLE)
     lookup = Lookup.materialised(ranks)
     scored = model.label(trips)
     for zone, rank in (("pulocationid", "pickup_rank"), ("dolocationid", "dropoff_rank")):
@@ -92,3 +93,31 @@ def rank_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "results")
     publish(analyse(Dataset(spark, data_dir).trips(), _REPEATABLE), folder)
     return ResultFiles(spark, folder).audit()
+
+
+def publish_named_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the published files, read back by the names that consumers open."""
+    folder = work_folder(spark, "results")
+    publish(analyse(Dataset(spark, data_dir).trips(), _REPEATABLE), folder)
+    files = ResultFiles(spark, folder)
+    spans = files.read_spans().selectExpr(
+        f"'{SPAN_FILE}' AS file_name", "BIGINT(cluster) AS line_key", *SPAN_COLUMNS
+    )
+    name = f"format_string('{RANK_FILE.format('%d')}', cluster) AS file_name"
+    ranks = files.read_ranks().selectExpr(name, "zone_id AS line_key", "rank")
+    return spans.unionByName(ranks, allowMissingColumns=True)
+
+
+def analysis_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis job for every profile's vectors, over zones 1 to 265, to a tighter tolerance."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "analysis")
+    recipe = Recipe(
+        "repeatable",
+        zones=range(1, 265 + 1),
+        damping=0.9,
+        stop=Stop(tolerance=1e-8, max_steps=200),
+        vectors=data.table("zone_weights"),
+    )
+    table = TripTable(spark, f"{folder}/cleaned")
+    table.append(1, data.trips())
+    return analyse_table(spark, table.folder, f"{folder}/results", recipe).ranks

@@ -65,3 +65,45 @@ RANK_FILES_AUDIT = analysis_of(
               sum(rank) AS rank_sum, min(rank) AS min_rank, max(rank) AS max_rank
        FROM ranks JOIN spans ON cluster = g GROUP BY ALL""",
 )
+
+PUBLISH_NAMED_RESULT_FILES = analysis_of(
+    "true",
+    """SELECT 'timespanRange.csv' AS file_name, cluster::BIGINT AS line_key,
+              min_pickup_hour_of_week, max_pickup_hour_of_week, NULL::DOUBLE AS rank
+       FROM spans
+       UNION ALL
+       SELECT 'pagerank_cluster_' || g || '.csv', id, NULL, NULL, rank FROM ranks""",
+)
+
+_PROFILE_VERTICES = """
+supplied AS MATERIALIZED (
+    SELECT profile_id, kind, g AS cluster, id,
+           max(IF(zone_id = id AND weight >= 0 AND isfinite(weight), weight, NULL)) AS weight
+    FROM zone_ids, zone_weights WHERE kind IN ('nstart', 'personalization', 'dangling')
+    GROUP BY ALL),
+accepted AS MATERIALIZED (
+    SELECT profile_id, cluster, row_number() OVER () AS ranking
+    FROM (SELECT profile_id, cluster, count(weight) = count(*) AND max(weight) > 0 AS usable
+          FROM supplied GROUP BY profile_id, cluster, kind)
+    GROUP BY profile_id, cluster HAVING bool_and(usable)),
+profile_vertices AS (
+    SELECT ranking, id, coalesce(max(weight) FILTER (kind = 'nstart'), 1) AS s,
+           coalesce(max(weight) FILTER (kind = 'personalization'), 1) AS t,
+           coalesce(max(weight) FILTER (kind = 'dangling'), t) AS d
+    FROM supplied JOIN accepted USING (profile_id, cluster) GROUP BY ranking, id)"""
+
+ANALYSIS_WITH_OPTIONS = query(
+    TRIPS,
+    labelled_trips(),
+    zone_graph("cluster", "labelled", last_zone=265),
+    _PROFILE_VERTICES,
+    power_iteration(
+        "SELECT ranking, src, dst, 1 FROM zone_edges JOIN accepted ON g = cluster",
+        "FROM profile_vertices",
+        damping="0.9",
+        threshold="size * 1e-8",
+        max_steps=200,
+    ),
+    """SELECT profile_id, cluster, id AS zone_id, rank, step AS iterations
+       FROM ranks JOIN accepted ON g = ranking""",
+)

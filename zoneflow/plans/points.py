@@ -47,7 +47,7 @@ def _unweighted_graph(data: Dataset) -> Graphs:
 
 
 def _rank_points(graphs: Graphs) -> DataFrame:
-    ranks = pagerank(graphs, stop=LARGE_GRAPH_STOP, task_rows=0)
+    ranks = pagerank(graphs, stop=LARGE_GRAPH_STOP, method="joins")
     return ranks.selectExpr(*graphs.keys, "id AS point_id", "rank", "iterations")
 
 
@@ -101,7 +101,7 @@ def point_rank_all_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     vectors = (weight_or_zero(column).alias(role) for column, role in _ROLES.items())
     listed = data.table("point_vertices").withColumnRenamed("point_id", "id").select("id", *vectors)
-    edges = edges_among(directed_edges(_edge_rows(data)), listed)
+    edges = directed_edges(edges_among(_edge_rows(data), listed))
     return _rank_points(Graphs(materialise(edges), listed))
 
 

@@ -7,7 +7,6 @@ from zoneflow.functions.filenames import delivery_month
 from zoneflow.functions.week import month_start
 from zoneflow.jobs.exports import append_by_month, append_with_quarantine, read_by_month
 from zoneflow.operators.cleaning import is_complete
-from zoneflow.operators.joins import Lookup
 from zoneflow.operators.zones import CITY_ZONES
 from zoneflow.schema import REQUIRED_COLUMNS
 from zoneflow.scratch import materialise, work_folder
@@ -67,24 +66,21 @@ def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that occur more than once, with the number of their copies and of the files with one.
 
-    Counting 64-bit fingerprints finds the suspects with a narrow shuffle. Only they are compared in
-    full, which also clears those that merely share a fingerprint.
+    It takes one scan and one shuffle, in which each task sends a trip once, however often it has
+    it.
     """
-    fingerprint = F.xxhash64(*REQUIRED_COLUMNS)
-    trips = Dataset(spark, data_dir).trips().withColumn("fingerprint", fingerprint)
-    suspects = trips.groupBy("fingerprint").count().where("count > 1").drop("count")
     return (
-        Lookup.materialised(suspects)
-        .join(trips, ["fingerprint"], "left_semi")
-        .groupBy(*REQUIRED_COLUMNS, "file_path")
-        .agg(F.expr("count(*) AS copies"))
+        Dataset(spark, data_dir)
+        .trips()
         .groupBy(*REQUIRED_COLUMNS)
-        .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("count(*) AS file_count"),
-            F.expr("min(file_path) AS first_file"),
-        )
+        .agg(F.expr("count(*) AS copies"), F.expr("collect_set(file_path) AS files"))
         .where("copies > 1")
+        .selectExpr(
+            *REQUIRED_COLUMNS,
+            "copies",
+            "BIGINT(size(files)) AS file_count",
+            "array_min(files) AS first_file",
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.jobs.incremental import RouteCounts
 from zoneflow.operators.graphs import transitions
-from zoneflow.operators.vectors import SuppliedVectors
+from zoneflow.operators.vectors import check_vectors
 from zoneflow.operators.zones import route_weights, weekday_graphs, with_weekday, zone_graphs
 from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
@@ -58,5 +58,5 @@ def weight_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each supplied vector can rank the graph of all trips, and which zones it lacks."""
     data = Dataset(spark, data_dir)
     weights = data.table("zone_weights").withColumnRenamed("zone_id", "id")
-    check = SuppliedVectors(zone_graphs(data.trips()), weights, ["profile_id", "kind"]).check()
+    check = check_vectors(zone_graphs(data.trips()), weights, ["profile_id", "kind"])
     return check.withColumnsRenamed({"missing_ids": "missing_zones", "extra_ids": "extra_zones"})

@@ -102,25 +102,25 @@ def zone_rank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.read()
 
 
-def zone_rank_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rank_personalized(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
     """The zone ranks of all trips for each profile's preferred zones, its teleport vector."""
-    return _rank_by_profile(spark, data_dir, "personalization", "teleport").drop("iterations")
+    return _rank_by_profile(spark, data_dir, "personalization", report).drop("iterations")
 
 
-def zone_rank_start_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rank_start_vector(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
     """The zone ranks of all trips from each profile's start vector, and the steps it needs."""
-    return _rank_by_profile(spark, data_dir, "nstart", "start")
+    return _rank_by_profile(spark, data_dir, "nstart", report)
 
 
-def zone_rank_dangling_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rank_dangling_vector(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
     """The zone ranks of all trips under each profile's rule for leaving zones without pickups."""
-    return _rank_by_profile(spark, data_dir, "dangling", "dangling").drop("iterations")
+    return _rank_by_profile(spark, data_dir, "dangling", report).drop("iterations")
 
 
-def _rank_by_profile(spark: SparkSession, data_dir: str, kind: str, role: str) -> DataFrame:
+def _rank_by_profile(spark: SparkSession, data_dir: str, kind: str, report: str) -> DataFrame:
+    """Refusals go to the new folder ``report``, or else to one that a warning names."""
     data = Dataset(spark, data_dir)
     weights = data.table("zone_weights").where(F.col("kind") == kind)
     graph = zone_graphs(data.trips()).unweighted()
-    report = work_folder(spark, "profiles")
-    ranks = rank_for_profiles(graph, role, weights.withColumnRenamed("zone_id", "id"), report)
+    ranks = rank_for_profiles(graph, weights, report or work_folder(spark, "profiles"))
     return ranks.selectExpr("profile_id", *_ZONE_RANK, "iterations")

@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
         "run_id bigint, req_year string, req_month string, started_at timestamp_ntz, "
         "staged array<struct<file_name: string, size_bytes: bigint>>"
     ),
+    "raw_deliveries": "delivery_id bigint, round_no int, file_path string, content binary",
     "zone_weights": "profile_id bigint, kind string, zone_id bigint, weight double",
     "point_vertices": "point_id bigint, personalization double, nstart double, dangling double",
     "point_edges": "src bigint, dst bigint, weight bigint, time_cluster int",

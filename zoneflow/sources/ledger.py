@@ -4,54 +4,108 @@ import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import Storage, literal_path
 
 LEDGER_SCHEMA = (
-    "file_path string, size_bytes bigint, batch_id bigint, processed_at timestamp_ntz, "
-    "status string, missing_column string, raw_rows bigint"
+    "file_path string, size_bytes bigint, modified_millis bigint, batch_id bigint, "
+    "processed_at timestamp_ntz, status string, missing_column string, raw_rows bigint"
 )
 
+# A ledger is compacted once it has this many files of single batches.
+MOST_BATCH_FILES = 200
+
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_BATCH_PREFIX = "batch-"
+_GENERATION_PREFIX = "generation-"
 
 
 class Ledger:
-    """A folder of JSON lines with one entry for each file taken. It is only ever appended to.
+    """A folder of JSON lines with one entry for each attempt at a file. No entry is ever dropped.
+
+    Only ``file_path`` is required of an entry; one without a ``status`` counts as ``loaded``. Paths
+    without a scheme lie under ``root``, such as ``hdfs://host``.
 
-    Only ``file_path`` is required of an entry; one without a ``status`` counts as ``loaded``.
+    Each batch adds a small file. Compacting copies all entries into a few large ones in a new
+    generation below ``_compacted``, which from then on is the one that is read and added to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str = ""):
         self._spark = spark
         self._folder = folder
+        self._root = root
         self._storage = Storage(spark)
+        self._own_generations: list[str] = []
+
+    def is_empty(self) -> bool:
+        """Whether nothing has ever been written to it."""
+        return not self._storage.exists(self._folder)
 
     def read(self) -> DataFrame:
         """All entries; none if the ledger does not exist yet. A damaged entry fails the job."""
-        if not self._storage.exists(self._folder):
+        if self.is_empty():
             return local_frame(self._spark, [], LEDGER_SCHEMA)
         reader = self._spark.read.options(mode="FAILFAST", timestampNTZFormat=_TIME_FORMAT)
-        return reader.json(literal_path(self._folder), LEDGER_SCHEMA).fillna({"status": "loaded"})
-
-    def batch_ids(self) -> set[int]:
-        """The ids of the batches that have entries."""
-        batches = self.read().select("batch_id").dropna().distinct()
-        return {row.batch_id for row in batches.collect()}
+        entries = reader.json(literal_path(self._generation()), LEDGER_SCHEMA)
+        return entries.fillna({"status": "loaded"})
+
+    def read_qualified(self) -> DataFrame:
+        """All entries, with their paths in the form that a listing has."""
+        path = F.regexp_replace("file_path", r"\A([a-z]+):///", "$1:/")
+        rooted = F.when(path.startswith("/"), F.concat(F.lit(self._root), path)).otherwise(path)
+        return self.read().withColumn("file_path", rooted) if self._root else self.read()
+
+    def turned_down(self) -> list[Row]:
+        """Path, size and time of the last attempt at each file that has never been loaded."""
+        if self.is_empty():
+            return []
+        latest = F.max_by(F.struct("size_bytes", "modified_millis"), "batch_id").alias("latest")
+        loaded = F.expr("bool_or(status = 'loaded') AS loaded")
+        files = self.read().groupBy("file_path").agg(latest, loaded)
+        return files.where("NOT loaded").select("file_path", "latest.*").collect()
+
+    def reconcile(self, stored_ids: Sequence[int]) -> tuple[int, list[int]]:
+        """The highest batch id here or among those stored, and the stored ones without entries."""
+        if self.is_empty():
+            return max(stored_ids, default=0), list(stored_ids)
+        entered = self.read().selectExpr("batch_id", "true AS is_entered").distinct()
+        stored = local_frame(self._spark, zip(stored_ids), "batch_id bigint")
+        both = entered.join(stored, "batch_id", "full")
+        lacking = "sort_array(collect_list(batch_id) FILTER (WHERE is_entered IS NULL))"
+        return tuple(both.selectExpr("nvl(max(batch_id), 0)", lacking).first())
 
     def record(self, batch_id: int, files: Sequence[dict]) -> None:
         """Add the entries of one batch, all or none, stamped with the present time in UTC."""
         now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
         entries = ({**file, "batch_id": batch_id, "processed_at": now} for file in files)
         text = "".join(f"{json.dumps(entry)}\n" for entry in entries)
-        self._storage.write_text(f"{self._folder}/batch-{batch_id:08}.json", text)
+        self._storage.write_text(f"{self._generation()}/{_BATCH_PREFIX}{batch_id:08}.json", text)
 
     def adopt(self, entries: DataFrame) -> None:
         """Take over the entries of another ledger, so that its files are not loaded again."""
         writer = entries.write.option("timestampNTZFormat", _TIME_FORMAT)
-        writer.json(self._folder, mode="append")
+        writer.json(self._generation(), mode="append")
+
+    def compact(self, most_batch_files: int = MOST_BATCH_FILES) -> None:
+        """Start a new generation if this one has many small files. No batch may be under way."""
+        names = self._storage.names(self._generation())
+        if sum(name.startswith(_BATCH_PREFIX) for name in names) < most_batch_files:
+            return
+        with self._storage.new_folder(target := self._generation(ahead=1)) as draft:
+            writer = self.read().hint("rebalance").write.option("timestampNTZFormat", _TIME_FORMAT)
+            writer.json(draft, compression="gzip")
+        # The generation before this one stays for readers that are still busy with it.
+        self._own_generations.append(target)
+        if len(self._own_generations) > 2:
+            self._storage.discard(self._own_generations.pop(0))
+
+    def _generation(self, ahead: int = 0) -> str:
+        compacted = f"{self._folder}/_compacted"
+        number = max(self._storage.numbers(compacted, _GENERATION_PREFIX), default=0) + ahead
+        return f"{compacted}/{_GENERATION_PREFIX}{number}" if number else self._folder
 
 
 class PathList:
@@ -66,9 +120,14 @@ class PathList:
         """One ``file_path`` for each element; none if the file does not exist."""
         if not self._storage.exists(self._path):
             return local_frame(self._spark, [], "file_path string")
-        document = self._spark.read.text(literal_path(self._path), wholetext=True)
-        paths = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-        return document.select(F.explode(paths).alias("file_path"))
+        if not self._storage.read_tail(self._path, 1024).rstrip().endswith(b"]"):
+            raise ValueError(f"{self._path} does not hold a whole JSON array")
+        # No JSON string spans lines, so each line can be parsed as an array of its own.
+        elements = F.btrim("value", F.lit("[], \t"))
+        array = F.concat(F.lit("["), elements, F.lit("]"))
+        paths = F.from_json(array, "array<string>", {"mode": "FAILFAST"})
+        lines = self._spark.read.text(literal_path(self._path))
+        return lines.select(F.explode(paths).alias("file_path"))
 
     def merge(self, files: DataFrame) -> None:
         """Replace the file by the sorted union of its paths and those in ``files.file_path``."""
@@ -90,4 +149,4 @@ class PathList:
         with self._storage.draft_beside(self._path) as draft:
             lines.write.text(draft, compression="none")
             (written,) = self._storage.data_files(draft)
-            self._storage.publish(written, self._path)
+            self._storage.publish(written.path, self._path)

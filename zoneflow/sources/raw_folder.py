@@ -3,64 +3,95 @@
 A *file* is an entry directly inside the folder: one Parquet file, or a folder of parts.
 """
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import reduce
-from threading import Lock
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from zoneflow.operators.cleaning import absent_columns, harmonise, source_columns
+from zoneflow.operators.cleaning import clean, harmonise
 from zoneflow.operators.joins import Lookup, fixed_row_bytes
-from zoneflow.scratch import local_frame
-from zoneflow.sources.storage import CorruptFileError, Storage, literal_path
+from zoneflow.schema import REQUIRED, REQUIRED_COLUMNS, SERVICE_LAYOUTS
+from zoneflow.scratch import local_frame, work_folder
+from zoneflow.session import in_session, sibling_session
+from zoneflow.sources.footers import NANOSECONDS, Footer, read_footers
+from zoneflow.sources.storage import Entry, Storage, encoded_path, literal_path
 
-LISTING_SCHEMA = "file_path string, size_bytes bigint, location string"
+LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_millis bigint, location string"
 
-_FOOTER_THREADS = 8
-_UNUSABLE_SCHEMA_ERRORS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
+_ENTERED = ("file_path", "size_bytes", "modified_millis", "status", "missing_column", "raw_rows")
+
+# What Spark and the Parquet library say of pages that were fetched but cannot be decoded.
+_DECODING_ERRORS = (
+    "ParquetDecodingException",
+    "PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+    "PARQUET_TYPE_ILLEGAL",
+    "can not read class",
+    "values in column chunk",
+    "could not decompress",
+    "could not read page",
+    "IllegalArgumentException",
+    "IndexOutOfBoundsException",
+    "NegativeArraySizeException",
+)
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RawFile:
-    """A listed file and what its footers say.
+    """A listed file and what is known of its content.
 
     ``status`` is ``loaded`` if it can be read, ``refused`` if it lacks ``missing_column`` under all
-    aliases, and ``unreadable`` if it is not Parquet that Spark understands. ``parts`` pairs each
-    physical file with the columns to read from it.
+    aliases, and ``unreadable`` if it is not whole Parquet. ``parts`` pairs each physical file with
+    its footer.
     """
 
     file_path: str
     size_bytes: int
-    status: str
+    modified_millis: int | None
+    status: str = "unreadable"
     raw_rows: int | None = None
     missing_column: str | None = None
-    parts: tuple[tuple[str, StructType], ...] = ()
+    parts: tuple[tuple[str, Footer], ...] = ()
+
+    def entry(self) -> dict:
+        """What a ledger notes of the file."""
+        return {name: getattr(self, name) for name in _ENTERED}
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each file: ``file_path``, ``size_bytes`` and the ``location`` to read it from.
+    """A row of :data:`LISTING_SCHEMA` for each file; ``location`` is where to read it from.
 
-    No content is read. Like all of Spark's readers, the listing leaves out empty files and names
-    that start with ``.`` or ``_``. A folder that does not exist yet is empty.
+    No content is read. Unlike Spark's own listings, this one has empty files and names that start
+    with ``.`` or ``_`` too. A folder that does not exist yet is empty.
     """
     storage = Storage(spark)
-    if not storage.exists(folder):
-        return local_frame(spark, [], LISTING_SCHEMA)
-    depth = storage.qualified(f"{folder}/name").count("/") + 1
-    return (
-        spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-        # Spark sizes tasks by the files' content, which would give every large file its own.
-        .coalesce(spark.sparkContext.defaultParallelism)
-        .groupBy(F.expr(f"substring_index(path, '/', {depth}) AS file_path"))
-        .agg(F.expr("sum(length) AS size_bytes"))
-        .selectExpr("*", "file_path AS location")
+    entries = storage.entries(folder)
+    files = {entry.path: [entry] for entry in entries if not entry.is_folder}
+    files |= _parts_of(storage, (entry.path for entry in entries if entry.is_folder))
+    rows = (
+        (path, sum(p.size_bytes for p in parts), max(p.modified_millis for p in parts), path)
+        for path, parts in files.items()
+        if parts
     )
+    return local_frame(spark, rows, LISTING_SCHEMA)
+
+
+def _parts_of(storage: Storage, locations: Iterable[str]) -> dict[str, list[Entry]]:
+    parts: dict[str, list[Entry]] = {location: [] for location in locations}
+    for part in storage.data_files(*parts):
+        owner = part.path
+        while owner and owner not in parts:
+            owner = owner.rpartition("/")[0]
+        parts[owner].append(part)
+    return parts
 
 
 class RawReader:
@@ -69,56 +100,111 @@ class RawReader:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._storage = Storage(spark)
-        self._layouts: dict[str, StructType] = {}
-        self._layouts_lock = Lock()
 
-    def inspect(self, listed: Sequence[tuple[str, int, str | None]]) -> list[RawFile]:
+    def inspect(self, listed: Sequence[tuple]) -> list[RawFile]:
         """Read the footers of rows of a listing. A file without a location has no rows."""
-        with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-            return list(pool.map(lambda row: self._inspect(*row), listed))
+        parts = _parts_of(self._storage, filter(None, (location for *_, location in listed)))
+        footers = read_footers(self._spark, [part.path for own in parts.values() for part in own])
+        return [
+            _judge(RawFile(*identity), [(p.path, footers[p.path]) for p in parts.get(location, ())])
+            for *identity, location in listed
+        ]
 
-    def read(self, files: Sequence[RawFile]) -> DataFrame:
-        """The harmonised rows of those files that can be loaded, each with its ``file_path``."""
+    def consume(
+        self, files: Sequence[RawFile], write: Callable[[DataFrame, list[RawFile]], None]
+    ) -> list[RawFile]:
+        """Give ``write`` the cleaned trips, with ``service`` and ``file_path``, and the files.
+
+        If a file's pages turn out to be damaged, it becomes ``unreadable`` and ``write`` is called
+        again without it, so a failed call must leave nothing behind. Any other failure is passed
+        on. The result is the files with their final status.
+        """
+        files = list(files)
+        with ExitStack() as copies:
+            paths = {path: self._visible(path, copies) for file in files for path, _ in file.parts}
+            while True:
+                try:
+                    write(clean(self._scan(files, paths)), files)
+                    break
+                except (Py4JJavaError, PySparkException) as error:
+                    damaged = _damaged_file(str(error), files, paths)
+                    if damaged is None:
+                        raise
+                    files[damaged] = replace(files[damaged], status="unreadable", parts=())
+        for file in files:
+            if file.status == "refused":
+                log.warning("%s is refused: it has no %s", file.file_path, file.missing_column)
+            elif file.status == "unreadable":
+                log.warning("%s cannot be read as Parquet", file.file_path)
+        return files
+
+    def _visible(self, path: str, copies: ExitStack) -> str:
+        """Spark reads no file whose name starts with an underscore, so that is read from a copy."""
+        if not path.rpartition("/")[2].startswith("_"):
+            return path
+        folder = copies.enter_context(self._storage.draft_beside(work_folder(self._spark, "raw")))
+        self._storage.copy(path, f"{folder}/copy")
+        return self._storage.qualified(f"{folder}/copy")
+
+    def _scan(self, files: Sequence[RawFile], paths: dict[str, str]) -> DataFrame:
         paths_by_layout, owners = defaultdict(list), []
         for file in files:
-            for path, layout in file.parts:
-                paths_by_layout[layout].append(literal_path(path))
-                owners.append((self._storage.uri(path), file.file_path))
+            for path, footer in file.parts:
+                paths_by_layout[footer.names, footer.types].append(literal_path(paths[path]))
+                owners.append((encoded_path(paths[path]), file.file_path))
         if not owners:
-            return harmonise(local_frame(self._spark, [], "file_path string"), ["file_path"])
-        scans = [
-            harmonise(self._spark.read.schema(layout).parquet(*paths), ["_metadata.file_path uri"])
-            for layout, paths in paths_by_layout.items()
-        ]
+            nothing = local_frame(self._spark, [], "service string, file_path string")
+            return harmonise(nothing, nothing.columns)
+        scans = (self._scan_layout(*layout, own) for layout, own in paths_by_layout.items())
         names = local_frame(self._spark, owners, "uri string, file_path string")
-        size_bytes = sum(fixed_row_bytes(names) + len("".join(row).encode()) for row in owners)
+        size_bytes = len(owners) * fixed_row_bytes(names) + len(str(owners).encode())
         rows = Lookup(names, size_bytes).join(reduce(DataFrame.unionByName, scans), ["uri"], "left")
         return rows.drop("uri")
 
-    def _inspect(self, file_path: str, size_bytes: int, location: str | None) -> RawFile:
-        parts, raw_rows = [], 0
-        for path in self._storage.data_files(location) if location else []:
-            try:
-                footer = self._storage.footer(path)
-                parts.append((path, self._layout(path, footer.schema)))
-            except CorruptFileError:
-                return RawFile(file_path, size_bytes, "unreadable")
-            raw_rows += footer.rows
-        absent = [name for _, layout in parts for name in absent_columns(layout)]
-        if absent:
-            return RawFile(file_path, size_bytes, "refused", raw_rows, missing_column=absent[0])
-        return RawFile(file_path, size_bytes, "loaded", raw_rows, parts=tuple(parts))
-
-    def _layout(self, path: str, parquet_schema: str) -> StructType:
-        """The source columns of a file. Spark infers them once for each distinct Parquet schema."""
-        with self._layouts_lock:
-            if parquet_schema not in self._layouts:
-                try:
-                    schema = self._spark.read.parquet(literal_path(path)).schema
-                except AnalysisException as error:
-                    if (error.getCondition() or "").startswith(_UNUSABLE_SCHEMA_ERRORS):
-                        raise CorruptFileError(str(error)) from error
-                    raise
-                sources = source_columns(schema).values()
-                self._layouts[parquet_schema] = StructType([field for field in sources if field])
-            return self._layouts[parquet_schema]
+    def _scan_layout(self, names: tuple, types: tuple, paths: list[str]) -> DataFrame:
+        carry = [f"'{_service_of(names)}' AS service", "_metadata.file_path AS uri"]
+        schema = ", ".join(map(" ".join, zip(names, types)))
+        if NANOSECONDS not in types:
+            return harmonise(self._spark.read.schema(schema).parquet(*paths), carry)
+        session = sibling_session(self._spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"})
+        raw = session.read.schema(schema.replace(NANOSECONDS, "bigint")).parquet(*paths)
+        times = {n: _time_of_nanos(n) for n, kind in zip(names, types) if kind == NANOSECONDS}
+        return in_session(harmonise(raw.withColumns(times), carry), self._spark)
+
+
+def _judge(file: RawFile, parts: list[tuple[str, Footer]]) -> RawFile:
+    footers = [footer for _, footer in parts]
+    if any(footer.rows is None for footer in footers):
+        return file
+    file = replace(file, raw_rows=sum(footer.rows for footer in footers))
+    for footer in footers:
+        present = {name.lower() for name in footer.names}
+        for column in REQUIRED:
+            if present.isdisjoint(column.aliases):
+                return replace(file, status="refused", missing_column=column.name)
+    return replace(file, status="loaded", parts=tuple(parts))
+
+
+def _damaged_file(message: str, files: Sequence[RawFile], paths: dict[str, str]) -> int | None:
+    """The position of the file whose content a failed scan could not decode, if that is why."""
+    if not any(sign in message for sign in _DECODING_ERRORS):
+        return None
+    named = (
+        position
+        for position, file in enumerate(files)
+        for path, _ in file.parts
+        if f"reading file {encoded_path(paths[path])}. " in message.replace(":///", ":/")
+    )
+    return next(named, None)
+
+
+def _service_of(source_names: Sequence[str]) -> str:
+    """Each service has its own name for the pickup time."""
+    at = REQUIRED_COLUMNS.index("pickup_datetime")
+    services = {layout.names[at]: service for service, layout in SERVICE_LAYOUTS.items()}
+    return services[source_names[at].lower()]
+
+
+def _time_of_nanos(column: str) -> Column:
+    micros = f"({column} - pmod({column}, 1000)) DIV 1000"
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")

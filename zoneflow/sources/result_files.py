@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.sources.storage import literal_path
+from zoneflow.operators.joins import Lookup
+from zoneflow.operators.periods import PeriodModel
+from zoneflow.sources.model_file import write_model
+from zoneflow.sources.storage import Storage, literal_path
+
+# The names that consumers open.
+SPAN_FILE = "timespanRange.csv"
+RANK_FILE = "pagerank_cluster_{}.csv"
+PROFILE_FOLDER = "profile_{}"
+MODEL_FILE = "periods.json"
+REFUSALS_TABLE = "refused_profiles"
+
+_SET_PREFIX = "set-"
 
 # Column, CSV heading and type, in the order of the files.
-_SPAN_FILE = (
+_SPAN_COLUMNS = (
     ("cluster", "Cluster", "int"),
     ("max_pickup_hour_of_week", "Max Pickup Hour of Week", "double"),
     ("min_pickup_hour_of_week", "Min Pickup Hour of Week", "double"),
 )
-_RANK_FILE = (("zone_id", "Key", "bigint"), ("rank", "Value", "double"))
+_RANK_COLUMNS = (("zone_id", "Key", "bigint"), ("rank", "Value", "double"))
 
 _Format = tuple[tuple[str, str, str], ...]
 
@@ -21,54 +33,64 @@ class ResultFilesError(ValueError):
 
 
 class ResultFiles:
-    """``spans/*.csv`` and ``ranks/cluster=N/*.csv`` inside a folder.
+    """The sets of results in a folder. Consumers open the files in its subfolder ``current``.
 
-    Writing replaces what an earlier run left in those two subfolders, and touches nothing else.
+    A set has the span file, a rank file for each period and the model. Where periods were ranked by
+    profile, each profile's rank files lie in a subfolder ``profile_N``, beside the refusals.
+
+    A new set is written whole under a hidden name, and then takes the place of the last one, which
+    is kept in ``earlier``. A set is never changed, so there is never a mixture of two.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._spans = f"{folder}/spans"
-        self._ranks = f"{folder}/ranks"
-
-    def write_spans(self, spans: DataFrame) -> None:
-        """Publish each ``cluster`` with its least and greatest pickup hour."""
-        rows = spans.coalesce(1).sortWithinPartitions("cluster").selectExpr(*_headed(_SPAN_FILE))
-        rows.write.csv(self._spans, mode="overwrite", header=True)
-
-    def write_ranks(self, ranks: DataFrame) -> None:
-        """Publish ``zone_id`` and ``rank`` in order of zone, in one file for each ``cluster``."""
-        (
-            ranks.repartition("cluster")
-            .sortWithinPartitions("cluster", "zone_id")
-            .selectExpr("cluster", *_headed(_RANK_FILE))
-            .write.partitionBy("cluster")
-            # Whatever the session says: a cluster that no longer exists must not keep its file.
-            .option("partitionOverwriteMode", "static")
-            .csv(self._ranks, mode="overwrite", header=True)
-        )
+        self._storage = Storage(spark)
+        self._current = f"{folder}/current"
+        self._earlier = f"{folder}/earlier"
+
+    def replace(
+        self, model: PeriodModel, ranks: DataFrame, refusals: DataFrame | None = None
+    ) -> None:
+        """Publish a model, and ``ranks`` by ``cluster``, ``zone_id`` and any ``profile_id``."""
+        with self._storage.new_folder(self._current) as draft:
+            self._write_spans(model, draft)
+            self._write_ranks(ranks, draft)
+            write_model(self._spark, f"{draft}/{MODEL_FILE}", model)
+            if refusals is not None:
+                refusals.write.parquet(f"{draft}/{REFUSALS_TABLE}")
+            if self._storage.exists(self._current):
+                self._storage.rename(self._current, self._earlier_set(ahead=1))
+
+    def published_folder(self) -> str:
+        """``current``, or the last earlier set if a stop came just between the two renames."""
+        return self._current if self._storage.exists(self._current) else self._earlier_set()
+
+    def refusals_path(self) -> str:
+        return f"{self.published_folder()}/{REFUSALS_TABLE}"
 
     def read_spans(self) -> DataFrame:
         """The published spans under their column names."""
-        return self._read(self._spans, _SPAN_FILE)
+        return self._read(self._span_paths(), _SPAN_COLUMNS).drop("file_path")
 
-    def read_ranks(self) -> DataFrame:
-        """The published ``zone_id``, ``rank`` and ``cluster``."""
-        return self._read(self._ranks, (*_RANK_FILE, ("cluster", "cluster", "int")))
+    def read_ranks(self, profile_id: int | None = None) -> DataFrame:
+        """The published ``zone_id``, ``rank`` and ``cluster``, of one profile if there are any."""
+        pattern = RANK_FILE.replace(".", r"\.").format("([0-9]+)") + r"\z"
+        cluster = F.regexp_extract("file_path", pattern, 1).cast("int")
+        ranks = self._read(self._rank_paths(profile_id), _RANK_COLUMNS)
+        return ranks.withColumn("cluster", cluster).drop("file_path")
 
     def read_ranks_with_spans(self) -> DataFrame:
         """Every published rank beside the span of its cluster."""
-        # The broadcast has one row per period.
-        return self.read_ranks().join(F.broadcast(self.read_spans()), "cluster")
+        return Lookup.measured(self.read_spans()).join(self.read_ranks(), ["cluster"])
 
-    def audit(self) -> DataFrame:
+    def audit(self, profile_id: int | None = None) -> DataFrame:
         """Check the files as a consumer would, and sum up each cluster.
 
         Raises :class:`ResultFilesError` on a wrong header, a repeated zone or cluster, an empty
         field, or a cluster that has only a span or only ranks.
         """
-        self._check_headers(self._spans, _SPAN_FILE)
-        self._check_headers(self._ranks, _RANK_FILE)
+        self._check_headers(self._span_paths(), _SPAN_COLUMNS)
+        self._check_headers(self._rank_paths(profile_id), _RANK_COLUMNS)
         spans = (
             self.read_spans()
             .groupBy("cluster")
@@ -79,7 +101,7 @@ class ResultFiles:
             )
         )
         ranks = (
-            self.read_ranks()
+            self.read_ranks(profile_id)
             .groupBy("cluster")
             .agg(
                 F.expr("count(*) AS zones"),
@@ -101,17 +123,52 @@ class ResultFiles:
             raise ResultFilesError("; ".join(f"cluster {row[0]} {row[1]}" for row in faults))
         return clusters.drop("spans", "distinct_zones", "whole_rows")
 
-    def _read(self, folder: str, columns: _Format) -> DataFrame:
+    def _write_spans(self, model: PeriodModel, folder: str) -> None:
+        used = (period for period in model.periods if period.trips)
+        rows = ([getattr(period, name) for name, _, _ in _SPAN_COLUMNS] for period in used)
+        lines = [_header(_SPAN_COLUMNS), *(",".join(map(str, row)) for row in rows)]
+        self._storage.write_text(f"{folder}/{SPAN_FILE}", "\n".join(lines) + "\n")
+
+    def _write_ranks(self, ranks: DataFrame, folder: str) -> None:
+        """Tasks write one part for each ranking, which is then given its name."""
+        keys = [name for name in ("profile_id", "cluster") if name in ranks.columns]
+        headed = (f"{name} AS `{heading}`" for name, heading, _ in _RANK_COLUMNS)
+        rows = ranks.repartition(*keys).sortWithinPartitions(*keys, "zone_id")
+        with self._storage.draft_beside(f"{folder}/parts") as parts:
+            writer = rows.selectExpr(*keys, *headed).write.option("maxRecordsPerFile", 0)
+            writer.partitionBy(*keys).csv(parts, header=True, compression="none")
+            for part in self._storage.data_files(parts):
+                folders = part.path.split("/")[-len(keys) - 1 : -1]
+                *profile, cluster = (name.partition("=")[2] for name in folders)
+                names = [*map(PROFILE_FOLDER.format, profile), RANK_FILE.format(cluster)]
+                self._storage.rename(part.path, "/".join([folder, *names]))
+
+    def _earlier_set(self, ahead: int = 0) -> str:
+        number = max(self._storage.numbers(self._earlier, _SET_PREFIX), default=0) + ahead
+        return f"{self._earlier}/{_SET_PREFIX}{number}" if number else self._current
+
+    def _span_paths(self) -> list[str]:
+        return [literal_path(f"{self.published_folder()}/{SPAN_FILE}")]
+
+    def _rank_paths(self, profile_id: int | None) -> list[str]:
+        folder = literal_path(self.published_folder())
+        if profile_id is not None:
+            folder = f"{folder}/{PROFILE_FOLDER.format(profile_id)}"
+        files = self._storage.matching(f"{folder}/{RANK_FILE.format('*')}")
+        return [literal_path(file.path) for file in files]
+
+    def _read(self, paths: list[str], columns: _Format) -> DataFrame:
         schema = ", ".join(f"`{heading}` {kind}" for _, heading, kind in columns)
         rows = self._spark.read.csv(
-            literal_path(folder), schema, header=True, enforceSchema=False, mode="FAILFAST"
+            paths, schema, header=True, enforceSchema=False, mode="FAILFAST"
         )
-        return rows.toDF(*(name for name, _, _ in columns))
+        named = (f"`{heading}` AS {name}" for name, heading, _ in columns)
+        return rows.selectExpr(*named, "_metadata.file_path")
 
-    def _check_headers(self, folder: str, columns: _Format) -> None:
-        header = ",".join(heading for _, heading, _ in columns)
+    def _check_headers(self, paths: list[str], columns: _Format) -> None:
+        header = _header(columns)
         wrong = (
-            self._spark.read.text(literal_path(folder))
+            self._spark.read.text(paths)
             .groupBy("_metadata.file_path")
             .agg(F.count_if(F.col("value") == header).alias("headers"))
             .where("headers != 1")
@@ -121,5 +178,5 @@ class ResultFiles:
             raise ResultFilesError(f"{wrong.file_path} does not have the header {header!r}")
 
 
-def _headed(columns: _Format) -> list[str]:
-    return [f"{name} AS `{heading}`" for name, heading, _ in columns]
+def _header(columns: _Format) -> str:
+    return ",".join(heading for _, heading, _ in columns)

@@ -1,34 +1,41 @@
 """Metadata operations on whichever file system a path names (HDFS, local and so on).
 
-This is the only module that talks to Hadoop and Parquet classes directly. It moves names, footers
-and small state documents; rows always go through Spark's readers and writers.
+This is the only module that talks to Hadoop classes directly. It moves names and small documents;
+rows always go through Spark's readers and writers.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _WRITE_BYTES = 1 << 20
 
-# What the Parquet library says about content that is not a whole Parquet file.
-_CORRUPT_FILE_MESSAGES = ("is not a Parquet file", "corrupted file", "can not read class")
+# The characters that java.net.URI escapes in a path: spaces, controls and some punctuation.
+_UNSAFE_IN_URI = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 
 
-class CorruptFileError(Exception):
-    """The content of a file is not Parquet. Trying again will not help."""
+class Entry(NamedTuple):
+    """A file or folder under its qualified path, with the time of its last change since 1970."""
 
+    path: str
+    is_folder: bool
+    size_bytes: int
+    modified_millis: int
 
-class Footer(NamedTuple):
-    """What a Parquet file says about itself. Files of equal ``schema`` can share one scan."""
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
-    schema: str
-    rows: int
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith((".", "_"))
 
 
 def literal_path(path: str) -> str:
@@ -36,6 +43,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def encoded_path(qualified_path: str) -> str:
+    """A path as a URI, in the form that a scan's ``_metadata.file_path`` gives it."""
+    return _UNSAFE_IN_URI.sub(lambda match: quote(match[0], safe=""), qualified_path)
+
+
 class Storage:
     """File operations with the Hadoop configuration of a Spark session.
 
@@ -57,49 +69,61 @@ class Storage:
         file_system, location = self._resolve(path)
         return file_system.makeQualified(location).toString()
 
-    def uri(self, qualified_path: str) -> str:
-        """The percent-encoded form of a path, as a scan's ``_metadata.file_path`` gives it."""
-        return self._java("hadoop.fs.Path")(qualified_path).toUri().toString()
+    def root_of(self, path: str) -> str:
+        """What :meth:`qualified` puts before an absolute path on the file system of ``path``."""
+        file_system, _ = self._resolve(path)
+        return file_system.makeQualified(self._java("hadoop.fs.Path")("/")).toString().rstrip("/")
 
-    def names(self, folder: str) -> list[str]:
-        """The names directly inside a folder; none if it does not exist."""
-        file_system, location = self._resolve(folder)
+    def entries(self, path: str) -> list[Entry]:
+        """What lies directly inside a folder, hidden or not, or the file itself; none if absent."""
+        file_system, location = self._resolve(path)
         if not file_system.exists(location):
             return []
-        return [status.getPath().getName() for status in file_system.listStatus(location)]
+        return self._entries(file_system.listStatus(location))
+
+    def matching(self, pattern: str) -> list[Entry]:
+        """The files and folders that match a glob pattern."""
+        file_system, location = self._resolve(pattern)
+        return self._entries(file_system.globStatus(location))
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly inside a folder; none if it does not exist."""
+        return [entry.name for entry in self.entries(folder)]
 
     def numbers(self, folder: str, prefix: str) -> list[int]:
         """The numbers of a folder's entries that are named ``<prefix><number>``, ascending."""
         numbered = (name for name in self.names(folder) if name.startswith(prefix))
         return sorted(int(name.removeprefix(prefix)) for name in numbered)
 
-    def data_files(self, path: str) -> list[str]:
-        """The file itself, or all files below a folder that are not hidden or markers."""
-        file_system, location = self._resolve(path)
-        root = file_system.makeQualified(location).toString()
-        found = []
-        for status in file_system.listStatus(location):
-            child = status.getPath().toString()
-            if child == root or not child.rpartition("/")[2].startswith((".", "_")):
-                found += self.data_files(child) if status.isDirectory() else [child]
+    def data_files(self, *paths: str) -> list[Entry]:
+        """The files among some paths, and all files below the others that are not hidden."""
+        found, roots = [], None
+        while paths:
+            file_system, _ = self._resolve(paths[0])
+            entries = self._entries(file_system.listStatus(self._locations(paths)))
+            roots = roots or {path.rpartition("/")[2] for path in paths}
+            entries = [entry for entry in entries if entry.name in roots or not entry.is_hidden]
+            found += (entry for entry in entries if not entry.is_folder)
+            paths = [entry.path for entry in entries if entry.is_folder]
         return found
 
-    def footer(self, path: str) -> Footer:
-        """Read a Parquet footer. Failures other than bad content are passed on unchanged."""
-        location = self._java("hadoop.fs.Path")(path)
-        source = self._java("parquet.hadoop.util.HadoopInputFile").fromPath(
-            location, self._configuration
-        )
-        options = self._java("parquet.HadoopReadOptions").builder(self._configuration).build()
-        try:
-            reader = self._java("parquet.hadoop.ParquetFileReader")(source, options)
-        except Py4JJavaError as error:
-            message = error.java_exception.toString()
-            if any(sign in message for sign in _CORRUPT_FILE_MESSAGES):
-                raise CorruptFileError(message) from error
-            raise
-        with closing(reader):
-            return Footer(reader.getFileMetaData().getSchema().toString(), reader.getRecordCount())
+    def read_tail(self, path: str, count: int) -> bytes:
+        """The last ``count`` bytes of a file, or all of a shorter one."""
+        file_system, location = self._resolve(path)
+        size_bytes = file_system.getFileStatus(location).getLen()
+        with closing(file_system.open(location)) as stream:
+            stream.seek(max(size_bytes - count, 0))
+            return bytes(stream.readAllBytes())
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, unless it exists."""
+        file_system, location = self._resolve(path)
+        file_system.mkdirs(location)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a path that is not in use yet."""
+        ends = (*self._resolve(source), *self._resolve(target))
+        self._java("hadoop.fs.FileUtil").copy(*ends, False, False, self._configuration)
 
     @contextmanager
     def draft_beside(self, target: str) -> Iterator[str]:
@@ -125,6 +149,7 @@ class Storage:
         file_system, location = self._resolve(target)
         if file_system.exists(location):
             raise FileExistsError(target)
+        file_system.mkdirs(location.getParent())
         if not file_system.rename(self._java("hadoop.fs.Path")(source), location):
             raise OSError(f"could not rename {source} to {target}")
 
@@ -173,6 +198,28 @@ class Storage:
         file_system, location = self._resolve(path)
         file_system.delete(location, True)
 
+    def _entries(self, statuses: Any) -> list[Entry]:
+        """Fetch each property of all statuses in one call; a call for each takes far longer."""
+        if not statuses:
+            return []
+        iterators = self._java("commons.collections4.IteratorUtils")
+        listed = iterators.toList(iterators.getIterator(statuses))
+
+        def each(getter: str) -> list[str]:
+            call = self._java("commons.collections4.TransformerUtils").invokerTransformer(getter)
+            values = self._java("commons.collections4.CollectionUtils").collect(listed, call)
+            return self._java("hadoop.util.StringUtils").join("\0", values).split("\0")
+
+        properties = map(each, ("getPath", "isDirectory", "getLen", "getModificationTime"))
+        return [
+            Entry(path, is_folder == "true", int(size), int(millis))
+            for path, is_folder, size, millis in zip(*properties, strict=True)
+        ]
+
+    def _locations(self, paths: Sequence[str]) -> Any:
+        texts = self._java("commons.lang3.StringUtils").split("\0".join(paths), "\0", -1)
+        return self._java("hadoop.util.StringUtils").stringToPath(texts)
+
     def _resolve(self, path: str) -> tuple[Any, Any]:
         location = self._java("hadoop.fs.Path")(path)
         return location.getFileSystem(self._configuration), location

@@ -1,15 +1,21 @@
 """The cleaned table: Parquet, with one partition ``batch_id=N`` for each appended batch."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from zoneflow.operators.joins import Lookup
 from zoneflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
 from zoneflow.scratch import local_frame
 from zoneflow.sources.storage import Storage, literal_path
 
+CATALOG_NAME = "cleaned_table"
+
 _PARTITION_PREFIX = "batch_id="
 _NOTES_FILE = "_notes.json"
 
@@ -19,27 +25,74 @@ class TripTable:
 
     A batch is written under a hidden name and then renamed, so every reader sees all of it or
     nothing. That needs a file system with atomic folder renames, and one writing job per table.
+
+    A batch can replace the trips that earlier batches have from some files. Those stay stored, and
+    :meth:`read` leaves them out from the moment of that same rename.
     """
 
     def __init__(self, spark: SparkSession, folder: str, extra: Sequence[StructField] = ()):
         self.spark = spark
         self.folder = folder
+        self.name: str | None = None
         self._storage = Storage(spark)
         self._stored = StructType([*CLEANED_SCHEMA, StructField("file_path", StringType()), *extra])
         self._schema = StructType([*self._stored, StructField("batch_id", LongType())])
+        self._replacements = f"{folder}/_replacements"
+
+    @classmethod
+    def in_catalog(
+        cls, spark: SparkSession, name: str = CATALOG_NAME, folder: str | None = None
+    ) -> "TripTable":
+        """The table of a name in the session's catalog. SQL sees each batch once it is stored.
+
+        If there is none, it is created with the seven cleaned columns over ``folder``, by default a
+        folder of the warehouse. A name that stands for another folder is a ``ValueError``.
+        """
+        storage = Storage(spark)
+        if not spark.catalog.tableExists(name):
+            folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+            storage.make_folder(folder)
+            spark.catalog.createTable(
+                name,
+                storage.qualified(folder),
+                "parquet",
+                CLEANED_SCHEMA,
+                recursiveFileLookup="true",
+            )
+        described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+        location = next((row.data_type for row in described if row.col_name == "Location"), None)
+        if not location or storage.qualified(location) != storage.qualified(folder or location):
+            raise ValueError(f"{name} is not a table in {folder or 'a folder'}")
+        table = cls(spark, location)
+        table.name = name
+        spark.catalog.refreshTable(name)
+        return table
 
     def read(self) -> DataFrame:
         """All columns and ``batch_id``. Batches appended after this call are not part of it."""
         if not self._storage.exists(self.folder):
             return local_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(literal_path(self.folder))
+        rows = self.spark.read.schema(self._schema).parquet(literal_path(self.folder))
+        if not self.has_replacements():
+            return rows
+        # A replacement is announced before its batch appears, and counts only with that batch.
+        batches = {path.rsplit("/", 2)[1] for path in rows.inputFiles()}
+        lists = [e.path for e in self._storage.entries(self._replacements) if e.name in batches]
+        latest = (
+            self.spark.read.json([*map(literal_path, lists)], "file_path string, batch_id bigint")
+            .groupBy("file_path")
+            .agg(F.max("batch_id").alias("_current"))
+        )
+        marked = Lookup.materialised(latest).join(rows, ["file_path"], "left")
+        return marked.where("batch_id >= nvl(_current, batch_id)").select(*rows.columns)
 
     def trips(self) -> DataFrame:
-        """The seven cleaned columns."""
-        return self.read().select(*CLEANED_COLUMNS)
+        """The seven cleaned columns, read by the table's name if it has one."""
+        by_name = self.name and not self.has_replacements()
+        return (self.spark.table(self.name) if by_name else self.read()).select(*CLEANED_COLUMNS)
 
     def batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of one or more batches, without listing the others."""
+        """The rows that one or more batches were stored with, without listing the others."""
         paths = (literal_path(self._batch_folder(batch_id)) for batch_id in batch_ids)
         return self.spark.read.schema(self._stored).parquet(*paths)
 
@@ -47,30 +100,42 @@ class TripTable:
         """The ids of the stored batches, ascending."""
         return self._storage.numbers(self.folder, _PARTITION_PREFIX)
 
+    def signature(self) -> str:
+        """A digest that changes whenever a batch is added, taken out or stored anew."""
+        entries = (entry for entry in self._storage.entries(self.folder) if not entry.is_hidden)
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
+    def has_replacements(self) -> bool:
+        return self._storage.exists(self._replacements)
+
     def notes(self, batch_id: int) -> dict[str, Any] | None:
         """What was noted when the batch was appended, or None if there is no such batch."""
         return self._storage.read_json(f"{self._batch_folder(batch_id)}/{_NOTES_FILE}")
 
-    def append(self, batch_id: int, trips: DataFrame, **notes: Any) -> None:
+    def append(
+        self, batch_id: int, trips: DataFrame, replaces: Sequence[str] = (), **notes: Any
+    ) -> None:
         """Store a batch together with its notes, creating the table if it is absent.
 
-        Raises ``FileExistsError`` if the id is taken: stored rows are never replaced.
+        It ``replaces`` the earlier trips of the files of these paths. SQL on a catalog name would
+        still see those, so for a table with a name that is a ``ValueError``. Raises
+        ``FileExistsError`` if the id is taken: stored rows are never overwritten.
         """
-        with self._storage.new_folder(self._batch_folder(batch_id)) as draft:
+        if replaces and self.name:
+            raise ValueError(f"files cannot be replaced in the catalog table {self.name}")
+        target = self._batch_folder(batch_id)
+        if self._storage.exists(target):
+            raise FileExistsError(target)
+        with self._storage.new_folder(target) as draft:
             trips.select(*self._stored.names).to(self._stored).write.parquet(draft)
             self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
-
-    def register(self, name: str) -> None:
-        """Make the table known to SQL under a name, or bring its partitions up to date there."""
-        if not self.spark.catalog.tableExists(name):
-            location = self._storage.qualified(self.folder).replace("\\", r"\\").replace("'", r"\'")
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self._schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY (batch_id) LOCATION '{location}'",
-                args={"name": name},
-            )
-        if self._storage.exists(self.folder):
-            self.spark.catalog.recoverPartitions(name)
+            announcement = f"{self._replacements}/{_PARTITION_PREFIX}{batch_id}"
+            # A stopped run may have left one under this id, for other files.
+            if replaces or self._storage.exists(announcement):
+                lines = (json.dumps({"file_path": path, "batch_id": batch_id}) for path in replaces)
+                self._storage.write_text(announcement, "\n".join(lines))
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.folder}/{_PARTITION_PREFIX}{batch_id}"

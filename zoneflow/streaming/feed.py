@@ -1,28 +1,33 @@
-"""Arriving files of all three services as one stream of cleaned trips."""
+"""Arriving files as a stream of batches of cleaned trips.
 
+What is streamed is the files' names. Each batch is then read as the batch loader reads it: every
+file by its own schema, with a status in a ledger, and without one bad file holding up the others.
+"""
+
+import hashlib
+import json
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from zoneflow.operators.admission import BATCH_CAP_BYTES, Cadence
-from zoneflow.operators.cleaning import clean, source_columns
-from zoneflow.schema import REQUIRED, SERVICE_LAYOUTS
-from zoneflow.sources.storage import literal_path
-
-# The columns of all layouts together. Those that a file does not have are read as null.
-ANY_LAYOUT = StructType(
-    list({field.name: field for layout in SERVICE_LAYOUTS.values() for field in layout}.values())
-)
+from zoneflow.sources.ledger import Ledger
+from zoneflow.sources.raw_folder import RawFile, RawReader
+from zoneflow.sources.storage import Storage, literal_path
 
 # By default Spark ignores files that are a week older than the newest, such as a late backfill.
 _ANY_AGE = "36500d"
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_starting = Lock()
+_FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ARRIVAL_SCHEMA = "file_path string, size_bytes bigint, modified_millis bigint"
+
+# Stores the trips of a numbered batch, all or none. It gives false if it had that batch already.
+BatchWriter = Callable[[DataFrame, int], bool]
 
 
 @dataclass(frozen=True)
@@ -30,14 +35,8 @@ class Feed:
     """A folder to watch, and how.
 
     With ``drain`` a job takes the files that are there and ends; otherwise it looks for more every
-    ``poll_seconds``. A batch holds at most ``cap_bytes``, but one file at least. Files must appear
-    in one step, by a rename, under a name that matches the glob ``pattern``.
-
-    A damaged file stops a job, so that no trip is lost unnoticed. ``skip_unreadable`` passes over
-    such files for good instead.
-
-    The jobs' state is small, and every partition of it writes files in every batch. It is therefore
-    kept in ``state_partitions`` parts, however many shuffle partitions the session has.
+    ``poll_seconds``. A batch holds at most ``cap_bytes`` of new files, but one at least. Files must
+    appear in one step, by a rename, under a name that matches the glob ``pattern``.
     """
 
     spark: SparkSession
@@ -45,58 +44,110 @@ class Feed:
     drain: bool = True
     poll_seconds: float = Cadence.poll_seconds
     cap_bytes: int = BATCH_CAP_BYTES
-    pattern: str = "[^._]*.parquet"
-    skip_unreadable: bool = False
-    state_partitions: int = 8
+    pattern: str = "[^.]*.parquet"
 
-    def trips(self) -> DataFrame:
-        """The stream of cleaned trips with ``service`` and ``file_path``.
-
-        A stream has one schema for all files, so each value comes from the first alias that is not
-        null. For the services' layouts, which have one alias each, that equals the batch loader.
-        """
-        raw = self.spark.readStream.schema(ANY_LAYOUT).options(
-            maxBytesPerTrigger=self.cap_bytes,
-            maxFileAge=_ANY_AGE,
-            ignoreCorruptFiles=self.skip_unreadable,
-            # Otherwise one path with a character such as '[' makes Spark read its batch twice.
-            recursiveFileLookup=True,
-        )
-        services = (
-            f"WHEN {source_columns(layout)['pickup_datetime'].name} IS NOT NULL THEN '{service}'"
-            for service, layout in SERVICE_LAYOUTS.items()
-        )
-        return clean(
-            raw.parquet(f"{literal_path(self.folder)}/{self.pattern}").selectExpr(
-                f"CASE {' '.join(services)} END AS service",
-                "_metadata.file_path",
-                *(f"coalesce({', '.join(column.aliases)}) AS {column.name}" for column in REQUIRED),
-            )
-        )
+    @property
+    def glob(self) -> str:
+        return f"{literal_path(self.folder)}/{self.pattern}"
 
-    def start(
-        self,
-        rows: DataFrame,
-        output_mode: str,
-        write_batch: Callable[[DataFrame, int], None],
-        output_folder: str,
-    ) -> StreamingQuery:
-        """Start a query that passes each batch of ``rows`` to ``write_batch``.
+    def start(self, write_batch: BatchWriter, output_folder: str) -> StreamingQuery:
+        """Start a query that passes cleaned trips, with ``service`` and ``file_path``, to a writer.
 
-        After a crash the last batch is passed again, so ``write_batch`` must be repeatable.
+        Its checkpoint and its :func:`stream_ledger` are kept in ``output_folder``. After a crash
+        the last batch is passed again.
         """
+        arrivals = _Arrivals(self, output_folder, write_batch)
+        arrivals.announce()
         trigger = {"processingTime": f"{self.poll_seconds} seconds"}
-        writer = (
-            rows.writeStream.outputMode(output_mode)
-            .foreachBatch(write_batch)
+        query = (
+            arrivals.stream()
+            .writeStream.foreachBatch(arrivals.take)
             .option("checkpointLocation", f"{output_folder}/_checkpoint")
             .trigger(**({"availableNow": True} if self.drain else trigger))
+            .start()
+        )
+        if not self.drain:
+            threading.Thread(target=arrivals.keep_announcing, args=[query], daemon=True).start()
+        return query
+
+
+def stream_ledger(spark: SparkSession, output_folder: str) -> Ledger:
+    """The status of every file that the stream with this output folder has taken."""
+    return Ledger(spark, f"{output_folder}/_feed/ledger")
+
+
+class _Arrivals:
+    """The files that reach one query.
+
+    Spark's file source shows no empty file, no name that starts with an underscore, and no path a
+    second time. Such arrivals are *announced* by a small file each, which the query streams too.
+    """
+
+    def __init__(self, feed: Feed, output_folder: str, write_batch: BatchWriter):
+        self._feed = feed
+        self._write_batch = write_batch
+        self._announced = f"{output_folder}/_feed/announced"
+        self._ledger = stream_ledger(feed.spark, output_folder)
+        self._reader = RawReader(feed.spark)
+        self._storage = Storage(feed.spark)
+        self._storage.make_folder(self._announced)
+        self._turned_down = {path: tuple(rest) for path, *rest in self._ledger.turned_down()}
+        self._is_first_batch = True
+
+    def stream(self) -> DataFrame:
+        spark = self._feed.spark
+        # Without the recursive lookup, a path with a character such as '[' would be read twice.
+        options = {"maxFileAge": _ANY_AGE, "recursiveFileLookup": True}
+        shown = spark.readStream.options(**options, maxBytesPerTrigger=self._feed.cap_bytes).load(
+            self._feed.glob, "binaryFile", _FILE_SOURCE_SCHEMA
+        )
+        announced = spark.readStream.options(**options).json(
+            literal_path(self._announced), _ARRIVAL_SCHEMA
         )
-        # A query has no option for this; it copies the session's settings when it starts.
-        with _starting:
-            usual_partitions = self.spark.conf.get(_PARTITIONS_SETTING)
-            self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
+        return announced.union(shown.select("path", "length", F.unix_millis("modificationTime")))
+
+    def announce(self) -> None:
+        """Announce the files that the source hides, and new versions of those turned down."""
+        known = set(self._storage.names(self._announced))
+        for file in self._storage.matching(self._feed.glob):
+            delivery = (file.size_bytes, file.modified_millis)
+            is_redelivered = self._turned_down.get(file.path, delivery) != delivery
+            if not file.is_folder and (file.is_hidden or not file.size_bytes or is_redelivered):
+                line = json.dumps(RawFile(file.path, *delivery).entry())
+                if (name := hashlib.sha256(line.encode()).hexdigest()) not in known:
+                    self._storage.write_text(f"{self._announced}/{name}", line)
+
+    def keep_announcing(self, query: StreamingQuery) -> None:
+        """If this fails, files would be missed, so the query is stopped with it."""
+        try:
+            while query.isActive:
+                self.announce()
+                time.sleep(self._feed.poll_seconds)
+        finally:
+            query.stop()
+
+    def take(self, arrivals: DataFrame, batch_id: int) -> None:
+        def write(trips: DataFrame, _files: list[RawFile]) -> None:
+            if not self._write_batch(trips, batch_id):
+                # Only reading the files again tells which of them the stored batch left out.
+                trips.write.save(format="noop", mode="overwrite")
+
+        # Only the first batch of a run can be a replay, whose entries must stay replaceable.
+        if not self._is_first_batch:
+            self._ledger.compact()
+        self._is_first_batch = False
+        listed = {row.file_path: (*row, row.file_path) for row in self._untried(arrivals, batch_id)}
+        files = self._reader.consume(self._reader.inspect(sorted(listed.values())), write)
+        self._ledger.record(batch_id, [file.entry() for file in files])
+        for file in files:
+            if file.status == "loaded":
+                self._turned_down.pop(file.file_path, None)
+            else:
+                self._turned_down[file.file_path] = (file.size_bytes, file.modified_millis)
+
+    def _untried(self, arrivals: DataFrame, batch_id: int) -> list[Row]:
+        """Only an announcement can name a path again, and one that is loaded is not taken twice."""
+        if self._storage.names(self._announced):
+            loaded = self._ledger.read().where(f"status = 'loaded' AND batch_id < {batch_id}")
+            arrivals = arrivals.join(loaded, "file_path", "left_anti")
+        return sorted(arrivals.collect(), key=lambda row: row.modified_millis)

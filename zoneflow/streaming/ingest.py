@@ -10,8 +10,8 @@ from zoneflow.sources.trip_table import TripTable
 from zoneflow.streaming.feed import Feed
 
 
-def append_once(table: TripTable, trips: DataFrame, batch_id: int) -> None:
-    """Append a batch of the table's stream, unless it is a replay of one that is stored.
+def append_once(table: TripTable, trips: DataFrame, batch_id: int) -> bool:
+    """Append a batch of the table's stream; false if it is a replay of one that is stored.
 
     A batch of the same number from any other writer is an error. Passing over it would lose trips,
     which would happen if the checkpoint were lost or the batch loader had filled the table.
@@ -22,8 +22,9 @@ def append_once(table: TripTable, trips: DataFrame, batch_id: int) -> None:
         table.append(batch_id, trips, stream=stream)
     elif stored.get("stream") != stream:
         raise FileExistsError(f"batch {batch_id} of {table.folder} comes from another writer")
+    return stored is None
 
 
 def start_ingest(feed: Feed, table: TripTable) -> StreamingQuery:
     """Append the feed's trips to a table, creating it if absent, exactly once across restarts."""
-    return feed.start(feed.trips(), "append", partial(append_once, table), table.folder)
+    return feed.start(partial(append_once, table), table.folder)

@@ -1,5 +1,7 @@
 """Periods of the week on a stream: labelling with a stored model, and learning one online."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,13 +34,13 @@ class LiveLabels:
 
     def start(self, feed: Feed, model_path: str) -> StreamingQuery:
         """Label the feed's trips with a stored model, whose centres stay where they are."""
-        labelled = read_model(feed.spark, model_path).label(feed.trips())
-        return feed.start(labelled, "append", self._write_batch, self.table.folder)
+        model = read_model(feed.spark, model_path)
+        return feed.start(partial(self._write_batch, model), self.table.folder)
 
-    def _write_batch(self, labelled: DataFrame, batch_id: int) -> None:
-        append_once(self.table, labelled, batch_id)
+    def _write_batch(self, model: PeriodModel, trips: DataFrame, batch_id: int) -> bool:
+        is_new = append_once(self.table, model.label(trips), batch_id)
         if self._snapshot.notes().get("batches", 0) > batch_id:
-            return
+            return is_new
         totals = (
             period_spans(self.table.batches([batch_id]), ["service"])
             .unionByName(self.totals())
@@ -50,6 +52,7 @@ class LiveLabels:
             )
         )
         self._snapshot.replace({"totals": totals}, batches=batch_id + 1)
+        return is_new
 
 
 class LivePeriods:
@@ -64,6 +67,7 @@ class LivePeriods:
         self._spark = spark
         self._folder = folder
         self._k = k
+        self._snapshot = Snapshot(spark, f"{folder}/demand", {"curve": "minute int, trips bigint"})
 
     def model(self) -> PeriodModel:
         """The model after the last batch."""
@@ -71,7 +75,14 @@ class LivePeriods:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Learn from the feed's trips."""
-        return feed.start(demand_curves(feed.trips()), "complete", self._refit, self._folder)
+        return feed.start(self._refit, self._folder)
 
-    def _refit(self, curve: DataFrame, _batch_id: int) -> None:
-        write_model(self._spark, self.model_path, PeriodModel.fit(curve, least_cost, self._k))
+    def _refit(self, trips: DataFrame, batch_id: int) -> bool:
+        is_new = self._snapshot.notes().get("batches", 0) <= batch_id
+        if is_new:
+            counts = self._snapshot.read("curve").unionByName(demand_curves(trips))
+            curve = counts.groupBy("minute").agg(F.sum("trips").alias("trips"))
+            self._snapshot.replace({"curve": curve}, batches=batch_id + 1)
+        model = PeriodModel.fit(self._snapshot.read("curve"), least_cost, self._k)
+        write_model(self._spark, self.model_path, model)
+        return is_new

@@ -1,7 +1,6 @@
 """The weekday zone graphs and their ranks, kept current as trips arrive."""
 
 import time
-from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from zoneflow.operators.admission import Cadence
 from zoneflow.operators.pagerank import pagerank
 from zoneflow.operators.zones import graphs_of_routes, with_weekday
 from zoneflow.sources.snapshot import Snapshot
-from zoneflow.streaming.feed import Feed
+from zoneflow.streaming.feed import BatchWriter, Feed
 
 
 class LiveEdges:
@@ -31,27 +30,25 @@ class LiveEdges:
         """The number of batches counted in the edges."""
         return self._snapshot.notes().get("batches", 0)
 
-    def start(
-        self, feed: Feed, write_batch: Callable[[DataFrame, int], None] | None = None
-    ) -> StreamingQuery:
-        """Count the feed's trips, passing changed edges to :meth:`upsert` or to a wrapper of it."""
-        totals = (
-            with_weekday(feed.trips())
-            .selectExpr("weekday", "pulocationid AS src", "dolocationid AS dst", "pickup_datetime")
-            .groupBy("weekday", "src", "dst")
-            .agg(F.expr("count(*) AS weight"), F.expr("max(pickup_datetime) AS last_pickup"))
-        )
-        return feed.start(totals, "update", write_batch or self.upsert, self._folder)
+    def start(self, feed: Feed, write_batch: BatchWriter | None = None) -> StreamingQuery:
+        """Pass the feed's trips to :meth:`upsert`, or to a wrapper of it."""
+        return feed.start(write_batch or self.upsert, self._folder)
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Store new totals. Totals only grow, so the greater one wins and a replay is harmless."""
+    def upsert(self, trips: DataFrame, batch_id: int) -> bool:
+        """Add a batch to the totals. They are stored with its number, so a replay adds nothing."""
+        if batch_id < self.batches():
+            return False
+        routes = with_weekday(trips).selectExpr(
+            "weekday", "pulocationid", "dolocationid", "1L", "pickup_datetime"
+        )
         edges = (
             self.read()
-            .unionByName(changed)
+            .union(routes)
             .groupBy("weekday", "src", "dst")
-            .agg(F.expr("max(weight) AS weight"), F.expr("max(last_pickup) AS last_pickup"))
+            .agg(F.expr("sum(weight) AS weight"), F.expr("max(last_pickup) AS last_pickup"))
         )
         self._snapshot.replace({"edges": edges}, batches=batch_id + 1)
+        return True
 
 
 class LiveRanks:
@@ -87,11 +84,12 @@ class LiveRanks:
             query.stop()
         self._publish(if_behind_by=1)
 
-    def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def _write_batch(self, trips: DataFrame, batch_id: int) -> bool:
         with self._turn:
-            self._edges.upsert(changed, batch_id)
+            is_new = self._edges.upsert(trips, batch_id)
             self._last_batch_at = time.monotonic()
         self._publish(if_behind_by=self._cadence.batches)
+        return is_new
 
     def _publish(self, if_behind_by: int) -> None:
         with self._turn:
