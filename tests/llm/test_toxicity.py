@@ -54,7 +54,7 @@ def corpus(spark):
 
 def test_an_unseen_form_of_an_insult_is_caught_with_evidence(spark, corpus):
     docs, labels, filler = corpus
-    texts = [f"{filler} ZORBLING!", f"{filler} " * 10_000, *ODD_TEXTS]
+    texts = [f"{filler} ZORBLY!", f"{filler} " * 10_000, *ODD_TEXTS]
     model = fit_toxicity(docs, labels)
     toxic, *clean = model.with_scores(docs_frame(spark, texts)).orderBy("doc_id").collect()
     assert (toxic.predicted, toxic.terms) == (1, ["zorb-", "zorbl-"])
