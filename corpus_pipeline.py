@@ -17,6 +17,9 @@ from zoneflow.llm.tokenizer import load_model, with_token_ids
 from zoneflow.operators.joins import unused_name
 from zoneflow.workspace import Workspace
 
+# Repeats are cut from this length on, which a passage of more than fifty words of prose reaches.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier of the corpus rejects. Repeated rows go alike."""
@@ -34,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document of which that leaves only white space goes. So do all copies of a long repeated row.
     """
     before = unused_name("_bytes_before", docs)
-    cut = remove_repeats(docs.withColumn(before, F.octet_length("text")))
+    cut = remove_repeats(docs.withColumn(before, F.octet_length("text")), min_bytes=PASSAGE_BYTES)
     is_whole = F.col(before).eqNullSafe(F.octet_length("text"))
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
     kept = cut.where(is_whole | F.col("text").rlike(r"\S"))
