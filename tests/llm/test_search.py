@@ -59,6 +59,7 @@ def test_shards_and_blocks_give_the_result_of_one_search(spark):
     rng = np.random.default_rng(8)
     sound = {n: rng.normal(size=3).tolist() if n % 3 else [1.0, 1.0, -0.001] for n in range(200)}
     sound |= {-1: [0.0] * 3, 300: [1.0], 301: [2.0], 302: [], 303: [], 304: [1.0, 2.0]}
+    sound[305] = [1e12, -3.0, 0.5]
     unsound = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0.0, 0.0], [1e30] * 3]
     rows = [*sound.items(), (1, sound[1]), (None, sound[1]), *enumerate(unsound, start=400)]
     table = local_frame(spark, rows, "vec_id bigint, embedding array<double>")

@@ -20,10 +20,11 @@ NO_CHILD = -1
 # Bounds are loosened by this share of the vectors' lengths, far more than rounding can move them.
 _SLACK = 1e-6
 
-# Up to this squared length, inner products in floating point are exact.
-_EXACT_IN_FLOATS = 2**52
+# The fastest type in which inner products are exact, for squared lengths below each limit.
+_EXACT_TYPES = ((2.0**52, np.float64), (2.0**62, np.int64), (np.inf, object))
 
-_NO_SCORE = -np.iinfo(np.int64).max
+_HIGHEST_SCORE = np.iinfo(np.int64).max
+_NO_SCORE = -_HIGHEST_SCORE
 
 
 class Entries(NamedTuple):
@@ -72,7 +73,7 @@ def _nearest_router(points: np.ndarray, routers: np.ndarray) -> np.ndarray:
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return np.square(vectors, dtype=float).sum(axis=1)
 
 
 class _Visits(NamedTuple):
@@ -90,18 +91,19 @@ class _Visits(NamedTuple):
 class Search:
     """Best-first search of one tree for a block of queries. A query never finds its own id.
 
-    Every query has a queue of pages, ordered by their bounds. In each round it takes the head of
+    Every query has a queue of pages, ordered by their bounds. In each step it takes the head of
     its queue, and all visits to one page are served by one matrix product. The head doubles in
-    length from round to round, which keeps the rounds few when little can be ruled out.
+    length from step to step, which keeps the steps few when little can be ruled out.
     """
 
     def __init__(self, tree: Entries, query_ids: np.ndarray, queries: np.ndarray, k: int):
         longest, squares = _squared_lengths(tree.vector).max(), _squared_lengths(queries)
-        number_type = np.float64 if max(longest, squares.max()) < _EXACT_IN_FLOATS else np.int64
+        largest = max(longest, squares.max())
+        number_type = next(kind for limit, kind in _EXACT_TYPES if largest < limit)
         self._tree, self._query_ids = tree, query_ids
         self._page_starts = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
         self._vectors, self._queries = tree.vector.astype(number_type), queries.astype(number_type)
-        self._square_sums = squares.astype(float) + float(longest)
+        self._square_sums = squares + longest
         self._slack = _SLACK * np.sqrt(self._square_sums)
         self._reach = np.full(len(queries), np.inf)
         self._scores = np.full((len(queries), k), _NO_SCORE)
@@ -140,9 +142,10 @@ class Search:
         scores = self._queries[queries] @ self._vectors[entries].T
         self.distances_computed += scores.size
         if tree.child[entries[0]] == NO_CHILD:
-            self._offer(queries, tree.vec_id[entries], scores.astype(np.int64))
+            held = np.clip(scores, _NO_SCORE + 1, _HIGHEST_SCORE).astype(np.int64)
+            self._offer(queries, tree.vec_id[entries], held)
             return []
-        distances = self._distances(queries, scores)
+        distances = self._distances(queries, scores.astype(float))
         bounds = distances - tree.radius[entries]
         rows, columns = kept = np.nonzero(bounds <= self._reach[queries, None])
         return [_Visits(queries[rows], tree.child[entries[columns]], bounds[kept], distances[kept])]

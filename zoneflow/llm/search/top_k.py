@@ -38,14 +38,13 @@ def quantise(
 ) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are ``floor(scale * x)``.
 
-    Left out are rows without an id, vectors that are null or hold a null, NaN or infinity, and
-    those of length 2^31 or more after scaling, whose scores might not fit in 64 bits.
+    Left out are rows without an id, and vectors that are null or have a component that is null,
+    NaN, infinite or beyond 64 bits.
     """
     scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
-    # The sum is null or NaN for the vectors to leave out, and Spark puts NaN above all numbers.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return (
-        embeddings.where(squared_length < 2.0**62)
+        # Spark puts NaN above all numbers, and a null component makes the test null.
+        embeddings.where(F.forall(scaled, lambda x: F.abs(x) < 2.0**63))
         .select(
             F.col(id_column).cast("long").alias("vec_id"),
             F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
@@ -90,7 +89,8 @@ def top_k(
 
     ``queries`` is like the indexed table, and repeats count once here too. A query's candidates are
     all indexed vectors with as many components and another id. It gets all of them if they are
-    fewer than ``k``. Ranks start at 1, and ties go to the smaller id.
+    fewer than ``k``. Ranks start at 1, and ties go to the smaller id. A score beyond 64 bits
+    counts as the end of that range.
     """
     if k < 1:
         raise ValueError("k must be positive")
