@@ -23,7 +23,7 @@ from zoneflow.jobs.landing import check_staging_folder
 from zoneflow.jobs.loader import Loader, load_raw_folder, load_report
 from zoneflow.schema import CLEANED_SCHEMA
 from zoneflow.scratch import local_frame
-from zoneflow.sources import footers
+from zoneflow.session import sibling_session
 from zoneflow.sources.ledger import Ledger, PathList
 from zoneflow.sources.storage import Storage
 from zoneflow.sources.trip_table import TripTable
@@ -186,10 +186,11 @@ def test_no_sound_file_is_lost_and_an_unsound_one_costs_only_itself(new_loader,
     ]
 
 
-def test_footers_that_tasks_cannot_reach_are_read_through_hadoop(new_loader, raw, monkeypatch):
-    monkeypatch.setattr(footers, "quote", lambda path, safe: "unknown://")
-    expected = deliver_drifting_files(raw)
-    loader = new_loader()
+def test_a_file_system_that_only_hadoop_can_open_is_loaded_alike(spark, tmp_path):
+    expected = deliver_drifting_files(tmp_path / "raw")
+    mounted = sibling_session(spark, {"fs.viewfs.mounttable.depot.link./in": tmp_path.as_uri()})
+    folders = (f"viewfs://depot/in/{name}" for name in ("raw", "table", "ledger"))
+    loader = Loader.for_folders(mounted, *folders)
     loader.load()
     assert statuses(loader.ledger) == expected
 

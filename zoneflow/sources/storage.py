@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import cache
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -206,7 +207,7 @@ class Storage:
         listed = iterators.toList(iterators.getIterator(statuses))
 
         def each(getter: str) -> list[str]:
-            call = self._java("commons.collections4.TransformerUtils").invokerTransformer(getter)
+            call = _status_getter(self._gateway, getter)
             values = self._java("commons.collections4.CollectionUtils").collect(listed, call)
             return self._java("hadoop.util.StringUtils").join("\0", values).split("\0")
 
@@ -228,3 +229,14 @@ class Storage:
         if name not in self._classes:
             self._classes[name] = getattr(self._gateway.jvm, f"org.apache.{name}")
         return self._classes[name]
+
+
+@cache
+def _status_getter(gateway: Any, name: str) -> Any:
+    """A getter of Hadoop's ``FileStatus`` as a function object that the JVM can map over a list."""
+    invoke, load = gateway.jvm.java.lang.invoke, gateway.jvm.java.lang.Class.forName
+    method = load("org.apache.hadoop.fs.FileStatus").getMethod(name, None)
+    return invoke.MethodHandleProxies.asInterfaceInstance(
+        load("org.apache.commons.collections4.Transformer"),
+        invoke.MethodHandles.publicLookup().unreflect(method),
+    )
