@@ -19,7 +19,10 @@ PAGE_ENTRIES = 128
 
 # About how many components a shard and a block of queries hold. This bounds a task's memory.
 SHARD_COMPONENTS = 1 << 20
-BLOCK_COMPONENTS = 1 << 17
+BLOCK_COMPONENTS = 1 << 22
+
+# Blocks are large so that a tree is shipped seldom. So many of their queries are searched together.
+_QUERIES_AT_ONCE = 2048
 
 # A short vector costs as much bookkeeping as one with this many components.
 _LEAST_COMPONENTS = 64
@@ -99,8 +102,10 @@ def top_k(
         dimensions, entries = key[0].as_py(), entries.sort_by("page")
         columns = (entries[name].to_numpy() for name in Entries._fields[:-1])
         tree = Entries(*columns, _matrix(entries, dimensions))
-        found = Search(tree, *_distinct_vectors(block, dimensions), k).run()
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+        ids, vectors = _distinct_vectors(block, dimensions)
+        parts = np.array_split(np.arange(len(ids)), len(ids) // _QUERIES_AT_ONCE + 1)
+        found = (Search(tree, ids[part], vectors[part], k).run() for part in parts)
+        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
     blocked, _ = _deal_out(queries, "block", block_components)
     blocks = Lookup.materialised(blocked.select("dimensions", "block").distinct())
