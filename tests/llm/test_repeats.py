@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, docs_frame, random_words, rows_frame
 from zoneflow.llm.arrays import bytes_of
-from zoneflow.llm.repeats import remove_repeats, with_repeats_cut
+from zoneflow.llm.repeats import removal, remove_repeats, with_repeats_cut
 from zoneflow.llm.repeats.sorting import multikey_quicksort
 from zoneflow.llm.repeats.suffixes import find_anchors
 
@@ -64,7 +64,9 @@ def test_chance_repeats_are_found_across_many_buckets(spark, window, alphabet):
     assert found == list(cut_by_counting(texts, window))
 
 
-def test_a_common_passage_and_repeats_at_the_limit(spark):
+@pytest.mark.parametrize("most_tasks", [100, 2], ids=["a task for each bucket", "buckets in turn"])
+def test_a_common_passage_and_repeats_at_the_limit(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr(removal, "_MOST_TASKS", most_tasks)
     rng = random.Random(9)
 
     def own(chars):
@@ -76,7 +78,7 @@ def test_a_common_passage_and_repeats_at_the_limit(spark):
     texts[3], texts[140] = f"1{lead}{line}1", f"2{lead}{line}2"
     short, twice = own(399), own(450)
     texts += [f"3{short}3", f"4{short}4", f"{twice}5{twice}", "x" * 400, "y" * 401, "ab" * 5000]
-    found = cut(spark, texts, bucket_bytes=100_000)
+    found = cut(spark, texts, bucket_bytes=1000 * most_tasks)
     assert found == list(cut_by_counting(texts, 400))
     assert found[3] == ([(1, 401)], b"11")
 

@@ -43,8 +43,24 @@ def suffixes_of_texts(
         yield from _distinct_suffixes(batch, data, anchors, -offsets[:-1])
 
 
-def sort_bucket(
-    batches: Iterator[pa.RecordBatch], window: int, core: int, next_core: int
+def sort_range(
+    batches: Iterator[pa.RecordBatch], window: int, core: int, next_core: int, bucket_bytes: float
+) -> Iterator[pa.RecordBatch]:
+    """Sort a task's suffixes as buckets. To make more than one, they must come in order of core."""
+    held, held_bytes = [], 0
+    for batch in batches_in_slices(batches, "content", min(bucket_bytes, SLICE_BYTES)):
+        if held_bytes >= bucket_bytes:
+            yield from _sort_bucket(pa.concat_batches(held), window, core, next_core)
+            # No pass follows the last one, so there a bucket's last window opens the next as well.
+            held, held_bytes = [held[-1][-1:]] if core == window else [], 0
+        held.append(batch)
+        held_bytes += batch.nbytes
+    if held:
+        yield from _sort_bucket(pa.concat_batches(held), window, core, next_core)
+
+
+def _sort_bucket(
+    bucket: pa.RecordBatch, window: int, core: int, next_core: int
 ) -> Iterator[pa.RecordBatch]:
     """The findings among a range of suffixes, and what has to be compared across its boundaries.
 
@@ -52,11 +68,6 @@ def sort_bucket(
     Their windows are anchored anew with a longer core, which spreads even a very common core over
     the buckets of the next pass. Once the core is the whole window, nothing is left over.
     """
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    bucket = pa.concat_batches(batches)
-    del batches
     firsts, is_copy = _copies(bucket["content"])
     copies = np.flatnonzero(is_copy)
     yield _findings(bucket, copies, *(bucket[name].to_numpy()[copies] for name in ("start", "end")))

@@ -26,6 +26,9 @@ MIN_BYTES = 400
 # About how many bytes of suffixes one task sorts. It needs some eight times as much memory.
 BUCKET_BYTES = 16 << 20
 
+# Where there are more buckets than this, each task takes several adjoining ones in turn.
+_MOST_TASKS = 100_000
+
 _LONGEST_MIN_BYTES = 1 << 16
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
@@ -50,7 +53,6 @@ def repeated_spans(
     texts = keyed_texts(docs, id_column, text_column).withColumn("text", text_bytes("text"))
     texts = texts.where(F.length("text") >= min_bytes)
     key_fields = texts.select(*ROW_KEY).schema.toDDL()
-    stretch_schema = f"{key_fields}, {buckets.STRETCH_FIELDS}"
     cores = _core_lengths(min_bytes)
 
     unique = _unique_anchors(
@@ -60,21 +62,17 @@ def repeated_spans(
         )
     )
     stretches = with_findings(texts, unique, "doc_id", "text").mapInArrow(
-        partial(buckets.suffixes_of_texts, window=min_bytes, core=cores[0]), stretch_schema
+        partial(buckets.suffixes_of_texts, window=min_bytes, core=cores[0]),
+        f"{key_fields}, {buckets.STRETCH_FIELDS}",
     )
     with Workspace(docs.sparkSession, "repeats") as work:
         findings = []
         for core, next_core in zip(cores, [*cores[1:], min_bytes]):
             stretches, (size_bytes,) = work.store_and_measure(stretches, "sum(length(content))")
             findings.append(stretches.where("content IS NULL"))
-            ranged = stretches.where("content IS NOT NULL").repartitionByRange(
-                (size_bytes or 0) // bucket_bytes + 1,
-                F.substring("content", F.col("anchor") + 1, core),
-                # The last pass needs equal windows together. Each bucket has sent only one of them.
-                *((*ROW_KEY, "start") if core < min_bytes else ()),
-            )
-            sort = partial(buckets.sort_bucket, window=min_bytes, core=core, next_core=next_core)
-            stretches = ranged.mapInArrow(sort, stretch_schema)
+            suffixes = stretches.where("content IS NOT NULL")
+            bucket_count = (size_bytes or 0) // bucket_bytes + 1
+            stretches = _sort(suffixes, bucket_count, bucket_bytes, min_bytes, core, next_core)
         return work.keep(_merge(reduce(DataFrame.union, findings, stretches)))
 
 
@@ -131,6 +129,27 @@ def _unique_anchors(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _sort(
+    suffixes: DataFrame,
+    bucket_count: int,
+    bucket_bytes: int,
+    window: int,
+    core: int,
+    next_core: int,
+) -> DataFrame:
+    """One pass. Spark's range partitioner draws the splitters from a sample of the suffixes."""
+    order = [F.substring("content", F.col("anchor") + 1, core)]
+    # The last pass needs equal windows together. Each bucket has sent it only one of them.
+    if core < window:
+        order += [*ROW_KEY, "start"]
+    ranged = suffixes.repartitionByRange(min(bucket_count, _MOST_TASKS), *order)
+    sort = partial(buckets.sort_range, window=window, core=core, next_core=next_core)
+    if bucket_count <= _MOST_TASKS:
+        return ranged.mapInArrow(partial(sort, bucket_bytes=math.inf), suffixes.schema)
+    in_turn = partial(sort, bucket_bytes=bucket_bytes)
+    return ranged.sortWithinPartitions(*order).mapInArrow(in_turn, suffixes.schema)
+
+
 def _merge(findings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
