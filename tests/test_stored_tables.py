@@ -86,8 +86,12 @@ def test_only_sound_downloads_are_passed_on(spark, tmp_path, caplog):
     assert "34 expected files are missing" in caplog.text
 
 
-def test_refused_profiles_are_reported_with_the_zones_they_lack(spark, awkward_dir, caplog):
+def test_refused_profiles_are_reported_with_the_zones_they_lack(
+    spark, awkward_dir, tmp_path, caplog
+):
+    report = f"{tmp_path}/refusals"
     with caplog.at_level(logging.WARNING):
-        zone_rank_personalized(spark, awkward_dir)
-    assert "profile 3 refused as zero_sum" in caplog.text
-    assert "profile 4 refused as incomplete; zones it lacks: [1, 2, 3, 264]" in caplog.text
+        zone_rank_personalized(spark, awkward_dir, report)
+    refusals = rows_of(spark.read.parquet(report), "profile_id", "status", "missing_zones")
+    assert refusals[:2] == [(3, "zero_sum", []), (4, "incomplete", [1, 2, 3, 264])]
+    assert f"3 rankings lack usable vectors; see {report}" in caplog.text
