@@ -16,8 +16,8 @@ from zoneflow.llm.jaccard import (
     similarity_links,
 )
 from zoneflow.llm.jaccard.components import connected_components
+from zoneflow.llm.workspace import Workspace
 from zoneflow.scratch import local_frame
-from zoneflow.workspace import Workspace
 
 
 def shingles(text, width):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.jaccard.shingles import HASH_BITS
-from zoneflow.workspace import Workspace
+from zoneflow.llm.workspace import Workspace
 
 # A long list is dealt over lanes of about this many items, which are paired in different tasks.
 _LANE_ITEMS = 128

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.workspace import Workspace
+from zoneflow.llm.workspace import Workspace
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:

@@ -14,8 +14,8 @@ from zoneflow.llm.jaccard.candidates import Candidates, shared_postings
 from zoneflow.llm.jaccard.components import connected_components
 from zoneflow.llm.jaccard.shingles import ShingleOrder, Similarity
 from zoneflow.llm.kernels import ROW_KEY, keyed_texts, row_key, with_fields, with_findings
+from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
-from zoneflow.workspace import Workspace
 
 # Up to this many comparisons for each listed item, all remaining pairs are simply verified.
 _CHEAP_EFFORT = 16

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from zoneflow.llm.kernels import ROW_KEY, row_key, text_of, with_fields, with_findings
 from zoneflow.llm.leaks import seeds
 from zoneflow.llm.leaks.tiling import Tile, greedy_tiles
+from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
-from zoneflow.workspace import Workspace
 
 _TILES = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
 _TILES_TYPE = "array<struct<item_start: int, text_start: int, length: int>>"

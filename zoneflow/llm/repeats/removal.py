@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.kernels import ROW_KEY, keyed_texts, text_bytes, with_findings
 from zoneflow.llm.repeats import buckets
+from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
-from zoneflow.workspace import Workspace
 
 MIN_BYTES = 400
 

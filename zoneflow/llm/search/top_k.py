@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.arrays import list_array
 from zoneflow.llm.search.mtree import Entries, Search, bulk_load
+from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import Lookup
-from zoneflow.workspace import Workspace
 
 PAGE_ENTRIES = 128
 

@@ -12,7 +12,7 @@ from zoneflow.llm.kernels import apply_kernel, text_of, with_fields
 from zoneflow.llm.sampling import bounded_sample
 from zoneflow.llm.toxicity.blockmax import NO_EXAMPLE, BlockMaxIndex, Sparse
 from zoneflow.llm.toxicity.terms import ANY_WORD, Vocabulary
-from zoneflow.workspace import Workspace
+from zoneflow.llm.workspace import Workspace
 
 THRESHOLD = 0.3
 NEIGHBOURS = 9

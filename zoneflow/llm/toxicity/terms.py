@@ -20,7 +20,7 @@ from zoneflow.llm.arrays import opens_run, owners_of
 from zoneflow.llm.kernels import batches_in_slices, in_slices
 from zoneflow.llm.toxicity.blockmax import Sparse
 from zoneflow.llm.words import Words, plain_words
-from zoneflow.workspace import Workspace
+from zoneflow.llm.workspace import Workspace
 
 STEM_CHARS = (4, 5, 6)
 STEM_MARK = "-"

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.arrays import lengths_of, list_array, owners_of, ranges, struct_array
 from zoneflow.llm.kernels import apply_kernel, text_of
+from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import join_salting_hot_keys, unused_name
 from zoneflow.scratch import work_folder
 from zoneflow.sources.storage import Storage, encoded_path
-from zoneflow.workspace import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 
