@@ -20,7 +20,7 @@ from zoneflow.operators.periods import (
 from zoneflow.scratch import materialise, work_folder
 from zoneflow.sources.dataset import Dataset
 from zoneflow.sources.model_file import read_model, write_model
-from zoneflow.sources.result_files import ResultFiles
+from zoneflow.sources.result_files import write_spans
 
 PERIOD_COUNTS_TO_TRY = range(2, 12 + 1)
 
@@ -42,9 +42,9 @@ def week_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven periods that fit the pickups best. Their spans are published as a CSV file."""
-    periods = best_periods(Dataset(spark, data_dir).trips()).to_frame(spark)
-    ResultFiles(spark, work_folder(spark, "results")).write_spans(periods)
-    return periods.select(*_SPAN_REPORT)
+    model = best_periods(Dataset(spark, data_dir).trips())
+    write_spans(spark, work_folder(spark, "results"), model)
+    return model.to_frame(spark).select(*_SPAN_REPORT)
 
 
 def seeded_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ class ResultFilesError(ValueError):
     """The published files are not what a consumer expects."""
 
 
+def write_spans(spark: SparkSession, folder: str, model: PeriodModel) -> None:
+    """Write the span file of a model into a folder, with a line for each period that has trips."""
+    used = (period for period in model.periods if period.trips)
+    rows = ([getattr(period, name) for name, _, _ in _SPAN_COLUMNS] for period in used)
+    lines = [_header(_SPAN_COLUMNS), *(",".join(map(str, row)) for row in rows)]
+    Storage(spark).write_text(f"{folder}/{SPAN_FILE}", "\n".join(lines) + "\n")
+
+
 class ResultFiles:
     """The sets of results in a folder. Consumers open the files in its subfolder ``current``.
 
@@ -53,7 +61,7 @@ class ResultFiles:
     ) -> None:
         """Publish a model, and ``ranks`` by ``cluster``, ``zone_id`` and any ``profile_id``."""
         with self._storage.new_folder(self._current) as draft:
-            self._write_spans(model, draft)
+            write_spans(self._spark, draft, model)
             self._write_ranks(ranks, draft)
             write_model(self._spark, f"{draft}/{MODEL_FILE}", model)
             if refusals is not None:
@@ -123,12 +131,6 @@ class ResultFiles:
             raise ResultFilesError("; ".join(f"cluster {row[0]} {row[1]}" for row in faults))
         return clusters.drop("spans", "distinct_zones", "whole_rows")
 
-    def _write_spans(self, model: PeriodModel, folder: str) -> None:
-        used = (period for period in model.periods if period.trips)
-        rows = ([getattr(period, name) for name, _, _ in _SPAN_COLUMNS] for period in used)
-        lines = [_header(_SPAN_COLUMNS), *(",".join(map(str, row)) for row in rows)]
-        self._storage.write_text(f"{folder}/{SPAN_FILE}", "\n".join(lines) + "\n")
-
     def _write_ranks(self, ranks: DataFrame, folder: str) -> None:
         """Tasks write one part for each ranking, which is then given its name."""
         keys = [name for name in ("profile_id", "cluster") if name in ranks.columns]
