@@ -5,6 +5,7 @@ import os
 from unittest.mock import Mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
@@ -205,6 +206,22 @@ def test_a_file_repaired_at_the_same_length_is_loaded_once(new_loader, raw):
     assert loaded_zones(new_loader()) == [("a.parquet", 1)] * 40
 
 
+def test_damage_that_no_error_names_is_tracked_down(new_loader, raw):
+    for zone in range(3):
+        deliver(raw, f"{zone}.parquet", [ride(zone)])
+    path = deliver(raw, "1 damaged.parquet", [ride(zone % 5) for zone in range(400)])
+    pq.write_table(pq.read_table(path), path, compression="none")
+    column, content = pq.read_metadata(path).row_group(0).column(0), bytearray(path.read_bytes())
+    # The last zones get codes that their dictionary does not have.
+    end = column.dictionary_page_offset + column.total_compressed_size
+    content[end - 3 : end] = b"\xff" * 3
+    path.write_bytes(content)
+    loader = new_loader()
+    loader.load()
+    assert loaded_zones(loader) == [(f"{zone}.parquet", zone) for zone in range(3)]
+    assert statuses(loader.ledger)[path.name] == "unreadable"
+
+
 def test_a_file_that_cannot_be_fetched_fails_the_job_and_is_not_written_off(
     new_loader, raw, monkeypatch
 ):

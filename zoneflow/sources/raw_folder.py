@@ -25,6 +25,8 @@ from zoneflow.sources.storage import Entry, Storage, encoded_path, literal_path
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_millis bigint, location string"
 
+_PATHS_PER_TASK = 100
+_SPARK_ERRORS = (Py4JJavaError, PySparkException)
 _ENTERED = ("file_path", "size_bytes", "modified_millis", "status", "missing_column", "raw_rows")
 
 # What Spark and the Parquet library say of pages that were fetched but cannot be decoded.
@@ -34,6 +36,7 @@ _DECODING_ERRORS = (
     "PARQUET_TYPE_ILLEGAL",
     "can not read class",
     "values in column chunk",
+    "could not decode the dictionary",
     "could not decompress",
     "could not read page",
     "IllegalArgumentException",
@@ -126,11 +129,11 @@ class RawReader:
                 try:
                     write(clean(self._scan(files, paths)), files)
                     break
-                except (Py4JJavaError, PySparkException) as error:
-                    damaged = _damaged_file(str(error), files, paths)
-                    if damaged is None:
+                except _SPARK_ERRORS as error:
+                    damaged = _is_decoding_error(error) and self._culprit(error, files, paths)
+                    if not damaged:
                         raise
-                    files[damaged] = replace(files[damaged], status="unreadable", parts=())
+                    files[files.index(damaged)] = replace(damaged, status="unreadable", parts=())
         for file in files:
             if file.status == "refused":
                 log.warning("%s is refused: it has no %s", file.file_path, file.missing_column)
@@ -138,6 +141,30 @@ class RawReader:
                 log.warning("%s cannot be read as Parquet", file.file_path)
         return files
 
+    def _culprit(
+        self, error: Exception, files: Sequence[RawFile], paths: dict[str, str]
+    ) -> RawFile | None:
+        """The file behind a decoding error; None if each of them decodes by itself."""
+        message = str(error).replace(":///", ":/")
+        suspects = [file for file in files if file.parts]
+        for file in suspects:
+            if any(f"file {encoded_path(paths[path])}. " in message for path, _ in file.parts):
+                return file
+        # Spark looks dictionary codes up only after it has left the file, so that error names none.
+        while len(suspects) > 1:
+            half = suspects[: len(suspects) // 2]
+            suspects = suspects[len(half) :] if self._decodes(half, paths) else half
+        return None if self._decodes(suspects, paths) else suspects[0]
+
+    def _decodes(self, files: Sequence[RawFile], paths: dict[str, str]) -> bool:
+        try:
+            self._scan(files, paths).write.save(format="noop", mode="overwrite")
+        except _SPARK_ERRORS as error:
+            if _is_decoding_error(error):
+                return False
+            raise
+        return True
+
     def _visible(self, path: str, copies: ExitStack) -> str:
         """Spark reads no file whose name starts with an underscore, so that is read from a copy."""
         if not path.rpartition("/")[2].startswith("_"):
@@ -163,12 +190,18 @@ class RawReader:
 
     def _scan_layout(self, names: tuple, types: tuple, paths: list[str]) -> DataFrame:
         carry = [f"'{_service_of(names)}' AS service", "_metadata.file_path AS uri"]
-        schema = ", ".join(map(" ".join, zip(names, types)))
-        if NANOSECONDS not in types:
-            return harmonise(self._spark.read.schema(schema).parquet(*paths), carry)
-        session = sibling_session(self._spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"})
-        raw = session.read.schema(schema.replace(NANOSECONDS, "bigint")).parquet(*paths)
+        schema = ", ".join(map(" ".join, zip(names, types))).replace(NANOSECONDS, "bigint")
         times = {n: _time_of_nanos(n) for n, kind in zip(names, types) if kind == NANOSECONDS}
+        if not times and len(paths) <= _PATHS_PER_TASK:
+            return harmonise(self._spark.read.schema(schema).parquet(*paths), carry)
+        settings = {
+            "spark.sql.legacy.parquet.nanosAsLong": "true",
+            # By default Spark would start a task for every path, only to look up its size.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                len(paths) // _PATHS_PER_TASK + 1
+            ),
+        }
+        raw = sibling_session(self._spark, settings).read.schema(schema).parquet(*paths)
         return in_session(harmonise(raw.withColumns(times), carry), self._spark)
 
 
@@ -185,17 +218,8 @@ def _judge(file: RawFile, parts: list[tuple[str, Footer]]) -> RawFile:
     return replace(file, status="loaded", parts=tuple(parts))
 
 
-def _damaged_file(message: str, files: Sequence[RawFile], paths: dict[str, str]) -> int | None:
-    """The position of the file whose content a failed scan could not decode, if that is why."""
-    if not any(sign in message for sign in _DECODING_ERRORS):
-        return None
-    named = (
-        position
-        for position, file in enumerate(files)
-        for path, _ in file.parts
-        if f"reading file {encoded_path(paths[path])}. " in message.replace(":///", ":/")
-    )
-    return next(named, None)
+def _is_decoding_error(error: Exception) -> bool:
+    return any(map(str(error).__contains__, _DECODING_ERRORS))
 
 
 def _service_of(source_names: Sequence[str]) -> str:
