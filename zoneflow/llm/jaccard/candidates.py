@@ -5,6 +5,7 @@ and position filters see only those two, so they are applied to groups, and the
 groups are expanded to their members afterwards.
 
 Candidates meet in *lists*: the groups that have a token in their prefix, or the members of a group.
+A group goes by the number of its first node.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,116 +17,120 @@ from zoneflow.llm.workspace import Workspace
 # A long list is dealt over lanes of about this many items, which are paired in different tasks.
 _LANE_ITEMS = 128
 
-_LIST = ("of_groups", "list")
-_ITEM = ("item", "component", "size", "reach")
+_LIST = ["of_groups", "list"]
+_ITEM = "struct(reach / size AS promise, item, component, size, reach)"
 
 
 def shared_postings(signatures: DataFrame, percent: int, hot: int) -> DataFrame:
-    """``token``, ``group``, ``size`` and ``reach`` for the prefix tokens that groups may share.
+    """The ``list``, ``item``, ``size`` and ``reach`` of the groups that may share a prefix token.
 
     ``reach`` is the size of the largest set that can be similar if this is the first token shared.
-    Tokens of commonness ``hot`` or more pass without being counted, so no task gets a long list.
+    Near copies share many tokens, so tokens of the very same groups make one list. Tokens of
+    commonness ``hot`` or more pass without a look at their groups, so no task gets a long list.
     """
-    at_most_shared = "CAST(size - position AS long)"
-    reach = f"({at_most_shared} * {100 + percent}) DIV {percent} - size"
+    reach = f"(CAST(size - position AS long) * {100 + percent}) DIV {percent} - size"
+    is_hot = F.shiftrightunsigned("token", HASH_BITS) >= hot
+    holders = Window.partitionBy("token", F.when(is_hot, F.col("item")))
+    membership = F.when(F.count("*").over(holders) > 1, F.bit_xor(F.xxhash64("item")).over(holders))
     return (
-        signatures.select("group", "size", "prefix")
-        .distinct()
-        .select("group", "size", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("lane", F.when(F.shiftrightunsigned("token", HASH_BITS) >= hot, F.col("group")))
-        .withColumn("groups", F.count("*").over(Window.partitionBy("token", "lane")))
-        .where("groups > 1 OR lane IS NOT NULL")
-        .selectExpr("token", "group", "size", f"{reach} AS reach")
+        signatures.groupBy("size", "prefix")
+        .agg(F.min("row").alias("item"))
+        .select("item", "size", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("list", F.when(is_hot, F.col("token")).otherwise(membership))
+        .where("list IS NOT NULL")
+        .groupBy("list", "item", "size")
+        .agg(F.expr(f"max({reach}) AS reach"))
     )
 
 
 class Candidates:
     """The pairs of nodes that pass the filters and are not yet known to be in one component.
 
-    ``members`` has each ``node`` with its ``group``, ``size`` and present ``component``. In every
-    list, each such pair has an end outside the list's largest component, so only those *outsiders*
-    look for partners. ``effort`` counts the comparisons that they would make.
+    ``members`` has each ``node`` with its ``group``, ``size`` and present ``component``, which is
+    its own number until some are ``joined``. In every list, each such pair has an end outside the
+    list's largest component, so only those *outsiders* look for partners. ``effort`` counts the
+    comparisons that they would make.
     """
 
-    def __init__(self, postings: DataFrame, members: DataFrame, work: Workspace):
+    def __init__(self, postings: DataFrame, members: DataFrame, work: Workspace, joined: bool):
         self._members, self._work = members, work
         # A group whose members lie in several components gets a negative one of its own.
-        mixed = "shiftleft(1L, 63) | group"
-        self._groups = work.store(
-            members.groupBy("group").agg(
-                F.expr(f"IF(min(component) = max(component), min(component), {mixed}) component"),
-                F.min("node").alias("node"),
-            )
-        )
-        items = (
-            postings.join(self._groups, "group")
-            .selectExpr("true AS of_groups", "token AS list", "group AS item", *_ITEM[1:])
-            .union(members.selectExpr("false", "group", "node", "component", "size", "size"))
+        component = "IF(min(component) = max(component), min(component), ~min(node)) AS component"
+        if joined:
+            groups = members.groupBy("group").agg(F.min("node").alias("item"), F.expr(component))
+            postings = postings.join(groups, "item")
+        else:
+            postings = postings.withColumn("component", F.col("item"))
+        of_nodes = members.selectExpr("*", "node AS item", "bigint(size) AS reach")
+        items = postings.selectExpr("true AS of_groups", "list", f"{_ITEM} AS other").union(
+            of_nodes.selectExpr("false", "xxhash64(group)", _ITEM)
         )
         lists, (self.items, self.effort) = work.store_and_measure(
             _open_lists(items), "nvl(sum(items), 0)", "nvl(sum(double(items) * outsiders), 0)"
         )
-        self._open = work.store(
-            items.join(lists, list(_LIST)).selectExpr(
-                *_LIST,
-                *_ITEM,
-                "component != largest AS is_outsider",
-                f"items DIV {_LANE_ITEMS} + 1 AS lanes",
-            )
-        )
+        self._open = items.join(lists, _LIST)
 
     def around_pivots(self) -> DataFrame:
-        """Each list's most promising outsider against the rest. One node stands for a group."""
-        best = F.max(F.struct(F.expr("reach / size"), *_ITEM, "lanes")).alias("pivot")
-        pivots = self._open.where("is_outsider").groupBy(*_LIST).agg(best).select(*_LIST, "pivot.*")
-        of_groups, of_nodes = self._pair(pivots)
-        first_nodes = self._groups.select("group", "node")
-        return of_nodes.union(_at_both_ends(of_groups, first_nodes))
+        """A promising outsider of each list against the rest. Its first node stands for a group."""
+        pairs = _filtered(self._open.withColumnRenamed("pivot", "one"))
+        return pairs.select("one", "other").distinct()
 
     def all_pairs(self) -> DataFrame:
         """Every candidate pair, once."""
-        of_groups, of_nodes = self._pair(self._open.where("is_outsider"))
-        # Groups are expanded by component first, so members that are joined already never pair.
-        part = F.struct("group", "component").alias("part")
-        parts = self._work.store(self._members.select("group", part).distinct())
-        apart = _at_both_ends(of_groups, parts).where("one.component != other.component")
-        return of_nodes.union(_at_both_ends(apart, self._members.select(part, "node")))
-
-    def _pair(self, seekers: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct pairs of groups, and of nodes, that some items form in their lists."""
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        own_lane = F.pmod(F.xxhash64("item"), F.col("lanes")).alias("lane")
-        one = seekers.select(*_LIST, every_lane, F.struct(*_ITEM).alias("one"))
-        other = self._open.select(*_LIST, own_lane, F.struct(*_ITEM).alias("other"))
-        pairs = self._work.store(
-            one.join(other, [*_LIST, "lane"])
-            .where("one.component != other.component")
-            .where("one.size <= other.reach AND other.size <= one.reach")
-            .selectExpr(
-                "of_groups",
-                "least(one.item, other.item) AS one",
-                "greatest(one.item, other.item) AS other",
-            )
-            .distinct()
+        lanes = F.expr(f"items DIV {_LANE_ITEMS} + 1")
+        items = self._work.store(self._open.drop("pivot"))
+        seekers = items.where("other.component != largest").select(
+            *_LIST, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), F.expr("other AS one")
         )
-        of_groups, of_nodes = pairs.where("of_groups"), pairs.where("NOT of_groups")
-        return of_groups.drop("of_groups"), of_nodes.drop("of_groups")
+        sought = items.withColumn("lane", F.pmod(F.xxhash64("other.item"), lanes))
+        pairs = self._work.store(_filtered(seekers.join(sought, [*_LIST, "lane"])).distinct())
+        of_nodes = pairs.where("NOT of_groups").select("one", "other")
+        return of_nodes.union(self._expand(pairs.where("of_groups")))
+
+    def _expand(self, group_pairs: DataFrame) -> DataFrame:
+        """Groups are split by component first, so members that are joined already never pair."""
+        paired = group_pairs.select(F.explode(F.array("one", "other")).alias("item"))
+        firsts = self._members.selectExpr("node AS item", "group").join(paired, "item", "left_semi")
+        part = F.struct("item", "component").alias("part")
+        members = self._work.store(self._members.join(firsts, "group").select(part, "node"))
+        parts = self._work.store(members.select("part.item", "part").distinct())
+        apart = _at_both_ends(group_pairs, parts).where("one.component != other.component")
+        return _at_both_ends(apart, members)
 
 
 def _open_lists(items: DataFrame) -> DataFrame:
-    """The lists with several components: their ``items``, ``outsiders`` and ``largest`` one."""
-    # Of equally large components the least promising counts as largest, so the best can be a pivot.
-    largest = F.max(F.struct("items", -F.col("promise"), "component"))
+    """The lists with several components: ``items``, ``outsiders``, ``largest`` and ``pivot``.
+
+    The pivot is the item with the widest reach for its size, among the smallest components.
+    """
+    by_size = F.struct("items", -F.col("best.promise"), "best")
     return (
-        items.groupBy(*_LIST, "component")
-        .agg(F.count("*").alias("items"), F.expr("max(reach / size) AS promise"))
+        items.groupBy(*_LIST, "other.component")
+        .agg(F.count("*").alias("items"), F.max("other").alias("best"))
         .groupBy(*_LIST)
         .agg(
             F.sum("items").alias("items"),
-            (F.sum("items") - largest["items"]).alias("outsiders"),
-            largest["component"].alias("largest"),
+            (F.sum("items") - F.max("items")).alias("outsiders"),
+            F.max(by_size)["best"]["component"].alias("largest"),
+            F.min(by_size)["best"].alias("pivot"),
+            F.max("best.promise").alias("promise"),
+        )
+        # The smaller set of a pair reaches at least its own size.
+        .where("outsiders > 0 AND promise >= 1")
+        .drop("promise")
+    )
+
+
+def _filtered(meetings: DataFrame) -> DataFrame:
+    """The items of those meetings of ``one`` and ``other`` that pass length and position filter."""
+    return (
+        meetings.where("one.component != other.component")
+        .where("one.size <= other.reach AND other.size <= one.reach")
+        .selectExpr(
+            "of_groups",
+            "least(one.item, other.item) AS one",
+            "greatest(one.item, other.item) AS other",
         )
-        .where("outsiders > 0")
     )
 
 

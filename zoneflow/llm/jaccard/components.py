@@ -1,4 +1,4 @@
-"""Connected components by rounds of joins. No node's neighbours are ever gathered in one row."""
+"""Connected components by repeated joins. No node's neighbours are ever gathered in one row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from zoneflow.llm.workspace import Workspace
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, from a table of two node columns.
 
-    A component's smallest node has no row. In each round every node hands its smaller neighbours
+    A component's smallest node has no row. In each step every node hands its smaller neighbours
     over to the smallest of them, and itself moves on to where that one points. Both keep the graph
-    connected, and paths halve, so the rounds grow with the logarithm of a component's size.
+    connected, and paths halve, so the steps grow with the logarithm of a component's size.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zoneflow.llm.jaccard.candidates import Candidates, shared_postings
 from zoneflow.llm.jaccard.components import connected_components
 from zoneflow.llm.jaccard.shingles import ShingleOrder, Similarity
-from zoneflow.llm.kernels import ROW_KEY, keyed_texts, row_key, with_fields, with_findings
+from zoneflow.llm.kernels import ROW_KEY, keyed_texts, row_key, with_fields
 from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
 
@@ -129,30 +129,31 @@ class _Join:
     def __init__(self, texts: DataFrame, similarity: Similarity, work: Workspace):
         self._texts, self._similarity, self._work = texts, similarity, work
         order = ShingleOrder(texts, similarity)
-        # Two groups that share this hash act as one, which only adds candidates.
-        group = F.xxhash64("size", "prefix")
-        signed = with_fields(texts, order.signature("text")).withColumn("group", group)
-        self.signatures = work.store(signed.drop("text"))
+        signed = with_fields(texts, order.signature("text")).drop("text")
+        self.signatures = work.store(signed.withColumn("row", F.monotonically_increasing_id()))
         filled = self.signatures.where("size > 0")
         self.nodes = work.store(
-            filled.groupBy("digest", "group", "size")
-            .agg(F.expr(f"min({_ROW_ORDER}) AS first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
+            filled.groupBy("digest", "group", "size").agg(
+                F.min("row").alias("node"),
+                F.expr(f"min({_ROW_ORDER}) AS first"),
+                F.count("*").alias("copies"),
+            )
         ).withColumn("component", F.col("node"))
         self._postings = work.store(shared_postings(filled, similarity.percent, order.hot))
 
     def candidates(self, members: DataFrame) -> Candidates:
-        return Candidates(self._postings, members, self._work)
+        return Candidates(self._postings, members, self._work, joined=members is not self.nodes)
 
     def classes(self) -> DataFrame:
         """The nodes with their final ``component``."""
         members, earlier_effort = self.nodes, float("inf")
         candidates = self.candidates(members)
-        # Pivots go on for as long as each round at least halves what would remain to compare.
+        # Pivots go on for as long as each pass at least halves what would remain to compare.
         while _CHEAP_EFFORT * candidates.items < candidates.effort <= earlier_effort / 2:
             earlier_effort = candidates.effort
-            members = self._unite(members, candidates.around_pivots())
-            candidates = self.candidates(members)
+            united = self._unite(members, candidates.around_pivots())
+            if united is not members:
+                members, candidates = united, self.candidates(united)
         return self._unite(members, candidates.all_pairs()) if candidates.effort else members
 
     def verify(self, pairs: DataFrame) -> tuple[DataFrame, int]:
@@ -163,11 +164,14 @@ class _Join:
         pairs, (count,) = self._work.store_and_measure(pairs, "count(*)")
         if not count:
             return pairs.withColumn("jaccard", F.lit(None).cast("double")), 0
-        ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-        wanted = self.nodes.join(ends, "node").select("first.doc_id", "first.text_hash", "node")
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+        wanted = self.nodes.join(ends, "node", "left_semi").select(
+            F.struct("first.doc_id", "first.text_hash").alias("key"), "node"
+        )
         sets = self._work.store(
-            with_findings(self._texts, wanted, "doc_id", "text", "inner")
-            .dropDuplicates(["node"])
+            self._texts.select(F.struct(*ROW_KEY).alias("key"), "text")
+            .join(wanted, "key")
+            .dropDuplicates(["key"])
             .select("node", self._similarity.shingles("text").alias("shingles"))
         )
         for end in ("other", "one"):

@@ -93,8 +93,11 @@ class ShingleOrder:
         self.hot = int(grade(2 * counters.mean() + _HOT_MARGIN))
 
     def signature(self, text_column: str) -> Column:
-        """The ``size`` of a text's set, its 128-bit ``digest``, and its ``prefix`` of tokens."""
-        fields = "size int, digest binary, prefix array<long>"
+        """The ``size`` of a text's set and its ``prefix`` of tokens.
+
+        ``digest`` is a 128-bit hash of the set, and ``group`` one of its size and prefix.
+        """
+        fields = "size int, digest binary, group binary, prefix array<long>"
         return apply_kernel(self._signatures, text_bytes(text_column), fields)
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
@@ -106,6 +109,7 @@ class ShingleOrder:
         return struct_array(
             size=pa.array(map(len, sets), pa.int32()),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            group=pa.array(map(xxhash.xxh3_128_digest, prefixes, map(len, sets)), pa.binary()),
             prefix=_as_lists(prefixes),
         )
 
