@@ -96,7 +96,7 @@ def test_every_link_is_found_and_counted(spark, texts):
     ]
 
 
-def test_a_large_family_costs_comparisons_in_proportion_to_its_size(spark, monkeypatch):
+def test_large_families_cost_comparisons_in_proportion_to_their_size(spark, monkeypatch):
     rng, compared, verify = random.Random(13), [], join._Join.verify
 
     def count_and_verify(self, pairs):
@@ -104,11 +104,11 @@ def test_a_large_family_costs_comparisons_in_proportion_to_its_size(spark, monke
         return verify(self, pairs)
 
     monkeypatch.setattr(join._Join, "verify", count_and_verify)
-    base, long_text = random_words(rng, 150), " ".join(random_words(rng, 200_000))
-    family = [" ".join(edited(rng, base, 1)) for _ in range(3000)]
-    classes = duplicate_classes(docs_frame(spark, [*family, long_text, f"{long_text} more"]))
-    assert rows_of(classes.groupBy("component_id").count()) == [(0, 3000), (3000, 2)]
-    assert sum(compared) < 3 * len(family)
+    base, long_text = random_words(rng, 400), " ".join(random_words(rng, 200_000))
+    copies = [" ".join(edited(rng, base[:size], 1)) for size in (400, 150) for _ in range(1500)]
+    classes = duplicate_classes(docs_frame(spark, [*copies, long_text, f"{long_text} more"]))
+    assert rows_of(classes.groupBy("component_id").count()) == [(0, 1500), (1500, 1500), (3000, 2)]
+    assert sum(compared) < 3 * len(copies)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

@@ -49,7 +49,7 @@ class Candidates:
     ``members`` has each ``node`` with its ``group``, ``size`` and present ``component``, which is
     its own number until some are ``joined``. In every list, each such pair has an end outside the
     list's largest component, so only those *outsiders* look for partners. ``effort`` counts the
-    comparisons that they would make.
+    comparisons that they would make, and ``scatter`` adds up the components in each item's list.
     """
 
     def __init__(self, postings: DataFrame, members: DataFrame, work: Workspace, joined: bool):
@@ -65,8 +65,11 @@ class Candidates:
         items = postings.selectExpr("true AS of_groups", "list", f"{_ITEM} AS other").union(
             of_nodes.selectExpr("false", "xxhash64(group)", _ITEM)
         )
-        lists, (self.items, self.effort) = work.store_and_measure(
-            _open_lists(items), "nvl(sum(items), 0)", "nvl(sum(double(items) * outsiders), 0)"
+        lists, (self.items, self.effort, self.scatter) = work.store_and_measure(
+            _open_lists(items),
+            "nvl(sum(items), 0)",
+            "nvl(sum(double(items) * outsiders), 0)",
+            "nvl(sum(double(items) * components), 0)",
         )
         self._open = items.join(lists, _LIST)
 
@@ -89,7 +92,7 @@ class Candidates:
 
     def _expand(self, group_pairs: DataFrame) -> DataFrame:
         """Groups are split by component first, so members that are joined already never pair."""
-        paired = group_pairs.select(F.explode(F.array("one", "other")).alias("item"))
+        paired = group_pairs.select(F.explode(F.array("one", "other")).alias("item")).distinct()
         firsts = self._members.selectExpr("node AS item", "group").join(paired, "item", "left_semi")
         part = F.struct("item", "component").alias("part")
         members = self._work.store(self._members.join(firsts, "group").select(part, "node"))
@@ -99,7 +102,7 @@ class Candidates:
 
 
 def _open_lists(items: DataFrame) -> DataFrame:
-    """The lists with several components: ``items``, ``outsiders``, ``largest`` and ``pivot``.
+    """The lists with several ``components``: ``items``, ``outsiders``, ``largest`` and ``pivot``.
 
     The pivot is the item with the widest reach for its size, among the smallest components.
     """
@@ -109,6 +112,7 @@ def _open_lists(items: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("items"), F.max("other").alias("best"))
         .groupBy(*_LIST)
         .agg(
+            F.count("*").alias("components"),
             F.sum("items").alias("items"),
             (F.sum("items") - F.max("items")).alias("outsiders"),
             F.max(by_size)["best"]["component"].alias("largest"),

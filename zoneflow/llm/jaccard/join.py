@@ -20,6 +20,9 @@ from zoneflow.operators.joins import unused_name
 # Up to this many comparisons for each listed item, all remaining pairs are simply verified.
 _CHEAP_EFFORT = 16
 
+# Beyond that, passes around pivots go on for as long as each takes this share off the scatter.
+_LEAST_PROGRESS = 0.1
+
 # Orders rows by id, those without one last.
 _ROW_ORDER = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
 
@@ -146,11 +149,10 @@ class _Join:
 
     def classes(self) -> DataFrame:
         """The nodes with their final ``component``."""
-        members, earlier_effort = self.nodes, float("inf")
+        members, goal = self.nodes, float("inf")
         candidates = self.candidates(members)
-        # Pivots go on for as long as each pass at least halves what would remain to compare.
-        while _CHEAP_EFFORT * candidates.items < candidates.effort <= earlier_effort / 2:
-            earlier_effort = candidates.effort
+        while candidates.effort > _CHEAP_EFFORT * candidates.items and candidates.scatter <= goal:
+            goal = (1 - _LEAST_PROGRESS) * candidates.scatter
             united = self._unite(members, candidates.around_pivots())
             if united is not members:
                 members, candidates = united, self.candidates(united)
@@ -164,7 +166,7 @@ class _Join:
         pairs, (count,) = self._work.store_and_measure(pairs, "count(*)")
         if not count:
             return pairs.withColumn("jaccard", F.lit(None).cast("double")), 0
-        ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
         wanted = self.nodes.join(ends, "node", "left_semi").select(
             F.struct("first.doc_id", "first.text_hash").alias("key"), "node"
         )
