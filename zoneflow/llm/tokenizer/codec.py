@@ -4,11 +4,19 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.arrays import binary_array, bytes_of, lengths_of, list_array, offsets_of
-from zoneflow.llm.kernels import apply_kernel, text_of
+from zoneflow.llm.arrays import (
+    binary_array,
+    bytes_of,
+    lengths_of,
+    list_array,
+    offsets_of,
+    struct_array,
+)
+from zoneflow.llm.kernels import apply_kernel, text_of, with_fields
 from zoneflow.llm.tokenizer.model import CONTROL, NORMAL, PieceModel
 from zoneflow.llm.tokenizer.viterbi import Segmenter
 
@@ -39,13 +47,16 @@ def with_token_ids(docs: DataFrame, model: PieceModel, text_column: str = "text"
 
     They do not where the model normalises or lacks a character, or the text has the space mark.
     """
-    encoded = docs.withColumn("token_ids", encode(text_column, model))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": decode("token_ids", model) == text_of(text_column),
-        }
-    )
+    encoder, decoder = _Encoder(model), _Decoder(model)
+
+    # One kernel does both, so a task needs one Python worker and its ids cross over only once.
+    def encode_and_check(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        round_trip = pc.equal(decoder.decode(ids), texts)
+        return struct_array(token_ids=ids, n_tokens=lengths_of(ids), round_trip=round_trip)
+
+    fields = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return with_fields(docs, apply_kernel(encode_and_check, text_of(text_column), fields))
 
 
 class _Encoder:
