@@ -1,9 +1,12 @@
 """The toxicity classifier and its index. The insults here are made-up words."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.compare import rows_of
 from tests.conftest import data_folder
@@ -54,16 +57,22 @@ def corpus(spark):
 
 def test_an_unseen_form_of_an_insult_is_caught_with_evidence(spark, corpus):
     docs, labels, filler = corpus
-    texts = [f"{filler} ZORBLY!", f"{filler} " * 10_000, *ODD_TEXTS]
+    texts = [f"{filler} ZORBLING!", f"{filler} " * 10_000, *ODD_TEXTS]
     model = fit_toxicity(docs, labels)
     toxic, *clean = model.with_scores(docs_frame(spark, texts)).orderBy("doc_id").collect()
-    assert (toxic.predicted, toxic.terms) == (1, ["zorb-", "zorbl-"])
+    assert (toxic.predicted, toxic.terms) == (1, ["zorb-", "zorbl-", "zorbli-"])
     assert all(neighbour.toxic and neighbour.doc_id % 4 == 0 for neighbour in toxic.neighbours)
     assert all(row.predicted == 0 and 0 < row.score < 0.05 for row in clean)
     assert clean[1].neighbours == []
     assert model.drop_toxic(docs_frame(spark, texts * 2)).count() == 2 * len(clean)
 
 
+def test_a_model_reaches_executors_that_lack_this_package(corpus, tmp_path):
+    shipped = cloudpickle.dumps(fit_toxicity(*corpus[:2]))
+    command = [sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(command, input=shipped, cwd=tmp_path, check=True)
+
+
 def test_the_examples_are_bounded_and_do_not_depend_on_partitioning(corpus):
     docs, labels, _ = corpus
     one, other = (fit_toxicity(docs, labels.repartition(n), most_examples=40) for n in (1, 5))

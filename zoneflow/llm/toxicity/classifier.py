@@ -11,7 +11,7 @@ from zoneflow.llm.arrays import lengths_of, list_array, owners_of, struct_array
 from zoneflow.llm.kernels import apply_kernel, text_of, with_fields
 from zoneflow.llm.sampling import bounded_sample
 from zoneflow.llm.toxicity.blockmax import NO_EXAMPLE, BlockMaxIndex, Sparse
-from zoneflow.llm.toxicity.terms import ANY_WORD, Vocabulary
+from zoneflow.llm.toxicity.terms import ANY_WORD, Vocabulary, fit_vocabulary
 from zoneflow.llm.workspace import Workspace
 
 THRESHOLD = 0.3
@@ -115,7 +115,7 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         )
-        vocabulary = Vocabulary.fit(examples, texts.select("text"), most_terms)
+        vocabulary = fit_vocabulary(examples, texts.select("text"), most_terms)
         table = _example_vectors(examples, vocabulary)
 
     terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))

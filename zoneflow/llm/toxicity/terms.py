@@ -43,23 +43,6 @@ class Vocabulary:
     terms: pa.Array
     idf: np.ndarray
 
-    @classmethod
-    def fit(cls, examples: DataFrame, corpus: DataFrame, most_terms: int) -> "Vocabulary":
-        """Choose terms by the labelled ``examples``, and weigh them by all texts of ``corpus``."""
-        terms = pa.array(["", *_telling_terms(examples, most_terms)], pa.string())
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            documents = np.zeros(len(terms), np.int64)
-            for texts in in_slices(batch["text"] for batch in batches):
-                documents += np.bincount(_term_counts(texts, terms).terms, minlength=len(terms))
-            yield pa.record_batch({"term": np.arange(len(terms)), "documents": documents})
-
-        counted = corpus.mapInArrow(count, "term long, documents long")
-        totals = counted.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-        documents = np.zeros(len(terms))
-        documents[totals["term"].to_numpy()] = totals["documents"].to_numpy()
-        return cls(terms, np.log((1 + documents[ANY_WORD]) / (1 + documents)) + 1)
-
     def vectors(self, texts: pa.Array) -> Sparse:
         """Unit vectors of ``(1 + ln tf) * idf``. A text without words has an empty one."""
         counts = _term_counts(texts, self.terms)
@@ -68,6 +51,23 @@ class Vocabulary:
         return counts._replace(values=weights / lengths[counts.rows])
 
 
+def fit_vocabulary(examples: DataFrame, corpus: DataFrame, most_terms: int) -> Vocabulary:
+    """Choose terms by the labelled ``examples``, and weigh them by all texts of ``corpus``."""
+    terms = pa.array(["", *_telling_terms(examples, most_terms)], pa.string())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(terms), np.int64)
+        for texts in in_slices(batch["text"] for batch in batches):
+            documents += np.bincount(_term_counts(texts, terms).terms, minlength=len(terms))
+        yield pa.record_batch({"term": np.arange(len(terms)), "documents": documents})
+
+    counted = corpus.mapInArrow(count, "term long, documents long")
+    totals = counted.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    documents = np.zeros(len(terms))
+    documents[totals["term"].to_numpy()] = totals["documents"].to_numpy()
+    return Vocabulary(terms, np.log((1 + documents[ANY_WORD]) / (1 + documents)) + 1)
+
+
 def _forms(words: Words) -> pa.Array:
     """The distinct words, followed by their stems of each length; null where a word is shorter."""
     whole = words.distinct.view(pa.string())
