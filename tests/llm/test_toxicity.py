@@ -61,7 +61,9 @@ def test_an_unseen_form_of_an_insult_is_caught_with_evidence(spark, corpus):
     model = fit_toxicity(docs, labels)
     toxic, *clean = model.with_scores(docs_frame(spark, texts)).orderBy("doc_id").collect()
     assert (toxic.predicted, toxic.terms) == (1, ["zorb-", "zorbl-", "zorbli-"])
-    assert all(neighbour.toxic and neighbour.doc_id % 4 == 0 for neighbour in toxic.neighbours)
+    with_stem = {row.doc_id for row in docs.collect() if "zorbli" in row.text}
+    assert {example.doc_id for example in toxic.neighbours[: len(with_stem)]} == with_stem
+    assert all(example.toxic == (example.doc_id % 4 == 0) for example in toxic.neighbours)
     assert all(row.predicted == 0 and 0 < row.score < 0.05 for row in clean)
     assert clean[1].neighbours == []
     assert model.drop_toxic(docs_frame(spark, texts * 2)).count() == 2 * len(clean)
