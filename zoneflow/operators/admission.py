@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.filenames import BYTES_PER_MB, name_problem
+from zoneflow.operators.chain import follow_chain
 from zoneflow.operators.running import Ordered
-from zoneflow.scratch import materialise, materialise_and_measure
+from zoneflow.scratch import materialise_and_measure
 
 # The total size that the files of one batch stay below.
 BATCH_CAP_BYTES = 1000 * BYTES_PER_MB
@@ -63,28 +64,15 @@ def plan_batches(files: DataFrame, cap_bytes: int = BATCH_CAP_BYTES) -> DataFram
     file that does not fit opens the next batch, so a file at or above the cap goes alone.
 
     Every file first learns where the next batch would start if it started one itself. The true
-    starts are the chain from the first file on, and jumps of doubling length find all of them in a
-    logarithmic number of joins.
+    starts are the chain from the first file on.
     """
     placed, (count, total_bytes) = materialise_and_measure(
         _placed(files, cap_bytes), "count(*)", "nvl(max(_until), 0)"
     )
-    jumps = ends = _batch_ends(placed, cap_bytes, count)
-    starts = placed.where("_position = 0").selectExpr("_position AS start", "1L AS batch_no")
     # Any two batches in a row hold the cap or more.
     most_batches = min(count, 2 * (total_bytes // cap_bytes) + 1) if cap_bytes > 0 else count
-    known = 1
-    while known < most_batches:
-        if known == 1:
-            jumps = ends = materialise(ends)
-        else:
-            twice = jumps.toDF("start", "via").join(jumps.toDF("via", "end"), "via")
-            jumps = materialise(twice.drop("via"))
-        further = f"stack(2, start, batch_no, end, batch_no + {known}) AS (start, batch_no)"
-        starts = starts.join(jumps, "start", "left").selectExpr(further).where(f"start < {count}")
-        known *= 2
-    members = starts.join(ends, "start").selectExpr(
-        "batch_no", "posexplode(sequence(start, end - 1)) AS (_earlier, _position)"
+    members = follow_chain(_batch_ends(placed, cap_bytes, count), count, most_batches).selectExpr(
+        "step AS batch_no", "posexplode(sequence(start, end - 1)) AS (_earlier, _position)"
     )
     return placed.join(members, "_position").select(
         *files.columns, "batch_no", F.expr("_earlier + 1L AS file_no")
