@@ -62,11 +62,28 @@ def test_an_export_replaces_the_last_and_a_period_can_be_read_alone(spark, tmp_p
     for k in (3, 2):
         export_by_period(trips, best_periods(trips, k), str(tmp_path))
     assert rows_of(read_by_period(spark, str(tmp_path)), "cluster") == [(0,), (0,), (1,)]
-    for other in tmp_path.glob("by_period/cluster=0/*.parquet"):
+    others = list(tmp_path.glob("version-2/by_period/cluster=0/*.parquet"))
+    assert others
+    for other in others:
         other.write_text("fails if it is opened")
     assert rows_of(read_by_period(spark, str(tmp_path), cluster=1), "pulocationid") == [(3,)]
 
 
+def test_an_export_outlives_a_failed_one_and_can_feed_the_next(spark, tmp_path):
+    folder = str(tmp_path)
+    trips = clean(delivery(spark, "/a", ride(1, hour=1.0), ride(2, hour=99.0)))
+    export_by_period(trips, best_periods(trips, 1), folder)
+    stored, two_periods = read_by_period(spark, folder), best_periods(trips, 2)
+
+    failing = stored.withColumn("dolocationid", F.raise_error("crash").cast("bigint"))
+    with pytest.raises(SparkRuntimeException):
+        export_by_period(failing, two_periods, folder)
+    assert rows_of(read_by_period(spark, folder), "pulocationid", "cluster") == [(1, 0), (2, 0)]
+
+    export_by_period(stored, two_periods, folder)
+    assert rows_of(read_by_period(spark, folder), "pulocationid", "cluster") == [(1, 0), (2, 1)]
+
+
 def test_every_row_is_either_stored_or_quarantined(spark, tmp_path):
     table = TripTable(spark, f"{tmp_path}/table")
     rows = delivery(spark, "/a", ride(1), ride(2, fare=None))

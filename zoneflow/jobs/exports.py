@@ -6,12 +6,13 @@ so a month or period that holds most of the rows is still written by all tasks.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from zoneflow.functions.week import month_start
 from zoneflow.operators.cleaning import clean, incomplete
 from zoneflow.operators.periods import PeriodModel
 from zoneflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
+from zoneflow.sources.snapshot import Snapshot
 from zoneflow.sources.storage import Storage, literal_path
 from zoneflow.sources.trip_table import TripTable
 
@@ -29,21 +30,26 @@ def read_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_by_period(trips: DataFrame, model: PeriodModel, folder: str) -> None:
-    """Write the trips to ``by_period/cluster=N`` inside a folder, replacing an earlier export."""
-    (
-        model.label(trips.select(*CLEANED_COLUMNS))
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(f"{folder}/by_period", mode="overwrite", partitionBy="cluster")
-    )
+    """Write the trips to ``version-V/by_period/cluster=N`` inside a folder.
+
+    The export takes the place of an earlier one only once it is whole, so a failure leaves that
+    readable, and the trips may come from it. Earlier versions stay on disk.
+    """
+    labelled = model.label(trips.select(*CLEANED_COLUMNS))
+    _period_export(trips.sparkSession, folder).replace({"by_period": labelled})
 
 
 def read_by_period(spark: SparkSession, folder: str, cluster: int | None = None) -> DataFrame:
-    """An export of :func:`export_by_period`, or one period of it without opening the others."""
-    schema = StructType([*CLEANED_SCHEMA, StructField("cluster", IntegerType())])
-    trips = spark.read.schema(schema).parquet(literal_path(f"{folder}/by_period"))
+    """The latest export of :func:`export_by_period`, or one period without opening the others."""
+    trips = _period_export(spark, folder).read("by_period")
     return trips if cluster is None else trips.where(F.col("cluster") == cluster)
 
 
+def _period_export(spark: SparkSession, folder: str) -> Snapshot:
+    schema = f"{CLEANED_SCHEMA.toDDL()}, cluster int"
+    return Snapshot(spark, folder, {"by_period": schema}, partition_by=["cluster"])
+
+
 def append_with_quarantine(
     harmonised: DataFrame, batch_id: int, table: TripTable, quarantine: str
 ) -> DataFrame:

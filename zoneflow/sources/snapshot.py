@@ -1,6 +1,6 @@
 """Parquet tables that are replaced by something computed from themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,21 @@ class Snapshot:
 
     Spark cannot overwrite a table while reading it, and a crash during an overwrite would lose it.
     Each version therefore gets a numbered folder of its own, and the highest number counts. An
-    instance prunes only the versions that it wrote itself.
+    instance prunes only the versions that it wrote itself. Every table has a subfolder for each
+    value of the columns ``partition_by``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, str],
+        partition_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._folder = folder
         self._schemas = schemas
+        self._partition_by = list(partition_by)
         self._storage = Storage(spark)
         self._own_versions: list[str] = []
 
@@ -47,7 +55,7 @@ class Snapshot:
         target = self._path(self._current() + 1)
         with self._storage.new_folder(target) as draft:
             for name in self._schemas:
-                tables[name].write.parquet(f"{draft}/{name}")
+                tables[name].write.parquet(f"{draft}/{name}", partitionBy=self._partition_by)
             self._storage.write_json(f"{draft}/{_NOTES_FILE}", notes)
         self._own_versions.append(target)
         if len(self._own_versions) > _VERSIONS_KEPT:
