@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from zoneflow.functions.week import hour_to_minute
+from zoneflow.functions.week import MINUTES_PER_WEEK, hour_to_minute
 from zoneflow.operators.demand_curve import (
     Centres,
     DemandCurve,
@@ -153,6 +155,43 @@ def fit_curves(
     return curves.groupBy(*keys).applyInArrow(fit_one, schema)
 
 
+def fit_growing_curve(
+    monthly: DataFrame, method: Method, month: str, k: int = PERIOD_COUNT
+) -> DataFrame:
+    """For each ``month`` of some curves, a date, cluster the sum of the curves up to that one.
+
+    A task takes one year: the sum of all earlier years as a single curve, to which it adds the
+    year's months in turn. The result has the month and the fields of :class:`Period`.
+    """
+    schema = StructType.fromDDL(f"{month} date, {_PERIOD_SCHEMA}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_year(rows: pa.Table) -> pa.Table:
+        records = []
+        for last in rows[month].unique().drop_null():
+            so_far = rows.filter(pc.less_equal(rows[month], last).fill_null(True))
+            trips = np.zeros(MINUTES_PER_WEEK, np.int64)
+            np.add.at(trips, so_far["minute"].to_numpy(), so_far["trips"].to_numpy())
+            curve = DemandCurve(np.arange(MINUTES_PER_WEEK), trips)
+            (centres,) = method(curve, [k])
+            records += ({month: last, **period._asdict()} for period in _periods(curve, centres))
+        return pa.Table.from_pylist(records, arrow_schema)
+
+    own = materialise(monthly).withColumn("year", F.year(month))
+    every_minute = F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_WEEK - 1)))
+    years = own.select("year").distinct().withColumn("minute", every_minute)
+    before = Window.partitionBy("minute").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        own.unionByName(years, allowMissingColumns=True)
+        .groupBy("year", "minute")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("trips", F.sum("trips").over(before))
+        .where("trips > 0")
+    )
+    both = own.unionByName(carried, allowMissingColumns=True)
+    return both.groupBy("year").applyInArrow(fit_year, schema)
+
+
 def period_spans(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``cluster`` and keys, the number of trips and their least and greatest pickup hour."""
     return labelled.groupBy("cluster", *keys).agg(

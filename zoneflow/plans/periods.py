@@ -14,10 +14,11 @@ from zoneflow.operators.periods import (
     best_periods,
     demand_curves,
     fit_curves,
+    fit_growing_curve,
     repeatable_periods,
     seeded_periods,
 )
-from zoneflow.scratch import materialise, work_folder
+from zoneflow.scratch import work_folder
 from zoneflow.sources.dataset import Dataset
 from zoneflow.sources.model_file import read_model, write_model
 from zoneflow.sources.result_files import write_spans
@@ -73,20 +74,9 @@ def time_span_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips = Dataset(spark, data_dir).trips()
     by_month = trips.withColumn("through_month", month_start("pickup_datetime"))
-    monthly = materialise(demand_curves(by_month, ["through_month"]))
-    every_minute = (
-        monthly.select("through_month")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {MINUTES_PER_WEEK - 1})) AS minute")
-    )
-    so_far = F.sum("trips").over(Window.partitionBy("minute").orderBy("through_month"))
-    cumulative = (
-        every_minute.join(monthly, ["through_month", "minute"], "left")
-        .withColumn("trips", so_far)
-        .where("trips > 0")
-    )
+    monthly = demand_curves(by_month, ["through_month"])
     previous = F.lag("centre").over(Window.partitionBy("cluster").orderBy("through_month"))
-    return fit_curves(cumulative, fixed_start, ["through_month"]).select(
+    return fit_growing_curve(monthly, fixed_start, "through_month").select(
         "through_month", "cluster", "centre", "trips", previous.alias("previous_centre")
     )
 
