@@ -34,6 +34,19 @@ LAYOUTS = {
         <form><p>Get our letter every week.</p><input><button>Join</button></form>""",
     "bare": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2020 Post</div>",
     "nothing but the story": STORY,
+    "frame around main": f"""<nav>{LINKS}</nav><div class=content-sidebar-wrap><main><article>
+        {STORY}</article></main><aside>{OPINION}</aside></div>""",
+    "frame around the headline": f"""<div class="layout sidebar-right"><div class=post>{STORY}</div>
+        <div class=sidebar>{OPINION}</div></div>""",
+    "all in a form": f"""<form id=page><div id=menu>{LINKS}</div><div id=content>{STORY}</div>
+        <div id=footer>© Post</div></form>""",
+    "teaser with a headline": f"""<div class=sidebar><article><h1>Read on</h1>{OPINION}</article>
+        </div><article>{STORY}</article>""",
+    "name of a state": f"<nav>{LINKS}</nav><article class='post comments-open'>{STORY}</article>",
+    "run-together names": f"""<div id=mainnav>{LINKS}</div><div class=commentary>{STORY}</div>
+        <ol class=commentlist><li>{OPINION}<li>{OPINION}</ol><div id=sitefooter>{OPINION}</div>""",
+    "custom elements": f"""<app-header>Daily Post</app-header><cookie-banner>We use cookies.
+        </cookie-banner><div>{STORY}</div><app-comments>{OPINION * 3}</app-comments>""",
 }
 
 
@@ -52,8 +65,9 @@ def labeller(spark):
         ("<b><p>a</b>b</p></div></i><![if x]>c<![endif]><select><option>o</select>", ["ab", "c"]),
         ("<table><tr><td>a<td><p>b<tr><td>c</table>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("a <local-time>b</local-time> c<site-footer>d</site-footer>e", ["a b c", "d", "e"]),
     ],
-    ids=["blocks", "references", "code", "hidden", "broken", "implied ends", "deep"],
+    ids=["blocks", "references", "code", "hidden", "broken", "implied ends", "deep", "custom"],
 )
 def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks

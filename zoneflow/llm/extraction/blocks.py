@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ UNSHOWN_TAGS = frozenset(
     template textarea title video""".split()
 )
 
+_FRAME_TAGS = ("div", "form", "main", "section")
+
 # The open elements that a start tag closes. Any block-level start tag also closes a paragraph.
 _CLOSED_BY = {
     "li": {"li"},
@@ -28,11 +31,12 @@ _CLOSED_BY = {
 }
 
 # The parts of a page, with the tags and the words of class, id and role that commonly name them.
-ARTICLE, CONTENT = "article", "content"
+ARTICLE, CONTENT, HEADER = "article", "content", "header"
+MAIN_CUES = frozenset((ARTICLE, CONTENT))
 CUE_WORDS = {
     ARTICLE: "article",
     CONTENT: "content entry main post story",
-    "header": "header masthead topbar",
+    HEADER: "header masthead topbar",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination",
     "footer": "colophon contentinfo copyright foot footer",
     "sidebar": "aside complementary recommended related share side sidebar social tags widget",
@@ -43,8 +47,14 @@ CUE_WORDS = {
 }
 _CUE_OF_WORD = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 
-# Names like ``has-sidebar`` or ``tag-cookies`` say what is around an element or what it is about.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# These words tell a part even where they run together with others, as in ``sitefooter``.
+_CUE_IN_COMPOUND = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|sidebar|nav$")
+
+# Names like ``has-sidebar``, ``tag-cookies`` or ``comments-open`` say what is around an element,
+# what it is about or what state the page is in.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S*[-_](?:open|closed|enabled|disabled)(?!\S)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -75,14 +85,34 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page, in order. Any markup is accepted, however broken."""
-    reader = _BlockReader()
+    """The non-empty blocks of a page, in order. Any markup is accepted, however broken.
+
+    A *frame* is a container around the page's ``<main>``, or around the content that its only
+    headline opens. It may well be a form or be called ``sidebar-left``, so it gives no cues.
+    """
     # Browsers take a marked section for a comment, where the parser would reject most of them.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
-    reader.close()
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    reader = _BlockReader().read(html)
+    if frames := reader.misnamed_frames():
+        reader = _BlockReader(frames).read(html)
     return reader.blocks
 
 
+@lru_cache(maxsize=4096)
+def _cues_of(tag: str, *labels: str | None) -> frozenset[str]:
+    if tag in ("html", "body"):
+        return frozenset()
+    names = " ".join([tag, *filter(None, labels)])
+    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
+    words += [part for word in words for part in _CUE_IN_COMPOUND.findall(word)]
+    return frozenset(_CUE_OF_WORD[word] for word in words if word in _CUE_OF_WORD)
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element, such as ``<cookie-banner>``, is one if it names a part of the page."""
+    return tag in BLOCK_TAGS or "-" in tag and bool(_cues_of(tag))
+
+
 class _Open(NamedTuple):
     tag: str
     element: Element
@@ -91,17 +121,37 @@ class _Open(NamedTuple):
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, frames: frozenset[int] = frozenset()) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self._frames = frames
+        self._around_main: list[Element] | None = None
+        self._around_headlines: list[list[Element]] = []
         self._stack = [_Open("", Element("", 0, 0, Ancestry()), False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> "_BlockReader":
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self
+
+    def misnamed_frames(self) -> frozenset[int]:
+        """The numbers of the frames whose names suggest anything but content."""
+        around = self._around_main or []
+        if len(self._around_headlines) == 1:
+            around = around + self._around_headlines[0]
+        return frozenset(
+            element.number
+            for element in around
+            if element.tag in _FRAME_TAGS and not element.ancestry.nearest_cues <= MAIN_CUES
+        )
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCK_TAGS
+        is_block = _is_block(tag)
         if is_block:
             self._end_block()
             while (inner := self._stack[-1].element.tag) == "p" or inner in _CLOSED_BY.get(tag, ()):
@@ -116,15 +166,19 @@ class _BlockReader(HTMLParser):
         unshown = outer.unshown or tag in UNSHOWN_TAGS or bool(hidden)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, outer.in_link or "href" in attributes, unshown))
+        if self._around_main is None and "main" in (tag, attributes.get("role")):
+            self._around_main = [place.element for place in self._stack]
+        elif tag == "h1" and len(self._around_headlines) < 2:
+            self._note_headline(element.ancestry.cues)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if is_block := _is_block(tag):
             self._end_block()
         if not self._depths[tag]:
             return
         # An inline end tag does not reach out of the block that it stands in.
         in_block = self._depths[tag][-1] >= self._depths[self._stack[-1].element.tag][-1]
-        if in_block or tag in BLOCK_TAGS or tag in UNSHOWN_TAGS:
+        if in_block or is_block or tag in UNSHOWN_TAGS:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -134,19 +188,24 @@ class _BlockReader(HTMLParser):
             if place.in_link:
                 self._link_chars += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _note_headline(self, cues: frozenset[str]) -> None:
+        """Keep the elements above a headline's content. The name of the site is no headline."""
+        if HEADER in cues and ARTICLE not in cues:
+            return
+        around = [place.element for place in self._stack]
+        while around and not frozenset() < around[-1].ancestry.nearest_cues <= MAIN_CUES:
+            around.pop()
+        self._around_headlines.append(around)
 
     def _new_element(self, tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-        words = [tag]
-        if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            words += map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
-        cues = frozenset(_CUE_OF_WORD[word] for word in words if word in _CUE_OF_WORD)
+        self._elements += 1
+        if self._elements in self._frames:
+            attributes = {}
+            if tag == "form":
+                return Element(tag, self._elements, parent.number, parent.ancestry)
+        cues = _cues_of(tag, *map(attributes.get, ("class", "id", "role")))
         above = parent.ancestry
         ancestry = Ancestry(above.tags | {tag}, above.cues | cues, cues or above.nearest_cues)
-        self._elements += 1
         return Element(tag, self._elements, parent.number, ancestry)
 
     def _close(self, tag: str) -> None:

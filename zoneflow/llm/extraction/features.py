@@ -4,7 +4,7 @@ from bisect import bisect
 from collections import Counter
 from typing import NamedTuple
 
-from zoneflow.llm.extraction.blocks import ARTICLE, CONTENT, Ancestry, Block
+from zoneflow.llm.extraction.blocks import ARTICLE, MAIN_CUES, Ancestry, Block
 
 # How a block relates to the one before it: same parent element, same cues above it, or neither.
 SIBLING, SAME_PART, OTHER_PART = JOINTS = range(3)
@@ -13,7 +13,6 @@ _CHAR_STEPS = (16, 40, 100, 250)
 _LINK_STEPS = (0.01, 0.35, 0.8)
 _PROSE_STEPS = (0.1, 0.4, 1)
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_MAIN_CUES = frozenset((ARTICLE, CONTENT))
 
 
 class Chain(NamedTuple):
@@ -25,7 +24,7 @@ class Chain(NamedTuple):
 
 def is_furniture(ancestry: Ancestry) -> bool:
     """Whether some element above a block is named as anything but content."""
-    return not ancestry.cues <= _MAIN_CUES
+    return not ancestry.cues <= MAIN_CUES
 
 
 def chain_of(blocks: list[Block]) -> Chain:
@@ -68,5 +67,5 @@ def _ancestor_features(ancestry: Ancestry, page_cues: set[str]) -> list[str]:
         *(f"nearest_cue:{cue}" for cue in sorted(ancestry.nearest_cues)),
         *(f"outside:{cue}" for cue in sorted(page_cues - ancestry.cues)),
         f"article:{ARTICLE in ancestry.cues},furniture:{is_furniture(ancestry)}",
-        f"content:{bool(ancestry.cues & _MAIN_CUES)},furniture:{is_furniture(ancestry)}",
+        f"content:{bool(ancestry.cues & MAIN_CUES)},furniture:{is_furniture(ancestry)}",
     ]
