@@ -6,6 +6,9 @@ given, extra ones too. A null text counts as empty and passes every stage, and n
 documents.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,10 @@ from zoneflow.llm.repeats import remove_repeats
 from zoneflow.llm.tokenizer import load_model, with_token_ids
 from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
+from zoneflow.session import build_session
+from zoneflow.sources.storage import Storage
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 # Repeats are cut from this length on, which a passage of more than fifty words of prose reaches.
 PASSAGE_BYTES = 250
@@ -72,3 +79,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
         return work.keep(last_stage(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result as ``<name>.parquet`` in ``folder``.
+
+    A table appears only once it is whole, so after a stop the same call goes on with the first
+    stage that has none. A folder that was begun with other input files is a ``ValueError``.
+    """
+    storage = Storage(spark)
+    files = storage.data_files(*(f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES))
+    signature, note = hashlib.sha256(repr(sorted(files)).encode()).hexdigest(), f"{folder}/_input"
+    if storage.read_json(note, signature) != signature:
+        raise ValueError(f"{folder} holds the stages of other input; choose a new folder")
+    storage.write_json(note, signature)
+
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not storage.exists(path := f"{folder}/{name}.parquet"):
+            with storage.new_folder(path) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = tables[name] = read_table(spark, folder, name)
+    return tables
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the stages of a corpus, and print how many documents each of them leaves."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help=f"folder with the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="folder for the stages' tables")
+    options = parser.parse_args(arguments)
+    for name, table in write_stages(build_session(), options.corpus, options.output).items():
+        print(f"{name}: {table.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
