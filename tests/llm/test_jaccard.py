@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.compare import rows_of
@@ -111,6 +112,59 @@ def test_large_families_cost_comparisons_in_proportion_to_their_size(spark, monk
     assert sum(compared) < 3 * len(copies)
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """Collects the pairs of nodes that are stored to have their sets compared."""
+    pairs, store_and_measure = [], Workspace.store_and_measure
+
+    def store_and_collect(self, rows, *aggregates):
+        table, values = store_and_measure(self, rows, *aggregates)
+        if table.columns == ["one", "other"]:
+            pairs.extend(rows_of(table))
+        return table, values
+
+    monkeypatch.setattr(Workspace, "store_and_measure", store_and_collect)
+    return pairs
+
+
+@pytest.fixture
+def crowded_counters(monkeypatch):
+    """As in a very large corpus, the counters do not tell a repeated shingle from a unique one."""
+    monkeypatch.setattr(
+        "zoneflow.llm.jaccard.shingles._count_shingles", lambda *_: np.full(1 << 22, 10_000.0)
+    )
+
+
+def test_a_shared_passage_does_not_cost_the_square_of_its_texts(spark, crowded_counters, verified):
+    rng = random.Random(20)
+    passage = random_words(rng, 30)
+    texts = [" ".join(random_words(rng, 200) + passage) for _ in range(200)]
+    classes = duplicate_classes(docs_frame(spark, [*texts, f"{texts[7]} more"]))
+    assert rows_of(classes.where("NOT is_first"), "doc_id", "component_id") == [(200, 7)]
+    assert 0 < len(verified) < len(texts)
+
+
+def test_texts_that_contain_others_link_up_to_the_threshold(spark, crowded_counters):
+    rng = random.Random(21)
+    wholes = [random_words(rng, 104) for _ in range(150)]
+    parts = [words[: 83 + number % 3] for number, words in enumerate(wholes)]
+    pairs = similarity_links(docs_frame(spark, map(" ".join, wholes + parts))).pairs
+    assert rows_of(pairs) == [(n, n + 150, (79 + n % 3) / 100) for n in range(150) if n % 3]
+
+
+def test_no_pair_is_compared_again_in_a_later_pass(spark, texts, monkeypatch, verified):
+    monkeypatch.setattr(join, "_CHEAP_EFFORT", 0)
+    duplicate_classes(docs_frame(spark, texts[:60]))
+    assert 0 < len(verified) == len(set(verified))
+
+
+def test_unwanted_texts_are_left_out_before_any_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("struct(nullif(id, 0) AS doc_id, -id AS hash) AS key")
+    wanted = rows.where("key.hash % 100 = 0")
+    passed = set(join._possibly_wanted(rows, wanted).collect())
+    assert set(wanted.collect()) <= passed and len(passed) < 210
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b")]
     rows += [(None, "c"), (3, "d"), (7, None), (8, "")]

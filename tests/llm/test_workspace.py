@@ -29,3 +29,11 @@ def test_a_failed_job_leaves_no_steps(spark):
         step_files = files_of(work.store(spark.range(5)))
         raise OSError("crash")
     assert not any(file.exists() for file in step_files)
+
+
+def test_a_brief_table_goes_before_the_other_steps(spark):
+    with Workspace(spark, "test") as work:
+        with work.stored_briefly(spark.range(5)) as brief:
+            step, brief_files = work.store(brief.where("id < 2")), files_of(brief)
+        assert brief_files and not any(file.exists() for file in brief_files)
+        assert rows_of(step) == [(0,), (1,)]

@@ -8,7 +8,7 @@ Candidates meet in *lists*: the groups that have a token in their prefix, or the
 A group goes by the number of its first node.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.jaccard.shingles import HASH_BITS
@@ -18,7 +18,13 @@ from zoneflow.llm.workspace import Workspace
 _LANE_ITEMS = 128
 
 _LIST = ["of_groups", "list"]
-_ITEM = "struct(reach / size AS promise, item, component, size, reach)"
+_ITEM = "struct(reach / size AS promise, item, item AS component, size, reach, early, last)"
+
+# The marks of a prefix, in percent of its length.
+_MARKS = {"early": 75, "last": 100}
+
+# Tokens are ordered as unsigned numbers. With this bit flipped, signed ones have the same order.
+_SIGN_BIT = -(1 << 63)
 
 
 def shared_postings(signatures: DataFrame, percent: int, hot: int) -> DataFrame:
@@ -27,8 +33,24 @@ def shared_postings(signatures: DataFrame, percent: int, hot: int) -> DataFrame:
     ``reach`` is the size of the largest set that can be similar if this is the first token shared.
     Near copies share many tokens, so tokens of the very same groups make one list. Tokens of
     commonness ``hot`` or more pass without a look at their groups, so no task gets a long list.
+
+    A token that is in no other prefix is missing from every set whose prefix goes at least as far.
+    So each of the marks ``early`` and ``last`` has a ``token`` of the prefix, and the ``reach``
+    left for sets whose prefix goes that far. This rules out most pairs that only share a passage.
     """
-    reach = f"(CAST(size - position AS long) * {100 + percent}) DIV {percent} - size"
+
+    def reach(missing: str) -> str:
+        return f"(CAST(size - ({missing}) AS long) * {100 + percent}) DIV {percent} - size"
+
+    def mark(place: str) -> Column:
+        token = f"max(IF(position = {place}, token ^ {_SIGN_BIT}L, NULL)) OVER (PARTITION BY item)"
+        shared = f"count(IF(position <= {place}, list, NULL)) OVER (PARTITION BY item)"
+        return F.expr(f"struct({token} AS token, {reach(f'{place} + 1 - {shared}')} AS reach)")
+
+    places = {
+        name: f"(CAST(size AS long) * {(100 - percent) * share}) DIV 10000"
+        for name, share in _MARKS.items()
+    }
     is_hot = F.shiftrightunsigned("token", HASH_BITS) >= hot
     holders = Window.partitionBy("token", F.when(is_hot, F.col("item")))
     membership = F.when(F.count("*").over(holders) > 1, F.bit_xor(F.xxhash64("item")).over(holders))
@@ -37,34 +59,25 @@ def shared_postings(signatures: DataFrame, percent: int, hot: int) -> DataFrame:
         .agg(F.min("row").alias("item"))
         .select("item", "size", F.posexplode("prefix").alias("position", "token"))
         .withColumn("list", F.when(is_hot, F.col("token")).otherwise(membership))
+        .where(f"list IS NOT NULL OR position IN ({', '.join(places.values())})")
+        .withColumns({name: mark(place) for name, place in places.items()})
         .where("list IS NOT NULL")
-        .groupBy("list", "item", "size")
-        .agg(F.expr(f"max({reach}) AS reach"))
+        .groupBy("list", "item", "size", *_MARKS)
+        .agg(F.expr(f"max({reach('position')}) AS reach"))
     )
 
 
 class Candidates:
     """The pairs of nodes that pass the filters and are not yet known to be in one component.
 
-    ``members`` has each ``node`` with its ``group``, ``size`` and present ``component``, which is
-    its own number until some are ``joined``. In every list, each such pair has an end outside the
-    list's largest component, so only those *outsiders* look for partners. ``effort`` counts the
-    comparisons that they would make, and ``scatter`` adds up the components in each item's list.
+    ``members`` has each ``node`` with its ``group``, ``size`` and present ``component``. In
+    every list, each such pair has an end outside the list's largest component, so only those
+    *outsiders* look for partners. ``effort`` counts the comparisons that they would make, and
+    ``scatter`` adds up the components in each item's list.
     """
 
-    def __init__(self, postings: DataFrame, members: DataFrame, work: Workspace, joined: bool):
+    def __init__(self, items: DataFrame, members: DataFrame, work: Workspace):
         self._members, self._work = members, work
-        # A group whose members lie in several components gets a negative one of its own.
-        component = "IF(min(component) = max(component), min(component), ~min(node)) AS component"
-        if joined:
-            groups = members.groupBy("group").agg(F.min("node").alias("item"), F.expr(component))
-            postings = postings.join(groups, "item")
-        else:
-            postings = postings.withColumn("component", F.col("item"))
-        of_nodes = members.selectExpr("*", "node AS item", "bigint(size) AS reach")
-        items = postings.selectExpr("true AS of_groups", "list", f"{_ITEM} AS other").union(
-            of_nodes.selectExpr("false", "xxhash64(group)", _ITEM)
-        )
         lists, (self.items, self.effort, self.scatter) = work.store_and_measure(
             _open_lists(items),
             "nvl(sum(items), 0)",
@@ -73,6 +86,33 @@ class Candidates:
         )
         self._open = items.join(lists, _LIST)
 
+    @classmethod
+    def initial(cls, postings: DataFrame, nodes: DataFrame, work: Workspace) -> "Candidates":
+        """The candidates while every node is a component of its own."""
+        of_nodes = nodes.selectExpr("*", "node AS item", "bigint(size) AS reach").withColumns(
+            dict.fromkeys(_MARKS, F.expr("struct(0L AS token, reach)"))
+        )
+        items = postings.selectExpr("true AS of_groups", "list", f"{_ITEM} AS other").union(
+            of_nodes.selectExpr("false", "xxhash64(group)", _ITEM)
+        )
+        return cls(items, nodes, work)
+
+    def remaining(self, members: DataFrame) -> "Candidates":
+        """The candidates after components have merged. A settled list is never read again."""
+        # A group whose members lie in several components gets a negative one of its own.
+        component = "IF(min(component) = max(component), min(component), ~min(node)) AS component"
+        groups = members.groupBy("group").agg(F.min("node").alias("item"), F.expr(component))
+        labels = groups.selectExpr("true AS of_groups", "item", "component").union(
+            members.selectExpr("false", "node", "component")
+        )
+        items = (
+            self._open.select(*_LIST, "other", "other.item")
+            .join(labels, ["of_groups", "item"])
+            .withColumn("other", F.col("other").withField("component", F.col("component")))
+            .select(*_LIST, "other")
+        )
+        return Candidates(self._work.store(items), members, self._work)
+
     def around_pivots(self) -> DataFrame:
         """A promising outsider of each list against the rest. Its first node stands for a group."""
         pairs = _filtered(self._open.withColumnRenamed("pivot", "one"))
@@ -126,10 +166,16 @@ def _open_lists(items: DataFrame) -> DataFrame:
 
 
 def _filtered(meetings: DataFrame) -> DataFrame:
-    """The items of those meetings of ``one`` and ``other`` that pass length and position filter."""
+    """The items of those meetings of ``one`` and ``other`` that are within each other's reach."""
+    at_marks = (
+        f"({own}.{mark}.token > {partner}.last.token OR {partner}.size <= {own}.{mark}.reach)"
+        for own, partner in (("one", "other"), ("other", "one"))
+        for mark in _MARKS
+    )
     return (
         meetings.where("one.component != other.component")
         .where("one.size <= other.reach AND other.size <= one.reach")
+        .where(" AND ".join(at_marks))
         .selectExpr(
             "of_groups",
             "least(one.item, other.item) AS one",

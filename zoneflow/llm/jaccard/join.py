@@ -23,6 +23,9 @@ _CHEAP_EFFORT = 16
 # Beyond that, passes around pivots go on for as long as each takes this share off the scatter.
 _LEAST_PROGRESS = 0.1
 
+# The bitmap of wanted texts has at most this many words of 64 bits, so it can always be broadcast.
+_BITMAP_WORDS = 1 << 20
+
 # Orders rows by id, those without one last.
 _ROW_ORDER = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
 
@@ -99,7 +102,7 @@ def similarity_links(
     """
     with Workspace(docs.sparkSession, "jaccard") as work:
         join = _Join(keyed_texts(docs, id_column, text_column), similarity, work)
-        links, _ = join.verify(join.candidates(join.nodes).all_pairs())
+        links, _ = join.verify(join.candidates().all_pairs())
         for end in ("one", "other"):
             named = join.nodes.selectExpr("node", "first.doc_id", "copies")
             links = links.join(named.toDF(end, f"{end}_id", f"{end}_copies"), end)
@@ -143,50 +146,63 @@ class _Join:
             )
         ).withColumn("component", F.col("node"))
         self._postings = work.store(shared_postings(filled, similarity.percent, order.hot))
+        self._compared: DataFrame | None = None
 
-    def candidates(self, members: DataFrame) -> Candidates:
-        return Candidates(self._postings, members, self._work, joined=members is not self.nodes)
+    def candidates(self) -> Candidates:
+        return Candidates.initial(self._postings, self.nodes, self._work)
 
     def classes(self) -> DataFrame:
         """The nodes with their final ``component``."""
         members, goal = self.nodes, float("inf")
-        candidates = self.candidates(members)
+        candidates = self.candidates()
         while candidates.effort > _CHEAP_EFFORT * candidates.items and candidates.scatter <= goal:
             goal = (1 - _LEAST_PROGRESS) * candidates.scatter
             united = self._unite(members, candidates.around_pivots())
             if united is not members:
-                members, candidates = united, self.candidates(united)
+                members, candidates = united, candidates.remaining(united)
         return self._unite(members, candidates.all_pairs()) if candidates.effort else members
 
     def verify(self, pairs: DataFrame) -> tuple[DataFrame, int]:
         """The pairs of nodes that link, with their ``jaccard``, and how many they are.
 
-        Sets are several times the size of prefixes, so they are made again for these nodes only.
+        Pairs that an earlier call has compared are left out.
         """
+        if self._compared is not None:
+            pairs = pairs.join(self._compared, ["one", "other"], "left_anti")
         pairs, (count,) = self._work.store_and_measure(pairs, "count(*)")
         if not count:
             return pairs.withColumn("jaccard", F.lit(None).cast("double")), 0
+        self._compared = pairs if self._compared is None else self._compared.union(pairs)
+        with self._work.stored_briefly(self._sets_of(pairs)) as sets:
+            for end in ("other", "one"):
+                pairs = pairs.join(sets.toDF(end, f"{end}_set"), end)
+            # Without the generator the filter would be pushed below it, and intersect them again.
+            shared = "explode(array(bigint(size(array_intersect(one_set, other_set))))) AS shared"
+            links = (
+                pairs.selectExpr("one", "other", "size(one_set) + size(other_set) AS sizes", shared)
+                .where(f"100 * shared >= {self._similarity.percent} * (sizes - shared)")
+                .selectExpr("one", "other", "shared / (sizes - shared) AS jaccard")
+            )
+            links, (count,) = self._work.store_and_measure(links, "count(*)")
+        return links, count
+
+    def _sets_of(self, pairs: DataFrame) -> DataFrame:
+        """Each ``node`` of some pairs with its ``shingles``.
+
+        Sets are several times the size of prefixes, so they are made again for these nodes only.
+        """
         ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-        wanted = self.nodes.join(ends, "node", "left_semi").select(
-            F.struct("first.doc_id", "first.text_hash").alias("key"), "node"
+        wanted = self._work.store(
+            self.nodes.join(ends, "node", "left_semi").select(
+                F.struct("first.doc_id", "first.text_hash").alias("key"), "node"
+            )
         )
-        sets = self._work.store(
-            self._texts.select(F.struct(*ROW_KEY).alias("key"), "text")
+        return (
+            _possibly_wanted(self._texts.select(F.struct(*ROW_KEY).alias("key"), "text"), wanted)
             .join(wanted, "key")
             .dropDuplicates(["key"])
             .select("node", self._similarity.shingles("text").alias("shingles"))
         )
-        for end in ("other", "one"):
-            pairs = pairs.join(sets.toDF(end, f"{end}_set"), end)
-        # Without the generator the filter would be pushed below it, and intersect the sets again.
-        shared = "explode(array(bigint(size(array_intersect(one_set, other_set))))) AS shared"
-        links = (
-            pairs.selectExpr("one", "other", "size(one_set) + size(other_set) AS sizes", shared)
-            .where(f"100 * shared >= {self._similarity.percent} * (sizes - shared)")
-            .selectExpr("one", "other", "shared / (sizes - shared) AS jaccard")
-        )
-        links, (count,) = self._work.store_and_measure(links, "count(*)")
-        return links, count
 
     def _unite(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """Verify some pairs, and merge the components that they link."""
@@ -197,3 +213,15 @@ class _Join:
         labels = connected_components(edges, self._work)
         labelled = self.nodes.drop("component").join(labels, "node", "left")
         return self._work.store(labelled.withColumn("component", F.coalesce("component", "node")))
+
+
+def _possibly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``key`` is wanted and a few others, found without a shuffle of the rows.
+
+    Each wanted key sets one bit of a bitmap. A million of them let 1.5% of the other rows through.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(key), 6), {_BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -1,6 +1,7 @@
 """Intermediate tables for jobs of several large steps."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,6 +52,12 @@ class Workspace:
         """:meth:`store`, and the values of SQL aggregates over the rows from the same pass."""
         return self._write(rows, self._steps_folder, aggregates)
 
+    @contextmanager
+    def stored_briefly(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute ``rows`` now, for use until the end of an inner ``with`` block."""
+        with Storage(self._spark).draft_beside(f"{self._folder}/step") as folder:
+            yield self._write(rows, folder)[0]
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, for a result that outlives the block."""
         return self._write(rows, self._folder)[0]
