@@ -5,6 +5,7 @@ import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import sentencepiece
 
@@ -62,6 +63,22 @@ def test_main_texts_of_the_sample_are_its_articles(spark, sample_dir):
     assert extracted == [(page_id, article(page)) for page_id, page in pages]
 
 
+def test_repeated_bytes_come_with_the_text_that_remains(spark, tmp_path):
+    # Made-up texts. The characters around the last two passages share some of their bytes.
+    rng = random.Random(20)
+    passage, split, short = (rng.randbytes(200).hex()[:size] for size in (400, 400, 399))
+    texts = [f"a{passage}b{passage}c", passage, f"d{short}d", f"e{short}e", "", None]
+    texts += [f"é{split}😀", f"ɩ{split}😁"]
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+
+    result = queries.repeated_bytes(spark, str(tmp_path)).toArrow().sort_by("doc_id")
+    assert result.column_names == "doc_id n_bytes n_removed n_spans kept_sha256 text".split()
+    assert result["text"].to_pylist() == ["abc", "", *texts[2:4], "", "", "é😀", "ɩ😁"]
+    assert result["n_removed"].to_pylist() == [800, 400, 0, 0, 0, 0, 404, 404]
+    assert_same_table(result, run_sql(queries_sql.REPEATED_BYTES, str(tmp_path)))
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     results = results_of([corpus_pipeline.run, *ALL], spark, empty_corpus)
     assert [len(result) for result in results.values()] == [0] * len(results)

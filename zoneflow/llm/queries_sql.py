@@ -49,10 +49,16 @@ cuts AS (
 remains AS (
     SELECT doc_id, n_bytes, coalesce(len(parts), 0) AS n_spans,
            concat(array_to_string([digits[2 * p[1] + 1:2 * p[2]] FOR p IN parts], ''),
-                  substr(digits, 2 * coalesce(tail, 0) + 1)) AS kept
+                  substr(digits, 2 * coalesce(tail, 0) + 1)) AS kept,
+           array_to_string([
+               concat(CASE WHEN digits[2 * p[1] + 1] IN ('8', '9', 'A', 'B')
+                           THEN regexp_extract(digits[:2 * p[1]], '[C-F].([89AB].)*$') END,
+                      digits[2 * p[1] + 1:2 * p[2]],
+                      regexp_extract(digits[2 * p[2] + 1:], '^([89AB].)*'))
+               FOR p IN list_append(parts, [coalesce(tail, 0), n_bytes])], '') AS whole_characters
     FROM texts LEFT JOIN cuts USING (doc_id))
 SELECT doc_id, n_bytes, n_bytes - strlen(kept) // 2 AS n_removed, n_spans,
-       sha256(unhex(kept)) AS kept_sha256
+       sha256(unhex(kept)) AS kept_sha256, decode(unhex(whole_characters)) AS text
 FROM remains"""
 
 NEAR_DUPLICATE_CLASSES = r"""

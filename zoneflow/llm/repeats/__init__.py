@@ -1,5 +1,11 @@
 """Finding and removing long repeated strings with a distributed suffix array."""
 
-from zoneflow.llm.repeats.removal import MIN_BYTES, remove_repeats, repeated_spans, with_repeats_cut
+from zoneflow.llm.repeats.removal import (
+    MIN_BYTES,
+    remaining_text,
+    remove_repeats,
+    repeated_spans,
+    with_repeats_cut,
+)
 
-__all__ = ["MIN_BYTES", "remove_repeats", "repeated_spans", "with_repeats_cut"]
+__all__ = ["MIN_BYTES", "remaining_text", "remove_repeats", "repeated_spans", "with_repeats_cut"]

@@ -101,12 +101,18 @@ def remove_repeats(
     found = repeated_spans(docs, id_column=id_column, text_column=text_column, **options)
     spans = unused_name("_spans", docs)
     marked = with_findings(docs, found.withColumnRenamed("spans", spans), id_column, text_column)
+    return marked.withColumn(text_column, remaining_text(text_column, spans)).drop(spans)
+
+
+def remaining_text(text_column: str = "text", spans_column: str = "spans") -> Column:
+    """A text without the characters that lie wholly in its spans. A null text stays null."""
+    spans = F.col(spans_column)
 
     def cut(data: Column) -> Column:
         return _without(data, F.transform(spans, lambda span: _to_whole_characters(data, span)))
 
-    kept = F.when(F.col(spans).isNotNull(), _on_bytes(text_column, cut).cast("string"))
-    return marked.withColumn(text_column, F.coalesce(kept, F.col(text_column))).drop(spans)
+    kept = F.when(F.size(spans) > 0, _on_bytes(text_column, cut).cast("string"))
+    return F.coalesce(kept, F.col(text_column))
 
 
 def _core_lengths(window: int) -> list[int]:
