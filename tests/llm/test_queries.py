@@ -73,12 +73,32 @@ def test_repeated_bytes_come_with_the_text_that_remains(spark, tmp_path):
     pq.write_table(documents, tmp_path / "documents.parquet")
 
     result = queries.repeated_bytes(spark, str(tmp_path)).toArrow().sort_by("doc_id")
-    assert result.column_names == "doc_id n_bytes n_removed n_spans kept_sha256 text".split()
+    columns = "doc_id n_bytes n_removed n_spans kept_sha256 text n_passages clean_text"
+    assert result.column_names == columns.split()
     assert result["text"].to_pylist() == ["abc", "", *texts[2:4], "", "", "é😀", "ɩ😁"]
     assert result["n_removed"].to_pylist() == [800, 400, 0, 0, 0, 0, 404, 404]
     assert_same_table(result, run_sql(queries_sql.REPEATED_BYTES, str(tmp_path)))
 
 
+def test_passages_of_over_fifty_words_are_caught_below_400_bytes(spark, tmp_path):
+    # Made-up texts, of numbered words.
+    def words(letter, count):
+        return " ".join(f"{letter}{number}" for number in range(count))
+
+    passage, fifty, long = words("a", 51), words("b", 50), words("c", 99).replace(" ", "-") * 2
+    texts = [f"é {passage} 😀", f"x\n{passage.upper()}\ty".replace(" ", "\r\n")]
+    texts += [f"d {fifty} d", f"e {fifty} e", f"f {passage} g{long}h", long, None]
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+
+    result = queries.repeated_bytes(spark, str(tmp_path)).toArrow().sort_by("doc_id")
+    assert result["n_removed"].to_pylist() == [0, 0, 0, 0, len(long), len(long), 0]
+    assert result["text"].to_pylist() == [*texts[:4], f"f {passage} gh", "", ""]
+    assert result["n_passages"].to_pylist() == [1, 1, 0, 0, 1, 0, 0]
+    assert result["clean_text"].to_pylist() == ["é  😀", "x\n\ty", *texts[2:4], "f  gh", "", ""]
+    assert_same_table(result, run_sql(queries_sql.REPEATED_BYTES, str(tmp_path)))
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     results = results_of([corpus_pipeline.run, *ALL], spark, empty_corpus)
     assert [len(result) for result in results.values()] == [0] * len(results)

@@ -1,6 +1,7 @@
 """Removal of repeated strings against a count of all windows."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, docs_frame, random_words, rows_frame
 from zoneflow.llm.arrays import bytes_of
-from zoneflow.llm.repeats import removal, remove_repeats, with_repeats_cut
+from zoneflow.llm.repeats import removal, remove_repeats, with_passages_cut, with_repeats_cut
 from zoneflow.llm.repeats.sorting import multikey_quicksort
 from zoneflow.llm.repeats.suffixes import find_anchors
 
@@ -31,6 +32,19 @@ def cut_by_counting(texts, window):
         yield [(run[0], run[-1] + 1) for run in runs], bytes(np.frombuffer(text, "u1")[~removed])
 
 
+def passages_by_counting(texts, length):
+    """For each text, the byte ranges of its maximal runs of words in repeated runs of a length."""
+    words = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for text in texts]
+    runs = [list(zip(*([word[0] for word in own[i:]] for i in range(length)))) for own in words]
+    counts = Counter(run for own in runs for run in own)
+    for own_words, own_runs in zip(words, runs):
+        removed = np.zeros(len(own_words), bool)
+        for start, run in enumerate(own_runs):
+            removed[start : start + length] |= counts[run] > 1
+        groups = [list(run) for gone, run in groupby(range(len(removed)), removed.item) if gone]
+        yield [(own_words[group[0]].start(), own_words[group[-1]].end()) for group in groups]
+
+
 def cut(spark, texts, **options):
     rows = with_repeats_cut(docs_frame(spark, texts), **options).orderBy("doc_id").collect()
     return [([tuple(span) for span in row.spans], row.kept) for row in rows]
@@ -83,6 +97,33 @@ def test_a_common_passage_and_repeats_at_the_limit(spark, monkeypatch, most_task
     assert found[3] == ([(1, 401)], b"11")
 
 
+@pytest.mark.parametrize("min_words", [1, 6])
+def test_passages_and_the_spans_that_they_overlap_are_cut_together(spark, min_words):
+    rng = random.Random(min_words)
+    words, spaces = ["a", "A", "é", "è😀", "b\xa0b"], [" "] * 20 + ["\t", "\r\n", "\v\f"]
+    texts = [
+        "".join(rng.choice(words) + rng.choice(spaces) for _ in range(rng.randrange(40)))[:-1]
+        for _ in range(120)
+    ]
+    texts += ODD_TEXTS
+    rows = [(number % 7 or None, text) for number, text in enumerate(texts)]
+    docs = rows_frame(spark, rows + rows[:3])
+    found = with_passages_cut(docs, min_bytes=25, min_words=min_words, bucket_bytes=4000).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows + rows[:3])
+
+    texts = [row.text for row in found]
+    expected = zip(cut_by_counting(texts, 25), passages_by_counting(texts, min_words))
+    for row, ((spans, kept), passages) in zip(found, expected):
+        assert (row.spans, row.kept, row.passages) == (spans, kept, passages)
+        bounds = np.cumsum([0, *(len(char.encode()) for char in row.text or "")])
+        clean_text = "".join(
+            char
+            for char, first, last in zip(row.text or "", bounds, bounds[1:])
+            if not any(start <= first and last <= end for start, end in spans + passages)
+        )
+        assert row.clean_text == (row.text and clean_text)
+
+
 def test_a_very_long_text_is_cut_whole(spark):
     rng = random.Random(10)
     passage, body = rng.randbytes(250).hex(), rng.randbytes(1_500_000).hex()

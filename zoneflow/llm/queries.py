@@ -7,7 +7,7 @@ from zoneflow.llm.chat import rotate_perspectives
 from zoneflow.llm.extraction import fit_extractor, self_labelled, with_main_text
 from zoneflow.llm.jaccard import duplicate_classes
 from zoneflow.llm.leaks import with_contamination
-from zoneflow.llm.repeats import remaining_text, with_repeats_cut
+from zoneflow.llm.repeats import remaining_text, with_passages_cut
 from zoneflow.llm.search import build_index, quantise, top_k
 from zoneflow.llm.tokenizer import load_model, with_token_counts, with_token_ids
 from zoneflow.llm.toxicity import ToxicityModel, fit_toxicity
@@ -84,15 +84,19 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and the text that remains.
 
     Counts and digest go by bytes, while ``text`` keeps a character that is only partly repeated.
+    ``n_passages`` counts the repeated passages of over fifty words, which can be shorter than 400
+    bytes, and ``clean_text`` lacks those as well.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return with_repeats_cut(read_table(spark, folder, "documents")).select(
+    return with_passages_cut(read_table(spark, folder, "documents")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         F.coalesce(remaining_text(), F.lit("")).alias("text"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.coalesce("clean_text", F.lit("")).alias("clean_text"),
     )
 
 

@@ -28,7 +28,7 @@ SELECT query_id,
        vec_id, score
 FROM scores QUALIFY rank <= 5"""
 
-REPEATED_BYTES = """
+REPEATED_BYTES = r"""
 WITH texts AS MATERIALIZED (
     SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(digits) // 2 AS n_bytes
     FROM documents),
@@ -37,17 +37,45 @@ windows AS (
            unnest([md5_number(substr(digits, 2 * i + 1, 800)) FOR i IN range(n_bytes - 399)]) bytes
     FROM texts),
 repeated AS (SELECT doc_id, position FROM windows QUALIFY count(*) OVER (PARTITION BY bytes) > 1),
+words AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+') AS spaced,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - 49)) AS word,
+           unnest([md5_number(array_to_string(w[i:i + 50], ' '))
+                   FOR i IN range(1, len(w) - 49)]) AS run
+    FROM words),
+repeated_runs AS (SELECT doc_id, word FROM runs QUALIFY count(*) OVER (PARTITION BY run) > 1),
+numbered_runs AS (
+    SELECT doc_id, word,
+           count(*) FILTER (step > 51) OVER (PARTITION BY doc_id ORDER BY word) AS passage
+    FROM (SELECT *, word - lag(word) OVER (PARTITION BY doc_id ORDER BY word) AS step
+          FROM repeated_runs)),
+passages AS MATERIALIZED (
+    SELECT doc_id, strlen(array_to_string(spaced[:opening], '')) - strlen(w[opening]) AS position,
+           strlen(array_to_string(spaced[:closing], '')) AS until
+    FROM (SELECT doc_id, min(word) AS opening, max(word) + 50 AS closing
+          FROM numbered_runs GROUP BY doc_id, passage)
+    JOIN words USING (doc_id)),
+versions(cuts_passages) AS (VALUES (false), (true)),
+covered AS (
+    SELECT doc_id, cuts_passages, position, position + 400 AS until FROM repeated, versions
+    UNION ALL
+    SELECT doc_id, true, position, until FROM passages),
 gaps AS (
-    SELECT doc_id, position,
-           lag(position + 400) OVER (PARTITION BY doc_id ORDER BY position) AS covered_until
-    FROM repeated),
+    SELECT *, max(until) OVER (PARTITION BY doc_id, cuts_passages ORDER BY position
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+    FROM covered),
 cuts AS (
-    SELECT doc_id, max(position) + 400 AS tail,
+    SELECT doc_id, cuts_passages, max(until) AS tail,
            list([coalesce(covered_until, 0), position] ORDER BY position)
                FILTER (covered_until IS NULL OR covered_until < position) AS parts
-    FROM gaps GROUP BY doc_id),
-remains AS (
-    SELECT doc_id, n_bytes, coalesce(len(parts), 0) AS n_spans,
+    FROM gaps GROUP BY doc_id, cuts_passages),
+remains AS MATERIALIZED (
+    SELECT doc_id, cuts_passages, n_bytes, coalesce(len(parts), 0) AS n_spans,
            concat(array_to_string([digits[2 * p[1] + 1:2 * p[2]] FOR p IN parts], ''),
                   substr(digits, 2 * coalesce(tail, 0) + 1)) AS kept,
            array_to_string([
@@ -56,10 +84,14 @@ remains AS (
                       digits[2 * p[1] + 1:2 * p[2]],
                       regexp_extract(digits[2 * p[2] + 1:], '^([89AB].)*'))
                FOR p IN list_append(parts, [coalesce(tail, 0), n_bytes])], '') AS whole_characters
-    FROM texts LEFT JOIN cuts USING (doc_id))
+    FROM texts CROSS JOIN versions LEFT JOIN cuts USING (doc_id, cuts_passages))
 SELECT doc_id, n_bytes, n_bytes - strlen(kept) // 2 AS n_removed, n_spans,
-       sha256(unhex(kept)) AS kept_sha256, decode(unhex(whole_characters)) AS text
-FROM remains"""
+       sha256(unhex(kept)) AS kept_sha256, decode(unhex(whole_characters)) AS text,
+       coalesce(n_passages, 0) AS n_passages, decode(unhex(clean)) AS clean_text
+FROM remains
+JOIN (SELECT doc_id, whole_characters AS clean FROM remains WHERE cuts_passages) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS n_passages FROM passages GROUP BY doc_id) USING (doc_id)
+WHERE NOT cuts_passages"""
 
 NEAR_DUPLICATE_CLASSES = r"""
 WITH RECURSIVE words AS (

@@ -2,10 +2,22 @@
 
 from zoneflow.llm.repeats.removal import (
     MIN_BYTES,
+    MIN_WORDS,
     remaining_text,
     remove_repeats,
+    repeated_passages,
     repeated_spans,
+    with_passages_cut,
     with_repeats_cut,
 )
 
-__all__ = ["MIN_BYTES", "remaining_text", "remove_repeats", "repeated_spans", "with_repeats_cut"]
+__all__ = [
+    "MIN_BYTES",
+    "MIN_WORDS",
+    "remaining_text",
+    "remove_repeats",
+    "repeated_passages",
+    "repeated_spans",
+    "with_passages_cut",
+    "with_repeats_cut",
+]

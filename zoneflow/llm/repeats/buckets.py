@@ -5,7 +5,7 @@ finding: the bytes from ``start`` to ``end`` are repeated. A row with it is a su
 sorted, which begins ``anchor`` bytes into that content.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +18,27 @@ from zoneflow.llm.repeats.suffixes import Anchors, cut_out, find_anchors
 STRETCH_FIELDS = "start int, end int, anchor int, content binary"
 FINGERPRINT_FIELDS = "position int, fingerprint long"
 
+# Turns texts into the bytes that are searched and that positions count, and their offsets in them.
+Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def fingerprint_texts(
-    batches: Iterator[pa.RecordBatch], window: int, core: int
+    batches: Iterator[pa.RecordBatch], window: int, core: int, spell: Spelling
 ) -> Iterator[pa.RecordBatch]:
     """A row of :data:`FINGERPRINT_FIELDS` for each anchor of each ``text``."""
     for batch in batches_in_slices(batches, "text"):
-        data, offsets = bytes_of(batch["text"])
+        data, offsets = spell(batch["text"])
         anchors = find_anchors(data, offsets, window, core)
         positions = pa.array(anchors.position - offsets[anchors.text], pa.int32())
         yield _rows(batch, anchors.text, position=positions, fingerprint=anchors.fingerprint)
 
 
 def suffixes_of_texts(
-    batches: Iterator[pa.RecordBatch], window: int, core: int
+    batches: Iterator[pa.RecordBatch], window: int, core: int, spell: Spelling
 ) -> Iterator[pa.RecordBatch]:
     """The suffixes of each ``text``, except those at its ``unique`` positions."""
     for batch in batches_in_slices(batches, "text"):
-        data, offsets = bytes_of(batch["text"])
+        data, offsets = spell(batch["text"])
         anchors = find_anchors(data, offsets, window, core)
         listed = batch["unique"].value_lengths().fill_null(0).to_numpy()
         unique = batch["unique"].flatten().to_numpy() + offsets[owners_of(listed)]

@@ -7,6 +7,8 @@
 3. Each bucket sorts its suffixes by multikey quicksort and compares neighbours. Those at its two
    boundaries are compared with other buckets' in a further pass, which is normally tiny.
 4. The findings are merged by document and cut out of the texts.
+
+Passages of many words are found by the same steps, in texts spelled as ``word_codes``.
 """
 
 import math
@@ -16,13 +18,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.llm.arrays import bytes_of
 from zoneflow.llm.kernels import ROW_KEY, keyed_texts, text_bytes, with_findings
-from zoneflow.llm.repeats import buckets
+from zoneflow.llm.repeats import buckets, word_codes
 from zoneflow.llm.workspace import Workspace
 from zoneflow.operators.joins import unused_name
 
 MIN_BYTES = 400
 
+# More than fifty words in a row hardly repeat by chance, and can be far shorter than MIN_BYTES.
+MIN_WORDS = 51
+
 # About how many bytes of suffixes one task sorts. It needs some eight times as much memory.
 BUCKET_BYTES = 16 << 20
 
@@ -30,6 +36,7 @@ BUCKET_BYTES = 16 << 20
 _MOST_TASKS = 100_000
 
 _LONGEST_MIN_BYTES = 1 << 16
+_LONGEST_MIN_WORDS = _LONGEST_MIN_BYTES // word_codes.CODE_BYTES
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
 
@@ -50,30 +57,31 @@ def repeated_spans(
     """
     if not 1 <= min_bytes <= _LONGEST_MIN_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {_LONGEST_MIN_BYTES}")
-    texts = keyed_texts(docs, id_column, text_column).withColumn("text", text_bytes("text"))
-    texts = texts.where(F.length("text") >= min_bytes)
-    key_fields = texts.select(*ROW_KEY).schema.toDDL()
-    cores = _core_lengths(min_bytes)
-
-    unique = _unique_anchors(
-        texts.mapInArrow(
-            partial(buckets.fingerprint_texts, window=min_bytes, core=cores[0]),
-            f"{key_fields}, {buckets.FINGERPRINT_FIELDS}",
-        )
-    )
-    stretches = with_findings(texts, unique, "doc_id", "text").mapInArrow(
-        partial(buckets.suffixes_of_texts, window=min_bytes, core=cores[0]),
-        f"{key_fields}, {buckets.STRETCH_FIELDS}",
-    )
+    texts = _long_texts(docs, id_column, text_column, min_bytes)
     with Workspace(docs.sparkSession, "repeats") as work:
-        findings = []
-        for core, next_core in zip(cores, [*cores[1:], min_bytes]):
-            stretches, (size_bytes,) = work.store_and_measure(stretches, "sum(length(content))")
-            findings.append(stretches.where("content IS NULL"))
-            suffixes = stretches.where("content IS NOT NULL")
-            bucket_count = (size_bytes or 0) // bucket_bytes + 1
-            stretches = _sort(suffixes, bucket_count, bucket_bytes, min_bytes, core, next_core)
-        return work.keep(_merge(reduce(DataFrame.union, findings, stretches)))
+        return work.keep(_search(work, texts, bytes_of, min_bytes, bucket_bytes))
+
+
+def repeated_passages(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    bucket_bytes: int = BUCKET_BYTES,
+) -> DataFrame:
+    """Like :func:`repeated_spans`, for runs of ``min_words`` words, however few bytes they have.
+
+    Words lie between ASCII white space and are compared by hash, with A-Z in lower case. Each span
+    is a maximal run of repeated words, from the first byte of the first to the end of the last.
+    """
+    if not 1 <= min_words <= _LONGEST_MIN_WORDS:
+        raise ValueError(f"min_words must be between 1 and {_LONGEST_MIN_WORDS}")
+    texts = _long_texts(docs, id_column, text_column, 2 * min_words - 1)
+    window = min_words * word_codes.CODE_BYTES
+    with Workspace(docs.sparkSession, "passages") as work:
+        in_codes = work.store(_search(work, texts, word_codes.codes_of, window, bucket_bytes))
+        found = with_findings(texts, in_codes, "doc_id", "text", "inner")
+        return work.keep(found.mapInArrow(word_codes.locate_in_texts, in_codes.schema))
 
 
 def with_repeats_cut(
@@ -84,11 +92,31 @@ def with_repeats_cut(
     ``options`` are those of :func:`repeated_spans`.
     """
     found = repeated_spans(docs, id_column=id_column, text_column=text_column, **options)
-    spans = F.coalesce("spans", F.expr(_NO_SPANS))
-    marked = with_findings(docs, found, id_column, text_column).withColumn("spans", spans)
-    return marked.withColumn(
-        "kept", _on_bytes(text_column, lambda data: _without(data, F.col("spans")))
+    return _with_kept(docs, found, id_column, text_column)
+
+
+def with_passages_cut(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_bytes: int = MIN_BYTES,
+    min_words: int = MIN_WORDS,
+    bucket_bytes: int = BUCKET_BYTES,
+) -> DataFrame:
+    """Add the columns of :func:`with_repeats_cut`, the repeated ``passages``, and ``clean_text``.
+
+    That is the :func:`remaining_text` without spans and passages, both judged on the input.
+    """
+    spans = repeated_spans(docs, min_bytes, id_column, text_column, bucket_bytes)
+    passages = repeated_passages(docs, min_words, id_column, text_column, bucket_bytes)
+    found = (
+        spans.unionByName(passages.withColumnRenamed("spans", "passages"), allowMissingColumns=True)
+        .groupBy(*ROW_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("spans", "passages")))
     )
+    marked, both = _with_kept(docs, found, id_column, text_column), unused_name("_spans", docs)
+    marked = marked.withColumn(both, F.concat("spans", "passages"))
+    return marked.withColumn("clean_text", remaining_text(text_column, both)).drop(both)
 
 
 def remove_repeats(
@@ -115,6 +143,47 @@ def remaining_text(text_column: str = "text", spans_column: str = "spans") -> Co
     return F.coalesce(kept, F.col(text_column))
 
 
+def _long_texts(docs: DataFrame, id_column: str, text_column: str, min_bytes: int) -> DataFrame:
+    texts = keyed_texts(docs, id_column, text_column).withColumn("text", text_bytes("text"))
+    return texts.where(F.length("text") >= min_bytes)
+
+
+def _search(
+    work: Workspace, texts: DataFrame, spell: buckets.Spelling, window: int, bucket_bytes: int
+) -> DataFrame:
+    """By document, the ``spans`` of its spelled text that repeated windows cover."""
+    key_fields = texts.select(*ROW_KEY).schema.toDDL()
+    cores = _core_lengths(window)
+
+    unique = _unique_anchors(
+        texts.mapInArrow(
+            partial(buckets.fingerprint_texts, window=window, core=cores[0], spell=spell),
+            f"{key_fields}, {buckets.FINGERPRINT_FIELDS}",
+        )
+    )
+    stretches = with_findings(texts, unique, "doc_id", "text").mapInArrow(
+        partial(buckets.suffixes_of_texts, window=window, core=cores[0], spell=spell),
+        f"{key_fields}, {buckets.STRETCH_FIELDS}",
+    )
+    findings = []
+    for core, next_core in zip(cores, [*cores[1:], window]):
+        stretches, (size_bytes,) = work.store_and_measure(stretches, "sum(length(content))")
+        findings.append(stretches.where("content IS NULL"))
+        suffixes = stretches.where("content IS NOT NULL")
+        bucket_count = (size_bytes or 0) // bucket_bytes + 1
+        stretches = _sort(suffixes, bucket_count, bucket_bytes, window, core, next_core)
+    return _merge(reduce(DataFrame.union, findings, stretches))
+
+
+def _with_kept(docs: DataFrame, found: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Add each list of spans, empty where nothing was found, and the bytes outside ``spans``."""
+    lists = {name: F.coalesce(name, F.expr(_NO_SPANS)) for name in found.drop(*ROW_KEY).columns}
+    marked = with_findings(docs, found, id_column, text_column).withColumns(lists)
+    return marked.withColumn(
+        "kept", _on_bytes(text_column, lambda data: _without(data, F.col("spans")))
+    )
+
+
 def _core_lengths(window: int) -> list[int]:
     """The core of each pass. The windows per anchor shrink twice by one factor, down to one."""
     first = max(window // 4, 1)
@@ -175,9 +244,9 @@ def _on_bytes(text_column: str, function: Callable[[Column], Column]) -> Column:
 
 
 def _without(data: Column, spans: Column) -> Column:
-    """The bytes outside some ascending spans."""
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
+    """The bytes outside some spans. Where those overlap, the piece between them is empty."""
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    ends = F.array_append(F.sort_array(spans["start"]), F.length(data))
     pieces = F.zip_with(
         starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from zoneflow.llm.arrays import binary_array, bytes_of, chain_hash, offsets_of
+from zoneflow.llm.arrays import binary_array, bytes_of, chain_hash, offsets_of, owners_of
 
 _SPACE = ord(" ")
 
@@ -35,6 +35,18 @@ def spaced_words(texts: pa.Array) -> Words:
     return _split_at_spaces(np.frombuffer(data.tobytes().translate(_ASCII_FOLDING), "u1"), offsets)
 
 
+def spaced_word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At which bytes of their texts the :func:`spaced_words` start and end, and their counts."""
+    data, offsets = bytes_of(texts)
+    in_word = np.frombuffer(data.tobytes().translate(_ASCII_FOLDING), "u1") != _SPACE
+    is_cut = np.diff(in_word, prepend=False, append=False)
+    is_cut[offsets] = True
+    starts, ends = np.flatnonzero(is_cut[:-1] & in_word), np.flatnonzero(is_cut[1:] & in_word) + 1
+    counts = np.diff(np.searchsorted(starts, offsets))
+    text_starts = offsets[owners_of(counts)]
+    return starts - text_starts, ends - text_starts, counts
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, of any script, in lower case."""
     strings = texts.fill_null("").to_pylist()
