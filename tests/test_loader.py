@@ -206,22 +206,82 @@ def test_a_file_repaired_at_the_same_length_is_loaded_once(new_loader, raw):
     assert loaded_zones(new_loader()) == [("a.parquet", 1)] * 40
 
 
-def test_damage_that_no_error_names_is_tracked_down(new_loader, raw):
-    for zone in range(3):
-        deliver(raw, f"{zone}.parquet", [ride(zone)])
-    path = deliver(raw, "1 damaged.parquet", [ride(zone % 5) for zone in range(400)])
+def damage_last_codes(path, at):
     pq.write_table(pq.read_table(path), path, compression="none")
-    column, content = pq.read_metadata(path).row_group(0).column(0), bytearray(path.read_bytes())
-    # The last zones get codes that their dictionary does not have.
+    column, content = pq.read_metadata(path).row_group(0).column(at), bytearray(path.read_bytes())
+    # Made up for the tests: the last values get codes that their dictionary does not have.
     end = column.dictionary_page_offset + column.total_compressed_size
     content[end - 3 : end] = b"\xff" * 3
     path.write_bytes(content)
+
+
+def deliver_unknown_fares(raw, name):
+    """A file whose damage Spark reports without naming the file."""
+    damage_last_codes(deliver(raw, name, [ride(1, fare=n % 5.0) for n in range(400)]), at=2)
+
+
+def test_damage_that_no_error_names_is_tracked_down(new_loader, raw):
+    for zone in range(3):
+        deliver(raw, f"{zone}.parquet", [ride(zone)])
+    path = deliver(raw, "1 damaged.parquet", [ride(zone % 5) for zone in range(400)])
+    damage_last_codes(path, at=0)
     loader = new_loader()
     loader.load()
     assert loaded_zones(loader) == [(f"{zone}.parquet", zone) for zone in range(3)]
     assert statuses(loader.ledger)[path.name] == "unreadable"
 
 
+def test_many_damaged_files_cost_one_more_write_and_no_sound_row(new_loader, raw):
+    deliver(raw, "repeats.parquet", [ride(1), ride(1), ride(None), ride(2, fare=float("nan"))])
+    deliver(raw, "nulls.parquet", [ride(None)], "green")
+    deliver(raw, "no rows.parquet", [])
+    sound = dict.fromkeys((path.name for path in raw.iterdir()), "loaded")
+    # The damage is made up for the test.
+    (raw / "empty.parquet").touch()
+    deliver(raw / "parts.parquet", "part-0", [ride(3)])
+    for name in ("a.parquet", "_b.parquet", "c [1] %20.parquet", "parts.parquet/part-1"):
+        damage_later_rows(raw / name, [ride(4)] * 40)
+    for name in ("d.parquet", "e.parquet"):
+        deliver_unknown_fares(raw, name)
+    loader = new_loader()
+    loader.table.append = Mock(wraps=loader.table.append)
+    assert loader.load() == [1]
+    assert statuses(loader.ledger) == {path.name: "unreadable" for path in raw.iterdir()} | sound
+    assert loaded_zones(loader) == [("repeats.parquet", 1)] * 2
+    assert loader.table.append.call_count == 2
+
+
+def test_pages_are_searched_only_after_damage_and_spark_has_the_last_word(
+    new_loader, raw, monkeypatch
+):
+    suspect_all = Mock(side_effect=lambda _, parts: {path for path, _ in parts})
+    monkeypatch.setattr("zoneflow.sources.raw_folder.suspect_paths", suspect_all)
+    deliver(raw, "a.parquet", [ride(1)])
+    loader = new_loader()
+    assert (loader.load(), suspect_all.call_count) == ([1], 0)
+    deliver(raw, "b.parquet", [ride(2)])
+    # The damage is made up for the test.
+    damage_later_rows(raw / "c.parquet", [ride(3)] * 40)
+    assert (loader.load(), suspect_all.call_count) == ([2], 1)
+    assert loaded_zones(loader) == [("a.parquet", 1), ("b.parquet", 2)]
+
+
+@pytest.mark.parametrize(("unknown_fares", "status"), [(False, "loaded"), (True, "unreadable")])
+def test_damage_among_dropped_rows_counts_only_when_other_damage_is_tracked_down(
+    new_loader, raw, unknown_fares, status
+):
+    raw.mkdir()
+    # The damage is made up for the test.
+    damage_later_rows(raw / "a.parquet", [ride(1)] * 20 + [ride(1, fare=None)] * 20)
+    damage_later_rows(raw / "b.parquet", [ride(2)] * 40)
+    if unknown_fares:
+        deliver_unknown_fares(raw, "c.parquet")
+    loader = new_loader()
+    loader.load()
+    assert statuses(loader.ledger)["a.parquet"] == status
+    assert loaded_zones(loader) == ([("a.parquet", 1)] * 20 if status == "loaded" else [])
+
+
 def test_a_file_that_cannot_be_fetched_fails_the_job_and_is_not_written_off(
     new_loader, raw, monkeypatch
 ):

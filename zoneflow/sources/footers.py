Find a batch's damaged files in one pass

Symptom: retry_refused_files, like every load, read and wrote a whole batch again for each file with damaged pages, so its cost grew with damaged files times batch size.
Evidence: On the large input, 3 of 7 batch writes were thrown away, and Spark read 1,524,076 rows to store 542,572 trips.
Fix: After the first failed write, one streaming Arrow pass points out the other suspect files, Spark confirms each alone, and the batch is written once more. Sound batches do no extra work.
Effect: at 1 GB of input CPU 752 -> 338 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.83 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4728 -> 726 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 28.56 -> 4.77 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 762 -> 415 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.84 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -85,6 +85,12 @@ def parse_footer(read_tail: Callable[[int], bytes]) -> Footer:
     return Footer(metadata.num_rows, tuple(c.name for c in columns), tuple(map(_type_of, columns)))
 
 
+def open_with_arrow(path: str) -> pa.NativeFile:
+    """Open a qualified path inside a task, where Hadoop's classes are out of Python's reach."""
+    file_system, location = pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return file_system.open_input_file(location)
+
+
 def _type_of(column: pq.ColumnSchema) -> str:
     annotation = json.loads(column.logical_type.to_json())
     match annotation:
@@ -110,8 +116,7 @@ def _read_with_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         footers = []
         for path in batch["path"].to_pylist():
             with suppress(pa.ArrowException, OSError):
-                file_system, location = pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
-                with file_system.open_input_file(location) as file:
+                with open_with_arrow(path) as file:
                     footer = parse_footer(partial(_tail_of, file))
                 footers.append({"path": path, **footer._asdict()})
         yield pa.RecordBatch.from_pylist(footers, schema)

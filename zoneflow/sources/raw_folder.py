@@ -21,6 +21,7 @@ from zoneflow.schema import REQUIRED, REQUIRED_COLUMNS, SERVICE_LAYOUTS
 from zoneflow.scratch import local_frame, work_folder
 from zoneflow.session import in_session, sibling_session
 from zoneflow.sources.footers import NANOSECONDS, Footer, read_footers
+from zoneflow.sources.pages import suspect_paths
 from zoneflow.sources.storage import Entry, Storage, encoded_path, literal_path
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_millis bigint, location string"
@@ -121,8 +122,11 @@ class RawReader:
         If a file's pages turn out to be damaged, it becomes ``unreadable`` and ``write`` is called
         again without it, so a failed call must leave nothing behind. Any other failure is passed
         on. The result is the files with their final status.
+
+        The first damaged file sets off one search for all others, so that they do not each cost a
+        call over the whole batch. A sound batch is read only once.
         """
-        files = list(files)
+        files, is_searched = list(files), False
         with ExitStack() as copies:
             paths = {path: self._visible(path, copies) for file in files for path, _ in file.parts}
             while True:
@@ -133,7 +137,10 @@ class RawReader:
                     damaged = _is_decoding_error(error) and self._culprit(error, files, paths)
                     if not damaged:
                         raise
-                    files[files.index(damaged)] = replace(damaged, status="unreadable", parts=())
+                    files = _written_off(files, {damaged})
+                if not is_searched:
+                    files = _written_off(files, self._further_damaged(files, paths))
+                    is_searched = True
         for file in files:
             if file.status == "refused":
                 log.warning("%s is refused: it has no %s", file.file_path, file.missing_column)
@@ -157,13 +164,16 @@ class RawReader:
         return None if self._decodes(suspects, paths) else suspects[0]
 
     def _decodes(self, files: Sequence[RawFile], paths: dict[str, str]) -> bool:
-        try:
-            self._scan(files, paths).write.save(format="noop", mode="overwrite")
-        except _SPARK_ERRORS as error:
-            if _is_decoding_error(error):
-                return False
-            raise
-        return True
+        return _is_decodable(self._scan(files, paths))
+
+    def _further_damaged(self, files: Sequence[RawFile], paths: dict[str, str]) -> set[RawFile]:
+        """Files that would fail the next write. Arrow points them out and Spark confirms each."""
+        hinted = suspect_paths(self._spark, [part for file in files for part in file.parts])
+        suspects = [file for file in files if any(path in hinted for path, _ in file.parts)]
+        damaged = {file for file in suspects if not _is_decodable(clean(self._scan([file], paths)))}
+        # Damage in rows that cleaning skips counts only if _culprit meets it, so that must decide.
+        cleared = [file for file in suspects if file not in damaged]
+        return damaged if not cleared or self._decodes(cleared, paths) else set()
 
     def _visible(self, path: str, copies: ExitStack) -> str:
         """Spark reads no file whose name starts with an underscore, so that is read from a copy."""
@@ -218,6 +228,20 @@ def _judge(file: RawFile, parts: list[tuple[str, Footer]]) -> RawFile:
     return replace(file, status="loaded", parts=tuple(parts))
 
 
+def _written_off(files: Sequence[RawFile], damaged: set[RawFile]) -> list[RawFile]:
+    return [replace(f, status="unreadable", parts=()) if f in damaged else f for f in files]
+
+
+def _is_decodable(rows: DataFrame) -> bool:
+    try:
+        rows.write.save(format="noop", mode="overwrite")
+    except _SPARK_ERRORS as error:
+        if _is_decoding_error(error):
+            return False
+        raise
+    return True
+
+
 def _is_decoding_error(error: Exception) -> bool:
     return any(map(str(error).__contains__, _DECODING_ERRORS))
 
